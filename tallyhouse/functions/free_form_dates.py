@@ -28,7 +28,7 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 _MONTH = "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)])
 _WEEKDAY = "|".join([*_WEEKDAYS, "tues", "thurs?", *(name[:3] for name in _WEEKDAYS)])
 
-_PACKED_DATE = r"\A\s*(\d\d|\d{4})(\d\d)(\d\d)(?=\s*\z|[t ]\d)"
+_PACKED_DATE = r"\A\s*(\d\d|\d{4})(\d\d)(\d\d)(?!\d)"
 _PACKED_TIME = r"\A\s*(\d{8})[t ]?(\d\d)(\d\d)(?:(\d\d))?(?!\d)"
 _HALF_DAY = r"\s*([ap])\.?m\b\.?"
 _CLOCK = (
