@@ -37,8 +37,12 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
 def bundles(baskets: Baskets, min_baskets: int = 10, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """All sets of two or more products that reach both ``min_baskets`` and ``min_share`` of the baskets."""
     sets = frequent_itemsets(baskets, max(min_baskets, math.ceil(baskets.count * min_share)))
-    support = F.try_divide("baskets", F.lit(baskets.count))
-    return sets.select(F.col("items").alias("products"), F.size("items").alias("set_size"), "baskets", support.alias("support"))
+    return sets.select(
+        F.col("items").alias("products"),
+        F.size("items").alias("set_size"),
+        "baskets",
+        F.try_divide("baskets", F.lit(baskets.count)).alias("support"),
+    )
 
 
 def anchor_scores(baskets: Baskets, min_baskets: int = 5) -> DataFrame:

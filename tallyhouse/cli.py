@@ -15,6 +15,7 @@ from tallyhouse.catalog import named_queries
 from tallyhouse.config import Config, load_config
 from tallyhouse.errors import ConfigError, WarehouseError
 from tallyhouse.plans import stages
+from tallyhouse.reports import sales
 from tallyhouse.reports.analyst_sql import run_report
 from tallyhouse.session import start_session
 from tallyhouse.sources import scratch
@@ -66,6 +67,15 @@ def _load(arguments: argparse.Namespace) -> None:
     stages.load(*_open(arguments), arguments.load_date)
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    """Print the warehouse's best sellers, its best months and, if asked, one month's revenue."""
+    star = stages.open_warehouse(*_open(arguments)).read()
+    sales.best_sellers(star.facts, star.products).show(truncate=60)
+    sales.best_months(star.facts, star.dates).show()
+    if arguments.month:
+        sales.month_revenue(star.facts, star.dates, *arguments.month).show()
+
+
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a SQL report against the warehouse."""
     if not arguments.file.is_file():
@@ -105,28 +115,32 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="An invoice warehouse on PySpark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, handler: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def command(name: str, handler: Callable[..., None], configured: bool = True) -> argparse.ArgumentParser:
         added = subparsers.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
+        if configured:
+            added.add_argument("--config", required=True, help="the warehouse's TOML file")
         return added
 
-    run, land, clean = command("run", _run), command("land", _land), command("clean", _clean)
-    create_tables, load = command("create-tables", _create_tables), command("load", _load)
-    backfill, sql, query = command("backfill", _backfill), command("sql", _sql), command("query", _query)
-    command("list", _list)
-
-    for configured in (run, land, clean, create_tables, load, backfill, sql):
-        configured.add_argument("--config", required=True, help="the warehouse's TOML file")
-    for landing in (run, land):
-        landing.add_argument("--load-date", type=date.fromisoformat, help="the snapshot to land, as YYYY-MM-DD")
-    for later in (clean, load):
-        later.add_argument("--load-date", type=date.fromisoformat, nargs="+", help="the snapshots to use; all if omitted")
-    for reporting in (sql, query):
-        reporting.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
-        reporting.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    run = command("run", _run)
     run.add_argument("--landed-only", action="store_true", help="build the warehouse from this run's loads alone")
+    for stage in (run, command("land", _land)):
+        stage.add_argument("--load-date", type=date.fromisoformat, help="the snapshot to land, as YYYY-MM-DD")
+    for stage in (command("clean", _clean), command("load", _load)):
+        stage.add_argument("--load-date", type=date.fromisoformat, nargs="+", help="the snapshots; all if omitted")
+    command("create-tables", _create_tables)
+    command("backfill", _backfill)
+
+    command("report", _report).add_argument("--month", type=int, nargs=2, metavar=("YEAR", "MONTH"))
+    sql = command("sql", _sql)
     sql.add_argument("file", type=Path, help="a file with one SQL query")
+
+    command("list", _list, configured=False)
+    query = command("query", _query, configured=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="a name from the list command")
     query.add_argument("--data-dir", required=True, help="the folder that holds the input tables")
     query.add_argument("--output-dir", help="where a query that maintains tables keeps them")
+    for reporting in (sql, query):
+        reporting.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+        reporting.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     return parser

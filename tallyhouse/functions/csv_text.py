@@ -1,12 +1,14 @@
 """Splitting CSV text that lies in a column.
 
 ``from_csv`` reads a single record and silently repairs open quotes and surplus fields. Landing has to
-notice both, so records and fields are matched with patterns instead. Every quantifier is possessive,
+notice both, so records and fields are matched with patterns instead. Their groups repeat possessively,
 which keeps matching linear in time and flat on the stack however long a file or field is.
 """
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,11 @@ NULL_TOKENS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_OPENED_QUOTE = r'"(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_FIELD = rf'(?:{_OPENED_QUOTE}"?+)?+{_PLAIN_TEXT}'
-_NEXT_RECORD = rf"\G(?:\r?+\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+# A quote counts only at the start of a field, and then runs to the next quote that is not doubled.
+_OPENED_QUOTE = r'(?>"[^"]*(?:""[^"]*)*+)'
+_QUOTED = rf'{_OPENED_QUOTE}"?+'
+_RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
+_FIELD = rf"(?>(?:{_QUOTED})?[^,]*)"
 
 
 def decode_text(content: Column, encoding: Column) -> Column:
@@ -31,14 +34,15 @@ def decode_text(content: Column, encoding: Column) -> Column:
     return F.when(encoding == "latin1", F.decode(content, "ISO-8859-1")).when(encoding == "utf-8", as_utf8)
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text of a whole file, less the mark that some tools put before utf-8."""
-    return F.regexp_replace(text, r"\A\uFEFF", "")
+def without_byte_order_mark(content: Column, encoding: Column) -> Column:
+    """The bytes of a whole file, less the mark that some tools put before utf-8."""
+    marked = (encoding == "utf-8") & F.startswith(content, F.lit(codecs.BOM_UTF8))
+    return F.when(marked, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content)
 
 
 def split_records(text: Column) -> Column:
     """The records of a file, in order. Quoted line breaks stay in their record; empty lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:\r?\n)*+(?!\z)({_RECORD})"), 1)
 
 
 def split_fields(record: Column) -> Column:
@@ -49,18 +53,19 @@ def split_fields(record: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text of a field: a quoted one loses its outer quotes, and its doubled quotes become single."""
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"', "$1")
+    inner = F.regexp_replace(field, r'\A"((?:[^"]+|"")*+)"', "$1")
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether one or more records end in a quoted field that is still open."""
-    return text.rlike(rf"\A(?:{_FIELD}(?:,|\r?+\n))*+{_OPENED_QUOTE}\z")
+    return text.rlike(rf'\A(?:[^"]+|(?<=[^,\n])"|{_OPENED_QUOTE}")*+"')
 
 
 def has_fields(record: Column, count: int) -> Column:
     """Whether the record has at least ``count`` fields, empty ones included."""
-    return record.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}+")
+    enough_commas = F.substring_index(record, ",", count - 1) != record
+    return enough_commas & (~record.contains('"') | record.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}+"))
 
 
 def is_null_token(text: Column) -> Column:

@@ -37,9 +37,8 @@ class GrowingStar:
 
     def start(self, stored: Star) -> None:
         """Copy those tables of ``stored`` that have not been copied yet."""
-        opening = stored.facts.withColumns(
-            {"load_date": F.lit(None).cast("date"), "quantity": F.col("quantity").cast("double"), "line_total": line_total()}
-        )
+        retyped = {"load_date": F.lit(None).cast("date"), "quantity": F.col("quantity").cast("double")}
+        opening = stored.facts.withColumns(retyped).withColumn("line_total", line_total())
         concurrently(
             self.spark,
             lambda: self.dates.seeded(stored.dates),
@@ -78,13 +77,16 @@ def key_map(stored: DataFrame, rebuilt: DataFrame, dimension: Dimension) -> Data
 
 
 @scratch.scope()
-def remap_keys(facts: DataFrame, customers: DataFrame, products: DataFrame, lines: DataFrame, target: TableGroup) -> Written:
+def remap_keys(
+    facts: DataFrame, customers: DataFrame, products: DataFrame, lines: DataFrame, target: TableGroup
+) -> Written:
     """Publish the old-to-new key maps of a rebuild from ``lines``, and ``facts`` with both old and new keys."""
     with target.replacing() as draft:
 
         def mapping(stored: DataFrame, dimension: Dimension) -> Lookup:
             rebuilt = scratch.stage(dimension.build(lines), f"rebuilt-{dimension.name}s")
-            return Lookup(draft.write(f"{dimension.name}_keys", key_map(stored, rebuilt, dimension)).rows, [dimension.key])
+            old_to_new = draft.write(f"{dimension.name}_keys", key_map(stored, rebuilt, dimension))
+            return Lookup(old_to_new.rows, [dimension.key])
 
         maps = concurrently(target.spark, lambda: mapping(customers, CUSTOMER), lambda: mapping(products, PRODUCT))
         new_keys = ("new_customer_key", "new_product_key")

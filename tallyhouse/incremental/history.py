@@ -18,10 +18,9 @@ from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.versions import require_unbroken, versions_from_states
 from tallyhouse.reports.base import dated_facts
-from tallyhouse.session import small_table
 from tallyhouse.sources import scratch
 from tallyhouse.sources.published import Table, TableGroup
-from tallyhouse.sources.snapshots import load_dates_of
+from tallyhouse.sources.snapshots import load_date_table, load_dates_of
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +89,7 @@ class History:
         with self.tables.replacing() as draft:
             drafted = draft.write("versions", versions.select(*columns)).rows
             require_unbroken(drafted, f"the {spec.name} history", spec.natural_key)
-            draft.write("loads", small_table(self.tables.spark, [(day,) for day in loads], "load_date date").coalesce(1))
+            draft.write("loads", load_date_table(self.tables.spark, loads))
 
 
 @scratch.scope()

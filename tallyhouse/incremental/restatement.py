@@ -14,7 +14,7 @@ from tallyhouse.functions.money import revenue
 from tallyhouse.model import LINE_COLUMNS, has_invoice
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.sources import scratch
-from tallyhouse.sources.parquet import Written
+from tallyhouse.sources.parquet import Written, cluster_by
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 
@@ -60,7 +60,8 @@ class CurrentLines:
     def _resent_invoices(self, loads: DataFrame, own_dates: Collection[date]) -> DataFrame:
         """Enter ``loads`` in the ledger, and return those of their invoices that came more than once."""
         other_dates = set(self.ledger.load_dates()).difference(own_dates)
-        own = self.ledger.write(loads.where(has_invoice()).select("invoice", "load_date").distinct(), own_dates).rows
+        entries = loads.where(has_invoice()).select("invoice", "load_date").distinct()
+        own = self.ledger.write(cluster_by(entries, ["load_date"]), own_dates).rows
         deliveries = own
         if other_dates:
             deliveries = own.unionByName(self.ledger.read(other_dates).join(own, "invoice", "left_semi"))

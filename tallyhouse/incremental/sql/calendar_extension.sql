@@ -1,5 +1,6 @@
 WITH span AS (
-    SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY))::DATE AS invoice_date
+    SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY))::DATE
+               AS invoice_date
     FROM silver_lines
 ), days AS (
     SELECT date_key, invoice_date, false AS is_new FROM stored_dates

@@ -4,7 +4,8 @@ WITH states AS (
 ), opening AS (
     SELECT * FROM states
     WINDOW timeline AS (PARTITION BY stock_code ORDER BY effective_date)
-    QUALIFY description IS DISTINCT FROM lag(description) OVER timeline OR price IS DISTINCT FROM lag(price) OVER timeline
+    QUALIFY description IS DISTINCT FROM lag(description) OVER timeline
+         OR price IS DISTINCT FROM lag(price) OVER timeline
 )
 SELECT row_number() OVER (ORDER BY line_id) AS version_key, stock_code AS product_id,
        (row_number() OVER versions)::INTEGER AS version_no, description, price, effective_date,

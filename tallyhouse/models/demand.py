@@ -27,8 +27,13 @@ def forecast_demand(sales: DataFrame, products: DataFrame, month: date) -> DataF
     """For each of ``products`` sold before the month of ``month``: last month's units and the forecast."""
     first_day = month.replace(day=1)
     age = (month_number(F.lit(first_day)) - month_number("sale_day")).alias("age")
-    monthly = sales.where(F.col("sale_day") < first_day).groupBy("product_key", age).agg(F.sum("quantity").alias("units"))
-    monthly = scratch.stage(monthly.join(products.select("product_key"), "product_key"), "monthly-units")
+    monthly = scratch.stage(
+        sales.where(F.col("sale_day") < first_day)
+        .groupBy("product_key", age)
+        .agg(F.sum("quantity").alias("units"))
+        .join(products.select("product_key"), "product_key"),
+        "monthly-units",
+    )
     totals = dict(monthly.groupBy("age").agg(F.sum("units")).collect())
 
     forecast = _smoothed_share(totals, _best_decay(monthly, totals), origin=0) * forecast_total(totals)

@@ -13,6 +13,7 @@ from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows, top_rows
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import scratch
+from tallyhouse.sources.parquet import Written
 
 ORDER_SIZE = 32
 MIN_ORDERS = 2
@@ -27,12 +28,13 @@ def recommend(purchases: DataFrame, count: int = 10, obvious: int = 50) -> DataF
     Popularity breaks ties, and so orders the products that no rule leads to.
     """
     bought = scratch.stage(purchases.select("customer_key", "sale_day", "product_key").distinct(), "purchases")
-    buyers = bought.groupBy("product_key").agg(F.count_distinct("customer_key").alias("buyers"))
-    ranking = scratch.stage_measured(number_rows(buyers, "rank", [F.desc("buyers"), "product_key"]).drop("buyers"), "ranks")
-    ranked = scratch.stage(look_up(bought, Lookup(ranking.rows, ["product_key"], "inner")).drop("product_key"), "purchases")
+    ranking = _rank_by_buyers(bought)
+    ranked = look_up(bought, Lookup(ranking.rows, ["product_key"], "inner")).drop("product_key")
+    ranked = scratch.stage(ranked, "ranked-purchases")
     owned = ranked.select("customer_key", "rank").distinct()
 
-    votes = look_up(owned, Lookup(_rules(_orders(ranked), obvious), ["rank"], "inner")).select("customer_key", F.inline("rules"))
+    rules = Lookup(_rules(_orders(ranked), obvious), ["rank"], "inner")
+    votes = look_up(owned, rules).select("customer_key", F.inline("rules"))
     fallbacks = _most_popular(owned, obvious + 1, ranking.row_count, count)
     scored = (
         union_all([votes, fallbacks, owned.withColumn("is_owned", F.lit(True))])
@@ -45,6 +47,12 @@ def recommend(purchases: DataFrame, count: int = 10, obvious: int = 50) -> DataF
     return look_up(best, Lookup(ranking.rows, ["rank"], "inner")).drop("rank")
 
 
+def _rank_by_buyers(purchases: DataFrame) -> Written:
+    buyers = purchases.groupBy("product_key").agg(F.count_distinct("customer_key").alias("buyers"))
+    ranks = number_rows(buyers, "rank", [F.desc("buyers"), "product_key"])
+    return scratch.stage_measured(ranks.drop("buyers"), "ranks")
+
+
 def _orders(purchases: DataFrame) -> Baskets:
     """A customer's products of one day, as orders of about ``ORDER_SIZE`` at most.
 

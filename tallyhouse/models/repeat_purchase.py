@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import scratch
@@ -44,7 +44,8 @@ def _fit(examples: DataFrame) -> Column:
     features = [F.log1p(name) for name in FEATURES]
     training = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=_REGULARISATION).fit(training)
-    log_odds = model.intercept + sum(feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(feature * weight for feature, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-log_odds))
 
 

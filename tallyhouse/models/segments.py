@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MEASURES = ("recency_days", "frequency", "monetary")
+_MAX_ITERATIONS = 40
+# Fitting stops once no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.02
 
 
 def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -17,19 +20,30 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
 
     Each measure is put on a log scale and standardised, so that a few wholesalers do not claim the centres.
     """
-    logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES]
-    spreads = [F.struct(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log))) for log in logs]
-    moments = customers.agg(*spreads).first()
-    if not any(deviation for _, deviation in moments):
+    coordinates = _standardised(customers, [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES])
+    if not coordinates:
         return customers.withColumn("segment", F.lit(1))
 
-    scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, (mean, deviation) in zip(logs, moments, strict=True)]
-    placed = customers.withColumn("position", F.array(*scaled))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02).fit(placed.select(array_to_vector("position").alias("features")))
-    centres = sorted(model.clusterCenters(), key=lambda centre: centre[MEASURES.index("monetary")])
-    distances = F.array(*(F.struct(_squared_distance(centre), F.lit(number).alias("segment")) for number, centre in enumerate(centres, 1)))
-    return placed.select(*customers.columns, F.array_min(distances)["segment"].alias("segment"))
-
-
-def _squared_distance(centre: Iterable[float]) -> Column:
-    return sum((F.col("position")[axis] - float(coordinate)) ** 2 for axis, coordinate in enumerate(centre))
+    placed = customers.withColumn("position", F.array(*coordinates))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    model = kmeans.fit(placed.select(array_to_vector(F.col("position")).alias("features")))
+    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
+    return placed.select(*customers.columns, _nearest(centres).alias("segment"))
+
+
+def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
+    """Those of ``values`` that vary, scaled to mean 0 and variance 1."""
+    moments = rows.agg(*(F.struct(F.min(value) < F.max(value), F.avg(value), F.stddev_pop(value)) for value in values))
+    return [
+        (value - mean) / deviation
+        for value, (varies, mean, deviation) in zip(values, moments.first(), strict=True)
+        if varies
+    ]
+
+
+def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+    """The number, from 1, of the centre that is closest to a row's ``position``."""
+    distances = F.array(
+        *(sum((F.col("position")[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)
+    )
+    return F.array_position(distances, F.array_min(distances)).cast("int")

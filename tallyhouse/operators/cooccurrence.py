@@ -70,8 +70,11 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 
 def with_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     """Add to each pair the baskets of either item, as ``baskets_a`` and ``baskets_b``."""
-    sides = (Lookup(baskets.supports.toDF(f"item_{side}", f"baskets_{side}"), [f"item_{side}"], "inner") for side in "ab")
-    return look_up(scratch.stage(pairs, "frequent-pairs"), *sides)
+    return look_up(
+        scratch.stage(pairs, "frequent-pairs"),
+        Lookup(baskets.supports.toDF("item_a", "baskets_a"), ["item_a"], "inner"),
+        Lookup(baskets.supports.toDF("item_b", "baskets_b"), ["item_b"], "inner"),
+    )
 
 
 def _count_with_wide_baskets(members: DataFrame, baskets: Baskets, min_baskets: int) -> DataFrame:
@@ -89,11 +92,12 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """The pairs of wide baskets: those inside each block, and those between every two blocks."""
     members = members.select("basket", "item")
     sizes = scratch.stage(members.groupBy("basket").agg(F.count("*").alias("size")), "listed-sizes")
+    sized = look_up(members, Lookup(sizes, ["basket"], "inner", row_count="size"))
     block = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / block_size))
-    blocks = _blocks(look_up(members, Lookup(sizes, ["basket"], "inner", row_count="size")).withColumn("block", block), "block")
+    blocks = _blocks(sized.withColumn("block", block), "block")
 
-    lower_blocks = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
-    visitors = blocks.where(F.col("block") > 0).select("basket", lower_blocks.alias("block"), F.col("items").alias("others"))
+    lower_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
+    visitors = blocks.where(F.col("block") > 0).select("basket", lower_block, F.col("items").alias("others"))
     met = visitors.join(blocks, ["basket", "block"]).select(F.explode("items").alias("item"), "others")
     met = met.select("item", F.explode("others").alias("other"))
     return _pairs_within(blocks).union(met.select(F.least("item", "other"), F.greatest("item", "other")))

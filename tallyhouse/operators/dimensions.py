@@ -79,7 +79,9 @@ class Dimension:
         matched = scratch.stage(matched, f"incoming-{self.name}s")
 
         differs = F.col("incoming").isNotNull() & ~F.col("incoming").eqNullSafe(F.struct(*self.attributes))
-        overwritten = {name: F.when(differs, F.col("incoming")[name]).otherwise(F.col(name)) for name in self.attributes}
+        overwritten = {
+            name: F.when(differs, F.col("incoming")[name]).otherwise(F.col(name)) for name in self.attributes
+        }
         kept = (
             stored.join(matched.select(self.key, "incoming"), self.key, "left")
             .withColumns({**overwritten, "action": F.when(differs, "updated").otherwise("unchanged")})

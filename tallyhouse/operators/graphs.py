@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.sources import scratch
 
+_ENDS = ("node", "neighbour")
 _STEPS_PER_PASS = 7
 _LINKS_PER_SHARD = 50_000
 # Summing doubles cannot settle a score more finely than about this share of it.
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014), which flatten a chain in a logarithmic number of passes.
     """
-    downward = edges.select(F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour"))
+    downward = edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS)
     downward = scratch.stage(downward.where(F.col("node") != F.col("neighbour")).distinct(), "edges")
     while not _is_stars(downward):
         downward = scratch.stage(_small_star(scratch.stage(_large_star(downward), "edges")), "edges")
@@ -95,9 +96,12 @@ def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Each node also routes a share of 0 to itself, which carries its own state through a step without a join.
     """
-    shard = F.pmod(F.xxhash64("neighbour"), _last_shard() + 1)
-    outward = look_up(links, Lookup(nodes, ["node"], "inner", row_count="neighbours"))
-    outward = outward.select("node", shard.alias("shard"), "neighbour", (F.col("weight") / F.col("strength")).alias("share"))
+    outward = look_up(links, Lookup(nodes, ["node"], "inner", row_count="neighbours")).select(
+        "node",
+        F.pmod(F.xxhash64("neighbour"), _last_shard() + 1).alias("shard"),
+        "neighbour",
+        (F.col("weight") / F.col("strength")).alias("share"),
+    )
     return outward.union(nodes.select("node", F.lit(0), "node", F.lit(0.0)))
 
 

@@ -30,7 +30,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     frontier = scratch.stage(_branch(_whole_baskets(baskets, pairs), partners), "projections")
     while True:
         candidates = scratch.stage(_branch(frontier, partners), "projections")
-        level = scratch.stage_measured(_frequent_extensions(candidates, min_baskets), "itemsets", widest=F.max(F.size("extensions")))
+        widest = F.max(F.size("extensions"))
+        level = scratch.stage_measured(_frequent_extensions(candidates, min_baskets), "itemsets", widest=widest)
         grown = level.rows.select("prefix", F.inline("extensions"))
         found.append(grown.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
         if (level.measures["widest"] or 0) < 2:
@@ -51,7 +52,9 @@ def _branch(frontier: DataFrame, partners: DataFrame) -> DataFrame:
     """Move each tail item into the prefix in turn, keeping the later items that often go with it."""
     moved = frontier.where(F.size("tail") > 1).withColumn("item", F.explode("tail"))
     branches = look_up(moved, Lookup(partners, ["item"], "inner")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"), F.array_intersect("tail", "partners").alias("tail"), "weight"
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.array_intersect("tail", "partners").alias("tail"),
+        "weight",
     )
     return branches.where(F.size("tail") > 0).groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
 

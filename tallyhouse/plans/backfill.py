@@ -58,7 +58,8 @@ class Backfill:
         """:meth:`completed`, with the rows and revenue that each stored silver snapshot holds."""
         if not self._record.exists():
             return small_table(self.spark, [], f"{_COMPLETED_SCHEMA}, clean_rows bigint, revenue double")
-        stored = self.silver.read().groupBy("load_date").agg(F.count("*").alias("clean_rows"), revenue().alias("revenue"))
+        contents = (F.count("*").alias("clean_rows"), revenue().alias("revenue"))
+        stored = self.silver.read().groupBy("load_date").agg(*contents)
         return self.completed().join(stored, "load_date", "left").fillna(0, ["clean_rows", "revenue"])
 
     def _register_run(self) -> int:

@@ -129,7 +129,11 @@ def clean_snapshots(
         report = sorted(quality_report(judged).collect())
         if absent := sorted(set(load_dates) - {counts.load_date for counts in report}):
             raise MissingDataError(f"bronze has no lines for {', '.join(map(str, absent))}")
-        written = silver.write(kept_lines(judged), load_dates)
+        lines = kept_lines(judged)
+        if len(load_dates) > 1:
+            # Deduplication has mixed the dates. Ranges part them again, in even shares however large one is.
+            lines = lines.repartitionByRange("load_date", "line_id")
+        written = silver.write(lines, load_dates)
     for counts in report:
         log.info("cleaned %s", ", ".join(f"{name}={value}" for name, value in counts.asDict().items()))
     return Cleaned(written.rows, report)

@@ -31,20 +31,15 @@ def land(delivery: Delivery, bronze: Snapshots, file_log: Snapshots, fail_on_uns
 
     An unsound file is refused whole. With ``fail_on_unsound`` it stops the run before anything lands.
     """
-    status = F.col("status")
-    logged = file_log.write(
-        delivery.manifest.select(*_MANIFEST_COLUMNS),
-        dates_with_records=F.collect_set(F.when(status == "ok", F.col("load_date"))),
-        **{reason: F.count_if(status == reason) for reason in UNSOUND_STATUSES},
-    )
-    if refused := {reason: logged.measures[reason] for reason in UNSOUND_STATUSES if logged.measures[reason]}:
+    reasons = {reason: F.count_if(F.col("status") == reason) for reason in UNSOUND_STATUSES}
+    logged = file_log.write(delivery.manifest.select(*_MANIFEST_COLUMNS), **reasons)
+    if refused := {reason: logged.measures[reason] for reason in reasons if logged.measures[reason]}:
         message = f"refused {sum(refused.values())} of {logged.row_count} files {refused}; see {file_log.root}"
         if fail_on_unsound:
             raise DataQualityError(message)
         log.warning(message)
 
-    lines = text_lines(delivery.records).select("file_id", "record_no", "load_date", *FIELDS)
-    landed = bronze.write(lines, logged.measures["dates_with_records"])
+    landed = bronze.write(text_lines(delivery.records).select("file_id", "record_no", "load_date", *FIELDS))
     log.info("landed %d records in %s", landed.row_count, bronze.root)
     return landed
 

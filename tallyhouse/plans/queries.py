@@ -96,10 +96,8 @@ def guarded_snapshot_refresh(spark: SparkSession, data_dir: str, output_dir: str
     fact_columns = {"LoadDate": "date", **DEFAULT_TABLES[FACT], "Quantity": "int32"}
     root = output_dir or scratch.new_folder(spark, "warehouse")
     target = warehouse.Warehouse(spark, root, {**DEFAULT_TABLES, FACT: fact_columns})
-    silver = InputTables(spark, data_dir).silver
-    if refresh := target.refresh_from_newest_sound(silver, load_dates_of(silver)):
-        return refresh.star.facts
     target.create_tables()
+    target.catch_up(InputTables(spark, data_dir).silver)
     return target.read().facts
 
 

@@ -1,6 +1,6 @@
 -- Silver lines with the lowest matching key of each stored dimension, null where none matches.
 SELECT l.*,
-       coalesce(d.date_key, (SELECT min(date_key) FROM stored_dates WHERE invoice_date = DATE '1999-01-01')) AS date_key,
+       coalesce(d.date_key, (SELECT min(date_key) FROM stored_dates WHERE invoice_date = '1999-01-01')) AS date_key,
        c.customer_key, p.product_key, l.quantity * l.price AS line_total
 FROM silver_lines l
 LEFT JOIN (SELECT invoice_date, min(date_key) AS date_key FROM stored_dates GROUP BY ALL) d

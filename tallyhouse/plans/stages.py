@@ -23,7 +23,6 @@ from tallyhouse.plans.warehouse import Refresh, Warehouse
 from tallyhouse.sources import scratch
 from tallyhouse.sources.csv_files import Delivery, open_files
 from tallyhouse.sources.csv_folder import open_folder
-from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import SCHEMAS, read_table
 
@@ -68,7 +67,7 @@ def clean(spark: SparkSession, config: Config, load_dates: Collection[date] | No
 @_stage("backfill")
 def backfill(spark: SparkSession, config: Config) -> list[date]:
     """Like :func:`clean`, but only for the dates that no earlier backfill has finished. Returns those."""
-    job = Backfill(Snapshots(spark, config.paths.silver), Table(spark, f"{config.paths.logs}/backfill"), config.cleaning)
+    job = Backfill(Snapshots(spark, config.paths.silver), f"{config.paths.logs}/backfill", config.cleaning)
     return job.run(landing.with_line_ids(Snapshots(spark, config.paths.bronze).read()))
 
 

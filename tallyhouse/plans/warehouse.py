@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tallyhouse.operators.dimensions import Dimension
 from tallyhouse.plans.facts import attach_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources import scratch
-from tallyhouse.sources.declarations import require_fit, with_working_names, write_declared
+from tallyhouse.sources.declarations import has_misfits, require_fit, with_working_names, write_declared
 from tallyhouse.sources.parquet import Written, no_rows
 from tallyhouse.sources.published import Draft, TableGroup
 
@@ -80,8 +81,8 @@ class Warehouse:
         if self.tables.exists():
             return False
         with self.tables.replacing() as draft:
-            for name, schema in self.schemas.items():
-                draft.write(name, no_rows(self.spark, schema))
+            writes = (partial(draft.write, name, no_rows(self.spark, schema)) for name, schema in self.schemas.items())
+            concurrently(self.spark, *writes)
         log.info("created %s in %s", ", ".join(self.schemas), self.tables.root)
         return True
 
@@ -123,14 +124,22 @@ class Warehouse:
             raise MissingDataError(f"silver has no lines for {load_date}")
         return self.refresh(lines)
 
-    def refresh_from_newest_sound(self, silver: DataFrame, load_dates: Iterable[date]) -> Refresh | None:
-        """Refresh from the newest of ``load_dates`` that passes the checks, logging why each newer one fails."""
-        for load_date in sorted(load_dates, reverse=True):
+    def catch_up(self, silver: DataFrame) -> dict[date, str]:
+        """End up as if refreshed from every snapshot of ``silver`` in turn. Returns why the last ones were refused.
+
+        Each refresh replaces the one before, so the work starts at the newest snapshot that fits its types.
+        """
+        lines = silver.withColumn("line_total", line_total())
+        misfits = dict(lines.groupBy("load_date").agg(has_misfits(lines, self.schemas[FACT])).collect())
+        start = max((load_date for load_date, found in misfits.items() if not found), default=date.min)
+        refused = {}
+        for load_date in sorted(load_date for load_date in misfits if load_date >= start):
             try:
-                return self.refresh_from_snapshot(silver, load_date)
+                self.refresh_from_snapshot(silver, load_date)
             except DataQualityError as error:
+                refused[load_date] = str(error)
                 log.warning("the snapshot of %s was refused: %s", load_date, error)
-        return None
+        return refused
 
 
 @scratch.scope()

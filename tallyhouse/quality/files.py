@@ -26,7 +26,9 @@ def count_null_tokens(files: DataFrame) -> DataFrame:
     """Per header name and null token, the fields and the sound files in which landing would blank it."""
     lines = with_fields(open_files(files, HEADER).records, HEADER)
     by_name = F.create_map(*(part for name, column in HEADER.items() for part in (F.lit(name), F.col(column))))
-    tokens = lines.select("file_id", F.explode(by_name).alias("column_name", "token")).where(is_null_token(F.col("token")))
-    return tokens.groupBy("column_name", "token").agg(
-        F.count("*").alias("field_count"), F.count_distinct("file_id").alias("file_count")
+    return (
+        lines.select("file_id", F.explode(by_name).alias("column_name", "token"))
+        .where(is_null_token(F.col("token")))
+        .groupBy("column_name", "token")
+        .agg(F.count("*").alias("field_count"), F.count_distinct("file_id").alias("file_count"))
     )

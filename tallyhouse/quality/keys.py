@@ -68,10 +68,9 @@ def orphan_keys(star: Star) -> DataFrame:
 
 def default_date_lines(lines: DataFrame, dates: DataFrame) -> DataFrame:
     """Per load, the lines and revenue that fall to the default date, by day and by full timestamp."""
-    days = dates.where(sale_day() != DEFAULT_DAY).select(sale_day().alias("day"), F.lit(True).alias("stored")).distinct()
-    daily = lines.groupBy("load_date", sale_day().alias("day"), is_midnight(F.col("invoice_date")).alias("midnight")).agg(
-        F.count("*").alias("lines"), revenue().alias("revenue")
-    )
+    day, midnight = sale_day().alias("day"), is_midnight(F.col("invoice_date")).alias("midnight")
+    days = dates.where(sale_day() != DEFAULT_DAY).select(day, F.lit(True).alias("stored")).distinct()
+    daily = lines.groupBy("load_date", day, midnight).agg(F.count("*").alias("lines"), revenue().alias("revenue"))
     misses = {"day": F.col("stored").isNull(), "timestamp": F.col("stored").isNull() | ~F.col("midnight")}
     defaulted = [
         sum_where(missed, F.col(measure)).alias(f"default_{measure}_by_{match}")

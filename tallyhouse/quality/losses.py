@@ -53,7 +53,8 @@ def reconcile_value(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     first_copy = F.struct(F.col("outcome"), F.lit(1).cast("bigint").alias("lines"))
     later_outcome = F.when(is_comparable(rules), "duplicate").otherwise(F.col("outcome"))
     later_copies = F.struct(later_outcome.alias("outcome"), (F.col("copies") - 1).alias("lines"))
-    shares = judge(bronze, rules).select("load_date", line_total().alias("value"), F.inline(F.array(first_copy, later_copies)))
+    both = F.inline(F.array(first_copy, later_copies))
+    shares = judge(bronze, rules).select("load_date", line_total().alias("value"), both)
 
     value, lines = F.col("value"), F.col("lines")
     return (

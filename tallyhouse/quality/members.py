@@ -17,8 +17,10 @@ from tallyhouse.sources.snapshots import load_dates_of
 
 def attribute_conflicts(lines: DataFrame) -> DataFrame:
     """Customers with several countries and products with several descriptions, and which value would win."""
-    owners = {"country": CUSTOMER, "description": PRODUCT}
-    variants = {name: {"natural_key": F.col(owner.source_column), "value": F.col(name)} for name, owner in owners.items()}
+    variants = {
+        attribute: {"natural_key": F.col(dimension.source_column), "value": F.col(attribute)}
+        for dimension, attribute in ((CUSTOMER, "country"), (PRODUCT, "description"))
+    }
     values = collapse_copies(stack(lines, "attribute", variants), ["attribute", "natural_key", "value"], "line_id")
     members = values.groupBy("attribute", "natural_key").agg(
         F.min("line_id").alias("first_line_id"),

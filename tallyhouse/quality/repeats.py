@@ -24,9 +24,9 @@ def repeated_invoices(bronze: DataFrame) -> DataFrame:
         # A struct is never null, so a null inside it counts as a value.
         *(F.count_distinct(F.struct(column)).alias(name) for name, column in agreed.items()),
     )
-    return invoices.where(F.col("line_count") > 1).select(
-        "first_line_id", "load_date", "invoice", "line_count", *agreed, (F.greatest(*agreed) > 1).alias("is_conflicting")
-    )
+    is_conflicting = (F.greatest(*agreed) > 1).alias("is_conflicting")
+    repeated = invoices.where(F.col("line_count") > 1)
+    return repeated.select("first_line_id", "load_date", "invoice", "line_count", *agreed, is_conflicting)
 
 
 def duplicate_groups(bronze: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT load_date, quantity * price AS line_total,
-           invoice_date::DATE IN (SELECT invoice_date FROM stored_dates WHERE invoice_date <> DATE '1999-01-01') AS by_day,
+           invoice_date::DATE IN (SELECT invoice_date FROM stored_dates WHERE invoice_date <> '1999-01-01') AS by_day,
            invoice_date::TIME = TIME '00:00' AS at_midnight
     FROM silver_lines
 )

@@ -90,5 +90,5 @@ def price_outliers(lines: DataFrame, factor: float = 4.0, min_lines: int = 10) -
     compared = look_up(coded, Lookup(scratch.stage(medians, "medians"), ["stock_code"], "inner", row_count="row_count"))
     price, median = F.col("price"), F.col("median")
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
-    flagged = compared.select("line_id", "stock_code", price, median.alias("median_price"), direction.alias("direction"))
-    return flagged.where(F.col("direction").isNotNull())
+    flagged = compared.where(direction.isNotNull())
+    return flagged.select("line_id", "stock_code", price, median.alias("median_price"), direction.alias("direction"))

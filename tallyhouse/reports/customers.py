@@ -30,8 +30,11 @@ def revenue_by_country_and_month(facts: DataFrame, dates: DataFrame, customers:
 
 def top_customers(facts: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """Each country's identified customers with the highest revenue."""
-    totals = facts.groupBy("customer_key").agg(F.count("*").alias("line_count"), round_money(revenue()).alias("revenue"))
-    named = totals.join(identified(customers), "customer_key")
+    named = (
+        facts.groupBy("customer_key")
+        .agg(F.count("*").alias("line_count"), round_money(revenue()).alias("revenue"))
+        .join(identified(customers), "customer_key")
+    )
     ranked = top_rows(named, count, [F.desc("revenue"), "customer_key"], within=["country"])
     return ranked.select("customer_key", "customer_id", "country", "place", "line_count", "revenue")
 

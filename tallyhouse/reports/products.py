@@ -13,8 +13,13 @@ from tallyhouse.sources import scratch
 
 def abc_classes(facts: DataFrame, products: DataFrame, a_share: float = 0.80, b_share: float = 0.95) -> DataFrame:
     """Rank all product ids by revenue. One is 'A' or 'B' while those before it hold less than that share."""
-    by_key = facts.groupBy("product_key").agg(revenue().alias("revenue"))
-    by_id = by_key.join(products, "product_key").groupBy("product_id").agg(round_money(F.sum("revenue")).alias("revenue"))
+    by_id = (
+        facts.groupBy("product_key")
+        .agg(revenue().alias("revenue"))
+        .join(products, "product_key")
+        .groupBy("product_id")
+        .agg(round_money(F.sum("revenue")).alias("revenue"))
+    )
     staged = scratch.stage_measured(by_id, "product-revenue", total=round_money(F.sum("revenue")))
     total = F.lit(staged.measures["total"] or None).cast("double")
 
@@ -26,8 +31,8 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_share: float = 0.80, b_
         return F.round(F.col("cumulative") - F.col("revenue") - total * share, MONEY_DECIMALS + 2) < 0
 
     abc_class = F.when(is_within(a_share), "A").when(is_within(b_share), "B").when(total.isNotNull(), "C")
-    share = F.col("cumulative") / total
-    return ranked.select("place", "product_id", "revenue", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    cumulative_share = (F.col("cumulative") / total).alias("cumulative_share")
+    return ranked.select("place", "product_id", "revenue", cumulative_share, abc_class.alias("abc_class"))
 
 
 def price_variance(facts: DataFrame, products: DataFrame) -> DataFrame:

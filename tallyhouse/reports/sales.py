@@ -58,7 +58,8 @@ def revenue_by_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def best_months(facts: DataFrame, dates: DataFrame, count: int = 3) -> DataFrame:
     """The months with the highest revenue, best first. The default date takes part as a month of its own."""
-    return _most_revenue(revenue_by_month(facts, dates), count).select("year", "month", F.col("revenue").alias("total_revenue"))
+    best = _most_revenue(revenue_by_month(facts, dates), count)
+    return best.select("year", "month", F.col("revenue").alias("total_revenue"))
 
 
 def month_revenue(facts: DataFrame, dates: DataFrame, year: int, month: int) -> DataFrame:

@@ -3,7 +3,8 @@ WITH products AS (
     FROM stored_facts f JOIN stored_products USING (product_key)
     GROUP BY product_id
 ), ranked AS (
-    SELECT *, row_number() OVER best_first AS place, sum(amount) OVER best_first AS cumulative, sum(amount) OVER () AS total
+    SELECT *, row_number() OVER best_first AS place, sum(amount) OVER best_first AS cumulative,
+           sum(amount) OVER () AS total
     FROM products
     WINDOW best_first AS (ORDER BY amount DESC, product_id NULLS FIRST)
 )

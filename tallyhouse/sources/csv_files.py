@@ -34,7 +34,8 @@ class Delivery:
 
 def open_files(files: DataFrame, names: Collection[str], default_encoding: str = DEFAULT_ENCODING) -> Delivery:
     """Split ``file_bytes`` into records. The header must hold exactly ``names``, in any order."""
-    text = csv_text.decode_text(F.col("file_bytes"), F.coalesce("file_encoding", F.lit(default_encoding)))
+    encoding = F.coalesce("file_encoding", F.lit(default_encoding))
+    text = csv_text.decode_text(csv_text.without_byte_order_mark(F.col("file_bytes"), encoding), encoding)
     records, count = F.col("records"), F.size("records")
     status = file_status(
         names,
@@ -45,7 +46,7 @@ def open_files(files: DataFrame, names: Collection[str], default_encoding: str =
         data_records=count - 1,
     )
     judged = (
-        files.withColumn("records", csv_text.split_records(csv_text.without_byte_order_mark(text)))
+        files.withColumn("records", csv_text.split_records(text))
         .withColumn("header", header_names(F.get(records, 0)))
         .withColumn("status", status)
     )

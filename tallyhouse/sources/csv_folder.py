@@ -40,7 +40,8 @@ def open_folder(
     seams = scratch.stage(_find_seams(pieces), "csv-seams")
     parts = _join_pieces(pieces, seams)
     summaries = scratch.stage(_summarise(parts, names), "csv-parts")
-    manifest = scratch.stage(_judge_files(seams, summaries, names).withColumn("load_date", F.lit(load_date)), "csv-files")
+    judged = _judge_files(seams, summaries, names)
+    manifest = scratch.stage(judged.withColumn("load_date", F.lit(load_date)), "csv-files")
 
     records_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("part")) - F.col("count")
     offsets = summaries.select("file_name", "part", records_before.alias("records_before"))
@@ -78,7 +79,9 @@ def _find_seams(pieces: DataFrame) -> DataFrame:
     so_far = whole_file.orderBy("piece")
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     flips = F.count_if(from_outside & ~from_inside).over(so_far)
-    last_forced = F.last(F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips")), True).over(so_far)
+    # The state after a piece is the one last forced, flipped as often as it has been since.
+    forced = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
+    last_forced = F.last(forced, ignorenulls=True).over(so_far)
     return (
         pieces.withColumn("flips", flips)
         .withColumn("ends_inside", F.pmod(F.coalesce(last_forced, F.lit(0)) + F.col("flips"), 2) == 1)

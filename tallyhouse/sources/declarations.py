@@ -62,6 +62,11 @@ def require_fit(rows: DataFrame, table: str, schema: T.StructType) -> None:
         _require_no_misfits(table, schema, counts.asDict())
 
 
+def has_misfits(rows: DataFrame, schema: T.StructType) -> Column:
+    """Aggregate: whether :func:`require_fit` would refuse a group of ``rows``."""
+    return sum(_misfit_counts(rows, schema).values(), start=F.lit(0)) > 0
+
+
 def write_declared(draft: Draft, table: str, rows: DataFrame, schema: T.StructType, **measures: Column) -> Written:
     """Draft ``table`` under its declared names and types; a declared column that nothing feeds is null.
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_WRITERS_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Written:
@@ -46,8 +48,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together so that it gets few, full files; Spark splits the oversized ones."""
-    return rows.hint("rebalance", *columns) if columns else rows
+    """Bring each partition's rows together, so that it gets a few full files rather than one from every task.
+
+    A partition starts out with several writers, and adaptive execution splits any share that is still large.
+    """
+    if not columns:
+        return rows
+    writer = F.spark_partition_id() % _WRITERS_PER_PARTITION
+    return rows.withColumn("_writer", writer).hint("rebalance", *columns, "_writer").drop("_writer")
 
 
 def observe(rows: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:

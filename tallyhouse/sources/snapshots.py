@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import MissingDataError
 from tallyhouse.session import small_table
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.parquet import Written, cluster_by, no_rows, write_empty, write_partitions
+from tallyhouse.sources.parquet import Written, no_rows, write_empty, write_partitions
 
 
 def load_dates_of(rows: DataFrame) -> list[date]:
@@ -21,6 +21,11 @@ def load_dates_of(rows: DataFrame) -> list[date]:
     return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
 
 
+def load_date_table(spark: SparkSession, load_dates: Collection[date]) -> DataFrame:
+    """The reverse of :func:`load_dates_of`: one row per date."""
+    return small_table(spark, [(load_date,) for load_date in load_dates], "load_date date").coalesce(1)
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """A table whose load dates are written, read and rerun independently of each other."""
@@ -47,9 +52,10 @@ class Snapshots:
 
         ``load_dates`` names the dates that the run covers: those among them without rows become empty
         snapshots. The result's ``load_dates`` measure lists every date that was replaced.
+
+        Rows are written where they lie, without a shuffle, since inputs come grouped by load.
         """
-        arranged = rows if len(load_dates) == 1 else cluster_by(rows, ["load_date"])
-        observed = write_partitions(arranged, self.root, ["load_date"], filled=F.collect_set("load_date"), **measures)
+        observed = write_partitions(rows, self.root, ["load_date"], filled=F.collect_set("load_date"), **measures)
         filled = set(observed.pop("filled"))
         for load_date in set(load_dates) - filled:
             write_empty(self.spark, rows.drop("load_date").schema, self._folder(load_date))
@@ -70,8 +76,7 @@ class Snapshots:
             F.min(position).alias(f"first_{position}"),
             F.max(position).alias(f"last_{position}"),
         )
-        snapshots = small_table(self.spark, [(load_date,) for load_date in load_dates], "load_date date")
-        return snapshots.join(contents, "load_date", "left").fillna(0, ["row_count"])
+        return load_date_table(self.spark, load_dates).join(contents, "load_date", "left").fillna(0, ["row_count"])
 
     def _read_as(self, schema: StructType, load_dates: Collection[date]) -> DataFrame:
         if not load_dates:

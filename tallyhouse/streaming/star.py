@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import CUSTOMER, FACT_KEYS, PRODUCT, Dimensions
 from tallyhouse.operators.dimensions import Dimension
@@ -82,6 +83,12 @@ class FactLoad(StreamJob):
         self.facts = BatchTable(spark, f"{root}/facts", _FACT_SCHEMA)
         self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{SCHEMAS['silver_lines']}, missing_keys string")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Resolve the dimensions' keys once, instead of in every batch, and start."""
+        staging = (partial(scratch.stage, keys, f"{name}-keys") for name, keys in vars(self.keys).items())
+        self.keys = Dimensions(*concurrently(self.spark, *staging))
+        return super().start(stream, every)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         missing = F.concat_ws(",", *(F.when(F.col(key).isNull(), key) for key in FACT_KEYS))
         with cached(attach_keys(batch, self.keys).withColumn("missing_keys", missing)) as keyed:

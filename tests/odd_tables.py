@@ -14,7 +14,7 @@ from tallyhouse.model import DEFAULT_DAY, HEADER
 LOADS = [date(2009, 12, 1), date(2010, 1, 1), date(2010, 3, 28), date(2010, 7, 1), date(2011, 1, 1)]
 INVOICES = [None, "", " ", "C9", "c9", *map(str, range(40))]
 CODES = [None, "", "a", "A", "A ", "é", "e\u0301", "\uff21", "\U0001f375", "NA", *(f"P{n}" for n in range(6))]
-NAMES = [None, "", "  ", "MUG", " MUG ", "mug", '7" FRAME, RED', "TWO\nLINES", "CAFÃ\x89", "\tTAB", "back\\", "x" * 3000]
+NAMES = [None, "", "  ", "MUG", " MUG ", "mug", '7" FRAME, RED', "TWO\nLINES", "CAFÃ\x89", "\tTAB", "A\\", "x" * 3000]
 CUSTOMERS = [None, "", "17", "17.0", " 17", "null", *(f"C{n}" for n in range(14))]
 COUNTRIES = [None, "", "UK", "UK", "UK", "uk", "Éire"]
 TIMES = [
@@ -116,7 +116,8 @@ def _facts(random: Random, dates: list[tuple], customers: list[tuple], products:
     def keys(members: list[tuple], *strays: int | None) -> list[int | None]:
         return [*(member[0] for member in members), *strays, *(len(members) // 2 * [members[0][0]])]
 
-    pools = (keys(dates, -99), keys(customers, None, -99), keys(products, None, -99), [-1, 0, 1, 1, 2, 6], [0.0, 0.25, 2.0, 8.0])
+    quantities, prices = [-1, 0, 1, 1, 2, 6], [0.0, 0.25, 2.0, 8.0]
+    pools = (keys(dates, -99), keys(customers, None, -99), keys(products, None, -99), quantities, prices)
     return _with_near_copies(random, [tuple(map(random.choice, pools)) for _ in range(300)], 100)
 
 
@@ -146,7 +147,8 @@ def _files(random: Random, bronze: list[tuple]) -> list[tuple]:
     ]
     files += [("broken.csv", *file) for file in broken] + random.sample(files, 6)
     files += [("twice.csv", encoding, header + line) for encoding in (None, "latin1", "utf-8")]
-    return _with_ids(random, [(random.choice(LOADS), *file) for file in files] + [(date(2012, 1, 1), "only.csv", None, header)])
+    load_without_records = (date(2012, 1, 1), "only.csv", None, header)
+    return _with_ids(random, [*((random.choice(LOADS), *file) for file in files), load_without_records])
 
 
 def _csv(random: Random, records: list[tuple]) -> str:

@@ -28,7 +28,7 @@ def staged(spark, baskets, block_size):
 
 def assert_scores(actual, expected):
     scores = {node: (neighbours, score) for node, neighbours, score in rows_of(actual)}
-    assert scores == {node: (neighbours, pytest.approx(score, rel=1e-3)) for node, (neighbours, score) in expected.items()}
+    assert scores == {node: (links, pytest.approx(score, rel=1e-3)) for node, (links, score) in expected.items()}
     assert sum(score for _, score in scores.values()) == pytest.approx(1)
 
 
@@ -75,8 +75,9 @@ def test_page_rank_settles_on_stars_and_chains(spark, as_on_a_cluster, monkeypat
     monkeypatch.setattr(graphs, "_LINKS_PER_SHARD", 40)
     links = {(0, leaf): 1 + leaf**2 for leaf in range(1, 300)} | dict.fromkeys(pairwise(range(299, 340)), 5)
     links[400, 401] = 10**6
-    edges = small_table(spark, [(*edge, weight) for edge, weight in links.items()], "node int, neighbour int, weight bigint")
-    assert_scores(graphs.page_rank(edges), brute_force.page_rank(links))
+    edges = [(*edge, weight) for edge, weight in links.items()]
+    ranked = graphs.page_rank(small_table(spark, edges, "node int, neighbour int, weight bigint"))
+    assert_scores(ranked, brute_force.page_rank(links))
 
 
 def test_product_alias_groups(spark, data_dir):
@@ -84,7 +85,8 @@ def test_product_alias_groups(spark, data_dir):
     names = {(line["stock_code"], (line["description"] or "").strip(" ")) for line in lines}
     groups = brute_force.components((code, (name,) if name else code) for code, name in names)
     codes = {code: [node for node in groups[code] if isinstance(node, str)] for code, _ in names}
-    assert_same_rows(queries.product_alias_groups(spark, data_dir), [(code, min(group), len(group)) for code, group in codes.items()])
+    expected = [(code, min(group), len(group)) for code, group in codes.items()]
+    assert_same_rows(queries.product_alias_groups(spark, data_dir), expected)
 
 
 def test_components_of_long_chains_and_hubs(spark, as_on_a_cluster):

@@ -64,9 +64,9 @@ def test_integer_problems(spark):
 
 def test_free_form_dates_agree_with_dateutil(spark):
     days = [
-        *("%b %-d, %Y", "%B %-d %Y", "%-d %b %Y", "%d-%b-%y", "%d%b%Y", "%A, %B %-d, %Y", "%a %-d %B %Y", "%b. %-d, %y"),
+        *("%b %-d, %Y", "%B %-d %Y", "%-d %b %Y", "%d-%b-%y", "%d%b%Y", "%A, %B %-d, %Y", "%a %-d %B %Y"),
         *("%-d.%-m.%Y", "%d.%m.%y", "%m-%d-%Y", "%-m/%-d/%y", "%Y/%m/%d", "%Y.%-m.%-d", "%Y-%b-%d", "%Y%m%d"),
-        *("%-dth of %B %Y", "%Y %B %-d", "%b %-d '%y"),
+        *("%-dth of %B %Y", "%Y %B %-d", "%b %-d '%y", "%b. %-d, %y"),
     ]
     clocks = [
         *("", " %H:%M", " %-H:%M:%S", " %-I:%M %p", " %-I%p", " at %-I:%M:%S%p", " %H:%M:%S.%f", " %Hh%M"),
@@ -99,7 +99,8 @@ def test_free_form_dates_never_borrow_from_the_clock(spark):
 
 def test_free_form_dates_refuse_the_impossible_and_never_raise(spark):
     impossible = [None, "", "########", "not recorded", "2/30/2010 10:15", "0000-00-00 00:00:00", "6/9/2010 25:10"]
-    impossible += ["13/13/2009", "Feb 29, 2009", "1 May June", "1 Dec 2009 13:00 pm", "1 Dec 2009 7:45 8:00", "1 2 3 2009"]
+    impossible += ["13/13/2009", "Feb 29, 2009", "1 May June", "1 2 3 2009"]
+    impossible += ["1 Dec 2009 13:00 pm", "1 Dec 2009 7:45 8:00"]
     assert set(evaluate(spark, parse_free_form, impossible)) == {None}
 
     garbled = list(mutations(["Dec 1st, 2009 7:45 pm", *odd_tables.READABLE_DATES], "0123456789/-:., ahmpt\n٣", 3000))

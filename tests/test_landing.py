@@ -44,15 +44,21 @@ def delivery(spark, *files):
 
 
 def test_landing(spark, data_dir):
-    files = read_records(data_dir, "invoice_files")
-    expected = [(f["file_id"], number, f["load_date"], *fields) for f in files for number, *fields in brute_force.landed(f)]
+    expected = [
+        (file["file_id"], number, file["load_date"], *fields)
+        for file in read_records(data_dir, "invoice_files")
+        for number, *fields in brute_force.landed(file)
+    ]
     assert_same_rows(bronze_landing(spark, data_dir), expected)
 
 
 def test_validation(spark, data_dir):
     files = sorted(read_records(data_dir, "invoice_files"), key=lambda file: file["file_id"])
     first_copies = {file["file_bytes"]: file["file_id"] for file in reversed(files)}
-    expected = [(f["file_id"], *verdict(f["file_bytes"], f["file_encoding"]), first_copies[f["file_bytes"]]) for f in files]
+    expected = [
+        (file["file_id"], *verdict(file["file_bytes"], file["file_encoding"]), first_copies[file["file_bytes"]])
+        for file in files
+    ]
     assert_same_rows(source_file_validation(spark, data_dir), expected)
 
 
@@ -63,7 +69,8 @@ def test_null_token_counts(spark, data_dir):
             for name, text in record.items():
                 if text in NULL_TOKENS:
                     holders[name, text].append(file["file_id"])
-    assert_same_rows(null_token_counts(spark, data_dir), [(*key, len(ids), len(set(ids))) for key, ids in holders.items()])
+    expected = [(*key, len(file_ids), len(set(file_ids))) for key, file_ids in holders.items()]
+    assert_same_rows(null_token_counts(spark, data_dir), expected)
 
 
 def test_files_to_fact_and_a_rerun(spark, data_dir, tmp_path):

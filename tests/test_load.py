@@ -39,13 +39,18 @@ def configure(folder, extra="", csv=INVOICES):
     return str(folder / "warehouse.toml")
 
 
+def units_sold(star):
+    return rows_of(sales.best_sellers(star.facts, star.products).drop("description"))
+
+
 def test_default_load(spark, tmp_path):
     star = stages.run(spark, load_config(configure(tmp_path)), JAN)
 
     assert_same_rows(star.customers, [(1, "C1", None, "UK"), (2, None, None, "Spain"), (3, "C2", None, "UK")])
-    assert_same_rows(star.products, [(1, "A1", '7" FRAME, RED', 2.5), (2, "B2", "CAFÉ MUG", 4.0), (3, "C3", None, 10.0)])
+    products = [(1, "A1", '7" FRAME, RED', 2.5), (2, "B2", "CAFÉ MUG", 4.0), (3, "C3", None, 10.0)]
+    assert_same_rows(star.products, products)
     assert sorted(row.date_key for row in star.facts.collect()) == [1, 3624, 3624, 3624, 3656, 3667]
-    assert rows_of(sales.best_sellers(star.facts, star.products).drop("description")) == [("A1", 6), ("B2", 6), ("C3", 2)]
+    assert units_sold(star) == [("A1", 6), ("B2", 6), ("C3", 2)]
     assert rows_of(sales.best_months(star.facts, star.dates)) == [(2009, 12, 29), (2010, 1, 22), (1999, 1, 12)]
     assert rows_of(sales.month_revenue(star.facts, star.dates, 2009, 12)) == [(2009, 12, 29)]
     assert rows_of(sales.month_revenue(star.facts, star.dates, 2009, 11)) == []
@@ -58,7 +63,7 @@ def test_literal_load(spark, tmp_path, caplog):
     caplog.set_level("INFO", "tallyhouse")
     star = stages.run(spark, load_config(configure(tmp_path, LITERAL)), JAN)
 
-    assert rows_of(sales.best_sellers(star.facts, star.products).drop("description")) == [("A1", 11), ("B2", 6), ("C3", 2)]
+    assert units_sold(star) == [("A1", 11), ("B2", 6), ("C3", 2)]
     assert rows_of(sales.best_months(star.facts, star.dates)) == [(1999, 1, 70.5), (2009, 12, 5)]
     assert "missing_invoices=1" in caplog.text
     assert "6 facts took the default date" in caplog.text
@@ -84,6 +89,14 @@ def test_a_later_load_adds_to_the_warehouse_or_stands_alone(spark, tmp_path):
     assert stages.run(spark, load_config(lenient), FEB, landed_only=True).facts.count() == 1
 
 
+def test_the_backfill_stage_keeps_its_progress_with_the_logs(spark, tmp_path):
+    config = load_config(configure(tmp_path))
+    stages.land(spark, config, JAN)
+    assert stages.backfill(spark, config) == [JAN]
+    assert stages.backfill(spark, config) == []
+    assert file_states(tmp_path / "logs" / "backfill")
+
+
 def test_the_command_line_loads_and_reports(spark, tmp_path, capsys):
     config = configure(tmp_path)
     assert main(["land", "--config", config, "--load-date", "2010-01-01"]) == 0
@@ -91,6 +104,8 @@ def test_the_command_line_loads_and_reports(spark, tmp_path, capsys):
     assert main(["load", "--config", config, "--load-date", "2010-01-01"]) == 0
     assert main(["sql", "--config", config, str(EXAMPLES / "top_products.sql")]) == 0
     assert "CAFÉ MUG" in capsys.readouterr().out
+    assert main(["report", "--config", config, "--month", "2009", "12"]) == 0
+    assert capsys.readouterr().out.count("29.0") == 2
 
 
 def test_the_command_line_lists_and_runs_named_queries(spark, odd_dir, tmp_path, capsys):

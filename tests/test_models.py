@@ -55,7 +55,8 @@ def test_segments_describe_the_same_customers_as_the_scores(spark, odd_dir):
 
 @pytest.mark.parametrize(("spending", "expected"), [([0.1, 0.1, 0.1], [1, 1, 1]), ([-5.0, 0.0, 80.0], [1, 1, 2])])
 def test_fewer_positions_than_segments(spark, spending, expected):
-    customers = small_table(spark, [(3, 1, amount) for amount in spending], "recency_days int, frequency int, monetary double")
+    rows = [(3, 1, amount) for amount in spending]
+    customers = small_table(spark, rows, "recency_days int, frequency int, monetary double")
     assert [row.segment for row in segment_customers(customers).orderBy("monetary").collect()] == expected
 
 
@@ -113,7 +114,8 @@ def recommendations_and_candidates(spark, data_dir):
     assert (result.place == result.groupby("customer_key").cumcount() + 1).all()
     assert set(recommended.index) == {customer for customer, products in candidates.items() if products}
     for customer, products in recommended.items():
-        assert len(set(products).intersection(candidates[customer])) == len(products) == min(10, len(candidates[customer]))
+        assert len(products) == min(10, len(candidates[customer]))
+        assert len(products) == len(set(products).intersection(candidates[customer]))
     return recommended, candidates
 
 

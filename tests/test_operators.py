@@ -94,7 +94,8 @@ def test_medians_are_exact(skewed, records):
 
 def test_equal_values_get_equal_quantile_scores(skewed, records):
     values = [min(value, 25) for _, _, value in records]
-    expected = [(*row, 1 + 5 * sum(other < value for other in values) // ROWS) for row, value in zip(records, values, strict=True)]
+    scores = {value: 1 + 5 * sum(other < value for other in values) // ROWS for value in set(values)}
+    expected = [(*row, scores[value]) for row, value in zip(records, values, strict=True)]
     assert_same_rows(with_quantile_scores(skewed, 5, score=F.least("value", F.lit(25))), expected)
 
 

@@ -58,7 +58,8 @@ def test_a_backfill_resumes_where_it_stopped(spark, odd_dir, tmp_path, monkeypat
     assert resumed.run(lines) == rest
     assert finished == [file_states(tmp_path / "silver" / f"load_date={day}") for day in (first, second)]
     assert_same_rows(target.read().select(*lines.columns), clean_lines(lines))
-    assert_same_rows(resumed.summary().select("load_date", "completed_in_run"), [(first, 1), (second, 1), *((day, 2) for day in rest)])
+    runs = dict(resumed.summary().select("load_date", "completed_in_run").collect())
+    assert runs == {first: 1, second: 1, **dict.fromkeys(rest, 2)}
 
     everything = file_states(tmp_path / "silver")
     assert resumed.run(lines) == []

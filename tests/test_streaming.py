@@ -65,14 +65,15 @@ def test_dimension_keys_are_dense_and_never_change(spark, sample_data, tmp_path)
 def test_each_delivery_lands_once_and_unsound_ones_are_quarantined(spark, odd_dir, tmp_path):
     landed = run_with_restarts(spark, queries.stream_file_landing, "invoice_files", odd_dir, tmp_path)[-1]
 
-    deliveries = {
-        (file["file_name"], "latin1" if file["file_encoding"] is None else file["file_encoding"], file["file_bytes"]): file
-        for file in read_records(odd_dir, "invoice_files")
-    }
-    assert_same_rows(landed, [(f["file_name"], *record) for f in deliveries.values() for record in brute_force.landed(f)])
-    judged = [(name, encoding, brute_force.read_file(content, encoding)[0], content) for name, encoding, content in deliveries]
+    deliveries = {}
+    for file in read_records(odd_dir, "invoice_files"):
+        encoding = "latin1" if file["file_encoding"] is None else file["file_encoding"]
+        status = brute_force.read_file(file["file_bytes"], encoding)[0]
+        deliveries[file["file_name"], encoding, status, file["file_bytes"]] = brute_force.landed(file)
+
+    assert_same_rows(landed, [(name, *record) for (name, *_), records in deliveries.items() for record in records])
     quarantined = FileLanding(spark, f"{tmp_path}/output").quarantined()
-    assert_same_rows(quarantined, [file for file in judged if file[2] not in ("ok", "no_rows")])
+    assert_same_rows(quarantined, [delivery for delivery in deliveries if delivery[2] not in ("ok", "no_rows")])
 
 
 def test_lines_with_unknown_members_are_set_aside_with_the_missing_keys(spark, odd_dir, tmp_path):
@@ -82,7 +83,8 @@ def test_lines_with_unknown_members_are_set_aside_with_the_missing_keys(spark, o
 
     set_aside = job.quarantine.read()
     assert_same_rows(facts.select("line_id").union(set_aside.select("line_id")), tables.silver.select("line_id"))
-    assert {row.missing_keys for row in set_aside.collect()} == {"customer_key", "product_key", "customer_key,product_key"}
+    reasons = {row.missing_keys for row in set_aside.collect()}
+    assert reasons == {"customer_key", "product_key", "customer_key,product_key"}
 
 
 def test_a_job_can_run_on_a_timer_over_a_single_file(spark, sample_data, tmp_path):

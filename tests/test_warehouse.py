@@ -89,6 +89,15 @@ def test_an_absent_snapshot_is_refused(spark, guarded):
         guarded.refresh_from_snapshot(silver(spark, SALE), FEB)
 
 
+def test_catching_up_keeps_the_newest_snapshot_that_passes(spark, tmp_path):
+    target = Warehouse(spark, str(tmp_path), WHOLE_QUANTITIES)
+    lines = silver(spark, {}, {"load_date": FEB, "quantity": 2.0}, {"load_date": MAR, "quantity": 0.5})
+    refused = target.catch_up(lines)
+    assert list(refused) == [MAR]
+    assert "Quantity" in refused[MAR]
+    assert rows_of(target.read().facts.select("quantity")) == [(2,)]
+
+
 def test_keys_never_wrap_around(spark, tmp_path):
     narrow = {name: {**DEFAULT_TABLES[name], "CustomerKey": "int8"} for name in (DIM_CUSTOMER, FACT)}
     target = Warehouse(spark, str(tmp_path), {**DEFAULT_TABLES, **narrow})
