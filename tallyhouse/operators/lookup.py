@@ -51,7 +51,7 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
             joined = _salted_join(joined, lookup, hot_keys)
         else:
             joined = _join(joined, lookup.members, lookup.on, lookup)
-    return joined
+    return joined.drop("_origin")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -96,8 +96,11 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[tuple[int,
         marked = side.join(hot, _key_hash(lookup) == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_pieces")
 
-    # Unlike a random number, the input partition gives a row the same salt when a lost task is retried.
-    dealt = salted(rows, F.spark_partition_id() % pieces)
+    # Unlike a random number, the partition that a row came from gives it the same salt when a task is retried.
+    # It is noted before the first shuffle and kept, because every shuffle merges some of the pieces.
+    if "_origin" not in rows.columns:
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+    dealt = salted(rows, F.col("_origin") % pieces)
     copied = salted(lookup.members, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(dealt, copied, [*lookup.on, "_salt"], lookup).drop("_salt")
 

@@ -32,14 +32,15 @@ def land(delivery: Delivery, bronze: Snapshots, file_log: Snapshots, fail_on_uns
     An unsound file is refused whole. With ``fail_on_unsound`` it stops the run before anything lands.
     """
     reasons = {reason: F.count_if(F.col("status") == reason) for reason in UNSOUND_STATUSES}
-    logged = file_log.write(delivery.manifest.select(*_MANIFEST_COLUMNS), **reasons)
+    logged = file_log.write(delivery.manifest.select(*_MANIFEST_COLUMNS), largest=F.max("data_records"), **reasons)
     if refused := {reason: logged.measures[reason] for reason in reasons if logged.measures[reason]}:
         message = f"refused {sum(refused.values())} of {logged.row_count} files {refused}; see {file_log.root}"
         if fail_on_unsound:
             raise DataQualityError(message)
         log.warning(message)
 
-    landed = bronze.write(text_lines(delivery.records).select("file_id", "record_no", "load_date", *FIELDS))
+    lines = text_lines(delivery.balanced_records(logged.measures["largest"]))
+    landed = bronze.write(lines.select("file_id", "record_no", "load_date", *FIELDS))
     log.info("landed %d records in %s", landed.row_count, bronze.root)
     return landed
 

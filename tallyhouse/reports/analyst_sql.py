@@ -10,19 +10,23 @@ from tallyhouse.functions.money import line_total
 from tallyhouse.model import Star
 from tallyhouse.sources.declarations import reporting_name
 
-# An example report that uses all four tables.
+# An example report. Summing the fact before joining it keeps a dominant customer out of any one task.
 YEARLY_SALES_BY_COUNTRY = """
-SELECT d.Year AS year,
-       c.Country AS country,
-       COUNT(*) AS line_count,
-       COUNT(DISTINCT p.ProductID) AS products,
-       SUM(f.Quantity) AS units,
-       SUM(f.LineTotal) AS revenue
-FROM Fact_Invoice f
-JOIN Dim_Date d ON f.DateKey = d.DateKey
-JOIN Dim_Customer c ON f.CustomerKey = c.CustomerKey
-JOIN Dim_Product p ON f.ProductKey = p.ProductKey
-GROUP BY d.Year, c.Country
+WITH Visits AS (
+    SELECT DateKey, CustomerKey, COUNT(*) AS LineCount, SUM(Quantity) AS Units, SUM(LineTotal) AS Revenue
+    FROM Fact_Invoice
+    GROUP BY DateKey, CustomerKey
+)
+SELECT Year AS year,
+       Country AS country,
+       COUNT(DISTINCT CustomerID) AS customers,
+       SUM(LineCount) AS line_count,
+       SUM(Units) AS units,
+       SUM(Revenue) AS revenue
+FROM Visits
+JOIN Dim_Customer USING (CustomerKey)
+JOIN Dim_Date USING (DateKey)
+GROUP BY Year, Country
 """
 
 

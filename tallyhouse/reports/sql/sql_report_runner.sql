@@ -1,6 +1,5 @@
-SELECT year, country, count(*) AS line_count, count(DISTINCT product_id) AS products,
+SELECT year, country, count(DISTINCT customer_id) AS customers, count(*) AS line_count,
        sum(quantity)::BIGINT AS units, sum(line_total) AS revenue
 FROM {{facts_by_day}}
 JOIN stored_customers USING (customer_key)
-JOIN stored_products USING (product_key)
 GROUP BY year, country

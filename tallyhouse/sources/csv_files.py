@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import csv_text
 
 DEFAULT_ENCODING = "latin1"
+RECORDS_PER_TASK = 50_000
 UNSOUND_STATUSES = ("undecodable", "open_quote", "no_header", "bad_header", "long_record")
 
 
@@ -26,10 +27,18 @@ class Delivery:
             and of ``short_records``, which lack fields at their end.
         records: one row per data record of a sound file, with its ``record_no`` from 1, the ``record``
             text and the file's ``layout``: where each expected column stands in it.
+        is_spread: whether a large file's records already lie in many tasks.
     """
 
     manifest: DataFrame
     records: DataFrame
+    is_spread: bool = False
+
+    def balanced_records(self, largest_file: int | None) -> DataFrame:
+        """``records``, dealt over tasks if ``largest_file``, the manifest's highest count, would hold one up."""
+        if self.is_spread or (largest_file or 0) <= RECORDS_PER_TASK:
+            return self.records
+        return self.records.repartition(F.spark_partition_id(), F.floor(F.col("record_no") / RECORDS_PER_TASK))
 
 
 def open_files(files: DataFrame, names: Collection[str], default_encoding: str = DEFAULT_ENCODING) -> Delivery:
@@ -54,7 +63,7 @@ def open_files(files: DataFrame, names: Collection[str], default_encoding: str =
     manifest = judged.select(*files.columns, "status", *record_counts(count - 1, count_short(records, names)))
     data_records = F.when(F.col("status") == "ok", F.slice(records, 2, count))
     exploded = judged.withColumn("layout", header_layout(F.col("header"), names)).select(
-        *files.columns, "layout", F.posexplode(data_records).alias("record_no", "record")
+        *files.drop("file_bytes").columns, "layout", F.posexplode(data_records).alias("record_no", "record")
     )
     return Delivery(manifest, exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -71,10 +72,10 @@ class BatchTable:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = ["load_date"] if by_load_date else []
 
-    def append(self, rows: DataFrame, batch_id: int) -> int:
-        """Store the rows of one batch and return their number."""
+    def append(self, rows: DataFrame, batch_id: int, **measures: Column) -> dict[str, Any]:
+        """Store the rows of one batch. Returns their ``row_count`` and the ``measures``."""
         stamped = cluster_by(rows.select(*self.schema.names), self.partition_by).withColumn("batch", F.lit(batch_id))
-        return write_partitions(stamped, self.root, [*self.partition_by, "batch"])["row_count"]
+        return write_partitions(stamped, self.root, [*self.partition_by, "batch"], **measures)
 
     def read(self, before_batch: int | None = None, load_dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or only those of earlier batches or of some load dates, whose folders alone are listed."""

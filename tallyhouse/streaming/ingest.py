@@ -50,10 +50,10 @@ class FileLanding(StreamJob):
         seen = self.deliveries.read(before_batch=batch_id).select("digest")
         with cached(batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti")) as new_files:
             delivery = open_files(new_files, HEADER)
-            records = self.landed.append(text_lines(delivery.records), batch_id)
-            evidence = F.when(~is_sound(), F.col("file_bytes"))
-            files = self.deliveries.append(delivery.manifest.withColumn("file_bytes", evidence), batch_id)
-        log.info("batch %d landed %d records from %d new files", batch_id, records, files)
+            manifest = delivery.manifest.withColumn("file_bytes", F.when(~is_sound(), F.col("file_bytes")))
+            files = self.deliveries.append(manifest, batch_id, largest=F.max("data_records"))
+            landed = self.landed.append(text_lines(delivery.balanced_records(files["largest"])), batch_id)
+        log.info("batch %d landed %d records from %d new files", batch_id, landed["row_count"], files["row_count"])
 
     def read(self) -> DataFrame:
         return self.landed.read()
@@ -79,7 +79,7 @@ class SilverCleaning(StreamJob):
         with cached(where_computed(typed, outcome(self.rules) == "kept")) as clean:
             seen = self.silver.read(before_batch=batch_id, load_dates=load_dates_of(clean)).select("digest")
             appended = self.silver.append(clean.join(seen, "digest", "left_anti"), batch_id)
-        log.info("batch %d added %d clean lines", batch_id, appended)
+        log.info("batch %d added %d clean lines", batch_id, appended["row_count"])
 
     def read(self) -> DataFrame:
         return self.silver.read().drop("digest")

@@ -92,8 +92,8 @@ class FactLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         missing = F.concat_ws(",", *(F.when(F.col(key).isNull(), key) for key in FACT_KEYS))
         with cached(attach_keys(batch, self.keys).withColumn("missing_keys", missing)) as keyed:
-            loaded = self.facts.append(keyed.where(F.col("missing_keys") == ""), batch_id)
-            set_aside = self.quarantine.append(keyed.where(F.col("missing_keys") != ""), batch_id)
+            loaded = self.facts.append(keyed.where(F.col("missing_keys") == ""), batch_id)["row_count"]
+            set_aside = self.quarantine.append(keyed.where(F.col("missing_keys") != ""), batch_id)["row_count"]
         log.info("batch %d loaded %d facts and set aside %d lines", batch_id, loaded, set_aside)
 
     def read(self) -> DataFrame:

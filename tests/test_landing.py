@@ -12,6 +12,7 @@ from tallyhouse.plans.landing import land, text_lines
 from tallyhouse.plans.queries import bronze_landing, warehouse_end_to_end
 from tallyhouse.quality.queries import null_token_counts, source_file_validation
 from tallyhouse.session import small_table
+from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import open_files
 from tallyhouse.sources.csv_folder import open_folder
 from tallyhouse.sources.snapshots import Snapshots
@@ -88,6 +89,14 @@ def test_long_fields_and_files_are_read_whole(spark):
     assert lines.where("file_id = 1").count() == 100_000
 
 
+def test_a_large_file_is_landed_by_many_tasks(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_TASK", 10)
+    bronze, file_log = Snapshots(spark, f"{tmp_path}/bronze"), Snapshots(spark, f"{tmp_path}/log")
+    landed = land(delivery(spark, (JAN, "\n".join([HEADER_LINE, *map(str, range(1, 301))]))), bronze, file_log).rows
+    assert len(landed.inputFiles()) > 4
+    assert_same_rows(landed.select("record_no", "invoice"), [(number, str(number)) for number in range(1, 301)])
+
+
 def test_refused_files_are_logged_and_a_rerun_spares_other_dates(spark, tmp_path, caplog):
     bronze, file_log = Snapshots(spark, f"{tmp_path}/bronze"), Snapshots(spark, f"{tmp_path}/log")
     land(delivery(spark, (JAN, f"{HEADER_LINE}\n1"), (FEB, f"{HEADER_LINE}\n2"), (FEB, "a,b\n3")), bronze, file_log)
