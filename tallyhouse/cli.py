@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import named_queries
@@ -81,7 +82,11 @@ def _sql(arguments: argparse.Namespace) -> None:
     if not arguments.file.is_file():
         raise ConfigError(f"there is no SQL file at {arguments.file}")
     star = stages.open_warehouse(*_open(arguments)).read()
-    _deliver(run_report(star, arguments.file.read_text(encoding="utf-8")), arguments)
+    try:
+        report = run_report(star, arguments.file.read_text(encoding="utf-8"))
+    except AnalysisException as error:
+        raise ConfigError(f"cannot run {arguments.file}: {error.getMessage()}") from error
+    _deliver(report, arguments)
 
 
 def _query(arguments: argparse.Namespace) -> None:

@@ -59,3 +59,8 @@ def date_parts(day: Column | str) -> list[Column]:
 def month_number(day: Column | str) -> Column:
     """Months since the year 0, so that subtracting two of them counts calendar months."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def first_day_of(number: Column) -> Column:
+    """The first day of the month with this :func:`month_number`."""
+    return F.make_date(F.floor(number / 12), F.pmod(number, 12) + 1, F.lit(1))

@@ -17,7 +17,7 @@ from tallyhouse.sources.parquet import Written
 
 ORDER_SIZE = 32
 MIN_ORDERS = 2
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 0.05
 _RANKS_PER_ROW = 10_000
 
 

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import is_finite
+
 MEASURES = ("recency_days", "frequency", "monetary")
 _MAX_ITERATIONS = 40
 # Fitting stops once no centre moves by more than this many standard deviations.
@@ -20,7 +22,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
 
     Each measure is put on a log scale and standardised, so that a few wholesalers do not claim the centres.
     """
-    coordinates = _standardised(customers, [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES])
+    coordinates = _standardised(customers, [_log_scale(F.col(name)) for name in MEASURES])
     if not coordinates:
         return customers.withColumn("segment", F.lit(1))
 
@@ -31,6 +33,11 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
     return placed.select(*customers.columns, _nearest(centres).alias("segment"))
 
 
+def _log_scale(value: Column) -> Column:
+    """A value that is negative or not finite counts as 0, so that one corrupt sale cannot stop the fit."""
+    return F.when((value > 0) & is_finite(value), F.log1p(value)).otherwise(0)
+
+
 def _standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     """Those of ``values`` that vary, scaled to mean 0 and variance 1."""
     moments = rows.agg(*(F.struct(F.min(value) < F.max(value), F.avg(value), F.stddev_pop(value)) for value in values))

@@ -42,10 +42,9 @@ def top_rows(rows: DataFrame, count: int, order_by: Order, within: Sequence[str]
 
     Spark applies the limit in every task before the shuffle, so a hot group sends few rows across it.
     """
-    if not within:
-        rows = rows.orderBy(*order_by).limit(count)
-    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    grouped, groups = _grouped(rows if within else rows.orderBy(*order_by).limit(count), within)
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
+    return grouped.select(*rows.columns, place.alias("place")).where(F.col("place") <= count)
 
 
 def _running(
@@ -77,7 +76,12 @@ def _stage_slices(ranged: DataFrame, within: Sequence[str]) -> tuple[DataFrame,
 
     Spark samples the range bounds anew for each action, so the slices are only stable once written.
     """
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    if not within:
-        sliced, within = sliced.withColumn("_whole_table", F.lit(True)), ["_whole_table"]
-    return scratch.stage(sliced, "slices"), list(within)
+    sliced, groups = _grouped(ranged.withColumn("_slice", F.spark_partition_id()), within)
+    return scratch.stage(sliced, "slices"), groups
+
+
+def _grouped(rows: DataFrame, within: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Without ``within``, add a constant that makes the table one group; a plain literal would be optimized away."""
+    if within:
+        return rows, list(within)
+    return rows.withColumn("_whole_table", F.explode(F.lit([True]))), ["_whole_table"]

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import Calendar
@@ -23,15 +21,20 @@ def units_by_product_key(facts: DataFrame) -> DataFrame:
     return facts.groupBy("product_key").agg(F.sum("quantity").alias("total_units_sold"))
 
 
-def rank_products(units: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
-    """The best of :func:`units_by_product_key`. Keys with the same id and description add up."""
-    named = units.join(products, "product_key").groupBy("product_id", "description")
-    return _most_units(named.agg(F.sum("total_units_sold").alias("total_units_sold")), count)
+def units_by_product(by_key: DataFrame, products: DataFrame) -> DataFrame:
+    """Name the totals of :func:`units_by_product_key`. Keys with the same id and description add up."""
+    named = by_key.join(products, "product_key").groupBy("product_id", "description")
+    return named.agg(F.sum("total_units_sold").alias("total_units_sold"))
+
+
+def most_units_first() -> list[Column]:
+    """The order of every ranking of products; ties go to the lower id and description, null first."""
+    return [F.desc("total_units_sold"), F.asc("product_id"), F.asc("description")]
 
 
 def best_sellers(facts: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """The products with the most units sold, best first."""
-    return rank_products(units_by_product_key(facts), products, count).drop("place")
+    return units_by_product(units_by_product_key(facts), products).orderBy(*most_units_first()).limit(count)
 
 
 def best_sellers_by_month(facts: DataFrame, dates: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -46,7 +49,7 @@ def best_sellers_by_month(facts: DataFrame, dates: DataFrame, products: DataFram
         .groupBy("year", "month", "product_id", "description")
         .agg(F.sum("units").alias("total_units_sold"), F.sum("revenue").alias("revenue"))
     )
-    ranked = _most_units(named, count, within=["year", "month"])
+    ranked = top_rows(named, count, most_units_first(), within=["year", "month"])
     return ranked.select("year", "month", "place", "product_id", "description", "total_units_sold", "revenue")
 
 
@@ -58,7 +61,7 @@ def revenue_by_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def best_months(facts: DataFrame, dates: DataFrame, count: int = 3) -> DataFrame:
     """The months with the highest revenue, best first. The default date takes part as a month of its own."""
-    best = _most_revenue(revenue_by_month(facts, dates), count)
+    best = revenue_by_month(facts, dates).orderBy(*_most_revenue_first()).limit(count)
     return best.select("year", "month", F.col("revenue").alias("total_revenue"))
 
 
@@ -86,17 +89,13 @@ def headline_reports(lines: DataFrame, year: int, month: int, calendar: Calendar
     months = totals.groupBy("year", "month").agg(F.sum("revenue").alias("revenue"))
     chosen = months.where((F.col("year") == year) & (F.col("month") == month)).withColumn("place", F.lit(1))
     reports = {
-        "best_sellers": _most_units(products, 10).withColumnRenamed("total_units_sold", "amount"),
-        "best_months": _most_revenue(months, 3).withColumnRenamed("revenue", "amount"),
+        "best_sellers": top_rows(products, 10, most_units_first()).withColumnRenamed("total_units_sold", "amount"),
+        "best_months": top_rows(months, 3, _most_revenue_first()).withColumnRenamed("revenue", "amount"),
         "month_revenue": chosen.withColumnRenamed("revenue", "amount"),
     }
     stacked = union_all(rows.withColumn("report", F.lit(name)) for name, rows in reports.items())
     return stacked.select("report", "place", "product_id", "description", "year", "month", "amount")
 
 
-def _most_units(products: DataFrame, count: int, within: Sequence[str] = ()) -> DataFrame:
-    return top_rows(products, count, [F.desc("total_units_sold"), "product_id", "description"], within)
-
-
-def _most_revenue(months: DataFrame, count: int) -> DataFrame:
-    return top_rows(months, count, [round_money("revenue").desc(), "year", "month"])
+def _most_revenue_first() -> list[Column]:
+    return [round_money("revenue").desc(), F.asc("year"), F.asc("month")]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_parts, month_number
-from tallyhouse.functions.money import revenue
+from tallyhouse.functions.dates import date_parts, first_day_of, month_number, year_and_month
+from tallyhouse.functions.money import revenue, sum_where
 from tallyhouse.model import DEFAULT_DAY
 from tallyhouse.operators.calendar import days_spanning, numbers_spanning
 from tallyhouse.sources import scratch
@@ -36,15 +36,18 @@ def calendar_rollup(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def monthly_growth(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Every month from the first to the last with dated facts, compared with the month and the year before."""
-    sold = _dated_totals(facts, dates).groupBy(month_number("sale_day").alias("number")).agg(*_sums())
+    months = _dated_totals(facts, dates).groupBy(month_number("sale_day").alias("number"))
+    sold = months.agg(F.sum("revenue").alias("revenue"))
     series = numbers_spanning(sold, F.col("number"), "number").join(sold, "number", "left").fillna(0, ["revenue"])
-    in_order = Window.orderBy("number")
-    compared = series.select(
-        F.floor(F.col("number") / 12).cast("smallint").alias("year"),
-        (F.pmod("number", 12) + 1).cast("tinyint").alias("month"),
-        "revenue",
-        F.lag("revenue", 1).over(in_order).alias("previous_month_revenue"),
-        F.lag("revenue", 12).over(in_order).alias("previous_year_revenue"),
+
+    def months_ago(months: int, name: str) -> DataFrame:
+        return series.select((F.col("number") + months).alias("number"), F.col("revenue").alias(name))
+
+    compared = (
+        series.join(months_ago(1, "previous_month_revenue"), "number", "left")
+        .join(months_ago(12, "previous_year_revenue"), "number", "left")
+        .select(*year_and_month(first_day_of(F.col("number"))), "*")
+        .drop("number")
     )
     return compared.withColumns(
         {
@@ -57,12 +60,24 @@ def monthly_growth(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def daily_trend(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Every day from the first to the last with dated facts, with trailing averages in which idle days count."""
-    sold = _dated_totals(facts, dates).drop("units")
-    series = days_spanning(sold, F.col("sale_day"), "sale_day").join(sold, "sale_day", "left").fillna(0)
-    in_order = Window.orderBy("sale_day")
-    return series.withColumns(
-        {f"average_{days}_days": F.avg("revenue").over(in_order.rowsBetween(1 - days, 0)) for days in TRAILING_DAYS}
+    sold = _dated_totals(facts, dates)
+    # Each day's totals are sent ahead to the days whose averages they enter.
+    days_ahead = F.col("days_ahead")
+    trailing = (
+        sold.withColumn("days_ahead", F.explode(F.sequence(F.lit(0), F.lit(max(TRAILING_DAYS) - 1))))
+        .groupBy(F.date_add("sale_day", days_ahead).alias("sale_day"))
+        .agg(
+            *(sum_where(days_ahead == 0, F.col(name)).alias(name) for name in ("line_count", "revenue")),
+            *(sum_where(days_ahead < days, F.col("revenue")).alias(f"sum_{days}") for days in TRAILING_DAYS),
+        )
     )
+    series = days_spanning(sold, F.col("sale_day"), "sale_day").join(trailing, "sale_day", "left").fillna(0)
+    days_so_far = F.datediff("sale_day", sold.agg(F.min("sale_day")).scalar()) + 1
+    averages = [
+        (F.col(f"sum_{days}") / F.least(days_so_far, F.lit(days))).alias(f"average_{days}_days")
+        for days in TRAILING_DAYS
+    ]
+    return series.select("sale_day", "line_count", "revenue", *averages)
 
 
 def _dated_totals(facts: DataFrame, dates: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def _read_pieces(spark: SparkSession, path: str, encoding: str, lines_per_piece:
         F.concat("value", F.lit("\n")).alias("text"),
     )
     raw = placed.groupBy("file_name", "piece").agg(_concatenated("line").cast("binary").alias("content"))
-    decoded = raw.select("file_name", "piece", csv_text.decode_text(F.col("content"), F.lit(encoding)).alias("text"))
+    text = csv_text.decode_text(F.col("content"), F.col("encoding"))
+    decoded = raw.withColumn("encoding", F.lit(encoding)).select("file_name", "piece", text.alias("text"))
     return decoded.withColumns(
         {
             "from_outside": csv_text.ends_inside_quotes(F.col("text")),

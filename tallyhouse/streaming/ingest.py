@@ -25,7 +25,9 @@ from tallyhouse.streaming.base import BatchTable, StreamJob
 log = logging.getLogger(__name__)
 
 _LANDED_SCHEMA = "file_name string, record_no bigint, " + ", ".join(f"{name} string" for name in FIELDS)
-_DELIVERIES_SCHEMA = "digest binary, file_name string, file_encoding string, status string, file_bytes binary"
+_DELIVERIES_SCHEMA = (
+    "digest binary, file_name string, file_encoding string, status string, data_records bigint, file_bytes binary"
+)
 _SILVER_SCHEMA = (
     "load_date date, invoice string, stock_code string, description string, quantity double, "
     "invoice_date timestamp_ntz, price double, customer_id string, country string, digest binary"
@@ -60,7 +62,7 @@ class FileLanding(StreamJob):
 
     def quarantined(self) -> DataFrame:
         """The unsound files, with their bytes and the reason in ``status``."""
-        return self.deliveries.read().where(~is_sound()).drop("digest")
+        return self.deliveries.read().where(~is_sound()).drop("digest", "data_records")
 
 
 class SilverCleaning(StreamJob):

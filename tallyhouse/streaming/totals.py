@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import revenue
 from tallyhouse.model import sale_day
+from tallyhouse.operators.ordering import top_rows
 from tallyhouse.plans.cleaning import outcome, with_numbers, with_times
-from tallyhouse.reports.sales import rank_products, units_by_product_key
+from tallyhouse.reports.sales import most_units_first, units_by_product, units_by_product_key
 from tallyhouse.sources.published import Table
 from tallyhouse.streaming.base import StreamJob
 
@@ -67,5 +68,5 @@ class BestSellers(RunningTotals):
         return units_by_product_key(stream)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ranked = rank_products(batch, self.products, self.count)
+        ranked = top_rows(units_by_product(batch, self.products), self.count, most_units_first())
         super().write_batch(ranked.select("place", "product_id", "description", "total_units_sold"), batch_id)

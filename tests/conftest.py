@@ -4,11 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyhouse.session import start_session
 from tallyhouse.sources import scratch
 from tests import odd_tables
-from tests.support import settings, write_tables
+from tests.support import assert_scalable, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,21 @@ def scratch_scope():
         yield
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch):
+    """Fail any test in which a written table or a compared result has a plan that cannot scale."""
+
+    def checked(action):
+        def run(rows):
+            assert_scalable(rows)
+            return action(rows)
+
+        return run
+
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -123,6 +124,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no join without keys, no row that passes through Python, and no window over all rows."""
+    plan = plan_of(rows)
+    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+    assert not re.search(r"Window \[.*\]\n[^\n]*(?:Sort \[.*\n[^\n]*)?Exchange SinglePartition", plan), plan
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -53,7 +53,9 @@ def test_segments_describe_the_same_customers_as_the_scores(spark, odd_dir):
     assert_same_rows(segments.drop("segment"), customer_rfm_scores(spark, odd_dir).select("customer_key", *MEASURES))
 
 
-@pytest.mark.parametrize(("spending", "expected"), [([0.1, 0.1, 0.1], [1, 1, 1]), ([-5.0, 0.0, 80.0], [1, 1, 2])])
+@pytest.mark.parametrize(
+    ("spending", "expected"), [([0.1, 0.1, 0.1], [1, 1, 1]), ([-5.0, 0.0, 80.0, float("nan")], [1, 1, 2, 1])]
+)
 def test_fewer_positions_than_segments(spark, spending, expected):
     rows = [(3, 1, amount) for amount in spending]
     customers = small_table(spark, rows, "recency_days int, frequency int, monetary double")

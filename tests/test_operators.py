@@ -6,6 +6,7 @@ from itertools import accumulate, groupby
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
@@ -79,6 +80,13 @@ def test_numbers_and_sums_carry_over_between_the_slices_of_a_group(skewed, recor
     assert_same_rows(running_sums(numbered, ["id"], ["key"], total=F.col("value")), expected)
 
 
+def test_the_plan_guard_notices_what_cannot_scale(spark):
+    rows = spark.range(100)
+    for unscalable in (rows.crossJoin(rows), rows.select(F.row_number().over(Window.orderBy("id")))):
+        with pytest.raises(AssertionError):
+            rows_of(unscalable)
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     plan = plan_of(top_rows(skewed, 3, ["id"], ["key"]))
     assert plan.index("Exchange hashpartitioning(key") < plan.index("3, Partial")
