@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.lookup import Lookup, join_null_safe
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import scratch
 
 
@@ -43,8 +44,7 @@ class Dimension:
 
     def build(self, lines: DataFrame) -> DataFrame:
         """The members as first seen, keyed from 1 in order of appearance."""
-        numbered = number_rows(self.first_seen(lines), self.key, [self.position])
-        return numbered.select(self.key, self.natural_key, *self.attributes)
+        return number_rows(self.first_seen(lines), self.key, [self.position])
 
     def lowest_keys(self, members: DataFrame) -> DataFrame:
         """One row per natural key: a member stored more than once resolves to its lowest key."""
@@ -64,6 +64,22 @@ class Dimension:
         unknown = join_null_safe(self.first_seen(lines), self.lowest_keys(stored), [self.natural_key], "left_anti")
         return stored.unionByName(self.key_after(stored, unknown).drop(self.position), allowMissingColumns=True)
 
+    def absorb(self, built: DataFrame, lines: DataFrame) -> DataFrame:
+        """Extend the result of :meth:`build` by ``lines``, which may precede those it was built from.
+
+        A member keeps its key, but takes the attributes of an earlier line than its first so far.
+        """
+        on = [self.natural_key]
+        arrivals = scratch.stage(self.first_seen(lines), f"arriving-{self.name}s")
+        sightings = union_all([join_null_safe(built, arrivals, on, "left_semi"), arrivals])
+        touched = sightings.groupBy(self.natural_key).agg(
+            *(F.min(name).alias(name) for name in (self.key, self.position)),
+            *(F.min_by(name, self.position).alias(name) for name in self.attributes),
+        )
+        touched, is_new = scratch.stage(touched, f"touched-{self.name}s"), F.col(self.key).isNull()
+        added = self.key_after(built, touched.where(is_new).drop(self.key))
+        return union_all([join_null_safe(built, arrivals, on, "left_anti"), touched.where(~is_new), added])
+
     def upsert(self, stored: DataFrame, lines: DataFrame, batch: str) -> DataFrame:
         """Overwrite stored attributes with incoming ones and add unknown members; stored keys never change.
 

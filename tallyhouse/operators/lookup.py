@@ -24,7 +24,7 @@ class Lookup:
 
     Attributes:
         members: at most one row per key; its other columns are added to the rows.
-        on: the key columns, named and typed alike on both sides.
+        on: the key columns, named alike on both sides.
         how: 'left' keeps rows without a member, 'inner' drops them.
         match_nulls: whether a null key finds the member whose key is null.
         row_count: a column of ``members`` that tells how many rows have its key. It saves scanning for hot keys.
@@ -55,7 +55,7 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join by column names in which null equals null. The key columns are the left side's."""
+    """A join by column names in which null equals null. The result's key columns are the left side's."""
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -77,7 +77,7 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> list[tuple[int, int]]:
     """Each hot key's hash and the pieces to cut it into. The shuffle's width bounds the length of the list."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = min(math.ceil(partitions / _PIECE_SHARE), _SKETCH_LIMIT)
-    key_hash = _key_hash(lookup).alias("item")
+    key_hash = _key_hash(rows, lookup).alias("item")
     if lookup.row_count:
         counts = lookup.members.select(key_hash, F.col(lookup.row_count).alias("count"))
         total = counts.agg(F.sum("count")).first()[0]
@@ -93,7 +93,7 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[tuple[int,
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, _key_hash(lookup) == F.col("_hash"), "left")
+        marked = side.join(hot, _key_hash(rows, lookup) == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_pieces")
 
     # Unlike a random number, the partition that a row came from gives it the same salt when a task is retried.
@@ -105,5 +105,6 @@ def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[tuple[int,
     return _join(dealt, copied, [*lookup.on, "_salt"], lookup).drop("_salt")
 
 
-def _key_hash(lookup: Lookup) -> Column:
-    return F.xxhash64(*lookup.on)
+def _key_hash(rows: DataFrame, lookup: Lookup) -> Column:
+    """Both sides hash their key in the types that ``rows`` has, since equal int and bigint values hash apart."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in lookup.on))

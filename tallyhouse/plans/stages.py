@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import Config
-from tallyhouse.errors import ConfigError
+from tallyhouse.errors import ConfigError, MissingDataError
 from tallyhouse.model import HEADER, Star
 from tallyhouse.plans import cleaning, landing
 from tallyhouse.plans.backfill import Backfill
@@ -86,11 +86,13 @@ def load(spark: SparkSession, config: Config, load_dates: Collection[date] | Non
 def run(spark: SparkSession, config: Config, load_date: date | None = None, landed_only: bool = False) -> Star:
     """Land, clean, create the tables and load, in that order. The first stage that fails raises and ends the run.
 
-    The warehouse is rebuilt from all of silver, or with ``landed_only`` from what this run landed. A run
-    that lands no record leaves the warehouse as it is.
+    The warehouse is rebuilt from all of silver, or with ``landed_only`` from what this run landed. If no
+    record lands, the warehouse stays as it is; that is a failure only if a ``load_date`` was asked for.
     """
     landed = land(spark, config, load_date)
     if not landed:
+        if load_date:
+            raise MissingDataError(f"no sound file has records for {load_date}")
         log.warning("no delivered file has records; there is nothing to load")
         create_tables(spark, config)
         return open_warehouse(spark, config).read()

@@ -160,7 +160,9 @@ def _draft_dimension(draft: Draft, name: str, members: DataFrame, schemas: Mappi
 def _draft_fact(draft: Draft, keyed: DataFrame, schemas: Mapping[str, StructType]) -> Written:
     on_default_date = F.count_if(F.col("date_key") == DEFAULT_DATE_KEY)
     keyless = {f"without_{key}": F.count_if(F.col(key).isNull()) for key in FACT_KEYS}
-    written = write_declared(draft, FACT, keyed, schemas[FACT], default_date_rows=on_default_date, **keyless)
+    # In date order, a report on one period can skip most of every file.
+    by_date = keyed.sortWithinPartitions("date_key")
+    written = write_declared(draft, FACT, by_date, schemas[FACT], default_date_rows=on_default_date, **keyless)
     if orphans := {name: written.measures[name] for name in keyless if written.measures[name]}:
         raise DataQualityError(f"{FACT} breaks referential integrity: {orphans}")
     return written

@@ -1 +1 @@
-"""Audits of delivered files, bronze, silver and the stored star. They report problems; they repair nothing."""
+"""Audits of delivered files, bronze, silver and the stored star. They report problems and change no input."""

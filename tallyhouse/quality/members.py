@@ -1,4 +1,4 @@
-"""Audits of what "the first line of a member wins" hides, within one build and from one build to the next."""
+"""Audits of what exact keys and "the first line wins" hide, within one build and from one build to the next."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import revenue
 from tallyhouse.model import CUSTOMER, PRODUCT
 from tallyhouse.operators.dedup import collapse_copies
+from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.reshape import stack, union_all
 from tallyhouse.session import small_table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.snapshots import load_dates_of
 
 
@@ -34,6 +37,27 @@ def attribute_conflicts(lines: DataFrame) -> DataFrame:
     return members.where(F.col("distinct_values") > 1).select(*leading, *members.drop(*leading).columns)
 
 
+def key_variants(lines: DataFrame) -> DataFrame:
+    """Natural keys that differ from a commoner one only by outer spaces, case or a spreadsheet's trailing '.0'.
+
+    Each becomes a member of its own, and takes its lines and revenue away from ``usual_key``.
+    """
+    keys = {dimension.name: {"natural_key": F.col(dimension.source_column)} for dimension in (CUSTOMER, PRODUCT)}
+    spellings = (
+        stack(lines, "dimension", keys)
+        .groupBy("dimension", "natural_key")
+        .agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
+        .withColumn("plain_key", F.regexp_replace(F.upper(F.trim("natural_key")), r"\.0\z", ""))
+    )
+    spellings = scratch.stage(spellings, "key-spellings")
+    usual = spellings.groupBy("dimension", "plain_key").agg(
+        F.min_by("natural_key", F.struct(-F.col("line_count"), "natural_key")).alias("usual_key")
+    )
+    compared = look_up(spellings, Lookup(usual, ["dimension", "plain_key"], "inner"))
+    strays = compared.where(F.col("natural_key") != F.col("usual_key"))
+    return strays.select("dimension", "natural_key", "usual_key", "line_count", "revenue")
+
+
 def member_drift(lines: DataFrame) -> DataFrame:
     """Per load and dimension, how a rebuild from that load alone differs from a rebuild from the load before."""
     members = union_all(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.quality import files, keys, losses, members, repeats, values
+from tallyhouse.quality import feeds, files, keys, losses, members, repeats, values
 from tallyhouse.sources import scratch
 from tallyhouse.sources.published import TableGroup
 from tallyhouse.sources.snapshots import Snapshots
@@ -121,3 +121,23 @@ def member_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how each full refresh would add, drop, alter and renumber the members of the one before."""
     return members.member_drift(InputTables(spark, data_dir).silver)
+
+
+def member_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find stray spellings of customer ids and stock codes, which split one member's sales over several."""
+    return members.key_variants(InputTables(spark, data_dir).silver)
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the invoice numbers that no load delivered, to notice a lost or refused file."""
+    return feeds.numbering_gaps(InputTables(spark, data_dir).bronze)
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after their sale each load's lines arrive, to decide when a month can be closed."""
+    return feeds.arrival_delays(InputTables(spark, data_dir).silver)
+
+
+def garbled_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and repair descriptions from utf-8 files that were landed as latin1, which no decoder refuses."""
+    return feeds.misread_descriptions(InputTables(spark, data_dir).bronze)

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Results never depend on these settings; they only make the jobs faster.
+# Results never depend on these settings; they make the jobs faster and steadier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Measures taken during a write come back through this queue, which must not overflow in a large job.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

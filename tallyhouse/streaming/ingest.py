@@ -80,7 +80,9 @@ class SilverCleaning(StreamJob):
         typed = with_numbers(batch.distinct().select("*", _digest(*COPY_KEY)))
         with cached(where_computed(typed, outcome(self.rules) == "kept")) as clean:
             seen = self.silver.read(before_batch=batch_id, load_dates=load_dates_of(clean)).select("digest")
-            appended = self.silver.append(clean.join(seen, "digest", "left_anti"), batch_id)
+            # Asked this way round, a small batch is broadcast and the stored digests need no shuffle.
+            repeats = seen.join(clean.select("digest"), "digest", "left_semi")
+            appended = self.silver.append(clean.join(repeats, "digest", "left_anti"), batch_id)
         log.info("batch %d added %d clean lines", batch_id, appended["row_count"])
 
     def read(self) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import CUSTOMER, FACT_KEYS, PRODUCT, Dimensions
 from tallyhouse.operators.dimensions import Dimension
-from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.facts import attach_keys, lowest_keys
 from tallyhouse.session import cached, concurrently
@@ -59,19 +58,8 @@ class DimensionUpsert(StreamJob):
         )
 
     def _merge(self, dimension: Dimension, lines: DataFrame) -> None:
-        table, arrivals = self.tables[dimension], dimension.first_seen(lines)
-        if not table.exists():
-            table.replace(number_rows(arrivals, dimension.key, [dimension.position]))
-            return
-        stored = table.read()
-        members = union_all([stored, arrivals]).groupBy(dimension.natural_key).agg(
-            *(F.min(name).alias(name) for name in (dimension.key, dimension.position)),
-            *(F.min_by(name, dimension.position).alias(name) for name in dimension.attributes),
-        )
-        members = scratch.stage(members, f"{dimension.name}s")
-        is_new = F.col(dimension.key).isNull()
-        added = dimension.key_after(stored, members.where(is_new).drop(dimension.key))
-        table.replace(members.where(~is_new).unionByName(added))
+        table = self.tables[dimension]
+        table.replace(dimension.absorb(table.read(), lines) if table.exists() else dimension.build(lines))
 
 
 class FactLoad(StreamJob):

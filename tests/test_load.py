@@ -124,6 +124,11 @@ def test_the_first_failed_stage_ends_the_run(spark, tmp_path, caplog):
     assert not any(file_states(tmp_path / layer) for layer in ("bronze", "silver", "warehouse"))
 
 
+def test_a_delivery_of_only_a_header_fails_the_run(spark, tmp_path, caplog):
+    assert main(["run", "--config", configure(tmp_path, csv=HEADER_LINE), "--load-date", "2010-01-01"]) == 1
+    assert "no sound file has records" in caplog.text
+
+
 @pytest.mark.parametrize("command", [["land"], ["clean"], ["load"], ["load", "--load-date", "2010-01-01"]])
 def test_a_stage_without_its_input_fails(spark, tmp_path, command):
     assert main([*command, "--config", configure(tmp_path)]) == 1

@@ -50,9 +50,14 @@ def test_a_shuffled_lookup_spreads_the_hot_key(spark, skewed, records, how, row_
     assert largest_task(joined) < sizes[None]
 
 
+def test_a_hot_key_finds_its_member_across_integer_widths(spark, as_on_a_cluster):
+    rows = spark.range(100, numPartitions=8).withColumn("key", (F.col("id") % 2).cast("int"))
+    assert look_up(rows, Lookup(small_table(spark, [(0,), (1,)], "key bigint"), ["key"], "inner")).count() == 100
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark):
     rows = spark.range(10).withColumnRenamed("id", "key")
-    small, large = (spark.range(size).select(F.col("id").alias("key"), "id") for size in (100, 10**8))
+    small, large = (spark.range(size).select(F.col("id").alias("key"), "id") for size in (100, 2**62))
     assert "BroadcastHashJoin [key" in plan_of(look_up(rows, Lookup(small, ["key"])))
     assert "BroadcastHashJoin [key" not in plan_of(look_up(rows, Lookup(large, ["key"])))
 
