@@ -25,7 +25,8 @@ class CurrentLines:
     """The lines of every invoice's latest delivery, stored by load date.
 
     A ledger of which invoice came in which load decides what is current, so the order of merges does not
-    matter. A merge rewrites only its own load dates and those that share an invoice with them.
+    matter. A merge rewrites only its own load dates and those that share an invoice with them. Superseded
+    lines are gone for good: if a load is later withdrawn, merge the earlier ones again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:

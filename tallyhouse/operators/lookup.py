@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,8 +13,8 @@ from tallyhouse.session import small_table
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 _PIECE_SHARE = 0.25
-# The most counters that Spark's frequent-items sketch can hold.
-_SKETCH_LIMIT = 1_000_000
+# The share of the keys that is counted to tell which are hot. The join itself always takes every row.
+_PROBED_SHARE = 0.01
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,23 +72,24 @@ def _join(rows: DataFrame, members: DataFrame, on: Sequence[str], lookup: Lookup
     return rows.join(members, list(on), lookup.how)
 
 
-def _hot_keys(rows: DataFrame, lookup: Lookup) -> list[tuple[int, int]]:
-    """Each hot key's hash and the pieces to cut it into. The shuffle's width bounds the length of the list."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = min(math.ceil(partitions / _PIECE_SHARE), _SKETCH_LIMIT)
-    key_hash = _key_hash(rows, lookup).alias("item")
+def _hot_keys(rows: DataFrame, lookup: Lookup) -> dict[int, int]:
+    """Each hot key's hash and the pieces to cut it into.
+
+    Every hot key fills more than a piece, so the shuffle's width bounds their number.
+    """
+    key_hash = _key_hash(rows, lookup).alias("hash")
     if lookup.row_count:
         counts = lookup.members.select(key_hash, F.col(lookup.row_count).alias("count"))
-        total = counts.agg(F.sum("count")).first()[0]
-        heaviest = counts.orderBy(F.desc("count")).limit(pieces).collect()
     else:
-        sketch = F.expr(f"approx_top_k(item, {pieces}, {min(16 * pieces, _SKETCH_LIMIT)})")
-        total, heaviest = rows.select(key_hash).agg(F.count("*"), sketch).first()
-    return [(item, math.ceil(count * pieces / total)) for item, count in heaviest if count * pieces > total]
+        counts = rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash).count()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_size = counts.agg(F.sum("count")).scalar() * _PIECE_SHARE / partitions
+    pieces = F.ceil(F.col("count") / piece_size)
+    return dict(counts.where(pieces > 1).select("hash", pieces).collect())
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Sequence[tuple[int, int]]) -> DataFrame:
-    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, "_hash bigint, _pieces int"))
+def _salted_join(rows: DataFrame, lookup: Lookup, hot_keys: Mapping[int, int]) -> DataFrame:
+    hot = F.broadcast(small_table(rows.sparkSession, list(hot_keys.items()), "_hash bigint, _pieces int"))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

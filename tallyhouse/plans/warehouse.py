@@ -92,7 +92,7 @@ class Warehouse:
 
     @scratch.scope()
     def refresh(self, lines: DataFrame) -> Refresh:
-        """Replace all four tables with a star built from the silver ``lines``.
+        """Replace all four tables with a star built from the stored silver ``lines``, which are read several times.
 
         Declared types, key uniqueness and referential integrity are checked before any published table
         changes. If a check fails, :class:`DataQualityError` says why and the previous star stays.

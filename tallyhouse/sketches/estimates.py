@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_and_month
@@ -21,12 +21,18 @@ _LOAD_SKETCH_BITS = 14
 _PRODUCT_SKETCH_BITS = 11
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2000
+# Every task of a scan makes its own sketch. They meet in this many lanes first, so that no task merges them all.
+_MERGE_LANES = 512
 
 
 def update_member_sketches(sketches: Table, loads: DataFrame, columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
     """Store one distinct-count sketch per load and column, replacing those of the same loads. Returns all."""
-    values = loads.unpivot("load_date", list(columns), "column_name", "value")
-    fresh = values.groupBy("load_date", "column_name").agg(_distinct_sketch("value", _LOAD_SKETCH_BITS).alias("sketch"))
+    fresh = (
+        _values_in_lanes(loads, ["load_date"], columns)
+        .agg(_distinct_sketch("value", _LOAD_SKETCH_BITS).alias("sketch"))
+        .groupBy("load_date", "column_name")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+    )
     return sketches.replace(sketches.merged_with(fresh, "load_date")).rows
 
 
@@ -69,14 +75,25 @@ def heavy_keys(lines: DataFrame, share: float = 0.01, columns: Sequence[str] = K
     A frequent-items sketch with ``m`` counters is off by less than ``4 / m`` of the rows. With a tenth of
     ``share`` as the error, cutting at three quarters of it separates the two sides for certain.
     """
-    cut = 0.75 * share
-    sketch = F.call_function(
-        "approx_top_k", F.col("value"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(40 / share))
+    counters = F.lit(math.ceil(40 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    return (
+        _values_in_lanes(lines, [], columns)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+        .select("column_name", F.inline(top).alias("key_value", "estimated_rows"), "total_rows")
+        .where(F.col("estimated_rows") >= F.col("total_rows") * 0.75 * share)
     )
-    values = lines.unpivot([], list(columns), "column_name", "value")
-    tops = values.groupBy("column_name").agg(sketch.alias("top"), F.count("*").alias("total_rows"))
-    items = tops.select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
-    return items.where(F.col("estimated_rows") >= F.col("total_rows") * cut)
+
+
+def _values_in_lanes(rows: DataFrame, within: Sequence[str], columns: Sequence[str]) -> GroupedData:
+    """Each ``value`` of ``columns``, grouped by ``within``, its ``column_name`` and its task's merge lane."""
+    groups = [*within, "lane"]
+    laned = rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    return laned.unpivot(groups, list(columns), "column_name", "value").groupBy(*groups, "column_name")
 
 
 def _distinct_sketch(column: str, bits: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tallyhouse.session import start_session
 from tallyhouse.sources import scratch
 from tests import odd_tables
-from tests.support import assert_scalable, settings, write_tables
+from tests.support import AS_ON_A_CLUSTER, assert_scalable, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +19,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.shuffle.sort.bypassMergeThreshold": "0",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which must not move any sale.
             "spark.sql.session.timeZone": "Europe/London",
@@ -34,8 +37,8 @@ def scratch_scope():
         yield
 
 
-@pytest.fixture(autouse=True)
-def only_scalable_plans(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def only_scalable_plans():
     """Fail any test in which a written table or a compared result has a plan that cannot scale."""
 
     def checked(action):
@@ -45,15 +48,15 @@ def only_scalable_plans(monkeypatch):
 
         return run
 
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
-    monkeypatch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        patch.setattr(DataFrame, "toArrow", checked(DataFrame.toArrow))
+        yield
 
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

@@ -20,6 +20,12 @@ from tallyhouse.sources.tables import SCHEMAS
 JAN, FEB, MAR, APR = (date(2010, month, 1) for month in range(1, 5))
 HEADER_LINE = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 
+# Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -51,8 +51,15 @@ def test_a_shuffled_lookup_spreads_the_hot_key(spark, skewed, records, how, row_
 
 
 def test_a_hot_key_finds_its_member_across_integer_widths(spark, as_on_a_cluster):
-    rows = spark.range(100, numPartitions=8).withColumn("key", (F.col("id") % 2).cast("int"))
-    assert look_up(rows, Lookup(small_table(spark, [(0,), (1,)], "key bigint"), ["key"], "inner")).count() == 100
+    rows = spark.range(10_000, numPartitions=8).withColumn("key", (F.col("id") % 2).cast("int"))
+    assert look_up(rows, Lookup(small_table(spark, [(0,), (1,)], "key bigint"), ["key"], "inner")).count() == 10_000
+
+
+def test_hot_keys_with_the_same_hash_do_not_multiply_rows(spark, as_on_a_cluster):
+    """Nulls do not enter a hash, so these two keys collide."""
+    members = small_table(spark, [("x", None, 50), (None, "x", 50)], "a string, b string, rows bigint")
+    rows = members.select("a", "b", F.explode(F.sequence(F.lit(1), F.lit(50))))
+    assert look_up(rows, Lookup(members, ["a", "b"], match_nulls=True, row_count="rows")).count() == 100
 
 
 def test_a_lookup_broadcasts_only_within_the_threshold(spark):

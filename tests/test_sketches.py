@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sketches import estimates, queries
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.tables import InputTables
-from tests.support import MAR, assert_same_rows, read_records, rows_of
+from tests.support import MAR, assert_same_rows, bronze, read_records, rows_of
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -77,3 +77,16 @@ def test_heavy_keys_miss_no_heavy_value_and_report_no_light_one(spark, data_dir)
     for key, (estimate, total) in reported.items():
         assert total == len(lines)
         assert counts[key] >= 0.005 * total >= abs(estimate - counts[key])
+
+
+def test_heavy_keys_stand_out_of_far_more_values_than_there_are_counters(spark):
+    per_mille = F.col("id") % 1000
+    value = F.when(per_mille < 10, "heavy").when(per_mille < 14, "light").otherwise(F.col("id").cast("string"))
+    lines = spark.range(1_000_000, numPartitions=40).select(value.alias("invoice"))
+    heavy = estimates.heavy_keys(lines, columns=["invoice"])
+    assert rows_of(heavy) == [("invoice", "heavy", pytest.approx(10_000, abs=1_000), 1_000_000)]
+
+
+def test_a_column_of_nulls_is_one_heavy_key(spark):
+    heavy = estimates.heavy_keys(bronze(spark, {"invoice": None}, {"invoice": None}), columns=["invoice"])
+    assert rows_of(heavy) == [("invoice", None, 2, 2)]

@@ -1,36 +1,70 @@
-"""Every named query against the SQL that specifies it."""
+"""Every named query against the SQL that specifies it.
+
+On small tables a query mostly waits, so the queries of each set of tables run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import named_queries
+from tallyhouse.sources import scratch
 from tallyhouse.specs import spec_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, run_sql, settings
 
 QUERIES = named_queries()
 SPECIFIED = [name for name, query in QUERIES.items() if spec_sql(query)]
 
 
-def assert_meets_spec(spark, name, data_dir):
-    actual = QUERIES[name](spark, str(data_dir)).toArrow()
-    expected = run_sql(data_dir, spec_sql(QUERIES[name]))
+def run_selected(request, spark, data_dir):
+    """The finished futures of the queries whose selected tests use the requesting fixture."""
+
+    @scratch.scope()
+    def run(name):
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data):
+    return run_selected(request, spark, sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with settings(spark, AS_ON_A_CLUSTER):
+        return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+def assert_meets_spec(results, name, data_dir):
+    actual, expected = results[name].result(), run_sql(data_dir, spec_sql(QUERIES[name]))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_data(spark, sample_data, name):
-    assert_meets_spec(spark, name, sample_data / "sf0.01")
+def test_on_sample_data(sample_results, sample_data, name):
+    assert sample_results[name].result().num_rows > 0
+    assert_meets_spec(sample_results, name, sample_data / "sf0.01")
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_rows_without_broadcasts(spark, as_on_a_cluster, odd_dir, name):
-    assert_meets_spec(spark, name, odd_dir)
+def test_on_odd_rows_without_broadcasts(odd_results, odd_dir, name):
+    assert_meets_spec(odd_results, name, odd_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(empty_results, empty_dir, name):
     if name in SPECIFIED:
-        assert_meets_spec(spark, name, empty_dir)
+        assert_meets_spec(empty_results, name, empty_dir)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert empty_results[name].result().num_rows == 0
