@@ -9,20 +9,32 @@ from tallyhouse.sources.tables import InputTables
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of products on at least five common invoices, with confidence and lift, for cross-selling."""
+    """Find cross-selling candidates: two products that meet on at least five invoices.
+
+    Returns a row per pair. A ``lift`` above 1 means that they meet more often than chance.
+    """
     return affinity.pair_affinity(affinity.invoice_baskets(InputTables(spark, data_dir).silver))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of products, of any size, that often share an invoice, as candidates for bundles."""
+    """Propose bundles: groups of products on at least ten invoices and one in five hundred.
+
+    Returns a row per group of two or more, however large, so the subsets of a bundle are listed too.
+    """
     return affinity.bundles(affinity.invoice_baskets(InputTables(spark, data_dir).silver))
 
 
 def anchor_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score products by how central they are to what is bought together, to find those that anchor the range."""
+    """Find the products that the rest of the range hangs on, by PageRank over shared invoices.
+
+    Returns a row per product that meets another on five invoices or more. The scores add up to 1.
+    """
     return affinity.anchor_scores(affinity.invoice_baskets(InputTables(spark, data_dir).silver))
 
 
 def product_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the stock codes that are one article reissued, linked by a chain of shared descriptions."""
+    """Recognise an article across its changing stock codes, by the descriptions that they share.
+
+    Returns a row per stock code, with the lowest code of its group.
+    """
     return aliases.alias_groups(InputTables(spark, data_dir).silver)

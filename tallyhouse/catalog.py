@@ -20,3 +20,8 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def purpose(query: Callable[..., DataFrame]) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalog import named_queries
+from tallyhouse.catalog import named_queries, purpose
 from tallyhouse.config import Config, load_config
 from tallyhouse.errors import ConfigError, WarehouseError
 from tallyhouse.plans import stages
@@ -101,7 +101,7 @@ def _query(arguments: argparse.Namespace) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the named queries and what they are for."""
     for name, query in named_queries().items():
-        print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:30} {purpose(query)}")
 
 
 def _open(arguments: argparse.Namespace) -> tuple[SparkSession, Config]:

@@ -15,28 +15,40 @@ from tallyhouse.sources.tables import InputTables
 
 
 def customer_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give stored customers their latest country and add new ones, without changing a key that facts use."""
+    """Bring stored customers up to date without touching a key that facts use.
+
+    Returns all members, each marked 'inserted', 'updated' or 'unchanged'. The latest load decides the country.
+    """
     tables = InputTables(spark, data_dir)
     copy = Table(spark, output_dir or scratch.new_folder(spark, "customers")).seeded(tables.customers)
     return upserts.upsert_members(copy, CUSTOMER, tables.silver).rows
 
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give stored products their latest description and price and add new ones, without changing a key."""
+    """Bring stored products up to date without touching a key that facts use.
+
+    Returns all members, each marked 'inserted', 'updated' or 'unchanged'. The latest load decides name and price.
+    """
     tables = InputTables(spark, data_dir)
     copy = Table(spark, output_dir or scratch.new_folder(spark, "products")).seeded(tables.products)
     return upserts.upsert_members(copy, PRODUCT, tables.silver).rows
 
 
 def calendar_extension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extend the stored calendar over every sale day, so that no sale needs the default date any more."""
+    """Grow the calendar until no waiting sale needs the default date.
+
+    Returns all days. Stored ones keep their keys; new ones follow the highest key in date order.
+    """
     tables = InputTables(spark, data_dir)
     copy = Table(spark, output_dir or scratch.new_folder(spark, "calendar")).seeded(tables.dates)
     return upserts.extend_calendar(copy, tables.silver)
 
 
 def customer_history_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every country a customer has had: a load that shows another one closes a version and opens the next."""
+    """Remember every country that a customer has had, and from which load on.
+
+    Returns a row per version. The stored state has no ``effective_date``, and the current one no ``end_date``.
+    """
     tables = InputTables(spark, data_dir)
     customers = history.History(spark, output_dir or scratch.new_folder(spark, "customer-history"), CUSTOMER)
     customers.start(tables.customers)
@@ -45,19 +57,28 @@ def customer_history_merge(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def product_history_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild each product's renamings and price changes by sale day, wherever late lines put them."""
+    """Trace each product's names and prices through time, by the day of sale rather than of arrival.
+
+    Returns a row per version; a product's versions follow each other without gap or overlap.
+    """
     target = Table(spark, output_dir or scratch.new_folder(spark, "product-history"))
     return history.rebuild_history(InputTables(spark, data_dir).silver, PRODUCT, target)
 
 
 def fact_point_in_time_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stored sale the country that its customer had on that day, not the dimension's single one."""
+    """Credit a sale to where its customer was at the time, since customers move.
+
+    Returns each dated fact of a stored customer. ``seen_on`` is null where only the stored country is known.
+    """
     tables = InputTables(spark, data_dir)
     return history.country_at_sale(tables.facts, tables.dates, tables.customers, tables.silver)
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append loads to the stored fact, turning unknown customers and products into members so no sale is lost."""
+    """Add the waiting loads to an existing star, creating any member that they need.
+
+    Returns the whole fact afterwards. Rows that were there before have no ``load_date``.
+    """
     tables = InputTables(spark, data_dir)
     star = facts.GrowingStar(spark, output_dir or scratch.new_folder(spark, "growing-star"))
     star.start(tables.star)
@@ -66,19 +87,28 @@ def fact_incremental_append(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def fact_key_remap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Carry stored facts over a refresh that renumbers the members, going through the natural keys."""
+    """Keep old facts usable after a rebuild has given the members other numbers.
+
+    Returns each stored fact with its new keys, which are null where the member no longer exists.
+    """
     tables = InputTables(spark, data_dir)
     target = TableGroup(spark, output_dir or scratch.new_folder(spark, "remap"))
     return facts.remap_keys(tables.facts, tables.customers, tables.products, tables.silver, target).rows
 
 
 def invoice_restatement_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge all loads into one table of current lines, in which a resent invoice replaces its earlier delivery."""
+    """Treat a resent invoice as a correction, so that only its latest delivery counts.
+
+    Returns the current lines of the load dates that the merge wrote. Unnumbered lines always stay.
+    """
     current = restatement.CurrentLines(spark, output_dir or scratch.new_folder(spark, "current-lines"))
     return current.merge(InputTables(spark, data_dir).silver).rows
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Maintain monthly revenue load by load, recording how late lines restate months already reported."""
+    """Explain why a month's revenue differs from the figure that was reported earlier.
+
+    Returns a row per sale month and load that added to it, with the month's total after that load.
+    """
     summary = Table(spark, output_dir or scratch.new_folder(spark, "monthly-revenue"))
     return restatement.update_monthly_revenue(summary, InputTables(spark, data_dir).silver)

@@ -14,27 +14,39 @@ from tallyhouse.sources.tables import InputTables
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five customer segments from recency, frequency and spending, to address each in its own way."""
+    """Sort customers into five kinds that behave alike, so that each can be addressed in its own way.
+
+    Returns a row per identified customer with dated sales. Segment 5 spends the most.
+    """
     tables = InputTables(spark, data_dir)
     days = customer_days(tables.facts, tables.dates, tables.customers)
     return segments.segment_customers(recency_frequency_monetary(days))
 
 
 def repeat_purchase_prediction(spark: SparkSession, data_dir: str, cutoff: date = date(2010, 10, 1)) -> DataFrame:
-    """Predict which customers will buy again in the quarter from ``cutoff``, knowing only what came before."""
+    """Spot customers who are drifting away, by their chance of buying in the quarter from ``cutoff``.
+
+    Returns a row per identified customer who bought before that day.
+    """
     tables = InputTables(spark, data_dir)
     days = customer_days(tables.facts, tables.dates, tables.customers)
     return repeat_purchase.predict_repeat_purchase(days, cutoff)
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2010, 12, 1)) -> DataFrame:
-    """Forecast every product's units in the month from ``cutoff``, knowing only what came before."""
+    """Plan stock: the units that each product should sell in the month from ``cutoff``.
+
+    Returns a row per product that sold before that day, beside its units of the month before.
+    """
     tables = InputTables(spark, data_dir)
     return demand.forecast_demand(dated_facts(tables.facts, tables.dates), tables.products, cutoff)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2010, 10, 1)) -> DataFrame:
-    """Recommend to each customer ten products not bought before ``cutoff``, beyond the fifty best sellers."""
+    """Pick ten things to offer each customer, from what goes with their purchases before ``cutoff``.
+
+    Returns them best first. The fifty most widely bought products and the customer's own are never offered.
+    """
     tables = InputTables(spark, data_dir)
     purchases = look_up(
         dated_facts(tables.facts, tables.dates.where(F.col("invoice_date") < cutoff)),
@@ -45,5 +57,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = d
 
 
 def product_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit for every product by what percentage the quantity per line changes when its price rises by one."""
+    """Estimate by what percentage a line's quantity changes when the price rises by one percent.
+
+    Returns a row per stock code with at least 30 lines at three or more prices.
+    """
     return elasticity.price_elasticity(InputTables(spark, data_dir).silver)

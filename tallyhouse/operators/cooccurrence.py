@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, shuffle_width
 from tallyhouse.sources import scratch
 from tallyhouse.sources.parquet import observe
 
@@ -98,6 +98,8 @@ def _pairs_by_block(members: DataFrame, block_size: int) -> DataFrame:
 
     lower_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1)).alias("block")
     visitors = blocks.where(F.col("block") > 0).select("basket", lower_block, F.col("items").alias("others"))
+    # A row here stands for many pairs, so the number of tasks is fixed instead of left to follow the bytes.
+    visitors = visitors.repartition(shuffle_width(members.sparkSession), "basket", "block")
     met = visitors.join(blocks, ["basket", "block"]).select(F.explode("items").alias("item"), "others")
     met = met.select("item", F.explode("others").alias("other"))
     return _pairs_within(blocks).union(met.select(F.least("item", "other"), F.greatest("item", "other")))

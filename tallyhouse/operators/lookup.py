@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import small_table
+from tallyhouse.session import shuffle_width, small_table
 
 # A hot key is cut into pieces of at most this share of an average shuffle partition.
 _PIECE_SHARE = 0.25
@@ -82,8 +82,7 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> dict[int, int]:
         counts = lookup.members.select(key_hash, F.col(lookup.row_count).alias("count"))
     else:
         counts = rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash).count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_size = counts.agg(F.sum("count")).scalar() * _PIECE_SHARE / partitions
+    piece_size = counts.agg(F.sum("count")).scalar() * _PIECE_SHARE / shuffle_width(rows.sparkSession)
     pieces = F.ceil(F.col("count") / piece_size)
     return dict(counts.where(pieces > 1).select("hash", pieces).collect())
 

@@ -29,33 +29,48 @@ from tallyhouse.sources.tables import InputTables
 
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Take delivered CSV files through bronze and silver into a checked star, and return its fact."""
+    """Take delivered CSV files all the way to a published star, as the nightly run does.
+
+    Returns the fact: a row for each record that survives cleaning, under freshly numbered keys.
+    """
     root = output_dir or scratch.new_folder(spark, "load")
     paths = Paths.under(root, source=InputTables(spark, data_dir).path("invoice_files"))
     return stages.run(spark, Config(paths, SourceSettings(format="file_table"))).facts
 
 
 def bronze_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the sound files as all-text snapshots that keep each record's position; unsound files give no rows."""
+    """Keep an untouched text copy of what was delivered, so that cleaning can always be redone.
+
+    Returns each data record of the sound files, with its file and position. An unsound file gives no rows at all.
+    """
     root = output_dir or scratch.new_folder(spark, "landing")
     delivery = open_files(InputTables(spark, data_dir).files, HEADER)
     return landing.land(delivery, Snapshots(spark, f"{root}/bronze"), Snapshots(spark, f"{root}/file_log")).rows
 
 
 def silver_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean every bronze snapshot into typed lines without copies, bad dates, missing invoices or bad measures."""
+    """Turn raw text lines into the typed lines that the warehouse may trust.
+
+    Returns the lines that pass the four rules of :mod:`tallyhouse.plans.cleaning`, as stored.
+    """
     bronze = InputTables(spark, data_dir).bronze
     silver = Snapshots(spark, output_dir or scratch.new_folder(spark, "silver"))
     return cleaning.clean_snapshots(bronze, silver, load_dates_of(bronze)).lines
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per load what each cleaning rule flags or drops, so that every input row is accounted for."""
+    """Account for every bronze line, so that a load which shrinks in cleaning can be explained.
+
+    Returns a row per load date. Its dropped and clean counts add up to its input rows.
+    """
     return cleaning.quality_report(cleaning.judge(InputTables(spark, data_dir).bronze))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild and check the whole star from silver, and return the stored fact beside its stored members."""
+    """Swap the published star for one built from all of silver, provided that it passes its checks.
+
+    Returns each stored fact beside the stored members that its keys lead to.
+    """
     target = warehouse.Warehouse(spark, output_dir or scratch.new_folder(spark, "warehouse"))
     described = export.with_members(target.refresh(InputTables(spark, data_dir).silver).star)
     members = (F.col("invoice_date").alias("calendar_date"), "customer_id", "country", "product_id", "description")
@@ -63,26 +78,38 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def customer_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build one member per customer id, keyed in order of appearance, with the country of its first line."""
+    """Give every customer id a surrogate key, counted in order of first appearance.
+
+    The country is that of the customer's first line. Guests share the member whose id is null.
+    """
     target = TableGroup(spark, output_dir or scratch.new_folder(spark, "customers"))
     return warehouse.publish_dimension(InputTables(spark, data_dir).silver, CUSTOMER, DIM_CUSTOMER, target)
 
 
 def product_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build one member per stock code, keyed in order of appearance, with its first description and price."""
+    """Give every stock code a surrogate key, counted in order of first appearance.
+
+    Description and price both come from the code's first line, even if its description is null.
+    """
     target = TableGroup(spark, output_dir or scratch.new_folder(spark, "products"))
     return warehouse.publish_dimension(InputTables(spark, data_dir).silver, PRODUCT, DIM_PRODUCT, target)
 
 
 def fact_invoice_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Key silver lines against the stored dimensions, refusing whole any load date with an unknown member."""
+    """Load sales against an existing warehouse's dimensions, all of a load date or none of it.
+
+    Returns the facts of the dates whose every customer and product is known. The other dates are logged.
+    """
     tables = InputTables(spark, data_dir)
     target = Snapshots(spark, output_dir or scratch.new_folder(spark, "facts"))
     return facts.load_facts(tables.silver, tables.dimensions, target).facts
 
 
 def warehouse_literal_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load while keeping unnumbered lines and matching dates on the full timestamp, to reconcile a migration."""
+    """Reproduce a loader that keeps unnumbered lines and dates only midnight sales, to compare figures with it.
+
+    Returns the fact. Any sale with a time of day sits on the default date.
+    """
     root = output_dir or scratch.new_folder(spark, "literal-load")
     bronze = InputTables(spark, data_dir).bronze
     rules = CleaningRules(missing_invoice="keep")
@@ -92,7 +119,10 @@ def warehouse_literal_mode(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def guarded_snapshot_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh from the newest snapshot whose quantities are whole; one that fails leaves the warehouse intact."""
+    """Serve the newest single load that fits an integer quantity, and refuse the later ones that do not.
+
+    Returns the fact that is published afterwards; it is empty if no load fits.
+    """
     fact_columns = {"LoadDate": "date", **DEFAULT_TABLES[FACT], "Quantity": "int32"}
     root = output_dir or scratch.new_folder(spark, "warehouse")
     target = warehouse.Warehouse(spark, root, {**DEFAULT_TABLES, FACT: fact_columns})
@@ -102,13 +132,19 @@ def guarded_snapshot_refresh(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def star_flat_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the stored star as one wide table, divided by year and month, for reporting tools."""
+    """Denormalise the star for tools that cannot join, in folders by year and month.
+
+    Returns the exported rows. A fact with a broken key is left out and counted in the log.
+    """
     target = Table(spark, output_dir or scratch.new_folder(spark, "export"))
     return export.export_flat(InputTables(spark, data_dir).star, target).rows
 
 
 def personal_data_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace customer ids with keyed tokens, so that only a restricted table can link a line to a person."""
+    """Make silver safe to share by swapping customer ids for keyed tokens.
+
+    Returns the shareable lines. Only the restricted table, stored apart from them, leads back to an id.
+    """
     root = output_dir or scratch.new_folder(spark, "split")
     return privacy.split_personal_data(
         InputTables(spark, data_dir).silver,

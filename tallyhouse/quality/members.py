@@ -72,7 +72,9 @@ def member_drift(lines: DataFrame) -> DataFrame:
 
     state = F.struct("load_date", "number", F.struct(*CUSTOMER.attributes, *PRODUCT.attributes).alias("attributes"))
     appearances = Window.partitionBy("dimension", "natural_key").orderBy("load_date")
-    compared = numbered.join(loads, "load_date").withColumns({"now": state, "before": F.lag(state).over(appearances)})
+    compared = look_up(numbered, Lookup(loads, ["load_date"], "inner")).withColumns(
+        {"now": state, "before": F.lag(state).over(appearances)}
+    )
     stayed = F.col("before.load_date") == F.col("previous_load")
     counts = compared.groupBy("load_date", "dimension").agg(
         F.count("*").alias("members"),

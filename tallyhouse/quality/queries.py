@@ -13,74 +13,116 @@ from tallyhouse.sources.tables import InputTables
 
 
 def source_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every delivered file whether it can be landed, why not, and whether its bytes came before."""
+    """Tell the sender of each file whether it will land, and if not, what is wrong with it.
+
+    Returns a row per file. ``first_copy_id`` differs from ``file_id`` if the same bytes came before.
+    """
     return files.validate_files(InputTables(spark, data_dir).files)
 
 
 def null_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the spellings that landing turns into null, to notice real values such as the country 'NA'."""
+    """Reveal real values, such as the country 'NA', that landing would mistake for missing ones.
+
+    Returns a row per header name and null token found in the sound files.
+    """
     return files.count_null_tokens(InputTables(spark, data_dir).files)
 
 
 def timestamp_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the mixed-format dates, flagging the unreadable ones and those whose day and month could be swapped."""
+    """Show how each raw date is understood, and where a day-first sender would be misread.
+
+    Returns a row per line. ``ambiguous`` marks dates such as 3/4/2010, which are valid either way round.
+    """
     return values.read_dates(InputTables(spark, data_dir).bronze)
 
 
 def free_form_date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the sale times that only a lenient reader understands: month names, dots, two-digit years."""
+    """Rescue sales whose dates are written like '3 Feb 10 2pm', which strict cleaning drops.
+
+    Returns a row per line; ``reading`` is 'recovered' where only the lenient reader finds a time.
+    """
     return values.recover_dates(InputTables(spark, data_dir).bronze)
 
 
 def numeric_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read quantities and prices without failing on text, and flag the lines whose measures are usable."""
+    """Show how each raw quantity and price is understood; text that is no number becomes null.
+
+    Returns a row per line. ``is_valid`` says whether both are above 0.
+    """
     return values.read_numbers(InputTables(spark, data_dir).bronze)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column in every load, to spot a feed whose nulls, padding or lengths have changed."""
+    """Fingerprint each load's columns, so that a change in the sender's export stands out.
+
+    Returns a row per load date and field, with exact counts of nulls, blanks, padded and distinct values.
+    """
     return values.profile_columns(InputTables(spark, data_dir).bronze)
 
 
 def declared_type_conformance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit quantities to a 32-bit integer, setting aside the lines that would be cut off or overflow."""
+    """Part the lines that an integer quantity can hold from those that it would falsify.
+
+    Returns every line, either with its integer quantity or with the ``problem`` that quarantined it.
+    """
     target = TableGroup(spark, output_dir or scratch.new_folder(spark, "conformance"))
     return values.fit_whole_quantities(InputTables(spark, data_dir).silver, target)
 
 
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag likely typing errors: prices over four times or under a quarter of their product's median."""
+    """Catch slipped decimal points: prices over four times or under a quarter of the product's median.
+
+    Returns the suspect lines of products that have at least ten.
+    """
     return values.price_outliers(InputTables(spark, data_dir).silver)
 
 
 def repeated_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell ordinary multi-line invoices from those whose lines disagree on customer, country or time."""
+    """Check that the lines which share an invoice number really belong to one sale.
+
+    Returns a row per load and number on several dated lines; it conflicts if customer, country or time vary.
+    """
     return repeats.repeated_invoices(InputTables(spark, data_dir).bronze)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the groups of identical lines within a load, with the copy that survives cleaning."""
+    """Show what deduplication merges, so that its choices can be reviewed.
+
+    Returns a row per group of two or more copies in a load, named by the line that is kept.
+    """
     return repeats.duplicate_groups(InputTables(spark, data_dir).bronze)
 
 
 def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find lines that an earlier load had delivered, which cleaning load by load would count twice."""
+    """Expose sales that the warehouse counts twice because two loads both carried them.
+
+    Returns each later line with the load and line that first delivered it.
+    """
     return repeats.resent(InputTables(spark, data_dir).bronze)
 
 
 def quality_issue_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every line that cleaning drops, with its raw values and the rule it broke, for later repair."""
+    """Keep what cleaning throws away, as it was delivered, so that someone can correct it.
+
+    Returns each dropped line with the first rule that it broke. With silver, these make up bronze exactly.
+    """
     target = Snapshots(spark, output_dir or scratch.new_folder(spark, "quality-log"))
     return losses.log_dropped_lines(InputTables(spark, data_dir).bronze, target)
 
 
 def cleaning_value_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile bronze with silver in lines and money, showing what each cleaning rule removes."""
+    """Put a price on each cleaning rule, to explain why warehouse revenue is below the source's.
+
+    Returns a row per load date and outcome, with its lines and their positive and negative value.
+    """
     return losses.reconcile_value(InputTables(spark, data_dir).bronze)
 
 
 def dimension_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the surrogate key and the natural key of every stored dimension are unique."""
+    """Say whether the stored dimensions are safe to join on.
+
+    Returns a row for each of the six key columns, whether it passes or not.
+    """
     tables = InputTables(spark, data_dir)
     checked = (
         (tables.dates, "stored_dates", ("date_key", "invoice_date")),
@@ -91,53 +133,83 @@ def dimension_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find natural keys that are stored twice, and how many false fact rows joining on them would make."""
+    """Size the damage that members stored twice would do in a plain join.
+
+    Returns a row per repeated natural key; ``surplus_rows`` is how many sales the join would invent.
+    """
     tables = InputTables(spark, data_dir)
     return keys.lookup_fanout(tables.silver, tables.dimensions)
 
 
 def unmatched_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customers and products in silver that the stored dimensions lack, which would fail a fact load."""
+    """Name the members to add before the waiting silver lines can be loaded.
+
+    Returns a row per unknown customer id or stock code, with its first line and the revenue that waits on it.
+    """
     tables = InputTables(spark, data_dir)
     return keys.unmatched_keys(tables.silver, tables.customers, tables.products)
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List stored fact keys that are null or point to no member, and the revenue that reports lose by them."""
+    """Measure the stored sales that vanish from reports because a key leads nowhere.
+
+    Returns a row per key column and broken value, nulls together. An intact star gives none.
+    """
     return keys.orphan_keys(InputTables(spark, data_dir).star)
 
 
 def default_date_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per load how many sales fall to the default date, when matched by day and by full timestamp."""
+    """Measure the sales whose date the calendar loses, under either way of matching dates.
+
+    Returns a row per load date, with the lines and revenue that would be reported in January 1999.
+    """
     tables = InputTables(spark, data_dir)
     return keys.default_date_lines(tables.silver, tables.dates)
 
 
 def member_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what keeping a member's first line hides: other countries of a customer, other names of a product."""
+    """Question the first-line-wins rule where a member's lines disagree on its country or description.
+
+    Returns a row per such member, with the value that wins and the one that most lines have.
+    """
     return members.attribute_conflicts(InputTables(spark, data_dir).silver)
 
 
 def refresh_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how each full refresh would add, drop, alter and renumber the members of the one before."""
+    """Show how unstable the dimensions would be if each load rebuilt them from scratch.
+
+    Returns a row per load date and dimension, counted against a rebuild from the load before.
+    """
     return members.member_drift(InputTables(spark, data_dir).silver)
 
 
 def member_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stray spellings of customer ids and stock codes, which split one member's sales over several."""
+    """Find stray spellings of customer ids and stock codes, which split one member's sales over several.
+
+    Returns a row per stray spelling, with the commonest one as ``usual_key``.
+    """
     return members.key_variants(InputTables(spark, data_dir).silver)
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the invoice numbers that no load delivered, to notice a lost or refused file."""
+    """Notice a lost or refused file by the invoice numbers that never arrived.
+
+    Returns a row per run of missing numbers. Each prefix, such as 'C' for credit notes, is a series of its own.
+    """
     return feeds.numbering_gaps(InputTables(spark, data_dir).bronze)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long after their sale each load's lines arrive, to decide when a month can be closed."""
+    """Show how long sales take to arrive, to decide when a month can be closed.
+
+    Returns a row per load date and number of calendar months since the sale.
+    """
     return feeds.arrival_delays(InputTables(spark, data_dir).silver)
 
 
 def garbled_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and repair descriptions from utf-8 files that were landed as latin1, which no decoder refuses."""
+    """Spot utf-8 files that were landed as latin1, a mistake that no decoder refuses.
+
+    Returns a row per garbled description, with its repaired text.
+    """
     return feeds.misread_descriptions(InputTables(spark, data_dir).bronze)

@@ -12,104 +12,158 @@ from tallyhouse.sources.tables import InputTables
 
 
 def best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten products with the most units sold."""
+    """Answer which ten products move the most units, best first.
+
+    Keys that share an id and a description count as one product.
+    """
     tables = InputTables(spark, data_dir)
     return sales.best_sellers(tables.facts, tables.products)
 
 
 def best_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the three months with the highest revenue."""
+    """Answer which three months brought in the most money, best first.
+
+    Sales on the default date compete as January 1999. On a tie the earlier month wins.
+    """
     tables = InputTables(spark, data_dir)
     return sales.best_months(tables.facts, tables.dates)
 
 
 def month_revenue(spark: SparkSession, data_dir: str, year: int = 2009, month: int = 12) -> DataFrame:
-    """Report the revenue of one month, in a column named after the month."""
+    """Answer how much one month brought in.
+
+    Returns one row, in a column named after the month, or no row if the month has no sales.
+    """
     tables = InputTables(spark, data_dir)
     total = sales.month_revenue(tables.facts, tables.dates, year, month)
     return total.select("year", F.col("revenue").alias(f"{MONTH_NAMES[month - 1]}_revenue"))
 
 
 def reports_from_bronze(spark: SparkSession, data_dir: str, year: int = 2009, month: int = 12) -> DataFrame:
-    """Answer best sellers, best months and one month's revenue straight from dirty lines, in one pass."""
+    """Preview the three headline reports on raw lines, before any warehouse is loaded.
+
+    Returns their rows in one table, told apart by ``report`` and ordered by ``place``.
+    """
     return sales.headline_reports(clean_lines(InputTables(spark, data_dir).bronze), year, month)
 
 
 def sql_report_runner(spark: SparkSession, data_dir: str, sql: str = analyst_sql.YEARLY_SALES_BY_COUNTRY) -> DataFrame:
-    """Run an analyst's SQL against the stored star; by default, yearly sales by country."""
+    """Let an analyst query ``Fact_Invoice`` and the three ``Dim_`` tables in plain SQL.
+
+    Without ``sql`` it runs an example: yearly sales by country.
+    """
     return analyst_sql.run_report(InputTables(spark, data_dir).star, sql)
 
 
 def best_sellers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each month's ten products with the most units sold."""
+    """Show how the top ten by units changes with the seasons.
+
+    Returns up to ten rows per month, with each product's revenue as well.
+    """
     tables = InputTables(spark, data_dir)
     return sales.best_sellers_by_month(tables.facts, tables.dates, tables.products)
 
 
 def revenue_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum sales by day, month, year and overall, in one table for drilling down."""
+    """Precompute every level that a drill-down from all time to a single day needs.
+
+    Returns lines, units and revenue for each ``grain``: 'total', 'year', 'month' and 'day'.
+    """
     tables = InputTables(spark, data_dir)
     return trends.calendar_rollup(tables.facts, tables.dates)
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's revenue with the month before and the year before, with the year to date."""
+    """Tell growth from season by setting each month against one and twelve months earlier.
+
+    Returns every month from the first to the last with dated sales, idle ones included.
+    """
     tables = InputTables(spark, data_dir)
     return trends.monthly_growth(tables.facts, tables.dates)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give daily revenue as a series without gaps, with 7-day and 28-day trailing averages."""
+    """Smooth daily revenue over one week and four weeks, ready for charting.
+
+    Returns every day from the first to the last with dated sales; idle days count as 0.
+    """
     tables = InputTables(spark, data_dir)
     return trends.daily_trend(tables.facts, tables.dates)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole range by revenue: class A earns the first 80%, B the next 15% and C the rest."""
+    """Split the range into the few products that earn 80% of revenue, the next 15%, and the long tail.
+
+    Returns a row per product id that has sold, with its place, cumulative share and class.
+    """
     tables = InputTables(spark, data_dir)
     return products.abc_classes(tables.facts, tables.products)
 
 
 def dimension_price_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the prices actually charged with the single price that the product dimension holds."""
+    """Show how far a report that used the dimension's price would be from the truth.
+
+    Returns a row per product key that has sold, with its revenue at both prices.
+    """
     tables = InputTables(spark, data_dir)
     return products.price_variance(tables.facts, tables.products)
 
 
 def country_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue, buyers and share of the month for every customer country."""
+    """Show which markets each month's money comes from.
+
+    Returns a row per month and stored country. A month's shares add up to 1.
+    """
     tables = InputTables(spark, data_dir)
     return customers.revenue_by_country_and_month(tables.facts, tables.dates, tables.customers)
 
 
 def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each country's ten customers with the highest revenue."""
+    """Name the ten key accounts of every market, by revenue.
+
+    Guests are left out. On a tie the lower customer key wins.
+    """
     tables = InputTables(spark, data_dir)
     return customers.top_customers(tables.facts, tables.customers)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every identified customer by how recently, how often and how much they bought."""
+    """Grade customers from 1 to 5 on recency, frequency and spending, to choose whom to contact.
+
+    Returns a row per identified customer with dated sales. Each grade is a fifth of them; equal values tie.
+    """
     tables = InputTables(spark, data_dir)
     return customers.rfm_scores(tables.facts, tables.dates, tables.customers)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow customers from the month of their first purchase, to see how many come back in each later one."""
+    """Show whether new customers stay, by grouping those who first bought in the same month.
+
+    Returns a row per cohort and month in which any of it bought.
+    """
     tables = InputTables(spark, data_dir)
     return customers.cohort_retention(tables.facts, tables.dates, tables.customers)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll silver lines up to invoices, a grain that the fact cannot give since it drops the invoice number."""
+    """Describe whole orders: who placed each, when, and how large it was.
+
+    Returns a row per load and invoice number. It reads silver, because the fact has no invoice numbers.
+    """
     return invoices.invoice_totals(InputTables(spark, data_dir).silver)
 
 
 def net_revenue_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report monthly revenue net of the returns, which the warehouse's gross revenue ignores."""
+    """Show what is left of each month's revenue once goods have come back.
+
+    Returns a row per month. It reads bronze, because cleaning drops negative quantities.
+    """
     return invoices.net_revenue(InputTables(spark, data_dir).bronze)
 
 
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each returned line to the purchase that it most likely undoes."""
+    """Find the purchase that each return most likely undoes, and how long the customer kept it.
+
+    Returns a row per return; the sale's columns are null if that customer had not bought the product.
+    """
     return invoices.match_returns(InputTables(spark, data_dir).bronze)

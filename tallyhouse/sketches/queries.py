@@ -11,22 +11,34 @@ from tallyhouse.sources.tables import InputTables
 
 
 def approx_member_growth(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the customers, products and invoices seen up to each load, to size the dimensions."""
+    """Project how large the dimensions will get, from one small stored sketch per load.
+
+    Returns a row per load date and key column, with its distinct values in that load and so far.
+    """
     sketches = Table(spark, output_dir or scratch.new_folder(spark, "member-sketches"))
     return estimates.member_growth(estimates.update_member_sketches(sketches, InputTables(spark, data_dir).bronze))
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different customers bought each product, per year and overall."""
+    """Tell products with many buyers from those that one wholesaler keeps alive.
+
+    Returns a row per stock code and year, and one with a null year for all time. ``buyers`` is an estimate.
+    """
     return estimates.product_reach(InputTables(spark, data_dir).silver)
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and upper percentiles of line value in each month."""
+    """Show what a typical and an exceptional line are worth, which an average hides.
+
+    Returns a row per month. Each percentile is an actual line value of very nearly that rank.
+    """
     tables = InputTables(spark, data_dir)
     return estimates.line_value_quantiles(tables.facts, tables.dates)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, products and invoices on 1% or more of the raw lines, without counting every key."""
+    """Find the keys that would overload a task: those on 1% or more of the raw lines.
+
+    Returns a row per such customer id, stock code or invoice number, null included, with its estimated rows.
+    """
     return estimates.heavy_keys(InputTables(spark, data_dir).bronze)

@@ -14,44 +14,65 @@ from tallyhouse.streaming.base import read_stream
 
 
 def stream_file_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land CSV files as they arrive, each once even if it is sent again, and quarantine the unsound ones."""
+    """Land deliveries the moment they come, ignoring a file that is merely sent again.
+
+    Returns all landed records. Unsound files wait in a quarantine table with their reason.
+    """
     job = ingest.FileLanding(spark, output_dir or scratch.new_folder(spark, "stream-landing"))
     return job.catch_up(_stream(spark, data_dir, "invoice_files"))
 
 
 def stream_silver_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean and deduplicate bronze lines as they arrive, with the same outcome as the batch job."""
+    """Keep silver current between batch runs; a copy is recognised however late it comes.
+
+    Returns all clean lines, without line ids, since any of a group's copies may arrive first.
+    """
     job = ingest.SilverCleaning(spark, output_dir or scratch.new_folder(spark, "stream-cleaning"))
     return job.catch_up(_stream(spark, data_dir, "bronze_lines"))
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count rule violations per load while its lines still arrive, to notice a broken feed early."""
+    """Warn of a broken feed before its load is complete.
+
+    Returns a row per load date, with its lines so far by the first rule that they break.
+    """
     job = totals.QualityCounts(spark, output_dir or scratch.new_folder(spark, "stream-quality"))
     return job.catch_up(_stream(spark, data_dir, "bronze_lines"))
 
 
 def stream_dimension_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Maintain the customer and product dimensions as lines arrive, under keys that never change."""
+    """Hand out a permanent key as soon as a customer or product is first seen.
+
+    Returns the members of both dimensions. Attributes follow the lowest line id, even if it arrives last.
+    """
     job = star.DimensionUpsert(spark, output_dir or scratch.new_folder(spark, "stream-dimensions"))
     return job.catch_up(_stream(spark, data_dir, "silver_lines"))
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append facts against the stored dimensions as lines arrive, setting aside those with unknown members."""
+    """Turn lines into facts as they come, without letting one unknown member halt the rest.
+
+    Returns all loaded facts. The other lines wait in a quarantine table that names their missing keys.
+    """
     root = output_dir or scratch.new_folder(spark, "stream-facts")
     job = star.FactLoad(spark, root, InputTables(spark, data_dir).dimensions)
     return job.catch_up(_stream(spark, data_dir, "silver_lines"))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep daily revenue per country up to date, correcting earlier days when late lines come."""
+    """Feed a dashboard of sales by day and country, in which a late line amends its own day.
+
+    Returns a row per sale day and country that has lines.
+    """
     job = totals.DailyRevenue(spark, output_dir or scratch.new_folder(spark, "stream-revenue"))
     return job.catch_up(_stream(spark, data_dir, "silver_lines"))
 
 
 def stream_best_sellers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep a live top ten of products by units sold while facts arrive."""
+    """Feed a leaderboard of the ten products that move the most units.
+
+    Returns the ranking as of the last batch.
+    """
     root = output_dir or scratch.new_folder(spark, "stream-best-sellers")
     job = totals.BestSellers(spark, root, InputTables(spark, data_dir).products)
     return job.catch_up(_stream(spark, data_dir, "stored_facts"))

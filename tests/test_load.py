@@ -110,7 +110,7 @@ def test_the_command_line_loads_and_reports(spark, tmp_path, capsys):
 
 def test_the_command_line_lists_and_runs_named_queries(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0
-    assert "Report the three months with the highest revenue." in capsys.readouterr().out
+    assert "best_months                    Answer which three months" in capsys.readouterr().out
     assert main(["query", "best_months", "--data-dir", odd_dir, "--save", f"{tmp_path}/months"]) == 0
     assert spark.read.parquet(f"{tmp_path}/months").count() == 3
     assert main(["query", "best_months", "--data-dir", odd_dir, "--output-dir", str(tmp_path)]) == 1
