@@ -42,14 +42,7 @@ def open_folder(
     summaries = scratch.stage(_summarise(parts, names), "csv-parts")
     judged = _judge_files(seams, summaries, names)
     manifest = scratch.stage(judged.withColumn("load_date", F.lit(load_date)), "csv-files")
-
-    records_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("part")) - F.col("count")
-    offsets = summaries.select("file_name", "part", records_before.alias("records_before"))
-    sound = manifest.where(F.col("status") == "ok").select("file_name", "file_id", "load_date", "layout")
-    placed = parts.join(offsets.join(sound, "file_name"), ["file_name", "part"])
-    records = placed.select(*sound.columns, "records_before", F.posexplode("records").alias("index", "record"))
-    numbered = records.select(*sound.columns, (F.col("records_before") + F.col("index")).alias("record_no"), "record")
-    return Delivery(manifest.drop("layout"), numbered.where(F.col("record_no") > 0))
+    return Delivery(manifest.drop("layout"), _numbered_records(parts, summaries, manifest), is_spread=True)
 
 
 def _read_pieces(spark: SparkSession, path: str, encoding: str, lines_per_piece: int) -> DataFrame:
@@ -136,6 +129,20 @@ def _judge_files(seams: DataFrame, summaries: DataFrame, names: Collection[str])
     return number_rows(judged, "file_id", ["file_name"])
 
 
+def _numbered_records(parts: DataFrame, summaries: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The data records of the sound files, numbered on from the parts before theirs; a header has the number 0."""
+    sound = manifest.where(F.col("status") == "ok").select("file_name", "file_id", "load_date", "layout")
+    first_number = F.sum("count").over(Window.partitionBy("file_name").orderBy("part")) - F.col("count")
+    offsets = summaries.select("file_name", "part", first_number.alias("first_number")).join(sound, "file_name")
+    # The outer form keeps the optimizer from splitting the text again just to test for an empty array.
+    return (
+        parts.join(scratch.stage(offsets, "csv-offsets"), ["file_name", "part"])
+        .select(*sound.columns, "first_number", F.posexplode_outer("records").alias("index", "record"))
+        .select(*sound.columns, (F.col("first_number") + F.col("index")).alias("record_no"), "record")
+        .where(F.col("record_no") > 0)
+    )
+
+
 def _concatenated(order: str) -> Column:
     """Aggregate: the group's ``text`` in the given order."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")

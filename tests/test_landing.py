@@ -18,7 +18,7 @@ from tallyhouse.sources.csv_folder import open_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import FEB, HEADER_LINE, JAN, assert_same_rows, read_records, rows_of, settings
+from tests.support import FEB, HEADER_LINE, JAN, assert_same_rows, plan_of, read_records, rows_of, settings
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -121,6 +121,13 @@ def test_a_missing_source_fails(spark, tmp_path):
         open_folder(spark, f"{tmp_path}/absent.csv", JAN, HEADER)
 
 
+def test_the_records_of_a_large_file_on_disk_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "large.csv").write_text(f"{HEADER_LINE}\n1")
+    opened = open_folder(spark, str(tmp_path), JAN, HEADER)
+    assert opened.balanced_records(largest_file=10**9) is opened.records
+    assert "SortMergeJoin" not in plan_of(opened.records)
+
+
 def quote_riddled_file(random):
     """Most lines lie inside a quoted field, and many look like records or like the start of another field."""
 

@@ -2,10 +2,12 @@
 
 import statistics
 from collections import Counter, defaultdict
+from contextlib import suppress
 from itertools import accumulate, groupby
 from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -62,6 +64,30 @@ def test_hot_keys_with_the_same_hash_do_not_multiply_rows(spark, as_on_a_cluster
     assert look_up(rows, Lookup(members, ["a", "b"], match_nulls=True, row_count="rows")).count() == 100
 
 
+def lose_shuffle_outputs(spark):
+    """Forget the first two map outputs of every shuffle, as Spark does when their executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in map(int, tracker.shuffleStatuses().keys().mkString(",").split(",")):
+        if tracker.getNumAvailableOutputs(shuffle) > 2:
+            for output in (0, 1):
+                with suppress(Py4JJavaError):  # An earlier test's shuffle may be cleaned up at any moment.
+                    tracker.unregisterMapOutput(shuffle, output, executor)
+
+
+def test_salts_and_numbers_survive_a_lost_executor(spark, skewed):
+    keys, values = (skewed.groupBy(name).agg(F.count("*").alias(f"{name}_rows")) for name in ("key", "value"))
+    joined = look_up(
+        number_rows(skewed, "number", ["id"]).repartition("id"),
+        Lookup(keys, ["key"], match_nulls=True, row_count="key_rows"),
+        Lookup(values, ["value"], row_count="value_rows"),
+    )
+    before = joined.collect()
+    lose_shuffle_outputs(spark)
+    assert len(before) == ROWS
+    assert_same_rows(joined.collect(), before)
+
+
 def test_a_lookup_broadcasts_only_within_the_threshold(spark):
     rows = spark.range(10).withColumnRenamed("id", "key")
     small, large = (spark.range(size).select(F.col("id").alias("key"), "id") for size in (100, 2**62))
