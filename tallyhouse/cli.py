@@ -58,6 +58,11 @@ def _backfill(arguments: argparse.Namespace) -> None:
     stages.backfill(*_open(arguments))
 
 
+def _log_dropped(arguments: argparse.Namespace) -> None:
+    """Store the raw lines that cleaning drops, with the rule that each one broke."""
+    stages.log_dropped(*_open(arguments), arguments.load_date)
+
+
 def _create_tables(arguments: argparse.Namespace) -> None:
     """Create the declared tables, unless the warehouse exists."""
     stages.create_tables(*_open(arguments))
@@ -131,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landed-only", action="store_true", help="build the warehouse from this run's loads alone")
     for stage in (run, command("land", _land)):
         stage.add_argument("--load-date", type=date.fromisoformat, help="the snapshot to land, as YYYY-MM-DD")
-    for stage in (command("clean", _clean), command("load", _load)):
+    for stage in (command("clean", _clean), command("load", _load), command("log-dropped", _log_dropped)):
         stage.add_argument("--load-date", type=date.fromisoformat, nargs="+", help="the snapshots; all if omitted")
     command("create-tables", _create_tables)
     command("backfill", _backfill)

@@ -28,16 +28,24 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 _MONTH = "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)])
 _WEEKDAY = "|".join([*_WEEKDAYS, "tues", "thurs?", *(name[:3] for name in _WEEKDAYS)])
 
+# Digits without separators: '20091201' or '091201', and '20091201t0745' with optional seconds.
 _PACKED_DATE = r"\A\s*(\d\d|\d{4})(\d\d)(\d\d)(?!\d)"
-_PACKED_TIME = r"\A\s*(\d{8})[t ]?(\d\d)(\d\d)(?:(\d\d))?(?!\d)"
-_HALF_DAY = r"\s*([ap])\.?m\b\.?"
-_CLOCK = (
-    rf"(?<![\d:])(\d\d?)(?:[:h](\d\d?)(?::(\d\d?(?:\.\d+)?)?)?|(?=\s*[ap]\.?m\b))(?:{_HALF_DAY})?"
-    r"(?:\s*(?:z|utc|gmt|bst|[cew]es?t|[ecmp][sd]t)\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?"
-)
+_PACKED_TIME = r"\A\s*(\d{8})[t ]?(\d\d)(\d\d)(\d\d)?(?!\d)"
+
+# A time of day. Its groups are hour, minute, second, and 'a' or 'p'; an hour alone needs its am or pm.
+_MINUTE_AND_SECOND = r"[:h](\d\d?)(?::(\d\d?(?:\.\d+)?)?)?"
+_BEFORE_HALF_DAY = r"(?=\s*[ap]\.?m\b)"
+_HALF_DAY = r"(?:\s*([ap])\.?m\b\.?)?"
+_ZONE = r"(?:\s*(?:z|utc|gmt|bst|[cew]es?t|[ecmp][sd]t)\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?"
+_CLOCK = rf"(?<![\d:])(\d\d?)(?:{_MINUTE_AND_SECOND}|{_BEFORE_HALF_DAY}){_HALF_DAY}{_ZONE}"
+
+# Words that add nothing: weekdays, prepositions, ordinal endings and the 't' between ISO date and time.
 _FILLER = rf"\b(?:{_WEEKDAY}|at|of|on|the)\b|(?<=\d)(?:st|nd|rd|th|t)\b"
+
+# A date part is a number or a month's name.
 _PART = rf"\d{{1,4}}+(?!\d)|(?:{_MONTH})(?![a-z])"
-_ONLY_PARTS = rf"\A[\s,./'-]*+(?:(?:{_PART})[\s,./'-]*+){{2,3}}\z"
+_SEPARATORS = r"[\s,./'-]*+"
+_ONLY_PARTS = rf"\A{_SEPARATORS}(?:(?:{_PART}){_SEPARATORS}){{2,3}}\z"
 
 
 def parse_free_form(text: Column, year_pivot: int = YEAR_PIVOT) -> Column:
@@ -56,12 +64,16 @@ def _unpacked(text: Column) -> Column:
 
 
 def _read(text: Column, year_pivot: int) -> Column:
-    rest = F.regexp_replace(F.regexp_replace(text, rf"(?s){_CLOCK}(?<tail>.*)", " ${tail}"), _FILLER, " ")
-    parts = _let(rest, lambda it: F.when(it.rlike(_ONLY_PARTS), F.regexp_extract_all(it, F.lit(_PART), 0)))
-    day = _let(parts, lambda it: _let(_year_month_day(it), lambda ymd: _iso_day(ymd, year_pivot)))
+    without_first_clock = F.regexp_replace(text, rf"(?s){_CLOCK}(?<tail>.*)", " ${tail}")
+    parts = _let(F.regexp_replace(without_first_clock, _FILLER, " "), _date_parts)
+    day = _let(_let(parts, _year_month_day), lambda ymd: _iso_day(ymd, year_pivot))
     return F.concat(day, F.lit(" "), _iso_clock(text)).try_cast("timestamp_ntz")
 
 
+def _date_parts(text: Column) -> Column:
+    return F.when(text.rlike(_ONLY_PARTS), F.regexp_extract_all(text, F.lit(_PART), 0))
+
+
 def _year_month_day(parts: Column) -> Column:
     """Decide which part is which."""
     first, second, third = (F.get(parts, index) for index in range(3))

@@ -18,8 +18,6 @@ from tallyhouse.sources import scratch
 _ENDS = ("node", "neighbour")
 _STEPS_PER_PASS = 7
 _LINKS_PER_SHARD = 50_000
-# Summing doubles cannot settle a score more finely than about this share of it.
-_ROUNDING_NOISE = 1e-12
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -38,8 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s number of ``neighbours`` and its PageRank ``score`` under the edges' ``weight``.
 
-    List each edge once. Scores add up to 1, and each is within the share ``tolerance`` of its exact value:
-    that holds as soon as no plain step moves a score by more than that share of the teleport term.
+    List each edge once. Scores add up to 1, and each is within the share ``tolerance`` of its exact value.
 
     An undirected graph has a real spectrum, so Chebyshev's semi-iteration applies (Golub and Varga, 1961)
     and needs well under half the steps of the power method.
@@ -53,11 +50,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
     scores = nodes.rows.withColumns({"score": F.lit(even_share), "previous": F.lit(even_share)})
     boosts = _chebyshev_boosts(damping)
-    movement = F.abs(F.col("stepped") - F.col("previous")) - F.col("stepped") * _ROUNDING_NOISE
     while True:
         for boost in islice(boosts, _STEPS_PER_PASS):
             scores = _step(scores, routes, damping, teleport, boost)
-        staged = scratch.stage_measured(scores, "scores", unsettled=F.count_if(movement > tolerance * teleport))
+        staged = scratch.stage_measured(scores, "scores", unsettled=_is_unsettled(damping, teleport, tolerance))
         scores = staged.rows
         if not staged.measures["unsettled"]:
             return scores.select("node", "neighbours", F.col("stepped").alias("score"))
@@ -115,11 +111,24 @@ def _step(scores: DataFrame, routes: DataFrame, damping: float, teleport: float,
     stepped = teleport + damping * F.sum(F.col("score") * F.col("share"))
     received = sent.groupBy("neighbour").agg(
         own("neighbours").alias("neighbours"),
+        own("strength").alias("strength"),
         stepped.alias("stepped"),
         own("score").alias("current"),
         (own("previous") + boost * (stepped - own("previous"))).alias("next"),
     )
-    return received.toDF("node", "neighbours", "stepped", "previous", "score")
+    return received.toDF("node", "neighbours", "strength", "stepped", "previous", "score")
+
+
+def _is_unsettled(damping: float, teleport: float, tolerance: float) -> Column:
+    """Aggregate: whether the last step moved the scores too far to prove them all within ``tolerance``.
+
+    If no score moves by more than ``a * teleport + b * strength``, none is off by more than the share ``a``
+    of itself plus ``b * strength / (1 - damping)``. Each of the two terms gets just under half the tolerance.
+    """
+    allowance, strength = 0.49 * tolerance, F.col("strength")
+    movement = F.abs(F.col("stepped") - F.col("previous"))
+    needed_b = F.max((movement - allowance * teleport) / strength)
+    return needed_b / (1 - damping) > allowance * F.min(F.col("stepped") / strength)
 
 
 def _last_shard() -> Column:

@@ -79,7 +79,7 @@ def outcome(rules: CleaningRules = DEFAULT_RULES) -> Column:
     )
 
 
-def judge(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def classify(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The first line of every group of copies, typed, with the group's ``copies`` and the line's ``outcome``.
 
     This is cleaning's only shuffle of whole lines. Silver and all rule counts derive from it.
@@ -88,17 +88,17 @@ def judge(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     return with_numbers(firsts).withColumn("outcome", outcome(rules))
 
 
-def kept_lines(judged: DataFrame) -> DataFrame:
-    """The silver lines among the rows of :func:`judge`."""
-    return where_computed(judged, F.col("outcome") == "kept").select(*LINE_COLUMNS)
+def kept_lines(classified: DataFrame) -> DataFrame:
+    """The silver lines among the rows of :func:`classify`."""
+    return where_computed(classified, F.col("outcome") == "kept").select(*LINE_COLUMNS)
 
 
 def clean_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Bronze lines as silver lines."""
-    return kept_lines(judge(bronze, rules))
+    return kept_lines(classify(bronze, rules))
 
 
-def quality_report(judged: DataFrame) -> DataFrame:
+def quality_report(classified: DataFrame) -> DataFrame:
     """Per load date, how many lines each rule flags or drops. Repeated invoice numbers are only counted."""
     copies, verdict = F.col("copies"), F.col("outcome")
     compared = verdict.isin("invalid_measure", "kept")
@@ -112,7 +112,7 @@ def quality_report(judged: DataFrame) -> DataFrame:
         "invalid_measures": F.count_if(verdict == "invalid_measure"),
         "clean_rows": F.count_if(verdict == "kept"),
     }
-    per_invoice = judged.groupBy("load_date", "invoice").agg(*(count.alias(name) for name, count in counts.items()))
+    per_invoice = classified.groupBy("load_date", "invoice").agg(*(count.alias(name) for name, count in counts.items()))
     totals = {name: F.sum(name) for name in counts}
     totals["repeated_invoice_rows"] = sum_where(F.col("repeated_invoice_rows") > 1, F.col("repeated_invoice_rows"))
     return per_invoice.groupBy("load_date").agg(*(total.alias(name) for name, total in totals.items()))
@@ -125,11 +125,11 @@ def clean_snapshots(
 
     Fails, before writing anything, if one of the dates has no bronze lines.
     """
-    with cached(judge(bronze.where(F.col("load_date").isin(*load_dates)), rules)) as judged:
-        report = sorted(quality_report(judged).collect())
+    with cached(classify(bronze.where(F.col("load_date").isin(*load_dates)), rules)) as classified:
+        report = sorted(quality_report(classified).collect())
         if absent := sorted(set(load_dates) - {counts.load_date for counts in report}):
             raise MissingDataError(f"bronze has no lines for {', '.join(map(str, absent))}")
-        lines = kept_lines(judged)
+        lines = kept_lines(classified)
         if len(load_dates) > 1:
             # Deduplication has mixed the dates. Ranges part them again, in even shares however large one is.
             lines = lines.repartitionByRange("load_date", "line_id")

@@ -24,7 +24,7 @@ TRACED_FACT_COLUMNS = ("line_id", "load_date", *FACT_KEYS, "quantity", "price",
 
 
 @dataclass(frozen=True)
-class FactLoad:
+class LoadedFacts:
     """The stored fact rows of the accepted load dates, their number, and why the other dates were refused."""
 
     facts: DataFrame
@@ -46,9 +46,8 @@ def attach_keys(lines: DataFrame, dimensions: Dimensions, date_match: str = "day
         CUSTOMER.key_lookup(dimensions.customers),
         PRODUCT.key_lookup(dimensions.products),
     )
-    return keyed.withColumns({"date_key": F.coalesce("date_key", default_key), "line_total": line_total()}).drop(
-        "sale_day"
-    )
+    completed = {"date_key": F.coalesce("date_key", default_key), "line_total": line_total()}
+    return keyed.drop("sale_day").withColumns(completed)
 
 
 def lowest_keys(stored: Dimensions) -> Dimensions:
@@ -92,7 +91,7 @@ def refusals(lines: DataFrame, stored: Dimensions) -> dict[date, list[str]]:
     return reasons
 
 
-def load_facts(lines: DataFrame, stored: Dimensions, target: Snapshots) -> FactLoad:
+def load_facts(lines: DataFrame, stored: Dimensions, target: Snapshots) -> LoadedFacts:
     """Write the facts of each load date whose every line finds its members, and refuse the other dates whole."""
     reasons = refusals(lines, stored)
     refused = {load_date: found for load_date, found in reasons.items() if found}
@@ -103,4 +102,4 @@ def load_facts(lines: DataFrame, stored: Dimensions, target: Snapshots) -> FactL
     facts = attach_keys(lines.where(F.col("load_date").isin(accepted)), lowest_keys(stored))
     written = target.write(facts.select(*TRACED_FACT_COLUMNS), accepted)
     log.info("wrote %d fact rows for %d load dates", written.row_count, len(accepted))
-    return FactLoad(written.rows, written.row_count, refused)
+    return LoadedFacts(written.rows, written.row_count, refused)

@@ -63,7 +63,7 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns a row per load date. Its dropped and clean counts add up to its input rows.
     """
-    return cleaning.quality_report(cleaning.judge(InputTables(spark, data_dir).bronze))
+    return cleaning.quality_report(cleaning.classify(InputTables(spark, data_dir).bronze))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

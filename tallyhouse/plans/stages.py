@@ -1,4 +1,4 @@
-"""The four stages of a load, driven by a :class:`~tallyhouse.config.Config`.
+"""The stages of a load, driven by a :class:`~tallyhouse.config.Config`.
 
 Stages share nothing but stored tables, so each can run alone. None reads the clock: a load date is
 always an argument or comes with the delivery.
@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import Config
@@ -20,6 +20,7 @@ from tallyhouse.model import HEADER, Star
 from tallyhouse.plans import cleaning, landing
 from tallyhouse.plans.backfill import Backfill
 from tallyhouse.plans.warehouse import Refresh, Warehouse
+from tallyhouse.quality.losses import log_dropped_lines
 from tallyhouse.sources import scratch
 from tallyhouse.sources.csv_files import Delivery, open_files
 from tallyhouse.sources.csv_folder import open_folder
@@ -71,6 +72,13 @@ def backfill(spark: SparkSession, config: Config) -> list[date]:
     return job.run(landing.with_line_ids(Snapshots(spark, config.paths.bronze).read()))
 
 
+@_stage("log-dropped")
+def log_dropped(spark: SparkSession, config: Config, load_dates: Collection[date] | None = None) -> DataFrame:
+    """Store, with the logs, the raw lines that cleaning drops from the snapshots of ``load_dates``, or from all."""
+    lines = landing.with_line_ids(Snapshots(spark, config.paths.bronze).read(load_dates))
+    return log_dropped_lines(lines, Snapshots(spark, f"{config.paths.logs}/dropped_lines"), config.cleaning)
+
+
 @_stage("create-tables")
 def create_tables(spark: SparkSession, config: Config) -> bool:
     """Create the declared tables unless the warehouse exists."""

@@ -12,10 +12,17 @@ from tallyhouse.operators.lookup import join_null_safe
 from tallyhouse.operators.reshape import stack, union_all
 
 
+def member_mentions(lines: DataFrame, **further: Column) -> DataFrame:
+    """Each line once per dimension, with the ``natural_key`` that it names there."""
+    keys = {dimension.name: F.col(dimension.source_column) for dimension in (CUSTOMER, PRODUCT)} | further
+    return stack(lines, "dimension", {name: {"natural_key": key} for name, key in keys.items()})
+
+
 def key_uniqueness(rows: DataFrame, table: str, column: str) -> DataFrame:
     """One row that says whether ``column`` is a key of the table, and how far from it if not."""
     occurrences = F.col("count")
-    summary = rows.groupBy(column).count().agg(
+    values = rows.groupBy(column).count()
+    summary = values.agg(
         F.coalesce(F.sum(occurrences), F.lit(0)).alias("row_count"),
         F.count("*").alias("distinct_values"),
         F.count_if(occurrences > 1).alias("repeated_values"),
@@ -34,7 +41,7 @@ def lookup_fanout(lines: DataFrame, stored: Dimensions) -> DataFrame:
         .agg(F.min("key").alias("lowest_key"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    mentions = _mentions(lines, date=sale_day().cast("string"))
+    mentions = member_mentions(lines, date=sale_day().cast("string"))
     used = mentions.groupBy("dimension", "natural_key").agg(F.count("*").alias("matching_lines"))
     counted = join_null_safe(repeated, used, ["dimension", "natural_key"], "left").fillna(0, ["matching_lines"])
     surplus = (F.col("matching_lines") * (F.col("members") - 1)).alias("surplus_rows")
@@ -44,7 +51,8 @@ def lookup_fanout(lines: DataFrame, stored: Dimensions) -> DataFrame:
 def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The customer ids and stock codes that the dimensions lack, with the lines and revenue at stake."""
     members = _customers_and_products(customers, products)
-    used = _mentions(lines).groupBy("dimension", "natural_key").agg(
+    mentions = member_mentions(lines)
+    used = mentions.groupBy("dimension", "natural_key").agg(
         F.min("line_id").alias("first_line_id"),
         F.min("load_date").alias("first_load_date"),
         F.count("*").alias("line_count"),
@@ -88,9 +96,3 @@ def _members(table: DataFrame, dimension: str, natural_key: str, key: str) -> Da
 def _customers_and_products(customers: DataFrame, products: DataFrame) -> DataFrame:
     tables = ((customers, CUSTOMER), (products, PRODUCT))
     return union_all(_members(table, spec.name, spec.natural_key, spec.key) for table, spec in tables)
-
-
-def _mentions(lines: DataFrame, **further: Column) -> DataFrame:
-    """Each line once per dimension, with the ``natural_key`` that it names there."""
-    keys = {dimension.name: F.col(dimension.source_column) for dimension in (CUSTOMER, PRODUCT)} | further
-    return stack(lines, "dimension", {name: {"natural_key": key} for name, key in keys.items()})

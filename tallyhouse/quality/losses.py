@@ -13,7 +13,15 @@ from tallyhouse.model import FIELDS
 from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.operators.filters import where_computed
 from tallyhouse.operators.lookup import Lookup, look_up
-from tallyhouse.plans.cleaning import COPY_KEY, DEFAULT_RULES, is_comparable, judge, outcome, with_numbers, with_times
+from tallyhouse.plans.cleaning import (
+    COPY_KEY,
+    DEFAULT_RULES,
+    classify,
+    is_comparable,
+    outcome,
+    with_numbers,
+    with_times,
+)
 from tallyhouse.sources import scratch
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 
@@ -30,14 +38,14 @@ def dropped_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     typed = with_numbers(look_up(timed, Lookup(firsts, COPY_KEY, match_nulls=True, row_count="copies")))
 
     is_copy = is_comparable(rules) & (F.col("line_id") > F.col("first_line_id"))
-    judged = typed.select(
+    classified = typed.select(
         "line_id",
         "load_date",
         F.when(is_copy, "duplicate").otherwise(outcome(rules)).alias("rule"),
         F.when(is_copy, F.col("first_line_id")).alias("duplicate_of"),
         *(F.col("raw")[name].alias(name) if name in _TYPED_FIELDS else name for name in FIELDS),
     )
-    return where_computed(judged, F.col("rule") != "kept")
+    return where_computed(classified, F.col("rule") != "kept")
 
 
 @scratch.scope()
@@ -54,7 +62,7 @@ def reconcile_value(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     later_outcome = F.when(is_comparable(rules), "duplicate").otherwise(F.col("outcome"))
     later_copies = F.struct(later_outcome.alias("outcome"), (F.col("copies") - 1).alias("lines"))
     both = F.inline(F.array(first_copy, later_copies))
-    shares = judge(bronze, rules).select("load_date", line_total().alias("value"), both)
+    shares = classify(bronze, rules).select("load_date", line_total().alias("value"), both)
 
     value, lines = F.col("value"), F.col("lines")
     return (

@@ -13,6 +13,7 @@ from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.reshape import stack, union_all
+from tallyhouse.quality.keys import member_mentions
 from tallyhouse.session import small_table
 from tallyhouse.sources import scratch
 from tallyhouse.sources.snapshots import load_dates_of
@@ -42,9 +43,8 @@ def key_variants(lines: DataFrame) -> DataFrame:
 
     Each becomes a member of its own, and takes its lines and revenue away from ``usual_key``.
     """
-    keys = {dimension.name: {"natural_key": F.col(dimension.source_column)} for dimension in (CUSTOMER, PRODUCT)}
     spellings = (
-        stack(lines, "dimension", keys)
+        member_mentions(lines)
         .groupBy("dimension", "natural_key")
         .agg(F.count("*").alias("line_count"), revenue().alias("revenue"))
         .withColumn("plain_key", F.regexp_replace(F.upper(F.trim("natural_key")), r"\.0\z", ""))

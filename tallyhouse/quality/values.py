@@ -70,14 +70,14 @@ def fit_whole_quantities(lines: DataFrame, target: TableGroup) -> DataFrame:
 
     Returns both tables as one. No quantity is rounded or cut off: a line that does not fit gets a ``problem``.
     """
-    judged = lines.withColumns(
+    classified = lines.withColumns(
         {"source_quantity": F.col("quantity"), "problem": integer_problem(F.col("quantity"), IntegerType())}
     )
     fits = F.col("problem").isNull()
-    typed = judged.where(fits).withColumns({"quantity": F.col("quantity").cast("int"), "line_total": line_total()})
+    typed = classified.where(fits).withColumns({"quantity": F.col("quantity").cast("int"), "line_total": line_total()})
     with target.replacing() as draft:
         conforming = draft.write("conforming", typed.drop("problem"))
-        quarantine = draft.write("quarantine", judged.where(~fits).drop("quantity"))
+        quarantine = draft.write("quarantine", classified.where(~fits).drop("quantity"))
     log.info("%d lines conform and %d were quarantined", conforming.row_count, quarantine.row_count)
     stored = conforming.rows.unionByName(quarantine.rows, allowMissingColumns=True)
     return stored.select("line_id", "load_date", "source_quantity", "problem", "quantity", "line_total")

@@ -11,7 +11,7 @@ from tallyhouse.model import has_invoice
 from tallyhouse.operators.asof import as_of
 from tallyhouse.operators.filters import where_computed
 from tallyhouse.operators.lookup import Lookup, look_up
-from tallyhouse.plans.cleaning import clean_lines, is_comparable, judge
+from tallyhouse.plans.cleaning import classify, clean_lines, is_comparable
 from tallyhouse.sources import scratch
 
 
@@ -34,7 +34,7 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 
 def sales_and_returns(bronze: DataFrame) -> DataFrame:
     """Bronze cleaned as for silver, except that returns, the lines with a negative quantity, stay."""
-    return where_computed(judge(bronze), is_comparable() & (F.col("price") > 0) & (F.col("quantity") != 0))
+    return where_computed(classify(bronze), is_comparable() & (F.col("price") > 0) & (F.col("quantity") != 0))
 
 
 def net_revenue(bronze: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
 }
+_CONCURRENT_ACTIONS = 8
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,7 +44,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -1,6 +1,6 @@
 """Delivered CSV files that arrive as rows of a table: which are sound, and the records in them.
 
-A file is judged inside its own row, so refusing it whole needs no shuffle.
+A file is checked inside its own row, so refusing it whole needs no shuffle.
 """
 
 from __future__ import annotations
@@ -54,15 +54,15 @@ def open_files(files: DataFrame, names: Collection[str], default_encoding: str =
         long_record=has_long_record(records, names),
         data_records=count - 1,
     )
-    judged = (
+    classified = (
         files.withColumn("records", csv_text.split_records(text))
         .withColumn("header", header_names(F.get(records, 0)))
         .withColumn("status", status)
     )
 
-    manifest = judged.select(*files.columns, "status", *record_counts(count - 1, count_short(records, names)))
+    manifest = classified.select(*files.columns, "status", *record_counts(count - 1, count_short(records, names)))
     data_records = F.when(F.col("status") == "ok", F.slice(records, 2, count))
-    exploded = judged.withColumn("layout", header_layout(F.col("header"), names)).select(
+    exploded = classified.withColumn("layout", header_layout(F.col("header"), names)).select(
         *files.drop("file_bytes").columns, "layout", F.posexplode(data_records).alias("record_no", "record")
     )
     return Delivery(manifest, exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1))

@@ -4,7 +4,7 @@ Spark's CSV reader either splits a file and misreads such fields, or gives the w
 Here a file is read split by split, in pieces of some thousand lines. Whether a piece starts inside a
 quoted field depends on all text before it, but a piece can only keep that state, flip it or force it,
 so one window over the pieces settles it. A piece that does start inside is joined to the one before;
-the resulting parts hold whole records and are judged like small files.
+the resulting parts hold whole records and are checked like small files.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def open_folder(
     seams = scratch.stage(_find_seams(pieces), "csv-seams")
     parts = _join_pieces(pieces, seams)
     summaries = scratch.stage(_summarise(parts, names), "csv-parts")
-    judged = _judge_files(seams, summaries, names)
-    manifest = scratch.stage(judged.withColumn("load_date", F.lit(load_date)), "csv-files")
+    classified = _classify_files(seams, summaries, names)
+    manifest = scratch.stage(classified.withColumn("load_date", F.lit(load_date)), "csv-files")
     return Delivery(manifest.drop("layout"), _numbered_records(parts, summaries, manifest), is_spread=True)
 
 
@@ -111,8 +111,9 @@ def _summarise(parts: DataFrame, names: Collection[str]) -> DataFrame:
     )
 
 
-def _judge_files(seams: DataFrame, summaries: DataFrame, names: Collection[str]) -> DataFrame:
-    contents = summaries.where(F.col("count") > 0).groupBy("file_name").agg(
+def _classify_files(seams: DataFrame, summaries: DataFrame, names: Collection[str]) -> DataFrame:
+    filled = summaries.where(F.col("count") > 0)
+    contents = filled.groupBy("file_name").agg(
         csv_files.header_names(F.min_by("first_record", "part")).alias("header"),
         F.bool_or("long_record").alias("long_record"),
         (F.sum("count") - 1).alias("count"),
@@ -120,13 +121,13 @@ def _judge_files(seams: DataFrame, summaries: DataFrame, names: Collection[str])
     )
     files = seams.select("file_name", "undecodable", "open_quote").distinct().join(contents, "file_name", "left")
     flaws = {name: F.col(name) for name in ("undecodable", "open_quote", "header", "long_record")}
-    judged = files.withColumn("status", csv_files.file_status(names, data_records=F.col("count"), **flaws)).select(
+    classified = files.withColumn("status", csv_files.file_status(names, data_records=F.col("count"), **flaws)).select(
         "file_name",
         "status",
         *csv_files.record_counts(F.col("count"), F.col("short")),
         csv_files.header_layout(F.col("header"), names).alias("layout"),
     )
-    return number_rows(judged, "file_id", ["file_name"])
+    return number_rows(classified, "file_id", ["file_name"])
 
 
 def _numbered_records(parts: DataFrame, summaries: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingDataError
-from tallyhouse.session import small_table
+from tallyhouse.session import concurrently, small_table
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.parquet import Written, no_rows, write_empty, write_partitions
 
@@ -57,8 +58,9 @@ class Snapshots:
         """
         observed = write_partitions(rows, self.root, ["load_date"], filled=F.collect_set("load_date"), **measures)
         filled = set(observed.pop("filled"))
-        for load_date in set(load_dates) - filled:
-            write_empty(self.spark, rows.drop("load_date").schema, self._folder(load_date))
+        emptied = map(self._folder, set(load_dates) - filled)
+        stored_schema = rows.drop("load_date").schema
+        concurrently(self.spark, *(partial(write_empty, self.spark, stored_schema, folder) for folder in emptied))
         row_count = observed.pop("row_count")
         observed["load_dates"] = sorted(filled.union(load_dates))
         return Written(self._read_as(rows.schema, filled), row_count, observed)

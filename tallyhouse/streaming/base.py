@@ -17,15 +17,27 @@ from tallyhouse.sources.parquet import cluster_by, no_rows, write_partitions
 from tallyhouse.sources.tables import required_source
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream under a declared schema."""
+def read_stream(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The files at ``path``, present and future, as a stream under a declared schema."""
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a glob, so a single file is named by a glob of one.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     with required_source(path):
-        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+        return spark.readStream.load(path, file_format, schema, **options)
+
+
+def watch_csv_folder(spark: SparkSession, path: str, encoding: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that are dropped into a folder, as a stream of deliveries. Each must fit in a task's memory."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return read_stream(spark, path, schema, files_per_batch, "binaryFile").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.lit(encoding).alias("file_encoding"),
+        F.col("content").alias("file_bytes"),
+    )
 
 
 class StreamJob(ABC):

@@ -42,9 +42,9 @@ class QualityCounts(RunningTotals):
     """Per load, the bronze lines so far by the first cleaning rule they break. Copies count each time."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        judged = with_numbers(with_times(stream)).withColumn("outcome", outcome())
+        classified = with_numbers(with_times(stream)).withColumn("outcome", outcome())
         counts = [F.count_if(F.col("outcome") == verdict).alias(name) for verdict, name in _OUTCOME_COUNTS.items()]
-        return judged.groupBy("load_date").agg(F.count("*").alias("input_rows"), *counts)
+        return classified.groupBy("load_date").agg(F.count("*").alias("input_rows"), *counts)
 
 
 class DailyRevenue(RunningTotals):

@@ -97,6 +97,19 @@ def test_the_backfill_stage_keeps_its_progress_with_the_logs(spark, tmp_path):
     assert file_states(tmp_path / "logs" / "backfill")
 
 
+def test_dropped_lines_lead_back_to_their_record(spark, tmp_path):
+    config = configure(tmp_path)
+    stages.land(spark, load_config(config), JAN)
+    assert main(["log-dropped", "--config", config]) == 0
+    logged = spark.read.parquet(f"{tmp_path}/logs/dropped_lines").collect()
+    assert {line.line_id % 1000: line.rule for line in logged} == {
+        3: "duplicate",
+        7: "missing_invoice",
+        8: "bad_date",
+        **dict.fromkeys([9, 10, 11], "invalid_measure"),
+    }
+
+
 def test_the_command_line_loads_and_reports(spark, tmp_path, capsys):
     config = configure(tmp_path)
     assert main(["land", "--config", config, "--load-date", "2010-01-01"]) == 0

@@ -8,12 +8,12 @@ import pytest
 from tallyhouse.sources.tables import SCHEMAS, InputTables
 from tallyhouse.specs import spec_sql
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.base import read_stream
+from tallyhouse.streaming.base import read_stream, watch_csv_folder
 from tallyhouse.streaming.ingest import FileLanding
 from tallyhouse.streaming.star import FactLoad
 from tallyhouse.streaming.totals import DailyRevenue
 from tests import brute_force
-from tests.support import assert_same_rows, read_records, rows_of, run_sql, write_tables
+from tests.support import HEADER_LINE, assert_same_rows, read_records, rows_of, run_sql, write_tables
 
 
 def run_with_restarts(spark, query, table, source, folder):
@@ -76,6 +76,15 @@ def test_each_delivery_lands_once_and_unsound_ones_are_quarantined(spark, odd_di
     assert_same_rows(quarantined, [delivery for delivery in deliveries if delivery[2] not in ("ok", "no_rows")])
 
 
+def test_csv_files_land_as_they_are_dropped_into_a_folder(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = FileLanding(spark, f"{tmp_path}/output")
+    for name in ("a.csv", "b.csv"):
+        (inbox / name).write_bytes(f"{HEADER_LINE}\n1,A,CAFÉ".encode())
+        landed = job.catch_up(watch_csv_folder(spark, str(inbox), "utf-8"))
+    assert_same_rows(landed.select("file_name", "description"), [("a.csv", "CAFÉ"), ("b.csv", "CAFÉ")])
+
+
 def test_lines_with_unknown_members_are_set_aside_with_the_missing_keys(spark, odd_dir, tmp_path):
     tables = InputTables(spark, odd_dir)
     job = FactLoad(spark, str(tmp_path), tables.dimensions)
