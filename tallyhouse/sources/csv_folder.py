@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.session import small_table
 from tallyhouse.sources import csv_files, scratch
 from tallyhouse.sources.csv_files import DEFAULT_ENCODING, Delivery
 from tallyhouse.sources.tables import required_source
@@ -32,26 +33,34 @@ def open_folder(
     encoding: str = DEFAULT_ENCODING,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> Delivery:
-    """The file, folder or glob ``path`` as the delivery of ``load_date``.
-
-    ``file_id`` numbers the files by path. Spark does not list files of no bytes, so they are not reported.
-    """
-    pieces = scratch.stage(_read_pieces(spark, path, encoding, lines_per_piece), "csv-pieces")
+    """The file, folder or glob ``path`` as the delivery of ``load_date``. ``file_id`` numbers the files by path."""
+    with required_source(path):
+        lines = spark.read.text(path, lineSep="\n")
+    pieces = scratch.stage(_read_pieces(lines, encoding, lines_per_piece), "csv-pieces")
     seams = scratch.stage(_find_seams(pieces), "csv-seams")
     parts = _join_pieces(pieces, seams)
     summaries = scratch.stage(_summarise(parts, names), "csv-parts")
-    classified = _classify_files(seams, summaries, names)
+    classified = _classify_files(_listed_files(lines), seams, summaries, names)
     manifest = scratch.stage(classified.withColumn("load_date", F.lit(load_date)), "csv-files")
     return Delivery(manifest.drop("layout"), _numbered_records(parts, summaries, manifest), is_spread=True)
 
 
-def _read_pieces(spark: SparkSession, path: str, encoding: str, lines_per_piece: int) -> DataFrame:
+def _file_name(uri: str) -> Column:
+    """Spark's listing and its scan may spell a URI without a host with one slash or three."""
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_name")
+
+
+def _listed_files(lines: DataFrame) -> DataFrame:
+    """All files behind ``lines``, including the empty ones, which the scan never mentions."""
+    uris = [(uri,) for uri in lines.inputFiles()]
+    return small_table(lines.sparkSession, uris, "uri string").select(_file_name("uri"))
+
+
+def _read_pieces(lines: DataFrame, encoding: str, lines_per_piece: int) -> DataFrame:
     """Each piece's text, and whether it ends inside a quoted field if it starts outside or inside one."""
-    with required_source(path):
-        lines = spark.read.text(path, lineSep="\n")
     run_of_lines = F.call_function("div", F.monotonically_increasing_id(), F.lit(lines_per_piece))
     placed = lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        _file_name("_metadata.file_path"),
         F.struct("_metadata.file_block_start", run_of_lines.alias("run")).alias("piece"),
         F.monotonically_increasing_id().alias("line"),
         F.concat("value", F.lit("\n")).alias("text"),
@@ -111,7 +120,7 @@ def _summarise(parts: DataFrame, names: Collection[str]) -> DataFrame:
     )
 
 
-def _classify_files(seams: DataFrame, summaries: DataFrame, names: Collection[str]) -> DataFrame:
+def _classify_files(listed: DataFrame, seams: DataFrame, summaries: DataFrame, names: Collection[str]) -> DataFrame:
     filled = summaries.where(F.col("count") > 0)
     contents = filled.groupBy("file_name").agg(
         csv_files.header_names(F.min_by("first_record", "part")).alias("header"),
@@ -119,7 +128,8 @@ def _classify_files(seams: DataFrame, summaries: DataFrame, names: Collection[st
         (F.sum("count") - 1).alias("count"),
         F.sum("short").alias("short"),
     )
-    files = seams.select("file_name", "undecodable", "open_quote").distinct().join(contents, "file_name", "left")
+    scanned = seams.select("file_name", "undecodable", "open_quote").distinct()
+    files = listed.join(scanned, "file_name", "full").join(contents, "file_name", "left")
     flaws = {name: F.col(name) for name in ("undecodable", "open_quote", "header", "long_record")}
     classified = files.withColumn("status", csv_files.file_status(names, data_records=F.col("count"), **flaws)).select(
         "file_name",

@@ -141,11 +141,10 @@ def quote_riddled_file(random):
 
 @pytest.mark.parametrize("lines_per_piece", [1, 3, 1000])
 def test_files_on_disk_read_the_same_wherever_they_are_cut(spark, odd_dir, tmp_path, lines_per_piece, small_splits):
-    delivered = [file["file_bytes"] for file in read_records(odd_dir, "invoice_files")]
-    contents = [content for content in delivered if content.removeprefix(b"\xef\xbb\xbf")]
+    contents = [file["file_bytes"] for file in read_records(odd_dir, "invoice_files")]
     contents += [quote_riddled_file(Random(seed)) for seed in range(5)]
     for number, content in enumerate(contents, 1):
-        (tmp_path / f"{number:03}.csv").write_bytes(content)
+        (tmp_path / f"{number:03} at 100% [v2].csv").write_bytes(content)
 
     opened = open_folder(spark, str(tmp_path), JAN, HEADER, "utf-8", lines_per_piece)
     manifest = opened.manifest.orderBy("file_id").select("status", "data_records", "short_records")
