@@ -75,9 +75,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_limit: int = 1000) -
 def _shared_passages(rows: DataFrame, window: int, group_limit: int) -> DataFrame:
     """The passages whose ``anchor`` occurs more than once, with the number of ``groups`` that it is dealt over."""
     text, count = text_of("row.text"), F.col("count")
-    places = map_chunks(rows.select(text, *KEY), partial(_anchor_places, window), f"anchor bigint, {_PLACE}")
+    places = map_chunks(rows.select(text, *KEY), partial(_anchor_places, window), f"anchor bigint, count int, {_PLACE}")
     counted = places.groupBy("anchor").agg(
-        F.count("*").alias("count"), *(F.min(name).alias(name) for name in (*KEY, "start"))
+        F.sum(count).alias("count"), *(F.min(name).alias(name) for name in (*KEY, "start"))
     )
     # Listing the lone anchors rather than the shared ones spares a join on the anchor, which may be hot.
     notable = counted.where((count == 1) | (count > group_limit)).groupBy(*KEY)
@@ -116,18 +116,21 @@ def _earlier_matches(passages: DataFrame, window: int, group_limit: int) -> Data
         )
 
 
-def _passages(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _phrases(words: Words, window: int) -> tuple[np.ndarray, int]:
+    """The hash of the short phrase that starts at each word, and how many such phrases a window holds."""
+    hashes, size = hash_strings(words.vocabulary)[words.codes], min(_ANCHOR_WORDS, window)
+    return reduce(chain_hashes, (np.roll(hashes, -shift) for shift in range(size))).view(np.int64), window - size + 1
+
+
+def _passages(words: Words, window: int, phrases: np.ndarray, per_window: int) -> tuple[np.ndarray, ...]:
     """Each passage's anchor, first word and number of windows. Every window belongs to exactly one passage."""
-    hashes = hash_strings(words.vocabulary)[words.codes]
-    phrase_words = min(_ANCHOR_WORDS, window)
-    least = reduce(chain_hashes, (np.roll(hashes, -shift) for shift in range(phrase_words)))
-    reach, phrases = 1, window - phrase_words + 1
-    while reach < phrases:
-        step = min(reach, phrases - reach)
+    least, reach = phrases, 1
+    while reach < per_window:
+        step = min(reach, per_window - reach)
         least, reach = np.minimum(least, np.roll(least, -step)), reach + step
 
     windows = words.windows(window)
-    anchors = least[windows].view(np.int64)
+    anchors = least[windows]
     runs = np.flatnonzero(ragged.changes(anchors, words.owners[windows]))
     firsts = np.flatnonzero(ragged.ranges(0, np.diff(runs, append=len(windows))) % _PASSAGE_WINDOWS == 0)
     return anchors[firsts], windows[firsts], np.diff(firsts, append=len(windows))
@@ -139,14 +142,18 @@ def _places(words: Words, firsts: np.ndarray, docs: pa.Array, variants: pa.Array
 
 
 def _anchor_places(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array) -> Columns:
+    """An anchor counts each time it occurs, since a passage that holds it twice may repeat within itself."""
     words = Words(texts)
-    anchors, firsts, _ = _passages(words, window)
-    return {"anchor": anchors, **_places(words, firsts, docs, variants)}
+    phrases, per_window = _phrases(words, window)
+    anchors, firsts, sizes = _passages(words, window, phrases, per_window)
+    held = sizes + per_window - 1
+    counts = ragged.totals(phrases[ragged.ranges(firsts, held)] == np.repeat(anchors, held), ragged.offsets_of(held))
+    return {"anchor": anchors, "count": counts, **_places(words, firsts, docs, variants)}
 
 
 def _passage_texts(window: int, texts: pa.Array, docs: pa.Array, variants: pa.Array, lone: pa.Array) -> Columns:
     words = Words(texts)
-    anchors, firsts, sizes = _passages(words, window)
+    anchors, firsts, sizes = _passages(words, window, *_phrases(words, window))
     lone_firsts = lone.flatten().to_numpy() + _first_words(words, lone)
     shared = ~np.isin(firsts, lone_firsts, kind="table")
     firsts = firsts[shared]
