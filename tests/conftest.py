@@ -37,13 +37,19 @@ def scratch_scope():
         yield
 
 
-@pytest.fixture(scope="session", autouse=True)
-def only_scalable_plans():
+@pytest.fixture
+def allowed_operators() -> tuple[str, ...]:
+    """The Python operators that a plan may have. The warehouse needs none."""
+    return ()
+
+
+@pytest.fixture(autouse=True)
+def only_scalable_plans(allowed_operators):
     """Fail any test in which a written table or a compared result has a plan that cannot scale."""
 
     def checked(action):
         def run(rows):
-            assert_scalable(rows)
+            assert_scalable(rows, allowed_operators)
             return action(rows)
 
         return run
@@ -63,6 +69,8 @@ def as_on_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in the sizes sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import small_table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.tables import SCHEMAS
 
 JAN, FEB, MAR, APR = (date(2010, month, 1) for month in range(1, 5))
@@ -125,15 +126,28 @@ def file_states(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All bytes that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def staged_bytes(spark: SparkSession) -> int:
+    """The size of all scratch tables."""
+    return sum(path.stat().st_size for path in file_states(Path(scratch.shared_root(spark).removeprefix("file:"))))
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_scalable(rows: DataFrame) -> None:
-    """The plan has no join without keys, no row that passes through Python, and no window over all rows."""
+def assert_scalable(rows: DataFrame, allowed: Sequence[str] = ()) -> None:
+    """The plan has no join without keys, no Python operator but those ``allowed``, and no window over all rows."""
     plan = plan_of(rows)
-    assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan), plan
+    suspects = re.findall(r"CartesianProduct|NestedLoopJoin|\b[A-Z]\w*(?:EvalPython|InPandas|InArrow)", plan)
+    assert set(suspects) <= set(allowed), plan
     assert not re.search(r"Window \[.*\]\n[^\n]*(?:Sort \[.*\n[^\n]*)?Exchange SinglePartition", plan), plan
 
 
