@@ -38,7 +38,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = recipe.read(spark, data_dir, "documents").select("doc_id", "text")
     spaced = F.trim(F.regexp_replace(text_of(), rf"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<! ))", " "))
     cut = substrings.remove_repeats(docs, recipe.REPEAT_WINDOW)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"), "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
