@@ -1,94 +1,104 @@
-"""Product recommendations from association rules: who bought this also took that on the same day.
+"""Product recommendations from groups of products that are bought on the same days.
+
+The groups are learned from all purchases by label propagation between products and shopping days (Raghavan
+et al., 2007). No step pairs products or sets customers against the whole range, so the work is linear in
+purchases, and a wholesaler's day is treated like any other.
 
 Products go by their popularity ``rank`` throughout, so that ties and fallbacks need no further join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cooccurrence import Baskets, frequent_pairs, with_supports
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows, top_rows
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import scratch
 from tallyhouse.sources.parquet import Written
 
-ORDER_SIZE = 32
-MIN_ORDERS = 2
-MIN_CONFIDENCE = 0.05
+_DAY = ("customer_key", "sale_day")
 _RANKS_PER_ROW = 10_000
 
 
-def recommend(purchases: DataFrame, count: int = 10, obvious: int = 50) -> DataFrame:
+def recommend(purchases: DataFrame, count: int = 10, obvious: int = 50, rounds: int = 4) -> DataFrame:
     """For each customer in ``purchases``, ``count`` products that they lack, outside the ``obvious`` best sellers.
 
-    A product scores the summed confidence of the rules that lead to it from the customer's own products.
-    Popularity breaks ties, and so orders the products that no rule leads to.
+    A product scores its share of its group's buyers, times the products that the customer has from that group.
+    Popularity breaks ties, and so orders the products of other groups. ``rounds`` is how far labels spread.
     """
     bought = scratch.stage(purchases.select("customer_key", "sale_day", "product_key").distinct(), "purchases")
     ranking = _rank_by_buyers(bought)
-    ranked = look_up(bought, Lookup(ranking.rows, ["product_key"], "inner")).drop("product_key")
+    ranked = look_up(bought, Lookup(ranking.rows, ["product_key"], "inner")).select(*_DAY, "rank")
     ranked = scratch.stage(ranked, "ranked-purchases")
-    owned = ranked.select("customer_key", "rank").distinct()
+    products = scratch.stage(ranking.rows.join(_product_groups(ranked, rounds), "rank"), "grouped-products")
+    owned = scratch.stage(ranked.select("customer_key", "rank").distinct(), "owned")
 
-    rules = Lookup(_rules(_orders(ranked), obvious), ["rank"], "inner")
-    votes = look_up(owned, rules).select("customer_key", F.inline("rules"))
-    fallbacks = _most_popular(owned, obvious + 1, ranking.row_count, count)
+    votes = _best_of_own_groups(owned, products, obvious, count)
+    needed = F.least(F.count("*") + obvious + count, F.lit(ranking.row_count))
+    fallbacks = _count_up(owned.groupBy("customer_key").agg(needed.alias("end")), obvious + 1, "rank")
     scored = (
         union_all([votes, fallbacks, owned.withColumn("is_owned", F.lit(True))])
         .groupBy("customer_key", "rank")
-        .agg(F.sum("confidence").alias("score"), F.count("is_owned").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("is_owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     best = top_rows(scored, count, [F.desc_nulls_last("score"), "rank"], within=["customer_key"])
     best = scratch.stage(best.select("customer_key", "place", "rank"), "recommendations")
-    return look_up(best, Lookup(ranking.rows, ["rank"], "inner")).drop("rank")
+    return look_up(best, Lookup(ranking.rows, ["rank"], "inner")).select("customer_key", "place", "product_key")
 
 
 def _rank_by_buyers(purchases: DataFrame) -> Written:
     buyers = purchases.groupBy("product_key").agg(F.count_distinct("customer_key").alias("buyers"))
     ranks = number_rows(buyers, "rank", [F.desc("buyers"), "product_key"])
-    return scratch.stage_measured(ranks.drop("buyers"), "ranks")
+    return scratch.stage_measured(ranks, "ranks")
+
+
+def _product_groups(purchases: DataFrame, rounds: int) -> DataFrame:
+    """Each product's ``group``. It starts as its own; then days and products take each other's groups in turn."""
+    products = purchases.groupBy("rank").agg(F.count("*").alias("size")).withColumn("group", F.col("rank"))
+    products = scratch.stage(products, "groups")
+    # A product that is bought on most days says little about any. Decimals add up the same in every order.
+    telling = (1 / F.sqrt("size")).cast("decimal(9,8)")
+    for _ in range(rounds):
+        days = _adopt_groups(purchases, products, ["rank"], _DAY, telling)
+        products = _adopt_groups(purchases, days, _DAY, ["rank"], F.lit(1))
+    return products.drop("size")
+
 
+def _adopt_groups(
+    purchases: DataFrame, givers: DataFrame, giver: Sequence[str], taker: Sequence[str], vote: Column
+) -> DataFrame:
+    """Give each taker the ``group`` with the most votes from its purchases, which number ``size``."""
+    offered = look_up(purchases, Lookup(givers, giver, "inner", row_count="size"))
+    votes = offered.groupBy(*taker, "group").agg(F.sum(vote).alias("votes"), F.count("*").alias("size"))
+    winner = F.max(F.struct("votes", "group"))["group"].alias("group")
+    return scratch.stage(votes.groupBy(*taker).agg(F.sum("size").alias("size"), winner), "groups")
 
-def _orders(purchases: DataFrame) -> Baskets:
-    """A customer's products of one day, as orders of about ``ORDER_SIZE`` at most.
 
-    The fact has no invoice numbers, so a wholesaler's day looks like one vast order. Dealing it into orders
-    of ordinary size keeps every purchase as evidence, without letting it relate everything to everything.
+def _best_of_own_groups(owned: DataFrame, products: DataFrame, obvious: int, count: int) -> DataFrame:
+    """From each of a customer's groups, enough leading products that ``count`` remain once their own are gone."""
+    offered = F.col("rank") > obvious
+    groups = products.groupBy("group").agg(F.sum("buyers").alias("group_buyers"), F.count_if(offered).alias("offers"))
+    groups = Lookup(scratch.stage(groups, "group-sizes"), ["group"], "inner", row_count="group_buyers")
+    shelves = scratch.stage(number_rows(products.where(offered), "shelf", ["rank"], ["group"]), "shelves")
+
+    grouped = look_up(owned, Lookup(products, ["rank"], "inner", row_count="buyers"))
+    tastes = look_up(grouped.groupBy("customer_key", "group").agg(F.count("*").alias("owned")), groups)
+    wanted = _count_up(tastes.withColumn("end", F.least(F.col("owned") + count, "offers")), 1, "shelf")
+    found = look_up(scratch.stage(wanted, "wanted-shelves"), Lookup(shelves, ["group", "shelf"], "inner"))
+    return found.select("customer_key", "rank", F.expr("owned * buyers / group_buyers").alias("score"))
+
+
+def _count_up(spans: DataFrame, first: int, name: str) -> DataFrame:
+    """Repeat each row with every number from ``first`` to its ``end``.
+
+    A customer who owns most of the range needs a long span, which is cut up and spread over tasks.
     """
-    day = ["customer_key", "sale_day"]
-    busy_days = purchases.groupBy(*day).agg(F.count("*").alias("size")).where(F.col("size") > ORDER_SIZE)
-    order_of_day = F.pmod(F.xxhash64("rank", *day), F.ceil(F.col("size") / ORDER_SIZE))
-    dealt = look_up(purchases, Lookup(busy_days, day, row_count="size"))
-    return Baskets.of(dealt.withColumn("order", F.concat_ws("/", *day, order_of_day)), "order", "rank")
-
-
-def _rules(orders: Baskets, obvious: int) -> DataFrame:
-    """Each product's rules. Its confidences add up to an order's size at most, which bounds their number."""
-    pairs = with_supports(frequent_pairs(orders, MIN_ORDERS), orders)
-    rules = union_all(
-        pairs.select(
-            F.col(f"item_{given}").alias("given"),
-            F.col(f"item_{taken}").alias("rank"),
-            # Decimals add up the same in any order, so equal scores tie on every run.
-            (F.col("baskets") / F.col(f"baskets_{given}")).cast("decimal(7,6)").alias("confidence"),
-        )
-        for given, taken in ("ab", "ba")
-    )
-    useful = rules.where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("rank") > obvious))
-    packed = useful.groupBy("given").agg(F.collect_list(F.struct("rank", "confidence")).alias("rules"))
-    return scratch.stage(packed.withColumnRenamed("given", "rank"), "rules")
-
-
-def _most_popular(owned: DataFrame, first_rank: int, last_rank: int, count: int) -> DataFrame:
-    """For each customer, enough of the ranks from ``first_rank`` on that ``count`` remain once their own are gone."""
-    needed = F.least(F.count("*") + (first_rank + count - 1), F.lit(last_rank))
-    spans = owned.groupBy("customer_key").agg(needed.alias("end")).where(F.col("end") >= first_rank)
-    # A customer who owns most of the range needs a long span, which is cut up and spread over tasks.
-    starts = F.sequence(F.lit(first_rank), "end", F.lit(_RANKS_PER_ROW))
-    stretches = spans.withColumn("start", F.explode(starts)).repartition("customer_key", "start")
-    ranks = F.sequence("start", F.least("end", F.col("start") + (_RANKS_PER_ROW - 1)))
-    return stretches.select("customer_key", F.explode(ranks).alias("rank"))
+    starts = F.explode(F.sequence(F.lit(first), "end", F.lit(_RANKS_PER_ROW)))
+    stretches = spans.where(F.col("end") >= first).withColumn("start", starts).repartition(*spans.columns, "start")
+    numbers = F.sequence("start", F.least("end", F.col("start") + (_RANKS_PER_ROW - 1)))
+    return stretches.withColumn(name, F.explode(numbers)).drop("start", "end")

@@ -9,10 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.numbers import is_finite
 
 MEASURES = ("recency_days", "frequency", "monetary")
-_MAX_ITERATIONS = 40
+# A fit that has not settled by then fails, rather than pass off unfinished segments.
+_MAX_ITERATIONS = 1000
 # Fitting stops once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.02
 
@@ -29,6 +31,8 @@ def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) ->
     placed = customers.withColumn("position", F.array(*coordinates))
     kmeans = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
     model = kmeans.fit(placed.select(array_to_vector(F.col("position")).alias("features")))
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        raise DataQualityError(f"the segments have not settled after {_MAX_ITERATIONS} iterations")
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[-1])
     return placed.select(*customers.columns, _nearest(centres).alias("segment"))
 

@@ -5,7 +5,8 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tallyhouse.models import queries, recommendations
+from tallyhouse.errors import DataQualityError
+from tallyhouse.models import queries, recommendations, segments
 from tallyhouse.models.demand import forecast_total
 from tallyhouse.models.repeat_purchase import predict_repeat_purchase
 from tallyhouse.models.segments import MEASURES, segment_customers
@@ -165,3 +166,9 @@ def test_no_model_sees_past_its_cutoff(spark, sample_data, tmp_path, query, cuto
 def test_predictions_stay_in_range_on_odd_rows(spark, odd_dir):
     assert queries.repeat_purchase_prediction(spark, odd_dir).toPandas().probability.between(0, 1).all()
     assert queries.product_demand_forecast(spark, odd_dir).toPandas().forecast_units.between(0, 1e6).all()
+
+
+def test_segments_that_have_not_settled_are_refused(spark, sample_data, monkeypatch):
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    with pytest.raises(DataQualityError, match="not settled"):
+        queries.customer_segments(spark, str(sample_data / "sf0.01"))
