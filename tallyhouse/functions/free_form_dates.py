@@ -2,8 +2,8 @@
 
 The time of day is cut out of the text first; what remains must be two or three date parts. Parts that
 could be read in several ways are taken month first, as in :mod:`tallyhouse.functions.dates`. Nothing is
-guessed from the clock: a missing day is the 1st, a missing year is unreadable, and two-digit years have
-a fixed pivot. A zone name or offset is dropped, because sale times are local.
+guessed from the clock: what a date lacks comes from a day that the caller gives, such as the load date.
+A zone name or offset is dropped, because sale times are local.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_timestamp
 
-# Two-digit years below this lie in the 2000s, the others in the 1900s.
-YEAR_PIVOT = 69
+# Without a day to go by, two-digit years lie in the century that starts with this year.
+FIRST_SHORT_YEAR = 1969
 
 # English month and weekday names.
 MONTH_NAMES = (
@@ -27,30 +27,47 @@ _WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 
 _MONTH = "|".join([*MONTH_NAMES, "sept", *(name[:3] for name in MONTH_NAMES)])
 _WEEKDAY = "|".join([*_WEEKDAYS, "tues", "thurs?", *(name[:3] for name in _WEEKDAYS)])
+_IDLE_WORD = f"{_WEEKDAY}|at|of|on|the"
 
-# Digits without separators: '20091201' or '091201', and '20091201t0745' with optional seconds.
-_PACKED_DATE = r"\A\s*(\d\d|\d{4})(\d\d)(\d\d)(?!\d)"
-_PACKED_TIME = r"\A\s*(\d{8})[t ]?(\d\d)(\d\d)(\d\d)?(?!\d)"
+# Digits without separators: '20091201' or '091201', and '200912010745' with optional seconds.
+_START = rf"\A\s*(?:(?:{_WEEKDAY})[\s,]*)?"
+_PACKED_DATE = _START + r"(\d\d|\d{4})(\d\d)(\d\d)(?!\d)"
+_PACKED_TIME = _START + r"(\d{8})(?=(?:\d{4}|\d{6})(?!\d))"
 
 # A time of day. Its groups are hour, minute, second, and 'a' or 'p'; an hour alone needs its am or pm.
-_MINUTE_AND_SECOND = r"[:h](\d\d?)(?::(\d\d?(?:\.\d+)?)?)?"
-_BEFORE_HALF_DAY = r"(?=\s*[ap]\.?m\b)"
-_HALF_DAY = r"(?:\s*([ap])\.?m\b\.?)?"
-_ZONE = r"(?:\s*(?:z|utc|gmt|bst|[cew]es?t|[ecmp][sd]t)\b)?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?"
+_MINUTE_AND_SECOND = r"[:h](\d\d?)(?::(\d\d?(?:[.,]\d+)?)?)?"
+_M = r"\.?m(?=(?:z|[a-z]{3,4})?\b)"
+_BEFORE_HALF_DAY = rf"(?=\s*[ap]{_M})"
+_HALF_DAY = rf"(?:\s*([ap]){_M}\.?)?"
+# Any short word after a time is a zone's abbreviation, unless it means something else.
+_ZONE_NAME = rf"(?!(?:{_MONTH}|{_IDLE_WORD})\b)[a-z]{{1,5}}\b"
+_ZONE = rf"(?:\s*{_ZONE_NAME})?(?:\s*[+-]\d\d?(?::?\d\d)?\b)?(?:\s*\([a-z]+\))?"
 _CLOCK = rf"(?<![\d:])(\d\d?)(?:{_MINUTE_AND_SECOND}|{_BEFORE_HALF_DAY}){_HALF_DAY}{_ZONE}"
 
-# Words that add nothing: weekdays, prepositions, ordinal endings and the 't' between ISO date and time.
-_FILLER = rf"\b(?:{_WEEKDAY}|at|of|on|the)\b|(?<=\d)(?:st|nd|rd|th|t)\b"
+# What adds nothing: idle words, ordinal endings and the 't' between ISO date and time.
+_FILLER = rf"\b(?:{_IDLE_WORD})\b|(?<=\d)(?:st|nd|rd|th|t)\b"
 
 # A date part is a number or a month's name.
 _PART = rf"\d{{1,4}}+(?!\d)|(?:{_MONTH})(?![a-z])"
 _SEPARATORS = r"[\s,./'-]*+"
 _ONLY_PARTS = rf"\A{_SEPARATORS}(?:(?:{_PART}){_SEPARATORS}){{2,3}}\z"
 
+# Only after a whole date can digits without a colon be a time: ' 0745', or after a 't' also '07' and '074500'.
+_WHOLE_DATE = rf"\A((?:(?:[\s,./'-]|{_FILLER})*+(?:{_PART})){{3}})"
+_BARE_TIME = rf"{_WHOLE_DATE}(?:t|,?\s+(?:at\s+)?(?=\d{{4}}))(\d\d)(\d\d)?+(\d\d)?+(?![\d:]|h\d|\s*[ap]{_M})"
+_DECIMAL_NUMBER = r"\A\s*[+-]?\d*\.\d*\s*\z"
 
-def parse_free_form(text: Column, year_pivot: int = YEAR_PIVOT) -> Column:
-    """The time that ``text`` spells in any common way, else null. Agrees with the strict reader where that reads."""
-    return F.coalesce(parse_timestamp(text), _let(_unpacked(F.lower(text)), lambda plain: _read(plain, year_pivot)))
+
+def parse_free_form(text: Column, today: Column | None = None) -> Column:
+    """The time that ``text`` spells in any common way, else null. Agrees with the strict reader where that reads.
+
+    A missing year or day is that of ``today``, the day at most the month's last, and two-digit years lie from 50
+    years before it to 49 after. Without ``today``, a missing day is the 1st and a missing year is unreadable.
+    A number such as '12.50' is never a date.
+    """
+    today = F.lit(None).cast("date") if today is None else today
+    lenient = _let(_unpacked(F.lower(text)), lambda plain: _read(plain, today))
+    return F.coalesce(parse_timestamp(text), F.when(~text.rlike(_DECIMAL_NUMBER), lenient))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -60,13 +77,14 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _unpacked(text: Column) -> Column:
     """Put the separators back into forms such as '20091201t0745'."""
-    return F.regexp_replace(F.regexp_replace(text, _PACKED_TIME, "$1 $2:$3:$4"), _PACKED_DATE, "$1-$2-$3")
+    dashed = F.regexp_replace(F.regexp_replace(text, _PACKED_TIME, "$1t"), _PACKED_DATE, "$1-$2-$3")
+    return F.replace(F.regexp_replace(dashed, _BARE_TIME, "$1 $2:$3:$4"), F.lit("::"), F.lit(":00"))
 
 
-def _read(text: Column, year_pivot: int) -> Column:
+def _read(text: Column, today: Column) -> Column:
     without_first_clock = F.regexp_replace(text, rf"(?s){_CLOCK}(?<tail>.*)", " ${tail}")
     parts = _let(F.regexp_replace(without_first_clock, _FILLER, " "), _date_parts)
-    day = _let(_let(parts, _year_month_day), lambda ymd: _iso_day(ymd, year_pivot))
+    day = _let(_let(parts, _year_month_day), lambda ymd: _iso_day(ymd, today))
     return F.concat(day, F.lit(" "), _iso_clock(text)).try_cast("timestamp_ntz")
 
 
@@ -75,7 +93,7 @@ def _date_parts(text: Column) -> Column:
 
 
 def _year_month_day(parts: Column) -> Column:
-    """Decide which part is which."""
+    """Decide which part is which. Of two parts, one must be a month's name or a year in full."""
     first, second, third = (F.get(parts, index) for index in range(3))
 
     def is_name(part: Column) -> Column:
@@ -87,11 +105,18 @@ def _year_month_day(parts: Column) -> Column:
     def exceeds_twelve(part: Column) -> Column:
         return part.rlike(r"\A(?:1[3-9]|[23]\d)\z")
 
-    without_day = F.when(is_year(first), F.array(first, second, F.lit("1"))).when(
-        is_year(second), F.array(second, first, F.lit("1"))
+    def is_dated_by(year: Column, month: Column) -> Column:
+        return (F.length(year) == 4) & ~is_name(year) | is_year(year) & is_name(month)
+
+    missing = F.lit(None).cast("string")
+    of_two_parts = (
+        F.when(is_dated_by(first, second), F.array(first, second, missing))
+        .when(is_dated_by(second, first), F.array(second, first, missing))
+        .when(is_name(first), F.array(missing, first, second))
+        .when(is_name(second), F.array(missing, second, first))
     )
     return (
-        F.when(third.isNull(), without_day)
+        F.when(third.isNull(), of_two_parts)
         .when(is_year(first) & is_name(third), F.array(first, third, second))
         .when(is_year(first), F.array(first, second, third))
         .when(is_name(second) | exceeds_twelve(first), F.array(third, second, first))
@@ -99,13 +124,23 @@ def _year_month_day(parts: Column) -> Column:
     )
 
 
-def _iso_day(ymd: Column, year_pivot: int) -> Column:
+def _iso_day(ymd: Column, today: Column) -> Column:
     year, month, day = ymd[0], ymd[1], ymd[2]
-    century = F.when(year < f"{year_pivot:02d}", "20").otherwise("19")
-    full_year = F.when(year.rlike(r"\A\d\d\z"), F.concat(century, year)).when(year.rlike(r"\A(?!0000)\d{4}\z"), year)
+    earliest = F.coalesce(F.year(today) - 50, F.lit(FIRST_SHORT_YEAR))
+    full_year = (
+        F.when(year.isNull(), F.year(today).cast("string"))
+        .when(year.rlike(r"\A\d\d\z"), (earliest + F.pmod(year.try_cast("int") - earliest, 100)).cast("string"))
+        .when(year.rlike(r"\A(?!0000)\d{4}\z"), year)
+    )
     named_month = F.array_position(F.lit([name[:3] for name in MONTH_NAMES]), F.substring(month, 1, 3))
     month_number = F.when(named_month > 0, named_month.cast("string")).otherwise(month)
-    return F.concat(full_year, F.lit("-"), month_number, F.lit("-"), day)
+
+    def with_day(year_month: Column) -> Column:
+        last_day = F.dayofmonth(F.last_day(year_month.try_cast("date")))
+        borrowed = F.least(F.coalesce(F.dayofmonth(today), F.lit(1)), last_day)
+        return F.concat(year_month, F.lit("-"), F.coalesce(day, borrowed.cast("string")))
+
+    return _let(F.concat(full_year, F.lit("-"), month_number), with_day)
 
 
 def _iso_clock(text: Column) -> Column:
@@ -119,4 +154,4 @@ def _iso_clock(text: Column) -> Column:
         return F.when(half_day == "", given).when(given <= 12, given % 12 + afternoon).cast("string")
 
     hours = _let(or_zero(hour).cast("int"), on_24_hours)
-    return F.concat(hours, F.lit(":"), or_zero(minute), F.lit(":"), or_zero(second))
+    return F.concat(hours, F.lit(":"), or_zero(minute), F.lit(":"), F.translate(or_zero(second), ",", "."))

@@ -34,7 +34,7 @@ def recover_dates(bronze: DataFrame) -> DataFrame:
     """Each line's time under the lenient reader. ``reading`` is 'strict', 'recovered', 'unreadable' or 'missing'."""
     text, strict = F.col("invoice_date"), F.col("strict_time")
     read = bronze.withColumn("strict_time", parse_timestamp(text))
-    read = read.withColumn("invoice_time", F.coalesce(strict, parse_free_form(text)))
+    read = read.withColumn("invoice_time", F.coalesce(strict, parse_free_form(text, F.col("load_date"))))
     reading = (
         F.when(text.isNull(), "missing")
         .when(strict.isNotNull(), "strict")

@@ -97,6 +97,28 @@ def test_free_form_dates_never_borrow_from_the_clock(spark):
     assert evaluate(spark, parse_free_form, cases) == list(cases.values())
 
 
+def test_free_form_dates_with_zones_and_bare_times(spark):
+    texts = ["12/1/2009 7:45 AEST", "1 Dec 2009 07:45 JST", "2009-12-01 07:45:00,123", "2009-12-01T07"]
+    texts += ["1 Dec 2009 0745", "Tue, 01 Dec 2009 07:45:00 +0000 (UTC)", "20091201T074530+0100", "20091201 0745"]
+    texts += ["1st of Dec, 2009 at 0745 CET", "2009.12.1T0745Z", "Dec 1 2009, 7 p.m. EST"]
+    assert evaluate(spark, parse_free_form, texts) == [parser.parse(text, ignoretz=True) for text in texts]
+
+
+def test_what_a_free_form_date_lacks_comes_from_the_given_day(spark):
+    cases = {
+        "3rd of March": datetime(2010, 3, 3),
+        "Sept. 12": datetime(2010, 9, 12),
+        "Feb 2009": datetime(2009, 2, 28),
+        "3/2009": datetime(2009, 3, 31),
+        "2008-02": datetime(2008, 2, 29),
+        "1-2-59": datetime(2059, 1, 2),
+        "1.2.60 0745": datetime(1960, 1, 2, 7, 45),
+        **dict.fromkeys(["29 Feb", "13/2009", "12.50", "5.99", "12.2009", "12/50", "May June"]),
+    }
+    today = F.lit(datetime(2010, 1, 31).date())
+    assert evaluate(spark, lambda text: parse_free_form(text, today), cases) == list(cases.values())
+
+
 def test_free_form_dates_refuse_the_impossible_and_never_raise(spark):
     impossible = [None, "", "########", "not recorded", "2/30/2010 10:15", "0000-00-00 00:00:00", "6/9/2010 25:10"]
     impossible += ["13/13/2009", "Feb 29, 2009", "1 May June", "1 2 3 2009"]
