@@ -7,36 +7,55 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import revenue
+from tallyhouse.model import has_invoice
+from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import running_maxima
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, union_all
+from tallyhouse.sources import scratch
 
-# Letters that name a series, such as 'C' for credit notes, and a counter that fits a bigint.
-_INVOICE_NUMBER = r"\A *([A-Za-z]*)(\d{1,18}) *\z"
+# Any text that names a series, such as 'C' for credit notes, and then the counter. Of more digits than a decimal
+# holds, the leading ones belong to the series.
+_INVOICE_NUMBER = r"(?s)\A *+(.*?)(\d{1,36}) *\z"
+_COUNTER = "decimal(37,0)"
+# A series counts consecutively if at least this share of its delivered numbers follow another delivered one.
+CONSECUTIVE_SHARE = 0.5
 # Only latin1 characters, at least one of them outside ASCII.
 _ACCENTED_LATIN1 = r"\A[\x00-\x7F]*+[\x80-\xFF][\x00-\xFF]*+\z"
 
 
 def numbering_gaps(lines: DataFrame) -> DataFrame:
-    """Each run of invoice numbers that no load has delivered, between two of the same series that were."""
+    """Each run of invoice numbers that no load has delivered, between two of the same series that were.
+
+    A gap means loss only where ``is_consecutive``; a series that borrows its numbers from another is mostly gaps.
+    ``density`` is the delivered share of the series' span. Invoices that do not end in a counter are reported in
+    one row with a null series, as the count of their ``unnumbered_lines``.
+    """
     series, counter = (F.regexp_extract("invoice", _INVOICE_NUMBER, group) for group in (1, 2))
-    numbered = lines.where(F.col("invoice").rlike(_INVOICE_NUMBER))
-    delivered = numbered.select(series.alias("series"), counter.cast("bigint").alias("counter"))
+    has_counter, number = F.col("invoice").rlike(_INVOICE_NUMBER), F.col("number")
+    delivered = lines.where(has_counter).select(series.alias("series"), counter.cast(_COUNTER).alias("counter"))
 
     # A number that is delivered, or follows one that is, but not both, lies at the edge of a gap.
-    roles = {"delivered": {"number": F.col("counter")}, "follows": {"number": F.col("counter") + 1}}
-    edges = (
-        stack(delivered, "role", roles)
-        .groupBy("series", "number")
-        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in roles))
-        .where(F.col("delivered") != F.col("follows"))
-    )
-    opened = running_maxima(edges, ["number"], ["series"], first_missing=F.when(F.col("follows"), F.col("number")))
-    return opened.where(F.col("delivered") & F.col("first_missing").isNotNull()).select(
+    roles = {"delivered": {"number": F.col("counter")}, "follows": {"number": (F.col("counter") + 1).cast(_COUNTER)}}
+    numbers = stack(delivered, "role", roles).groupBy("series", "number")
+    numbers = scratch.stage(numbers.agg(*(F.bool_or(F.col("role") == role).alias(role) for role in roles)), "numbers")
+    edges = numbers.where(F.col("delivered") != F.col("follows"))
+    opened = running_maxima(edges, ["number"], ["series"], first_missing=F.when(F.col("follows"), number))
+    gaps = opened.where(F.col("delivered") & F.col("first_missing").isNotNull()).select(
         "series",
         "first_missing",
-        (F.col("number") - 1).alias("last_missing"),
-        (F.col("number") - F.col("first_missing")).alias("missing_invoices"),
+        (number - 1).cast(_COUNTER).alias("last_missing"),
+        (number - F.col("first_missing")).cast(_COUNTER).alias("missing_invoices"),
+    )
+
+    count, in_runs = F.count_if("delivered"), F.count_if(F.col("delivered") & F.col("follows"))
+    profiles = numbers.groupBy("series").agg(
+        (count / (F.max(number) - F.min(number)).cast("double")).alias("density"),
+        (in_runs >= CONSECUTIVE_SHARE * (count - 1)).alias("is_consecutive"),
+        (count - in_runs).alias("runs"),
     )
+    profiled = look_up(gaps, Lookup(scratch.stage(profiles, "series"), ["series"], "inner", row_count="runs"))
+    unnumbered = lines.where(has_invoice() & ~has_counter).agg(F.count("*").alias("unnumbered_lines"))
+    return union_all([profiled.drop("runs"), unnumbered.where(F.col("unnumbered_lines") > 0)])
 
 
 def arrival_delays(lines: DataFrame) -> DataFrame:

@@ -194,7 +194,7 @@ def member_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notice a lost or refused file by the invoice numbers that never arrived.
 
-    Returns a row per run of missing numbers. Each prefix, such as 'C' for credit notes, is a series of its own.
+    Returns a row per run of missing numbers in each series, and says whether that series counts consecutively.
     """
     return feeds.numbering_gaps(InputTables(spark, data_dir).bronze)
 

@@ -9,7 +9,7 @@ from tallyhouse.quality.members import key_variants
 from tallyhouse.quality.queries import free_form_date_parsing
 from tallyhouse.quality.values import price_outliers
 from tests import brute_force
-from tests.support import FEB, JAN, assert_same_rows, bronze, read_records, silver
+from tests.support import FEB, JAN, assert_same_rows, bronze, read_records, rows_of, silver
 
 
 def test_lenient_dates_of_the_sample_agree_with_dateutil(spark, sample_data):
@@ -39,7 +39,17 @@ def test_only_misread_text_is_repaired(spark):
 def test_gaps_are_found_in_each_series_apart(spark, as_on_a_cluster):
     invoices = ["1", "2", "2", "04 ", "5", "9", "C3", "C6", "9" * 18, "9" * 19, "7-a", "", None]
     gaps = numbering_gaps(bronze(spark, *({"invoice": invoice} for invoice in invoices)))
-    assert_same_rows(gaps, [("", 3, 3, 1), ("", 6, 8, 3), ("", 10, 10**18 - 2, 10**18 - 11), ("C", 4, 5, 2)])
+    runs = [("", 3, 3), ("", 6, 8), ("", 10, 10**18 - 2), ("", 10**18, 10**19 - 2), ("C", 4, 5)]
+    expected = [(series, first, last, last - first + 1, None) for series, first, last in runs]
+    found = rows_of(gaps.drop("density", "is_consecutive").orderBy("series", "first_missing"))
+    assert found == [(None, None, None, None, 1), *expected]
+
+
+def test_a_lost_run_of_sales_stands_out_from_sparse_credit_notes(spark):
+    invoices = [*map(str, range(100, 140)), *map(str, range(160, 200)), "C103", "C150", "C151", "C198"]
+    gaps = numbering_gaps(bronze(spark, *({"invoice": invoice} for invoice in invoices)))
+    assert rows_of(gaps.where("is_consecutive")) == [("", 140, 159, 20, 0.8, True, None)]
+    assert rows_of(gaps.where("NOT is_consecutive").select("series", "density")) == [("C", 4 / 96)] * 2
 
 
 def test_stray_spellings_point_to_the_commonest(spark):
