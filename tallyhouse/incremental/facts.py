@@ -59,7 +59,7 @@ class GrowingStar:
             lambda: add_members(self.products, PRODUCT, lines),
         )
         keyed = attach_keys(lines, lowest_keys(Dimensions(*members)))
-        written = self.appended_facts.write(keyed.select(*_APPENDED_COLUMNS))
+        written = self.appended_facts.write_clustered(keyed.select(*_APPENDED_COLUMNS))
         log.info("appended %d fact rows", written.row_count)
         return written
 

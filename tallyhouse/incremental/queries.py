@@ -99,10 +99,11 @@ def fact_key_remap(spark: SparkSession, data_dir: str, output_dir: str | None =
 def invoice_restatement_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Treat a resent invoice as a correction, so that only its latest delivery counts.
 
-    Returns the current lines of the load dates that the merge wrote. Unnumbered lines always stay.
+    Returns all current lines, those of earlier merges included. Unnumbered lines always stay.
     """
     current = restatement.CurrentLines(spark, output_dir or scratch.new_folder(spark, "current-lines"))
-    return current.merge(InputTables(spark, data_dir).silver).rows
+    merged = current.merge(InputTables(spark, data_dir).silver)
+    return current.read() if current.lines.load_dates() else merged.rows
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import revenue
 from tallyhouse.model import LINE_COLUMNS, has_invoice
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.sources import scratch
-from tallyhouse.sources.parquet import Written, cluster_by
+from tallyhouse.sources.parquet import Written
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 
@@ -39,7 +39,11 @@ class CurrentLines:
 
     @scratch.scope()
     def merge(self, loads: DataFrame) -> Written:
-        """Merge whole loads. Returns the rewritten load dates, with the number of lines ``superseded``."""
+        """Merge whole loads. Returns the rewritten load dates, with the number of lines ``superseded``.
+
+        A merge that was stopped at any point loses no line, and is completed by running it again.
+        """
+        self.lines.recover()
         own_dates = load_dates_of(loads)
         resent = self._resent_invoices(loads, own_dates)
         touched = load_dates_of(resent.select(F.explode("delivered_on").alias("load_date")))
@@ -47,14 +51,16 @@ class CurrentLines:
 
         candidates = loads.select(*LINE_COLUMNS, F.lit(1).cast("bigint").alias("deliveries"))
         if neighbours:
-            candidates = candidates.unionByName(scratch.stage(self.lines.read(neighbours), "earlier-lines"))
+            candidates = candidates.unionByName(self.lines.read(neighbours))
         current = (
             look_up(candidates, Lookup(resent.drop("delivered_on"), ["invoice"]))
             .where(F.col("load_date") == F.coalesce("latest_load", "load_date"))
             .select(*LINE_COLUMNS, F.coalesce("delivery_count", "deliveries").alias("deliveries"))
         )
-        written = self.lines.write(current, neighbours.union(own_dates))
-        superseded = candidates.count() - written.row_count
+        candidate_count = candidates.count()
+        store = self.lines.rewrite if neighbours else self.lines.write_clustered
+        written = store(current, neighbours.union(own_dates))
+        superseded = candidate_count - written.row_count
         log.info("merged %d loads; %d lines were superseded", len(own_dates), superseded)
         return Written(written.rows, written.row_count, {**written.measures, "superseded": superseded})
 
@@ -62,7 +68,7 @@ class CurrentLines:
         """Enter ``loads`` in the ledger, and return those of their invoices that came more than once."""
         other_dates = set(self.ledger.load_dates()).difference(own_dates)
         entries = loads.where(has_invoice()).select("invoice", "load_date").distinct()
-        own = self.ledger.write(cluster_by(entries, ["load_date"]), own_dates).rows
+        own = self.ledger.write_clustered(entries, own_dates).rows
         deliveries = own
         if other_dates:
             deliveries = own.unionByName(self.ledger.read(other_dates).join(own, "invoice", "left_semi"))

@@ -100,6 +100,6 @@ def load_facts(lines: DataFrame, stored: Dimensions, target: Snapshots) -> Loade
 
     accepted = sorted(reasons.keys() - refused.keys())
     facts = attach_keys(lines.where(F.col("load_date").isin(accepted)), lowest_keys(stored))
-    written = target.write(facts.select(*TRACED_FACT_COLUMNS), accepted)
+    written = target.write_clustered(facts.select(*TRACED_FACT_COLUMNS), accepted)
     log.info("wrote %d fact rows for %d load dates", written.row_count, len(accepted))
     return LoadedFacts(written.rows, written.row_count, refused)

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import MissingDataError
 from tallyhouse.session import concurrently, small_table
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.parquet import Written, no_rows, write_empty, write_partitions
+from tallyhouse.sources.parquet import Written, cluster_by, no_rows, write_empty, write_partitions
+from tallyhouse.sources.published import TableGroup
 
 
 def load_dates_of(rows: DataFrame) -> list[date]:
@@ -38,15 +39,26 @@ class Snapshots:
         """The dates that have a snapshot, empty ones included, oldest first."""
         return sorted(map(date.fromisoformat, filesystem.suffixes(self.spark, self.root, "load_date=")))
 
-    def read(self, load_dates: Collection[date] | None = None) -> DataFrame:
-        """The snapshots of ``load_dates``, or all. Fails for a date that was never written."""
+    def read(self, load_dates: Collection[date] | None = None, merge_schemas: bool = False) -> DataFrame:
+        """The snapshots of ``load_dates``, or all. Fails for a date that was never written.
+
+        With ``merge_schemas``, a column that only some snapshots have is null in the others.
+        """
         stored = self.load_dates()
         wanted = stored if load_dates is None else sorted(set(load_dates))
         if absent := sorted(set(wanted) - set(stored)):
             raise MissingDataError(f"{self.root} has no snapshot for {', '.join(map(str, absent))}")
         if not wanted:
             raise MissingDataError(f"{self.root} has no snapshot to read")
-        return self.spark.read.option("basePath", self.root).parquet(*map(self._folder, wanted))
+        reader = self.spark.read.options(basePath=self.root, mergeSchema=merge_schemas)
+        return reader.parquet(*map(self._folder, wanted))
+
+    def read_as(self, schema: StructType, load_dates: Collection[date]) -> DataFrame:
+        """The snapshots of ``load_dates``, which may be none, under a schema that is known."""
+        if not load_dates:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*map(self._folder, sorted(load_dates))).select(*schema.names)
 
     def write(self, rows: DataFrame, load_dates: Collection[date] = (), **measures: Column) -> Written:
         """Replace the snapshot of every date in ``rows``, in one job, and leave all others untouched.
@@ -54,7 +66,8 @@ class Snapshots:
         ``load_dates`` names the dates that the run covers: those among them without rows become empty
         snapshots. The result's ``load_dates`` measure lists every date that was replaced.
 
-        Rows are written where they lie, without a shuffle, since inputs come grouped by load.
+        Rows are written where they lie, so each task makes a file for each of its dates. For rows that a shuffle
+        may have mixed, use :meth:`write_clustered`.
         """
         observed = write_partitions(rows, self.root, ["load_date"], filled=F.collect_set("load_date"), **measures)
         filled = set(observed.pop("filled"))
@@ -63,7 +76,34 @@ class Snapshots:
         concurrently(self.spark, *(partial(write_empty, self.spark, stored_schema, folder) for folder in emptied))
         row_count = observed.pop("row_count")
         observed["load_dates"] = sorted(filled.union(load_dates))
-        return Written(self._read_as(rows.schema, filled), row_count, observed)
+        return Written(self.read_as(rows.schema, filled), row_count, observed)
+
+    def write_clustered(self, rows: DataFrame, load_dates: Collection[date] = ()) -> Written:
+        """Like :meth:`write`, but a date's number of files follows its size, not the number of tasks."""
+        return self.write(cluster_by(rows, ["load_date"]), load_dates)
+
+    def rewrite(self, rows: DataFrame, load_dates: Collection[date]) -> Written:
+        """Like :meth:`write_clustered`, for rows that derive from the very snapshots that they replace.
+
+        They are first stored whole as a draft. If the switch then stops halfway, :meth:`recover` finishes it.
+        """
+        with self._drafts.replacing() as draft:
+            drafted = draft.write("rows", rows, ["load_date"])
+            draft.write("load_dates", load_date_table(self.spark, load_dates))
+        return self._switch(drafted.rows, load_dates)
+
+    def recover(self) -> None:
+        """Finish a :meth:`rewrite` that was stopped. A job that rewrites calls this before it reads."""
+        if self._drafts.exists() and (load_dates := load_dates_of(self._drafts.read("load_dates"))):
+            self._switch(self._drafts.read("rows"), load_dates)
+
+    def add_missing(self, rows: DataFrame, key: str) -> None:
+        """Append those of ``rows`` whose ``key`` their snapshot lacks, so that repeating it doubles nothing."""
+        stored = self.read_as(rows.schema, set(load_dates_of(rows)).intersection(self.load_dates()))
+        on = ["load_date", key]
+        # Asked this way round, a few new rows are broadcast and the stored keys need no shuffle.
+        missing = rows.join(stored.join(rows, on, "left_semi"), on, "left_anti").select(*rows.columns)
+        cluster_by(missing, ["load_date"]).write.mode("append").partitionBy("load_date").parquet(self.root)
 
     def rerun(self, load_date: date, rows: DataFrame) -> Written:
         """Make ``rows``, even if there are none, the snapshot of ``load_date``."""
@@ -72,7 +112,7 @@ class Snapshots:
     def inventory(self, position: str) -> DataFrame:
         """Each snapshot's ``row_count`` and the range of the bigint ``position`` in it; 0 and nulls if empty."""
         load_dates = self.load_dates()
-        rows = self._read_as(StructType.fromDDL(f"load_date date, {position} bigint"), load_dates)
+        rows = self.read_as(StructType.fromDDL(f"load_date date, {position} bigint"), load_dates)
         contents = rows.groupBy("load_date").agg(
             F.count("*").alias("row_count"),
             F.min(position).alias(f"first_{position}"),
@@ -80,11 +120,15 @@ class Snapshots:
         )
         return load_date_table(self.spark, load_dates).join(contents, "load_date", "left").fillna(0, ["row_count"])
 
-    def _read_as(self, schema: StructType, load_dates: Collection[date]) -> DataFrame:
-        if not load_dates:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*map(self._folder, sorted(load_dates))).select(*schema.names)
+    @property
+    def _drafts(self) -> TableGroup:
+        return TableGroup(self.spark, f"{self.root}/_drafts")
+
+    def _switch(self, drafted: DataFrame, load_dates: Collection[date]) -> Written:
+        written = self.write(drafted, load_dates)
+        with self._drafts.replacing() as done:
+            done.write("load_dates", load_date_table(self.spark, []))
+        return written
 
     def _folder(self, load_date: date) -> str:
         return f"{self.root}/load_date={load_date.isoformat()}"

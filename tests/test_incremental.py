@@ -12,10 +12,10 @@ from tallyhouse.incremental.upserts import extend_calendar, upsert_members
 from tallyhouse.model import CUSTOMER, PRODUCT, Star
 from tallyhouse.quality.keys import orphan_keys
 from tallyhouse.sources.published import Table, TableGroup
-from tallyhouse.sources.snapshots import load_dates_of
+from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 from tallyhouse.sources.tables import InputTables
 from tallyhouse.specs import spec_sql
-from tests.support import FEB, JAN, MAR, assert_same_rows, file_states, rows_of, run_sql, silver
+from tests.support import FEB, JAN, MAR, assert_same_rows, file_states, rows_of, run_sql, silver, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +116,31 @@ def test_a_resent_invoice_rewrites_only_the_loads_that_hold_it(spark, tmp_path):
     assert february == file_states(tmp_path / "lines" / f"load_date={FEB}")
 
 
+def test_a_continued_merge_returns_the_whole_table(spark, tmp_path):
+    for line in ({"invoice": "1"}, {"line_id": 2, "load_date": FEB, "invoice": "2"}):
+        data_dir = write_tables(tmp_path / line["invoice"], silver_lines=rows_of(silver(spark, line)))
+        current = queries.invoice_restatement_merge(spark, data_dir, f"{tmp_path}/current")
+    assert_same_rows(current.select("load_date"), [(JAN,), (FEB,)])
+
+
+def test_a_merge_that_stops_while_replacing_an_earlier_load_loses_no_line(spark, tmp_path, monkeypatch):
+    current, write = CurrentLines(spark, str(tmp_path)), Snapshots.write
+    current.merge(silver(spark, {"invoice": "1"}, {"invoice": "2"}))
+    february = silver(spark, {"line_id": 3, "load_date": FEB, "invoice": "1"})
+
+    def stop_after_clearing(table, rows, load_dates=()):
+        if table != current.lines:
+            return write(table, rows, load_dates)
+        write(table, rows.limit(0), load_dates)
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Snapshots, "write", stop_after_clearing)
+        current.merge(february)
+    current.merge(february)
+    assert_same_rows(current.read().select("line_id", "deliveries"), [(2, 1), (3, 2)])
+
+
 def test_monthly_revenue_is_the_same_in_any_order_and_on_repeats(spark, odd_dir, batches, tmp_path):
     summary = Table(spark, str(tmp_path))
     for index in (1, 2, 0, 1):
