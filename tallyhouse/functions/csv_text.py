@@ -7,14 +7,9 @@ which keeps matching linear in time and flat on the stack however long a file or
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The encodings that a delivery may declare.
-ENCODINGS = ("latin1", "utf-8")
-
 # The spellings of a missing value that spreadsheets and dataframe tools export.
 NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -28,18 +23,6 @@ _RECORD = rf'(?:{_QUOTED})?+(?:[^"\r\n]+|(?<=,){_QUOTED}|"|\r(?!\n))*+'
 _FIELD = rf"(?>(?:{_QUOTED})?[^,]*)"
 
 
-def decode_text(content: Column, encoding: Column) -> Column:
-    """The text of ``content``. Null if its bytes are invalid or the encoding is not one of ``ENCODINGS``."""
-    as_utf8 = F.try_validate_utf8(content.cast("string"))
-    return F.when(encoding == "latin1", F.decode(content, "ISO-8859-1")).when(encoding == "utf-8", as_utf8)
-
-
-def without_byte_order_mark(content: Column, encoding: Column) -> Column:
-    """The bytes of a whole file, less the mark that some tools put before utf-8."""
-    marked = (encoding == "utf-8") & F.startswith(content, F.lit(codecs.BOM_UTF8))
-    return F.when(marked, F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(content)
-
-
 def split_records(text: Column) -> Column:
     """The records of a file, in order. Quoted line breaks stay in their record; empty lines are skipped."""
     return F.regexp_extract_all(text, F.lit(rf"\G(?:\r?\n)*+(?!\z)({_RECORD})"), 1)
@@ -62,10 +45,9 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:[^"]+|(?<=[^,\n])"|{_OPENED_QUOTE}")*+"')
 
 
-def has_fields(record: Column, count: int) -> Column:
-    """Whether the record has at least ``count`` fields, empty ones included."""
-    enough_commas = F.substring_index(record, ",", count - 1) != record
-    return enough_commas & (~record.contains('"') | record.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}+"))
+def count_fields(record: Column) -> Column:
+    """The number of fields in a record, empty ones included."""
+    return F.array_size(split_fields(record))
 
 
 def is_null_token(text: Column) -> Column:

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataQualityError
 from tallyhouse.functions.csv_text import is_null_token
 from tallyhouse.model import FIELDS, HEADER, LINE_COLUMNS
-from tallyhouse.sources.csv_files import UNSOUND_STATUSES, Delivery, with_fields
+from tallyhouse.session import concurrently
+from tallyhouse.sources import scratch
+from tallyhouse.sources.csv_files import UNSOUND_STATUSES, Delivery, extra_of, with_fields
 from tallyhouse.sources.parquet import Written
 from tallyhouse.sources.snapshots import Snapshots
 
@@ -18,34 +22,76 @@ log = logging.getLogger(__name__)
 
 _MANIFEST_COLUMNS = ("file_id", "load_date", "file_name", "status", "data_records", "short_records")
 _POSITIONS_PER_FILE = 10**15
+_FILES_PER_LOAD = 10**10
 
 
 def text_lines(records: DataFrame) -> DataFrame:
-    """Give each record its eight fields. Null tokens become null; nothing is trimmed or typed."""
+    """Give each record its eight fields. Null tokens become null; nothing is trimmed or typed.
+
+    Further columns that are null are left out of ``extra``, so they equal those that a file does not have.
+    """
+    lines = with_fields(records, HEADER)
     blanked = {name: F.when(~is_null_token(F.col(name)), F.col(name)) for name in FIELDS}
-    return with_fields(records, HEADER).withColumns(blanked)
+    blanked |= {name: F.filter(name, lambda column: ~is_null_token(column["value"])) for name in extra_of(lines)}
+    return lines.withColumns(blanked)
 
 
+@scratch.scope()
 def land(delivery: Delivery, bronze: Snapshots, file_log: Snapshots, fail_on_unsound: bool = False) -> Written:
     """Write a bronze snapshot for each load date that has records, and log every file's status.
 
     An unsound file is refused whole. With ``fail_on_unsound`` it stops the run before anything lands.
+
+    A date's log always describes its bronze. If a delivery lands nothing for a date that has a snapshot, both stay
+    as they are, and its files are listed in the :func:`declined_log` instead.
     """
-    reasons = {reason: F.count_if(F.col("status") == reason) for reason in UNSOUND_STATUSES}
-    logged = file_log.write(delivery.manifest.select(*_MANIFEST_COLUMNS), largest=F.max("data_records"), **reasons)
-    if refused := {reason: logged.measures[reason] for reason in reasons if logged.measures[reason]}:
-        message = f"refused {sum(refused.values())} of {logged.row_count} files {refused}; see {file_log.root}"
+    status, load_date = F.col("status"), F.col("load_date")
+    reasons = {reason: F.count_if(status == reason) for reason in UNSOUND_STATUSES}
+    dates = {"delivered": F.collect_set(load_date), "filled": F.collect_set(F.when(status == "ok", load_date))}
+    files = delivery.manifest.select(*_MANIFEST_COLUMNS)
+    manifest = scratch.stage_measured(files, "manifest", largest=F.max("data_records"), **reasons, **dates)
+    found = manifest.measures
+
+    def write_logs(replaced: Collection[date]) -> None:
+        declined = sorted(set(found["delivered"]).difference(replaced).intersection(bronze.load_dates()))
+        file_log.write(manifest.rows.where(~load_date.isin(declined)))
+        if declined:
+            log.warning("nothing lands for %s; the earlier snapshot stays", ", ".join(map(str, declined)))
+            declined_log(file_log).write(manifest.rows.where(load_date.isin(declined)))
+
+    if refused := {reason: found[reason] for reason in reasons if found[reason]}:
+        message = f"refused {sum(refused.values())} of {manifest.row_count} files {refused}; see {file_log.root}"
         if fail_on_unsound:
+            write_logs(replaced=())
             raise DataQualityError(message)
         log.warning(message)
 
-    lines = text_lines(delivery.balanced_records(logged.measures["largest"]))
-    landed = bronze.write(lines.select("file_id", "record_no", "load_date", *FIELDS))
+    lines = text_lines(delivery.balanced_records(found["largest"]))
+    lines = lines.select("file_id", "record_no", "load_date", *FIELDS, *extra_of(lines))
+    landed, _ = concurrently(bronze.spark, lambda: bronze.write(lines), lambda: write_logs(found["filled"]))
     log.info("landed %d records in %s", landed.row_count, bronze.root)
     return landed
 
 
-def with_line_ids(landed: DataFrame) -> DataFrame:
-    """Fold ``file_id`` and ``record_no`` into one ``line_id`` that sorts in source order, without a shuffle."""
-    line_id = F.col("file_id").cast("decimal(19,0)") * _POSITIONS_PER_FILE + F.col("record_no")
-    return landed.withColumn("line_id", line_id).select(*LINE_COLUMNS)
+def declined_log(file_log: Snapshots) -> Snapshots:
+    """Per load date, the files of the last delivery that did not replace its snapshot."""
+    return Snapshots(file_log.spark, f"{file_log.root}_declined")
+
+
+def with_line_ids(landed: DataFrame, file_ids_per_load: bool = False) -> DataFrame:
+    """Fold ``file_id`` and ``record_no`` into one ``line_id`` that sorts in source order, without a shuffle.
+
+    Where each load numbers its files anew, ``file_ids_per_load`` puts the load date before both.
+    """
+    file = F.col("file_id")
+    if file_ids_per_load:
+        file += F.unix_date("load_date").cast("bigint") * _FILES_PER_LOAD
+    line_id = file.cast("decimal(19,0)") * _POSITIONS_PER_FILE + F.col("record_no")
+    return landed.withColumn("line_id", line_id).select(*LINE_COLUMNS, *extra_of(landed))
+
+
+def source_position() -> list[Column]:
+    """The ``file_id`` and ``record_no`` in a ``line_id``, for files that are numbered across loads."""
+    record_no = F.pmod("line_id", _POSITIONS_PER_FILE)
+    file_id = F.call_function("div", F.col("line_id") - record_no, F.lit(_POSITIONS_PER_FILE))
+    return [file_id.alias("file_id"), record_no.cast("bigint").alias("record_no")]

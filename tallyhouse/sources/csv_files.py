@@ -5,15 +5,17 @@ A file is checked inside its own row, so refusing it whole needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv_text
+from tallyhouse.functions import csv_text, encodings
 
 DEFAULT_ENCODING = "latin1"
+ROW_ENCODINGS = ("latin1", "utf-8")
+EXTRA, EXTRA_TYPE = "extra", "array<struct<name: string, value: string>>"
 RECORDS_PER_TASK = 50_000
 UNSOUND_STATUSES = ("undecodable", "open_quote", "no_header", "bad_header", "long_record")
 
@@ -26,7 +28,8 @@ class Delivery:
         manifest: one row per file with its ``status`` and, if it is sound, its number of ``data_records``
             and of ``short_records``, which lack fields at their end.
         records: one row per data record of a sound file, with its ``record_no`` from 1, the ``record``
-            text and the file's ``layout``: where each expected column stands in it.
+            text and the file's ``layout``: where each expected column stands in it. If further columns are
+            allowed, ``extra_layout`` says the same of those.
         is_spread: whether a large file's records already lie in many tasks.
     """
 
@@ -41,73 +44,91 @@ class Delivery:
         return self.records.repartition(F.spark_partition_id(), F.floor(F.col("record_no") / RECORDS_PER_TASK))
 
 
-def open_files(files: DataFrame, names: Collection[str], default_encoding: str = DEFAULT_ENCODING) -> Delivery:
-    """Split ``file_bytes`` into records. The header must hold exactly ``names``, in any order."""
-    encoding = F.coalesce("file_encoding", F.lit(default_encoding))
-    text = csv_text.decode_text(csv_text.without_byte_order_mark(F.col("file_bytes"), encoding), encoding)
-    records, count = F.col("records"), F.size("records")
-    status = file_status(
-        names,
-        undecodable=records.isNull(),
-        open_quote=csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1))),
-        header=F.col("header"),
-        long_record=has_long_record(records, names),
-        data_records=count - 1,
-    )
-    classified = (
-        files.withColumn("records", csv_text.split_records(text))
-        .withColumn("header", header_names(F.get(records, 0)))
-        .withColumn("status", status)
-    )
+def open_files(
+    files: DataFrame, names: Collection[str], default_encoding: str = DEFAULT_ENCODING, extra_columns: bool = False
+) -> Delivery:
+    """Split ``file_bytes`` into records. The header must hold ``names``, in any order.
 
-    manifest = classified.select(*files.columns, "status", *record_counts(count - 1, count_short(records, names)))
-    data_records = F.when(F.col("status") == "ok", F.slice(records, 2, count))
-    exploded = classified.withColumn("layout", header_layout(F.col("header"), names)).select(
-        *files.drop("file_bytes").columns, "layout", F.posexplode(data_records).alias("record_no", "record")
+    A row's own ``file_encoding`` must be exactly one of ``ROW_ENCODINGS``; any other known one can be the default.
+    """
+    content, declared, charset, records = map(F.col, ("file_bytes", "file_encoding", "charset", "records"))
+    default = encodings.standard_name(default_encoding)
+    encoding = F.when(declared.isNull(), default).when(declared.isin(*ROW_ENCODINGS, default), declared)
+    described = (
+        files.withColumn("charset", encodings.with_byte_order(encoding, content.substr(1, 1)))
+        .withColumn("unmarked", encodings.without_byte_order_mark(content, charset))
+        .withColumn("records", csv_text.split_records(encodings.decode_text(F.col("unmarked"), charset)))
+        .withColumn("counts", F.transform(records, csv_text.count_fields))
+        .withColumns(
+            {
+                "undecodable": records.isNull(),
+                "open_quote": csv_text.ends_inside_quotes(F.try_element_at(records, F.lit(-1))),
+                "header": header_names(F.get(records, 0)),
+                "widths": tally(F.col("counts")),
+            }
+        )
     )
+    judged = judge(described, names, extra_columns)
+
+    manifest = judged.select(*files.columns, "status", "data_records", "short_records")
+    layouts = ["layout", "extra_layout"] if extra_columns else ["layout"]
+    data_records = F.posexplode(F.when(F.col("status") == "ok", F.slice(records, 2, F.size(records))))
+    exploded = judged.select(*files.drop("file_bytes").columns, *layouts, data_records.alias("record_no", "record"))
     return Delivery(manifest, exploded.withColumn("record_no", F.col("record_no").cast("bigint") + 1))
 
 
-def file_status(
-    names: Collection[str],
-    *,
-    undecodable: Column,
-    open_quote: Column,
-    header: Column,
-    long_record: Column,
-    data_records: Column,
-) -> Column:
-    """The first reason why a file gives no rows, or 'ok'."""
-    return (
-        F.when(undecodable, "undecodable")
-        .when(open_quote, "open_quote")
+def judge(files: DataFrame, names: Collection[str], extra_columns: bool) -> DataFrame:
+    """Add the manifest's columns and the layouts of :class:`Delivery`. ``status`` is the first flaw, or 'ok'.
+
+    ``files`` tells whether each is ``undecodable`` or has an ``open_quote``, its ``header``, and the ``widths``
+    of all its records as a :func:`tally`. With ``extra_columns`` a header may hold further names, each once.
+    """
+    header, expected = F.col("header"), F.lit(list(names))
+    width = F.size(header)
+
+    def records(condition: Callable[[Column], Column]) -> Column:
+        counts = F.filter("widths", lambda entry: condition(entry["width"]))["count"]
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+    allowed_width = F.size(F.array_distinct(header)) if extra_columns else len(names)
+    data_records = records(lambda fields: fields > 0) - 1
+    status = (
+        F.when(F.col("undecodable"), "undecodable")
+        .when(F.col("open_quote"), "open_quote")
         .when(header.isNull(), "no_header")
-        .when(F.sort_array(header) != F.lit(sorted(names)), "bad_header")
-        .when(long_record, "long_record")
+        .when((F.size(F.array_except(expected, header)) > 0) | (width != allowed_width), "bad_header")
+        .when(records(lambda fields: fields > width) > 0, "long_record")
         .when(data_records == 0, "no_rows")
         .otherwise("ok")
     )
 
+    def index(name: Column) -> Column:
+        return (F.array_position(header, name) - 1).cast("int")
+
+    added = {
+        "data_records": F.when(is_sound(), data_records),
+        "short_records": F.when(is_sound(), records(lambda fields: fields < width)),
+        "layout": F.transform(expected, index),
+    }
+    if extra_columns:
+        further = F.sort_array(F.array_except(header, expected))
+        added["extra_layout"] = F.transform(further, lambda name: F.struct(name.alias("name"), index(name).alias("at")))
+    return files.withColumn("status", status).withColumns(added)
+
 
 def is_sound() -> Column:
     """Whether a file of the manifest is well formed, be it without data records."""
     return ~F.col("status").isin(*UNSOUND_STATUSES)
 
 
-def record_counts(data_records: Column, short_records: Column) -> list[Column]:
-    """The manifest's two counts, which mean nothing for an unsound file."""
-    counts = {"data_records": data_records, "short_records": short_records}
-    return [F.when(is_sound(), count.cast("bigint")).alias(name) for name, count in counts.items()]
-
+def tally(field_counts: Column) -> Column:
+    """Each distinct ``width`` in an array of records' numbers of fields, with its ``count``."""
 
-def has_long_record(records: Column, names: Collection[str]) -> Column:
-    """Whether one of ``records`` has more fields than there are ``names``."""
-    return F.exists(records, lambda record: csv_text.has_fields(record, len(names) + 1))
+    def entry(width: Column) -> Column:
+        count = F.size(field_counts) - F.size(F.array_remove(field_counts, width))
+        return F.struct(width.alias("width"), count.alias("count"))
 
-
-def count_short(records: Column, names: Collection[str]) -> Column:
-    """How many of ``records`` have fewer fields than there are ``names``."""
-    return F.size(F.filter(records, lambda record: ~csv_text.has_fields(record, len(names))))
+    return F.transform(F.array_distinct(field_counts), entry)
 
 
 def header_names(record: Column) -> Column:
@@ -115,17 +136,26 @@ def header_names(record: Column) -> Column:
     return F.transform(csv_text.split_fields(record), csv_text.unquote)
 
 
-def header_layout(header: Column, names: Collection[str]) -> Column:
-    """For each of ``names``, its index in the header."""
-    return F.array(*((F.array_position(header, name) - 1).cast("int") for name in names))
-
-
 def with_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add a text column for each header name in ``columns``. Fields that a short record lacks are null."""
+    """Add a text column for each header name in ``columns``. Fields that a short record lacks are null.
+
+    Where further columns were allowed, ``extra`` lists the ``name`` and ``value`` of each, sorted by name.
+    """
     targets = list(columns.values())
+    split = records.withColumn("fields", csv_text.split_fields(F.col("record")))
+
+    def named_value(column: Column) -> Column:
+        return F.struct(column["name"].alias("name"), csv_text.unquote(F.get("fields", column["at"])).alias("value"))
+
+    if "extra_layout" in records.columns:
+        split = split.withColumn(EXTRA, F.transform("extra_layout", named_value))
     return (
-        records.withColumn("fields", csv_text.split_fields(F.col("record")))
-        .withColumns({name: F.get("fields", F.col("layout")[index]) for index, name in enumerate(targets)})
+        split.withColumns({name: F.get("fields", F.col("layout")[index]) for index, name in enumerate(targets)})
         .withColumns({name: csv_text.unquote(F.col(name)) for name in targets})
-        .drop("layout", "record", "fields")
+        .drop("layout", "extra_layout", "record", "fields")
     )
+
+
+def extra_of(lines: DataFrame) -> list[str]:
+    """The column that holds a source's further columns, if ``lines`` has it."""
+    return [EXTRA] if EXTRA in lines.columns else []

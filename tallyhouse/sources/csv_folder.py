@@ -1,28 +1,25 @@
-"""CSV files of any size on a file system, read in parallel even when quoted fields hold line breaks.
-
-Spark's CSV reader either splits a file and misreads such fields, or gives the whole file to one task.
-Here a file is read split by split, in pieces of some thousand lines. Whether a piece starts inside a
-quoted field depends on all text before it, but a piece can only keep that state, flip it or force it,
-so one window over the pieces settles it. A piece that does start inside is joined to the one before;
-the resulting parts hold whole records and are checked like small files.
-"""
+"""CSV files of any size on a file system, read split by split without shuffling or copying their text."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from datetime import date
+from itertools import groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import csv_text
+from tallyhouse.functions import encodings
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.session import small_table
-from tallyhouse.sources import csv_files, scratch
 from tallyhouse.sources.csv_files import DEFAULT_ENCODING, Delivery
+from tallyhouse.sources.csv_pieces import open_pieces, pinned, whole_lines
 from tallyhouse.sources.tables import required_source
 
-LINES_PER_PIECE = 8192
+PIECE_BYTES = 4 << 20
 
 
 def open_folder(
@@ -31,129 +28,59 @@ def open_folder(
     load_date: date,
     names: Collection[str],
     encoding: str = DEFAULT_ENCODING,
-    lines_per_piece: int = LINES_PER_PIECE,
+    piece_bytes: int = PIECE_BYTES,
+    extra_columns: bool = False,
 ) -> Delivery:
     """The file, folder or glob ``path`` as the delivery of ``load_date``. ``file_id`` numbers the files by path."""
     with required_source(path):
         lines = spark.read.text(path, lineSep="\n")
-    pieces = scratch.stage(_read_pieces(lines, encoding, lines_per_piece), "csv-pieces")
-    seams = scratch.stage(_find_seams(pieces), "csv-seams")
-    parts = _join_pieces(pieces, seams)
-    summaries = scratch.stage(_summarise(parts, names), "csv-parts")
-    classified = _classify_files(_listed_files(lines), seams, summaries, names)
-    manifest = scratch.stage(classified.withColumn("load_date", F.lit(load_date)), "csv-files")
-    return Delivery(manifest.drop("layout"), _numbered_records(parts, summaries, manifest), is_spread=True)
-
-
-def _file_name(uri: str) -> Column:
+    charset = encodings.standard_name(encoding)
+    chunks = pinned(_read_chunks(lines, piece_bytes))
+    if charset == "utf-16":
+        # There the byte of a line break may be either half of any character.
+        pieces = whole_lines(chunks.withColumn("encoding", F.lit(charset)), read_by_line=True)
+    else:
+        pieces = chunks.select("file", "piece", encodings.decode_text(F.col("content"), F.lit(charset)).alias("text"))
+    files = _listed_files(lines).withColumns({"file_name": F.col("file"), "load_date": F.lit(load_date)})
+    return open_pieces(number_rows(files, "file_id", ["file"]), pieces, names, extra_columns)
+
+
+def _file(uri: str) -> Column:
     """Spark's listing and its scan may spell a URI without a host with one slash or three."""
-    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file_name")
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/").alias("file")
 
 
 def _listed_files(lines: DataFrame) -> DataFrame:
-    """All files behind ``lines``, including the empty ones, which the scan never mentions."""
-    uris = [(uri,) for uri in lines.inputFiles()]
-    return small_table(lines.sparkSession, uris, "uri string").select(_file_name("uri"))
-
-
-def _read_pieces(lines: DataFrame, encoding: str, lines_per_piece: int) -> DataFrame:
-    """Each piece's text, and whether it ends inside a quoted field if it starts outside or inside one."""
-    run_of_lines = F.call_function("div", F.monotonically_increasing_id(), F.lit(lines_per_piece))
-    placed = lines.select(
-        _file_name("_metadata.file_path"),
-        F.struct("_metadata.file_block_start", run_of_lines.alias("run")).alias("piece"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("text"),
-    )
-    raw = placed.groupBy("file_name", "piece").agg(_concatenated("line").cast("binary").alias("content"))
-    text = csv_text.decode_text(F.col("content"), F.col("encoding"))
-    decoded = raw.withColumn("encoding", F.lit(encoding)).select("file_name", "piece", text.alias("text"))
-    return decoded.withColumns(
-        {
-            "from_outside": csv_text.ends_inside_quotes(F.col("text")),
-            "from_inside": csv_text.ends_inside_quotes(F.concat(F.lit('"'), "text")),
-        }
-    )
-
-
-def _find_seams(pieces: DataFrame) -> DataFrame:
-    """The ``part`` that each piece belongs to, and the flaws of its file that show by now. Reads no text."""
-    whole_file = Window.partitionBy("file_name")
-    so_far = whole_file.orderBy("piece")
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flips = F.count_if(from_outside & ~from_inside).over(so_far)
-    # The state after a piece is the one last forced, flipped as often as it has been since.
-    forced = F.when(from_outside == from_inside, from_outside.cast("int") - F.col("flips"))
-    last_forced = F.last(forced, ignorenulls=True).over(so_far)
-    return (
-        pieces.withColumn("flips", flips)
-        .withColumn("ends_inside", F.pmod(F.coalesce(last_forced, F.lit(0)) + F.col("flips"), 2) == 1)
-        .withColumn("part", F.count_if(~F.col("ends_inside")).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(
-            "file_name",
-            "piece",
-            "part",
-            (F.col("ends_inside") | F.lag("ends_inside", default=False).over(so_far)).alias("is_fragment"),
-            F.bool_or(from_outside.isNull()).over(whole_file).alias("undecodable"),
-            F.max_by("ends_inside", "piece").over(whole_file).alias("open_quote"),
-        )
-    )
-
-
-def _join_pieces(pieces: DataFrame, seams: DataFrame) -> DataFrame:
-    """The ``records`` of each part of the files that can be split into records at all."""
-    placed = pieces.join(seams.where(~F.col("undecodable") & ~F.col("open_quote")), ["file_name", "piece"])
-    whole = placed.where(~F.col("is_fragment")).select("file_name", "part", "text")
-    mended = placed.where("is_fragment").groupBy("file_name", "part").agg(_concatenated("piece").alias("text"))
-    return whole.union(mended).select("file_name", "part", csv_text.split_records(F.col("text")).alias("records"))
-
-
-def _summarise(parts: DataFrame, names: Collection[str]) -> DataFrame:
-    records = F.col("records")
-    return parts.select(
-        "file_name",
-        "part",
-        F.size(records).alias("count"),
-        F.get(records, 0).alias("first_record"),
-        csv_files.has_long_record(records, names).alias("long_record"),
-        csv_files.count_short(records, names).alias("short"),
-    )
-
-
-def _classify_files(listed: DataFrame, seams: DataFrame, summaries: DataFrame, names: Collection[str]) -> DataFrame:
-    filled = summaries.where(F.col("count") > 0)
-    contents = filled.groupBy("file_name").agg(
-        csv_files.header_names(F.min_by("first_record", "part")).alias("header"),
-        F.bool_or("long_record").alias("long_record"),
-        (F.sum("count") - 1).alias("count"),
-        F.sum("short").alias("short"),
-    )
-    scanned = seams.select("file_name", "undecodable", "open_quote").distinct()
-    files = listed.join(scanned, "file_name", "full").join(contents, "file_name", "left")
-    flaws = {name: F.col(name) for name in ("undecodable", "open_quote", "header", "long_record")}
-    classified = files.withColumn("status", csv_files.file_status(names, data_records=F.col("count"), **flaws)).select(
-        "file_name",
-        "status",
-        *csv_files.record_counts(F.col("count"), F.col("short")),
-        csv_files.header_layout(F.col("header"), names).alias("layout"),
-    )
-    return number_rows(classified, "file_id", ["file_name"])
-
-
-def _numbered_records(parts: DataFrame, summaries: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The data records of the sound files, numbered on from the parts before theirs; a header has the number 0."""
-    sound = manifest.where(F.col("status") == "ok").select("file_name", "file_id", "load_date", "layout")
-    first_number = F.sum("count").over(Window.partitionBy("file_name").orderBy("part")) - F.col("count")
-    offsets = summaries.select("file_name", "part", first_number.alias("first_number")).join(sound, "file_name")
-    # The outer form keeps the optimizer from splitting the text again just to test for an empty array.
-    return (
-        parts.join(scratch.stage(offsets, "csv-offsets"), ["file_name", "part"])
-        .select(*sound.columns, "first_number", F.posexplode_outer("records").alias("index", "record"))
-        .select(*sound.columns, (F.col("first_number") + F.col("index")).alias("record_no"), "record")
-        .where(F.col("record_no") > 0)
-    )
-
-
-def _concatenated(order: str) -> Column:
-    """Aggregate: the group's ``text`` in the given order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")
+    """Spark's own listing of the files behind ``lines``, since the scan never mentions the empty ones."""
+    spark, jvm = lines.sparkSession, lines.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(lines._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_file("value"))
+
+
+def _read_chunks(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Join each split's lines, each with a break, into chunks of ``content``. An aggregation would shuffle them."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def numbered() -> Iterator[tuple[tuple, bytes]]:
+            split, size = None, 0
+            for batch in batches:
+                files, starts, texts = batch.columns
+                changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+                for first, stop in pairwise([0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]):
+                    if split != (split := (files[first].as_py(), starts[first].as_py())):
+                        size = 0
+                    ends = size + np.cumsum(pc.binary_length(texts[first:stop]).to_numpy() + 1, dtype=np.int64)
+                    runs, size = (ends - 1) // piece_bytes, int(ends[-1])
+                    for run, at, count in zip(*np.unique(runs, return_index=True, return_counts=True), strict=True):
+                        stretch = texts.slice(first + at, count).to_numpy(zero_copy_only=False)
+                        yield (*split, int(run)), b"\n".join(stretch) + b"\n"
+
+        for (file, start, run), stretches in groupby(numbered(), key=itemgetter(0)):
+            content = b"".join(stretch for _, stretch in stretches)
+            yield pa.record_batch({"file": [file], "start": [start], "run": [run], "content": [content]})
+
+    start = F.col("_metadata.file_block_start").alias("start")
+    placed = lines.select(F.col("_metadata.file_path").alias("file"), start, F.col("value").cast("binary"))
+    chunks = placed.mapInArrow(join_lines, "file string, start bigint, run bigint, content binary")
+    return chunks.select(_file("file"), F.struct("start", "run").alias("piece"), "content")

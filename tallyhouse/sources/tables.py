@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.errors import MissingDataError
 from tallyhouse.model import Dimensions, Star
 
+_TEXT_LINES = (
+    "line_id bigint, load_date date, invoice string, stock_code string, description string, "
+    "quantity string, invoice_date string, price string, customer_id string, country string"
+)
 SCHEMAS = {
     "invoice_files": "file_id bigint, load_date date, file_name string, file_encoding string, file_bytes binary",
-    "bronze_lines": (
-        "line_id bigint, load_date date, invoice string, stock_code string, description string, "
-        "quantity string, invoice_date string, price string, customer_id string, country string"
-    ),
+    "file_blocks": "block_id bigint, file_id bigint, load_date date, file_encoding string, block_bytes binary",
+    "bronze_lines": _TEXT_LINES,
+    "keyed_lines": _TEXT_LINES,
     "silver_lines": (
         "line_id bigint, load_date date, invoice string, stock_code string, description string, "
         "quantity double, invoice_date timestamp_ntz, price double, customer_id string, country string"
@@ -63,6 +66,16 @@ class InputTables:
         """Landed lines, all text. ``line_id`` is unique and gives the source order."""
         return self._read("bronze_lines")
 
+    @property
+    def blocks(self) -> DataFrame:
+        """Large delivered CSV files, each cut anywhere into blocks of bytes."""
+        return self._read("file_blocks")
+
+    @property
+    def keyed(self) -> DataFrame:
+        """Landed lines like :attr:`bronze`, whose dates were typed by hand."""
+        return self._read("keyed_lines")
+
     @property
     def silver(self) -> DataFrame:
         """Cleaned, typed lines."""

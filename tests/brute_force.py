@@ -22,17 +22,44 @@ def read_file(content: bytes, encoding: str | None) -> tuple[str, list[dict[str,
     """A file's status and, if it is sound, its data records by header name."""
     if encoding not in (None, "latin1", "utf-8"):
         return "undecodable", []
+    return _read_csv(content, encoding or "latin1", extra_columns=False)
+
+
+def read_export(content: bytes, encoding: str) -> tuple[str, list[tuple[tuple, tuple]]]:
+    """Like :func:`read_file` for any encoding, with each record as its eight fields and its further ones."""
+    status, records = _read_csv(content, encoding, extra_columns=True)
+    filled = ({name: text for name, text in record.items() if text not in NULL_TOKENS} for record in records)
+    return status, [(tuple(row.pop(name, None) for name in HEADER), tuple(sorted(row.items()))) for row in filled]
+
+
+def silver_from_blocks(blocks: Iterable[Mapping]) -> list[tuple]:
+    """The clean lines of files that are stored as blocks, with their further columns."""
+    files, kept = defaultdict(list), {}
+    for block in sorted(blocks, key=lambda block: block["block_id"]):
+        files[block["file_id"]].append(block)
+    for file_id, own in sorted(files.items()):
+        _, records = read_export(b"".join(block["block_bytes"] for block in own), own[0]["file_encoding"])
+        for number, ((invoice, code, name, quantity, text, price, *buyer), extra) in enumerate(records, 1):
+            time, units, cost, day = read_time(text), read_number(quantity), read_number(price), own[0]["load_date"]
+            if time and invoice and (units or 0) > 0 and (cost or 0) > 0:
+                further = list(dict(extra)), list(dict(extra).values())
+                line = (file_id, number, day, invoice, code, name, units, time, cost, *buyer, *further)
+                kept.setdefault((day, invoice, code, name, quantity, time, price, *buyer, extra), line)
+    return list(kept.values())
+
+
+def _read_csv(content: bytes, encoding: str, extra_columns: bool) -> tuple[str, list[dict[str, str]]]:
     try:
-        text = content.decode("utf-8-sig" if encoding == "utf-8" else "latin1")
+        text = content.decode("utf-8-sig" if encoding.lower() in ("utf-8", "utf8") else encoding)
         records = [record for record in csv.reader(io.StringIO(text, newline=""), strict=True) if record]
-    except UnicodeDecodeError:
+    except (UnicodeDecodeError, LookupError):
         return "undecodable", []
     except csv.Error:
         return "open_quote", []
     if not records:
         return "no_header", []
     header, *data = records
-    if sorted(header) != sorted(HEADER):
+    if sorted(name for name in header if name in HEADER or not extra_columns) != sorted(HEADER):
         return "bad_header", []
     if any(len(record) > len(header) for record in data):
         return "long_record", []

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.errors import DataQualityError, MissingDataError
 from tallyhouse.functions.csv_text import NULL_TOKENS
 from tallyhouse.model import FIELDS, HEADER
-from tallyhouse.plans.landing import land, text_lines
+from tallyhouse.plans.landing import declined_log, land, text_lines
 from tallyhouse.plans.queries import bronze_landing, warehouse_end_to_end
 from tallyhouse.quality.queries import null_token_counts, source_file_validation
 from tallyhouse.session import small_table
@@ -18,7 +18,17 @@ from tallyhouse.sources.csv_folder import open_folder
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import FEB, HEADER_LINE, JAN, assert_same_rows, plan_of, read_records, rows_of, settings
+from tests.support import (
+    FEB,
+    HEADER_LINE,
+    JAN,
+    assert_same_rows,
+    read_records,
+    rows_of,
+    settings,
+    shuffled_bytes,
+    staged_bytes,
+)
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -121,11 +131,27 @@ def test_a_missing_source_fails(spark, tmp_path):
         open_folder(spark, f"{tmp_path}/absent.csv", JAN, HEADER)
 
 
-def test_the_records_of_a_large_file_on_disk_are_not_shuffled(spark, tmp_path):
-    (tmp_path / "large.csv").write_text(f"{HEADER_LINE}\n1")
-    opened = open_folder(spark, str(tmp_path), JAN, HEADER)
-    assert opened.balanced_records(largest_file=10**9) is opened.records
-    assert "SortMergeJoin" not in plan_of(opened.records)
+def test_a_delivery_without_records_leaves_bronze_and_its_log_in_agreement(spark, tmp_path):
+    bronze, file_log = Snapshots(spark, f"{tmp_path}/bronze"), Snapshots(spark, f"{tmp_path}/log")
+    land(delivery(spark, (JAN, f"{HEADER_LINE}\n1")), bronze, file_log)
+    land(delivery(spark, (JAN, HEADER_LINE), (FEB, HEADER_LINE)), bronze, file_log)
+    assert_same_rows(bronze.read().select("load_date", "invoice"), [(JAN, "1")])
+    assert_same_rows(file_log.read().select("load_date", "data_records"), [(JAN, 1), (FEB, 0)])
+    assert_same_rows(declined_log(file_log).read().select("load_date", "status"), [(JAN, "no_rows")])
+
+
+def test_the_text_of_a_large_file_on_disk_is_neither_shuffled_nor_staged(spark, as_on_a_cluster, tmp_path):
+    random = Random(0)
+    records = [f'{number},A,"{random.randbytes(200).hex()}{"\n" * (number % 9 == 0)}"' for number in range(10_000)]
+    size = (tmp_path / "large.csv").write_text("\n".join([HEADER_LINE, *records]))
+    bronze, file_log = Snapshots(spark, f"{tmp_path}/bronze"), Snapshots(spark, f"{tmp_path}/log")
+    shuffled, staged = shuffled_bytes(spark), staged_bytes(spark)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500k"}):
+        opened = open_folder(spark, f"{tmp_path}/large.csv", JAN, HEADER, piece_bytes=100_000)
+    assert land(opened, bronze, file_log).row_count == len(records)
+    assert shuffled_bytes(spark) - shuffled < size / 20
+    assert staged_bytes(spark) - staged < size / 10
+    assert bronze.read().where("record_no - 1 != invoice").isEmpty()
 
 
 def quote_riddled_file(random):
@@ -139,14 +165,14 @@ def quote_riddled_file(random):
     return "\n".join([HEADER_LINE, *records]).encode()
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 3, 1000])
-def test_files_on_disk_read_the_same_wherever_they_are_cut(spark, odd_dir, tmp_path, lines_per_piece, small_splits):
+@pytest.mark.parametrize("piece_bytes", [1, 100, 100_000])
+def test_files_on_disk_read_the_same_wherever_they_are_cut(spark, odd_dir, tmp_path, piece_bytes, small_splits):
     contents = [file["file_bytes"] for file in read_records(odd_dir, "invoice_files")]
     contents += [quote_riddled_file(Random(seed)) for seed in range(5)]
     for number, content in enumerate(contents, 1):
         (tmp_path / f"{number:03} at 100% [v2].csv").write_bytes(content)
 
-    opened = open_folder(spark, str(tmp_path), JAN, HEADER, "utf-8", lines_per_piece)
+    opened = open_folder(spark, str(tmp_path), JAN, HEADER, "utf-8", piece_bytes)
     manifest = opened.manifest.orderBy("file_id").select("status", "data_records", "short_records")
     assert rows_of(manifest) == [verdict(content, "utf-8") for content in contents]
     expected = [
