@@ -14,7 +14,8 @@ copies while the prices '4.0' and '4.00' are not.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,12 +32,18 @@ from tallyhouse.model import FIELDS, LINE_COLUMNS, has_invoice
 from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.operators.filters import where_computed
 from tallyhouse.session import cached
+from tallyhouse.sources import scratch
+from tallyhouse.sources.csv_files import extra_of
+from tallyhouse.sources.parquet import write_folder
 from tallyhouse.sources.snapshots import Snapshots
 
 log = logging.getLogger(__name__)
 
 COPY_KEY = ("load_date", *FIELDS)
 DEFAULT_RULES = CleaningRules()
+LINES_PER_STEP = 2_000_000
+_LINES_PER_WRITER = 100_000
+_MAX_SCANS = 3
 
 
 @dataclass(frozen=True)
@@ -47,10 +54,16 @@ class Cleaned:
     report: list[Row]
 
 
+def copy_key(lines: DataFrame) -> list[str]:
+    """The columns in which copies agree: the load date, the eight fields and any further ones."""
+    return [*COPY_KEY, *extra_of(lines)]
+
+
 def with_times(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Type ``invoice_date``; it becomes null where it cannot be read."""
-    parse = parse_free_form if rules.dates == "free_form" else parse_timestamp
-    return bronze.withColumn("invoice_date", parse(F.col("invoice_date")))
+    text = F.col("invoice_date")
+    time = parse_free_form(text, F.col("load_date")) if rules.dates == "free_form" else parse_timestamp(text)
+    return bronze.withColumn("invoice_date", time)
 
 
 def with_numbers(lines: DataFrame) -> DataFrame:
@@ -84,13 +97,13 @@ def classify(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
     This is cleaning's only shuffle of whole lines. Silver and all rule counts derive from it.
     """
-    firsts = collapse_copies(with_times(bronze, rules), COPY_KEY, "line_id")
+    firsts = collapse_copies(with_times(bronze, rules), copy_key(bronze), "line_id")
     return with_numbers(firsts).withColumn("outcome", outcome(rules))
 
 
 def kept_lines(classified: DataFrame) -> DataFrame:
     """The silver lines among the rows of :func:`classify`."""
-    return where_computed(classified, F.col("outcome") == "kept").select(*LINE_COLUMNS)
+    return where_computed(classified, F.col("outcome") == "kept").select(*LINE_COLUMNS, *extra_of(classified))
 
 
 def clean_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -118,22 +131,50 @@ def quality_report(classified: DataFrame) -> DataFrame:
     return per_invoice.groupBy("load_date").agg(*(total.alias(name) for name, total in totals.items()))
 
 
+@scratch.scope()
 def clean_snapshots(
-    bronze: DataFrame, silver: Snapshots, load_dates: Collection[date], rules: CleaningRules = DEFAULT_RULES
+    bronze: DataFrame,
+    silver: Snapshots,
+    load_dates: Collection[date] | None = None,
+    rules: CleaningRules = DEFAULT_RULES,
 ) -> Cleaned:
-    """Clean the bronze lines of ``load_dates`` and replace their silver snapshots.
+    """Clean the bronze lines of ``load_dates``, or all, and replace their silver snapshots.
 
-    Fails, before writing anything, if one of the dates has no bronze lines.
+    Fails, before writing anything, if one of the dates has no bronze lines. Dates are cleaned in steps, a large one
+    alone and small ones together, so lines are shuffled once and only one step's lines are ever cached.
     """
-    with cached(classify(bronze.where(F.col("load_date").isin(*load_dates)), rules)) as classified:
-        report = sorted(quality_report(classified).collect())
-        if absent := sorted(set(load_dates) - {counts.load_date for counts in report}):
-            raise MissingDataError(f"bronze has no lines for {', '.join(map(str, absent))}")
-        lines = kept_lines(classified)
-        if len(load_dates) > 1:
-            # Deduplication has mixed the dates. Ranges part them again, in even shares however large one is.
-            lines = lines.repartitionByRange("load_date", "line_id")
-        written = silver.write(lines, load_dates)
+    chosen = bronze if load_dates is None else bronze.where(F.col("load_date").isin(*load_dates))
+    per_task = chosen.groupBy("load_date", F.spark_partition_id().alias("task")).count()
+    census = per_task.groupBy("load_date").agg(F.sum("count"), F.count("*"), F.max("task") + 1)
+    census = sorted(census.toDF("load_date", "lines", "tasks", "all_tasks").collect())
+    if absent := sorted(set(load_dates or ()) - {load.load_date for load in census}):
+        raise MissingDataError(f"bronze has no lines for {', '.join(map(str, absent))}")
+
+    steps = _steps(census)
+    tasks_read = sum(max(load.tasks for load in step) for step in steps)
+    if tasks_read > _MAX_SCANS * max((load.all_tasks for load in census), default=0) + len(steps):
+        # The dates lie mixed, so every step would read them all.
+        chosen = write_folder(chosen, scratch.new_folder(silver.spark, "bronze-by-date"), ["load_date"]).rows
+
+    report = []
+    for step in steps:
+        dates = [load.load_date for load in step]
+        with cached(classify(chosen.where(F.col("load_date").isin(dates)), rules)) as classified:
+            report += sorted(quality_report(classified).collect())
+            writers = math.ceil(sum(load.lines for load in step) / _LINES_PER_WRITER)
+            silver.write(kept_lines(classified).coalesce(writers), dates)
     for counts in report:
         log.info("cleaned %s", ", ".join(f"{name}={value}" for name, value in counts.asDict().items()))
-    return Cleaned(written.rows, report)
+    return Cleaned(silver.read_as(clean_lines(bronze, rules).schema, [load.load_date for load in census]), report)
+
+
+def _steps(loads: Sequence[Row]) -> list[list[Row]]:
+    """Consecutive loads that have at most ``LINES_PER_STEP`` lines together, or one that has more."""
+    steps, room = [], 0
+    for load in loads:
+        if load.lines > room:
+            steps.append([])
+            room = LINES_PER_STEP
+        steps[-1].append(load)
+        room -= load.lines
+    return steps

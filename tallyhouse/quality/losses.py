@@ -14,15 +14,16 @@ from tallyhouse.operators.dedup import collapse_copies
 from tallyhouse.operators.filters import where_computed
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.plans.cleaning import (
-    COPY_KEY,
     DEFAULT_RULES,
     classify,
+    copy_key,
     is_comparable,
     outcome,
     with_numbers,
     with_times,
 )
 from tallyhouse.sources import scratch
+from tallyhouse.sources.csv_files import extra_of
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 
 log = logging.getLogger(__name__)
@@ -32,10 +33,18 @@ _TYPED_FIELDS = ("quantity", "invoice_date", "price")
 
 def dropped_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every line that cleaning drops, with its raw values, the ``rule`` it broke and, for a copy, the first line."""
-    timed = with_times(bronze.withColumn("raw", F.struct(*_TYPED_FIELDS)), rules)
-    repeated = collapse_copies(timed, COPY_KEY, "line_id").where(F.col("copies") > 1)
+    key = copy_key(bronze)
+    timed = with_times(bronze.withColumn("raw", F.struct(*_TYPED_FIELDS)), rules).withColumn("hash", F.xxhash64(*key))
+    # Hashes narrow the search; only the lines that share one are compared field by field.
+    shared = scratch.stage(timed.groupBy("hash").count().where(F.col("count") > 1), "shared-hashes")
+    judged = with_numbers(look_up(timed, Lookup(shared, ["hash"], row_count="count")))
+    suspects = where_computed(judged, F.col("count").isNotNull() | (outcome(rules) != "kept"))
+    raw_numbers = {name: F.col("raw")[name] for name in ("quantity", "price")}
+    suspects = scratch.stage(suspects.withColumns(raw_numbers), "suspect-lines")
+
+    repeated = collapse_copies(suspects, key, "line_id").where(F.col("copies") > 1)
     firsts = scratch.stage(repeated.withColumnRenamed("line_id", "first_line_id"), "first-copies")
-    typed = with_numbers(look_up(timed, Lookup(firsts, COPY_KEY, match_nulls=True, row_count="copies")))
+    typed = with_numbers(look_up(suspects, Lookup(firsts, key, match_nulls=True, row_count="copies")))
 
     is_copy = is_comparable(rules) & (F.col("line_id") > F.col("first_line_id"))
     classified = typed.select(
@@ -44,6 +53,7 @@ def dropped_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         F.when(is_copy, "duplicate").otherwise(outcome(rules)).alias("rule"),
         F.when(is_copy, F.col("first_line_id")).alias("duplicate_of"),
         *(F.col("raw")[name].alias(name) if name in _TYPED_FIELDS else name for name in FIELDS),
+        *extra_of(bronze),
     )
     return where_computed(classified, F.col("rule") != "kept")
 
@@ -51,7 +61,7 @@ def dropped_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 @scratch.scope()
 def log_dropped_lines(bronze: DataFrame, target: Snapshots, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Store :func:`dropped_lines` by load date. A load that is clean by now gets an empty log."""
-    written = target.write(dropped_lines(bronze, rules), load_dates_of(bronze))
+    written = target.write_clustered(dropped_lines(bronze, rules), load_dates_of(bronze))
     log.info("logged %d dropped lines in %s", written.row_count, target.root)
     return written.rows
 

@@ -44,7 +44,12 @@ def duplicate_groups(bronze: DataFrame) -> DataFrame:
 
 def resent(bronze: DataFrame) -> DataFrame:
     """Lines that an earlier load had delivered already, with the first delivery of each."""
-    lines = where_computed(with_times(bronze), is_comparable())
+    hashed = where_computed(with_times(bronze), is_comparable()).withColumn("hash", F.xxhash64(*FIELDS))
+    # Hashes narrow the search to what came in two loads; only those lines are compared field by field.
+    spans_loads = (F.min("load_date") < F.max("load_date")).alias("spans_loads")
+    shared = hashed.groupBy("hash").agg(F.count("*").alias("count"), spans_loads).where("spans_loads")
+    suspects = look_up(hashed, Lookup(scratch.stage(shared, "shared-hashes"), ["hash"], "inner", row_count="count"))
+    lines = scratch.stage(suspects, "suspect-lines")
     deliveries = lines.groupBy(*FIELDS).agg(
         F.min(F.struct("load_date", "line_id")).alias("first"), F.count("*").alias("copies")
     )
