@@ -64,21 +64,22 @@ class Dimension:
         unknown = join_null_safe(self.first_seen(lines), self.lowest_keys(stored), [self.natural_key], "left_anti")
         return stored.unionByName(self.key_after(stored, unknown).drop(self.position), allowMissingColumns=True)
 
-    def absorb(self, built: DataFrame, lines: DataFrame) -> DataFrame:
-        """Extend the result of :meth:`build` by ``lines``, which may precede those it was built from.
-
-        A member keeps its key, but takes the attributes of an earlier line than its first so far.
-        """
-        on = [self.natural_key]
-        arrivals = scratch.stage(self.first_seen(lines), f"arriving-{self.name}s")
-        sightings = union_all([join_null_safe(built, arrivals, on, "left_semi"), arrivals])
-        touched = sightings.groupBy(self.natural_key).agg(
+    def earliest(self, sightings: DataFrame) -> DataFrame:
+        """One row per member: its key, and the position and attributes of its earliest sighting."""
+        return sightings.groupBy(self.natural_key).agg(
             *(F.min(name).alias(name) for name in (self.key, self.position)),
             *(F.min_by(name, self.position).alias(name) for name in self.attributes),
         )
-        touched, is_new = scratch.stage(touched, f"touched-{self.name}s"), F.col(self.key).isNull()
-        added = self.key_after(built, touched.where(is_new).drop(self.key))
-        return union_all([join_null_safe(built, arrivals, on, "left_anti"), touched.where(~is_new), added])
+
+    def changes(self, sightings: DataFrame, lines: DataFrame) -> DataFrame:
+        """The sightings that ``lines`` add: new members under the next keys, and known ones on an earlier line."""
+        on = [self.natural_key]
+        arrivals = scratch.stage(self.first_seen(lines), f"arriving-{self.name}s")
+        known = self.earliest(join_null_safe(sightings, arrivals, on, "left_semi"))
+        known = known.select(*on, self.key, F.col(self.position).alias("_known_since"))
+        touched = scratch.stage(join_null_safe(arrivals, known, on, "left"), f"touched-{self.name}s")
+        added = self.key_after(sightings, touched.where(F.col(self.key).isNull()).drop(self.key))
+        return union_all([touched.where(F.col(self.position) < F.col("_known_since")), added]).drop("_known_since")
 
     def upsert(self, stored: DataFrame, lines: DataFrame, batch: str) -> DataFrame:
         """Overwrite stored attributes with incoming ones and add unknown members; stored keys never change.

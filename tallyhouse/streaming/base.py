@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 from typing import Any
 
@@ -12,20 +12,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.functions.encodings import standard_name
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources import filesystem, scratch
 from tallyhouse.sources.parquet import cluster_by, no_rows, write_partitions
 from tallyhouse.sources.tables import required_source
 
+BATCHES_PER_BASE = 64
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
-    """The files at ``path``, present and future, as a stream under a declared schema."""
+    """The files at ``path``, present and future, as a stream under a declared schema.
+
+    A batch takes ``files_per_batch`` files, or else about one full split for each shuffle partition. So a backlog
+    is worked off in steps that fit the cluster, and a failure repeats one step at most.
+    """
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a glob, so a single file is named by a glob of one.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    batch_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() * shuffle_width(spark)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     with required_source(path):
         return spark.readStream.load(path, file_format, schema, **options)
 
@@ -35,7 +44,7 @@ def watch_csv_folder(spark: SparkSession, path: str, encoding: str, files_per_ba
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return read_stream(spark, path, schema, files_per_batch, "binaryFile").select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(encoding).alias("file_encoding"),
+        F.lit(standard_name(encoding)).alias("file_encoding"),
         F.col("content").alias("file_bytes"),
     )
 
@@ -100,3 +109,40 @@ class BatchTable:
         with_batch = StructType([*self.schema, StructField("batch", LongType())])
         rows = self.spark.read.schema(with_batch).option("basePath", self.root).parquet(*present)
         return (rows if before_batch is None else rows.where(F.col("batch") < before_batch)).select(*self.schema.names)
+
+
+class ChangeLog:
+    """Keyed state that a batch extends by its changes alone. ``fold`` reduces any entries to one row per key.
+
+    Every ``batches_per_base`` batches, the folded state is stored in place of the changes. Reading starts from the
+    last such base, so its cost does not grow with the age of the stream.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        batches_per_base: int = BATCHES_PER_BASE,
+    ) -> None:
+        self.table = BatchTable(spark, root, schema)
+        self.fold = fold
+        self.batches_per_base = batches_per_base
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changes of one batch."""
+        if batch_id % self.batches_per_base == 0:
+            changes = self.fold(self.entries(batch_id).unionByName(changes))
+        self.table.append(changes, batch_id)
+
+    def entries(self, before_batch: int | None = None) -> DataFrame:
+        """What folds into the present state, or into that before a batch."""
+        table = self.table
+        stored = map(int, filesystem.suffixes(table.spark, table.root, "batch="))
+        batches = [batch for batch in stored if before_batch is None or batch < before_batch]
+        base = max((batch for batch in batches if batch % self.batches_per_base == 0), default=0)
+        folders = [f"{table.root}/batch={batch}" for batch in batches if batch >= base]
+        if not folders:
+            return no_rows(table.spark, table.schema)
+        return table.spark.read.schema(table.schema).parquet(*folders)

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import CleaningRules
+from tallyhouse.functions.encodings import standard_name
 from tallyhouse.model import FIELDS, HEADER
 from tallyhouse.operators.filters import where_computed
 from tallyhouse.plans.cleaning import COPY_KEY, DEFAULT_RULES, outcome, with_numbers, with_times
 from tallyhouse.plans.landing import text_lines
 from tallyhouse.session import cached
+from tallyhouse.sources import scratch
 from tallyhouse.sources.csv_files import DEFAULT_ENCODING, is_sound, open_files
 from tallyhouse.sources.snapshots import load_dates_of
 from tallyhouse.streaming.base import BatchTable, StreamJob
@@ -39,7 +41,7 @@ class FileLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, default_encoding: str = DEFAULT_ENCODING) -> None:
         super().__init__(spark, root)
-        self.default_encoding = default_encoding
+        self.default_encoding = standard_name(default_encoding)
         self.landed = BatchTable(spark, f"{root}/landed", _LANDED_SCHEMA)
         self.deliveries = BatchTable(spark, f"{root}/deliveries", _DELIVERIES_SCHEMA)
 
@@ -50,8 +52,12 @@ class FileLanding(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         seen = self.deliveries.read(before_batch=batch_id).select("digest")
-        with cached(batch.dropDuplicates(["digest"]).join(seen, "digest", "left_anti")) as new_files:
-            delivery = open_files(new_files, HEADER)
+        # The new files are chosen by their digests alone. A batch's splits are fixed, so its rows keep their places.
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        firsts = placed.groupBy("digest").agg(F.min("place").alias("place")).join(seen, "digest", "left_anti")
+        chosen = placed.join(scratch.stage(firsts.select("place"), "new-files"), "place", "left_semi")
+        with cached(chosen.drop("place")) as new_files:
+            delivery = open_files(new_files, HEADER, self.default_encoding)
             manifest = delivery.manifest.withColumn("file_bytes", F.when(~is_sound(), F.col("file_bytes")))
             files = self.deliveries.append(manifest, batch_id, largest=F.max("data_records"))
             landed = self.landed.append(text_lines(delivery.balanced_records(files["largest"])), batch_id)

@@ -15,12 +15,15 @@ from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.facts import attach_keys, lowest_keys
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources import scratch
-from tallyhouse.sources.published import Table
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming.base import BatchTable, StreamJob
+from tallyhouse.streaming.base import BatchTable, ChangeLog, StreamJob
 
 log = logging.getLogger(__name__)
 
+_MEMBER_SCHEMAS = {
+    CUSTOMER: "customer_id string, customer_key bigint, line_id bigint, country string",
+    PRODUCT: "product_id string, product_key bigint, line_id bigint, description string, price double",
+}
 _FACT_SCHEMA = (
     "line_id bigint, load_date date, date_key bigint, customer_key bigint, product_key bigint, "
     "quantity double, price double, line_total double"
@@ -30,12 +33,15 @@ _FACT_SCHEMA = (
 class DimensionUpsert(StreamJob):
     """Keeps the customer and product dimensions. A key never changes; attributes follow the lowest line seen.
 
-    A replayed batch finds its members present and its lines no lower than theirs, so it changes nothing.
+    A batch writes only the members that it adds or changes. It reads only earlier batches, so a replay is harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.tables = {dimension: Table(spark, f"{root}/{dimension.name}s") for dimension in (CUSTOMER, PRODUCT)}
+        self.tables = {
+            dimension: ChangeLog(spark, f"{root}/{dimension.name}s", schema, dimension.earliest)
+            for dimension, schema in _MEMBER_SCHEMAS.items()
+        }
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         used = (column for dimension in self.tables for column in (dimension.source_column, *dimension.attributes))
@@ -43,11 +49,11 @@ class DimensionUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as lines:
-            concurrently(self.spark, *(partial(self._merge, dimension, lines) for dimension in self.tables))
+            concurrently(self.spark, *(partial(self._merge, dimension, lines, batch_id) for dimension in self.tables))
 
     def read(self) -> DataFrame:
         return union_all(
-            table.read().select(
+            table.fold(table.entries()).select(
                 F.lit(dimension.name).alias("dimension"),
                 F.col(dimension.position).alias("first_line_id"),
                 F.col(dimension.key).alias("member_key"),
@@ -57,9 +63,9 @@ class DimensionUpsert(StreamJob):
             for dimension, table in self.tables.items()
         )
 
-    def _merge(self, dimension: Dimension, lines: DataFrame) -> None:
+    def _merge(self, dimension: Dimension, lines: DataFrame, batch_id: int) -> None:
         table = self.tables[dimension]
-        table.replace(dimension.absorb(table.read(), lines) if table.exists() else dimension.build(lines))
+        table.append(dimension.changes(table.entries(batch_id), lines), batch_id)
 
 
 class FactLoad(StreamJob):

@@ -1,4 +1,4 @@
-"""Running totals. Spark keeps them as checkpointed state, and each batch publishes them anew."""
+"""Running totals, which each batch publishes anew."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import revenue
 from tallyhouse.model import sale_day
+from tallyhouse.operators.lookup import join_null_safe
 from tallyhouse.operators.ordering import top_rows
 from tallyhouse.plans.cleaning import outcome, with_numbers, with_times
 from tallyhouse.reports.sales import most_units_first, units_by_product, units_by_product_key
+from tallyhouse.session import small_table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.published import Table
-from tallyhouse.streaming.base import StreamJob
+from tallyhouse.streaming.base import ChangeLog, StreamJob
 
 # The count column of each outcome of cleaning.
 _OUTCOME_COUNTS = {
@@ -20,12 +23,15 @@ _OUTCOME_COUNTS = {
     "invalid_measure": "invalid_measures",
     "kept": "passed_rows",
 }
+_PRODUCT, _UNITS = ("product_id", "description"), "total_units_sold"
+_UNITS_SCHEMA = "product_id string, description string, total_units_sold bigint"
 
 
 class RunningTotals(StreamJob):
-    """A streaming aggregation whose whole result replaces a table after each batch."""
+    """A small result that replaces a table after each batch. Before the first, it has its ``schema`` but no rows."""
 
     output_mode = "complete"
+    schema: str
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
@@ -35,12 +41,14 @@ class RunningTotals(StreamJob):
         self.totals.replace(batch)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read() if self.totals.exists() else small_table(self.spark, [], self.schema)
 
 
 class QualityCounts(RunningTotals):
     """Per load, the bronze lines so far by the first cleaning rule they break. Copies count each time."""
 
+    schema = ", ".join(["load_date date", *(f"{name} bigint" for name in ("input_rows", *_OUTCOME_COUNTS.values()))])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         classified = with_numbers(with_times(stream)).withColumn("outcome", outcome())
         counts = [F.count_if(F.col("outcome") == verdict).alias(name) for verdict, name in _OUTCOME_COUNTS.items()]
@@ -50,6 +58,8 @@ class QualityCounts(RunningTotals):
 class DailyRevenue(RunningTotals):
     """Lines, units and revenue per sale day and country. A late line corrects its own day."""
 
+    schema = "sale_day date, country string, line_count bigint, units double, revenue double"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(sale_day().alias("sale_day"), "country").agg(
             F.count("*").alias("line_count"), F.sum("quantity").alias("units"), revenue().alias("revenue")
@@ -57,16 +67,33 @@ class DailyRevenue(RunningTotals):
 
 
 class BestSellers(RunningTotals):
-    """The top products by units. Every product's total is kept, since any of them may yet rise to the top."""
+    """The top products by units.
+
+    Any product may yet rise to the top, so all totals are kept, in storage rather than in executors. A batch stores
+    what it adds, and ranks just the products that it touches against the leaders so far.
+    """
+
+    output_mode = "append"
+    schema = f"place int, {_UNITS_SCHEMA}"
 
     def __init__(self, spark: SparkSession, root: str, products: DataFrame, count: int = 10) -> None:
         super().__init__(spark, root)
         self.products = products
         self.count = count
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return units_by_product_key(stream)
+        self.units = ChangeLog(spark, f"{root}/units", _UNITS_SCHEMA, _summed)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ranked = top_rows(units_by_product(batch, self.products), self.count, most_units_first())
-        super().write_batch(ranked.select("place", "product_id", "description", "total_units_sold"), batch_id)
+        sold = units_by_product(units_by_product_key(batch), self.products)
+        added = scratch.stage_measured(sold, "units", any_fell=F.bool_or(F.col(_UNITS) < 0))
+        self.units.append(added.rows, batch_id)
+        entries = self.units.entries()
+        # Once a total falls, a product that the batch leaves alone can overtake it.
+        if not added.measures["any_fell"]:
+            contenders = added.rows.select(*_PRODUCT).union(self.read().select(*_PRODUCT))
+            entries = join_null_safe(entries, contenders, _PRODUCT, "left_semi")
+        ranked = top_rows(_summed(entries), self.count, most_units_first())
+        super().write_batch(ranked.select("place", *_PRODUCT, _UNITS), batch_id)
+
+
+def _summed(units: DataFrame) -> DataFrame:
+    return units.groupBy(*_PRODUCT).agg(F.sum(_UNITS).alias(_UNITS))

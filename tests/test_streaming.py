@@ -5,15 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.session import small_table
 from tallyhouse.sources.tables import SCHEMAS, InputTables
 from tallyhouse.specs import spec_sql
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.base import read_stream, watch_csv_folder
 from tallyhouse.streaming.ingest import FileLanding
-from tallyhouse.streaming.star import FactLoad
-from tallyhouse.streaming.totals import DailyRevenue
+from tallyhouse.streaming.star import DimensionUpsert, FactLoad
+from tallyhouse.streaming.totals import BestSellers, DailyRevenue
 from tests import brute_force
-from tests.support import HEADER_LINE, assert_same_rows, read_records, rows_of, run_sql, write_tables
+from tests.support import HEADER_LINE, assert_same_rows, read_records, rows_of, run_sql, settings, silver, write_tables
 
 
 def run_with_restarts(spark, query, table, source, folder):
@@ -103,3 +104,41 @@ def test_a_job_can_run_on_a_timer_over_a_single_file(spark, sample_data, tmp_pat
     running.processAllAvailable()
     running.stop()
     assert_same_rows(job.read(), run_sql(tables.data_dir, spec_sql(queries.stream_daily_revenue)))
+
+
+def test_a_large_backlog_is_taken_in_several_batches(spark, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.shuffle.partitions": "1"}):
+        cleaned = queries.stream_silver_cleaning(spark, odd_dir, str(tmp_path))
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 3
+    assert_same_rows(cleaned, run_sql(odd_dir, spec_sql(queries.stream_silver_cleaning)))
+
+
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("stream_")])
+def test_a_folder_without_files_gives_no_rows(spark, empty_dir, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    query = getattr(queries, name)
+    result = query(spark, str(tmp_path)).toArrow()
+    assert result.num_rows == 0
+    if sql := spec_sql(query):
+        assert result.schema.types == run_sql(empty_dir, sql).schema.types
+
+
+def test_a_batch_with_one_new_member_writes_only_that_one(spark, tmp_path):
+    job = DimensionUpsert(spark, str(tmp_path))
+    job.write_batch(silver(spark, *({"customer_id": f"C{number}"} for number in range(20))), 0)
+    job.write_batch(silver(spark, {"line_id": 50}, {"line_id": 51, "customer_id": "new"}), 1)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/customers/batch=1"), [("new", 21, 51, "UK")])
+    assert not (tmp_path / "products" / "batch=1").exists()
+
+
+def test_best_sellers_survive_compaction_and_a_leader_that_falls(spark, tmp_path):
+    products = small_table(spark, [(key, f"P{key}", None, None) for key in (1, 2, 3)], SCHEMAS["stored_products"])
+    job, leaders = BestSellers(spark, str(tmp_path), products, count=1), []
+    job.units.batches_per_base = 2
+    for batch_id, sold in enumerate([{1: 9, 2: 5}, {3: 4}, {3: 2}, {1: -8}, {2: 2}]):
+        facts = [(1, 1, key, quantity, 1.0) for key, quantity in sold.items()]
+        job.write_batch(small_table(spark, facts, SCHEMAS["stored_facts"]), batch_id)
+        leaders += rows_of(job.read().select("product_id", "total_units_sold"))
+    assert leaders == [("P1", 9), ("P1", 9), ("P1", 9), ("P3", 6), ("P2", 7)]
+    assert job.units.entries().count() == 3
