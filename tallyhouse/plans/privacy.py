@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import logging
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ConfigError
 from tallyhouse.functions.tokens import keyed_token
 from tallyhouse.operators.lookup import Lookup, look_up
-from tallyhouse.sources import filesystem, scratch
+from tallyhouse.sources import filesystem
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots
 
@@ -29,9 +31,12 @@ def split_personal_data(
 ) -> DataFrame:
     """Store ``lines`` with a token in place of ``column``, and return them as stored.
 
-    ``restricted`` gains a row per new token first, so a shared line can always be traced back.
+    ``restricted`` gains a row per new token first, so a shared line can always be traced back. Fails,
+    before writing anything, if ``secret`` does not reproduce the tokens that it holds already.
     """
-    token = keyed_token(lines.sparkSession, F.col(column), secret).alias(token_column)
+    token = keyed_token(lines.sparkSession, F.col(column).cast("string"), secret).alias(token_column)
+    if restricted.exists() and not restricted.read().where(token != F.col(token_column)).isEmpty():
+        raise ConfigError("this secret is not the one that the stored tokens were made with")
     links = lines.select(column).dropna().distinct().select(token, column)
     restricted.replace(links.union(restricted.read()).distinct() if restricted.exists() else links)
     return shareable.write(lines.select(*(token if name == column else name for name in lines.columns))).rows
@@ -45,16 +50,22 @@ def restore_personal_data(
     return restored.select(*(column if name == token_column else name for name in shared.columns))
 
 
-def session_secret(spark: SparkSession) -> bytes:
+def session_secret(spark: SparkSession, restricted_dir: str) -> bytes:
     """The secret in ``spark.tallyhouse.tokenSecret``.
 
-    Without the setting, a random secret is made once and kept in the shared folder, readable by its
-    owner only, so that reruns give the same tokens.
+    Without the setting, the restricted table keeps a generated secret beside it, readable by its owner only, so
+    that later runs give the same tokens wherever they start. Tables that one user begins from the same shared
+    folder begin with the same secret.
     """
     if configured := spark.conf.get(SECRET_SETTING, None):
         return configured.encode()
-    path = f"{scratch.shared_root(spark)}/tallyhouse/token-secret-{spark.sparkContext.sparkUser()}"
-    if not filesystem.exists(spark, path):
-        filesystem.create_private(spark, path, secrets.token_bytes(32))
-    log.warning("%s is not set; using the generated secret in %s", SECRET_SETTING, path)
-    return filesystem.read_bytes(spark, path)
+
+    def kept(path: str, initial: Callable[[], bytes]) -> bytes:
+        if not filesystem.exists(spark, path):
+            filesystem.create_private(spark, path, initial())
+        return filesystem.read_bytes(spark, path)
+
+    of_table = f"{restricted_dir}/_token_secret"
+    of_user = f"{scratch.shared_root(spark)}/tallyhouse/token-secret-{spark.sparkContext.sparkUser()}"
+    log.warning("%s is not set; using the generated secret in %s", SECRET_SETTING, of_table)
+    return kept(of_table, lambda: kept(of_user, secrets.token_bytes))

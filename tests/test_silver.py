@@ -2,16 +2,18 @@
 
 import pytest
 
-from tallyhouse.errors import MissingDataError
-from tallyhouse.plans import backfill, privacy
+from tallyhouse.errors import ConfigError, MissingDataError
+from tallyhouse.plans import backfill, cleaning, privacy
 from tallyhouse.plans.backfill import Backfill
 from tallyhouse.plans.cleaning import clean_lines, clean_snapshots
 from tallyhouse.plans.queries import personal_data_split
 from tallyhouse.quality.losses import log_dropped_lines
+from tallyhouse.session import cached
+from tallyhouse.sources import scratch
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 from tallyhouse.sources.tables import InputTables
-from tests.support import FEB, JAN, assert_same_rows, bronze, file_states, rows_of, silver
+from tests.support import FEB, JAN, assert_same_rows, bronze, file_states, plan_of, rows_of, silver, write_tables
 
 # Made up for the tests.
 SECRET, OTHER_SECRET = b"made-up secret", b"another made-up secret"
@@ -88,8 +90,38 @@ def test_tokens_depend_on_the_secret_and_links_outlive_their_load(spark, tmp_pat
     assert_same_rows(Table(spark, f"{tmp_path}/a/links").read(), [(january[0], "C1"), (january[1], "C2")])
 
 
-def test_a_configured_secret_wins_over_a_generated_one(spark):
+def test_a_configured_secret_wins_over_a_generated_one(spark, tmp_path):
     session = spark.newSession()
-    assert len(privacy.session_secret(session)) == 32
+    assert len(privacy.session_secret(session, str(tmp_path))) == 32
     session.conf.set(privacy.SECRET_SETTING, SECRET.decode())
-    assert privacy.session_secret(session) == SECRET
+    assert privacy.session_secret(session, str(tmp_path)) == SECRET
+
+
+def test_a_customer_keeps_one_token_across_scratch_folders(spark, tmp_path, monkeypatch):
+    for day in (JAN, FEB):
+        monkeypatch.setattr(scratch, "shared_root", lambda _, day=day: f"{tmp_path}/scratch-{day}")
+        data_dir = write_tables(tmp_path / str(day), silver_lines=rows_of(silver(spark, {"load_date": day})))
+        personal_data_split(spark, data_dir, f"{tmp_path}/split")
+    assert Snapshots(spark, f"{tmp_path}/split/shareable").read().select("customer_token").distinct().count() == 1
+
+    before = file_states(tmp_path / "split")
+    with pytest.raises(ConfigError, match="secret"):
+        personal_data_split(spark, data_dir, f"{tmp_path}/split", secret=SECRET)
+    assert file_states(tmp_path / "split") == before
+    assert "country_token" in personal_data_split(spark, data_dir, column="country", secret=SECRET).columns
+
+
+def test_large_loads_are_cleaned_one_by_one_with_one_shuffle_each(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    days = [JAN.replace(day=day) for day in range(1, 5)]
+    lines = bronze(spark, *({"load_date": day, "invoice": str(number // 2)} for number in range(32) for day in days))
+    held = []
+
+    def watched(rows):
+        held.append((load_dates_of(rows), plan_of(rows).count("Exchange")))
+        return cached(rows)
+
+    monkeypatch.setattr(cleaning, "LINES_PER_STEP", 40)
+    monkeypatch.setattr(cleaning, "cached", watched)
+    mixed = scratch.stage(lines.repartitionByRange(8, "line_id"), "mixed")
+    assert_same_rows(clean_snapshots(mixed, Snapshots(spark, str(tmp_path))).lines, clean_lines(lines))
+    assert held == [([day], 1) for day in days]
