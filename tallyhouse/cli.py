@@ -63,6 +63,11 @@ def _log_dropped(arguments: argparse.Namespace) -> None:
     stages.log_dropped(*_open(arguments), arguments.load_date)
 
 
+def _replay(arguments: argparse.Namespace) -> None:
+    """Restore the logged lines whose dates the lenient reader understands."""
+    stages.replay(*_open(arguments)).groupBy("outcome").count().show()
+
+
 def _create_tables(arguments: argparse.Namespace) -> None:
     """Create the declared tables, unless the warehouse exists."""
     stages.create_tables(*_open(arguments))
@@ -140,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
         stage.add_argument("--load-date", type=date.fromisoformat, nargs="+", help="the snapshots; all if omitted")
     command("create-tables", _create_tables)
     command("backfill", _backfill)
+    command("replay", _replay)
 
     command("report", _report).add_argument("--month", type=int, nargs=2, metavar=("YEAR", "MONTH"))
     sql = command("sql", _sql)

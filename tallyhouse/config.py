@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -11,10 +12,10 @@ from pathlib import Path
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import ConfigError
-from tallyhouse.functions.csv_text import ENCODINGS
-from tallyhouse.model import CUSTOMER, DEFAULT_DAY, FACT_KEYS, PRODUCT
+from tallyhouse.functions.encodings import standard_name
+from tallyhouse.model import CUSTOMER, DEFAULT_DAY, FACT_KEYS, LINE_COLUMNS, PRODUCT
 from tallyhouse.sources.csv_files import DEFAULT_ENCODING
-from tallyhouse.sources.declarations import declared_schema, working_name
+from tallyhouse.sources.declarations import declared_schema, require_fed, working_name
 
 Declarations = Mapping[str, Mapping[str, str]]
 
@@ -23,7 +24,7 @@ DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT = "Dim_Date", "Dim_Customer", "Dim_Pro
 # The warehouse's tables with their columns and types, unless the configuration declares them otherwise.
 DEFAULT_TABLES: Declarations = {
     DIM_DATE: {"DateKey": "int32", "InvoiceDate": "date", "Year": "int16", "Month": "int8", "Day": "int8"},
-    DIM_CUSTOMER: {"CustomerKey": "int32", "CustomerID": "string", "CustomerName": "string", "Country": "string"},
+    DIM_CUSTOMER: {"CustomerKey": "int32", "CustomerID": "string", "CustomerName": "string unfed", "Country": "string"},
     DIM_PRODUCT: {"ProductKey": "int32", "ProductID": "string", "Description": "string", "Price": "float64"},
     FACT: {
         "DateKey": "int32",
@@ -35,7 +36,17 @@ DEFAULT_TABLES: Declarations = {
     },
 }
 
-# The columns that hold the star together, which every declaration must keep.
+DAY_PARTS = ("year", "month", "day")
+
+# What a load can fill each table's columns from.
+FED_COLUMNS = {
+    DIM_DATE: ("date_key", "invoice_date", *DAY_PARTS),
+    DIM_CUSTOMER: (CUSTOMER.key, CUSTOMER.natural_key, *CUSTOMER.attributes),
+    DIM_PRODUCT: (PRODUCT.key, PRODUCT.natural_key, *PRODUCT.attributes),
+    FACT: (*FACT_KEYS, *LINE_COLUMNS, "line_total"),
+}
+
+# The columns that hold the star together, which every declaration must keep. A day's parts can stand for it.
 KEY_COLUMNS = {
     DIM_DATE: ("date_key", "invoice_date"),
     DIM_CUSTOMER: (CUSTOMER.key, CUSTOMER.natural_key),
@@ -65,19 +76,23 @@ class SourceSettings:
     """How deliveries are read.
 
     Attributes:
-        format: 'csv' for a CSV file, folder or glob; 'file_table' for a Parquet table with one file per row.
+        format: 'csv' for a CSV file, folder or glob; 'file_table' for a Parquet table with one file per row;
+            'block_table' for one with a block of a file's bytes per row.
         encoding: the encoding of files that do not declare one.
         unsound_files: 'skip' lands the sound files only; 'fail' stops the run.
+        extra_columns: 'refuse' makes a file with further columns unsound; 'keep' carries them through to silver.
     """
 
     format: str = "csv"
     encoding: str = DEFAULT_ENCODING
     unsound_files: str = "skip"
+    extra_columns: str = "refuse"
 
     def __post_init__(self) -> None:
-        _require_choice("source.format", self.format, "csv", "file_table")
-        _require_choice("source.encoding", self.encoding, *ENCODINGS)
+        _require_choice("source.format", self.format, "csv", "file_table", "block_table")
+        standard_name(self.encoding)
         _require_choice("source.unsound_files", self.unsound_files, "skip", "fail")
+        _require_choice("source.extra_columns", self.extra_columns, "refuse", "keep")
 
 
 @dataclass(frozen=True)
@@ -145,14 +160,19 @@ def load_config(path: str | Path) -> Config:
 
 
 def star_schemas(tables: Declarations) -> dict[str, StructType]:
-    """The schemas of the four tables. Raises unless ``tables`` declares a usable star."""
-    if tables.keys() != KEY_COLUMNS.keys():
-        raise ConfigError(f"declare exactly the tables {', '.join(KEY_COLUMNS)}, not {sorted(tables)}")
-    schemas = {name: declared_schema(name, columns) for name, columns in tables.items()}
-    types = {name: {working_name(column): kind for column, kind in tables[name].items()} for name in tables}
+    """The schemas of the four tables that a load fills. Raises unless all ``tables`` are usable and hold a star."""
+    declared = {name: declared_schema(name, columns) for name, columns in tables.items()}
+    if absent := [name for name in KEY_COLUMNS if name not in tables]:
+        raise ConfigError(f"the declarations lack {', '.join(absent)}")
+    if misnamed := [name for name in tables if not re.fullmatch(r"[^\W_]\w*", name)]:
+        raise ConfigError(f"a table's name must be a plain word, not {misnamed[0]!r}")
+    schemas = {name: declared[name] for name in KEY_COLUMNS}
+    types = {name: {working_name(column.name): column.dataType for column in schemas[name]} for name in schemas}
     for name, keys in KEY_COLUMNS.items():
-        if lacking := [key for key in keys if key not in types[name]]:
+        implied = ["invoice_date"] if types[name].keys() >= set(DAY_PARTS) else []
+        if lacking := [key for key in keys if key not in (*types[name], *implied)]:
             raise ConfigError(f"{name} must declare {', '.join(lacking)}")
+        require_fed(name, tables[name], FED_COLUMNS[name])
     for name, key in zip((DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT), FACT_KEYS, strict=True):
         if types[name][key] != types[FACT][key]:
             raise ConfigError(f"{name} and {FACT} must declare the same type for {key}")

@@ -11,22 +11,36 @@ from pyspark.sql import functions as F
 from tallyhouse.config import (
     DEFAULT_TABLES,
     DIM_CUSTOMER,
+    DIM_DATE,
     DIM_PRODUCT,
     FACT,
     Calendar,
     CleaningRules,
     Config,
+    Declarations,
     Paths,
     SourceSettings,
 )
-from tallyhouse.model import CUSTOMER, FACT_KEYS, HEADER, PRODUCT
+from tallyhouse.model import CUSTOMER, FACT_KEYS, FIELDS, HEADER, PRODUCT
 from tallyhouse.plans import cleaning, export, facts, landing, privacy, stages, warehouse
+from tallyhouse.plans.replay import QuarantineReplay
+from tallyhouse.quality.losses import log_dropped_lines
+from tallyhouse.session import concurrently
 from tallyhouse.sources import scratch
-from tallyhouse.sources.csv_files import open_files
+from tallyhouse.sources.csv_blocks import open_blocks
+from tallyhouse.sources.csv_files import EXTRA, open_files
 from tallyhouse.sources.published import Table, TableGroup
-from tallyhouse.sources.snapshots import Snapshots, load_dates_of
+from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import InputTables
 
+# A leaner star than the default one, and a table of promotions that no load fills.
+PROMOTIONS_MODEL: Declarations = {
+    **DEFAULT_TABLES,
+    DIM_DATE: {name: kind for name, kind in DEFAULT_TABLES[DIM_DATE].items() if name != "InvoiceDate"},
+    FACT: {name: kind for name, kind in DEFAULT_TABLES[FACT].items() if name != "Price"},
+    "Dim_Promotion": {"PromotionKey": "int32", "Name": "string", "StartsAt": "timestamp[s]"},
+}
+
 
 def warehouse_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take delivered CSV files all the way to a published star, as the nightly run does.
@@ -55,7 +69,7 @@ def silver_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     bronze = InputTables(spark, data_dir).bronze
     silver = Snapshots(spark, output_dir or scratch.new_folder(spark, "silver"))
-    return cleaning.clean_snapshots(bronze, silver, load_dates_of(bronze)).lines
+    return cleaning.clean_snapshots(bronze, silver).lines
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +127,7 @@ def warehouse_literal_mode(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_dir or scratch.new_folder(spark, "literal-load")
     bronze = InputTables(spark, data_dir).bronze
     rules = CleaningRules(missing_invoice="keep")
-    cleaned = cleaning.clean_snapshots(bronze, Snapshots(spark, f"{root}/silver"), load_dates_of(bronze), rules)
+    cleaned = cleaning.clean_snapshots(bronze, Snapshots(spark, f"{root}/silver"), rules=rules)
     target = warehouse.Warehouse(spark, f"{root}/warehouse", calendar=Calendar(match="timestamp"))
     return target.refresh(cleaned.lines).star.facts.drop("line_total")
 
@@ -140,7 +154,13 @@ def star_flat_export(spark: SparkSession, data_dir: str, output_dir: str | None
     return export.export_flat(InputTables(spark, data_dir).star, target).rows
 
 
-def personal_data_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def personal_data_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    column: str = "customer_id",
+    secret: bytes | None = None,
+) -> DataFrame:
     """Make silver safe to share by swapping customer ids for keyed tokens.
 
     Returns the shareable lines. Only the restricted table, stored apart from them, leads back to an id.
@@ -148,7 +168,52 @@ def personal_data_split(spark: SparkSession, data_dir: str, output_dir: str | No
     root = output_dir or scratch.new_folder(spark, "split")
     return privacy.split_personal_data(
         InputTables(spark, data_dir).silver,
-        privacy.session_secret(spark),
+        privacy.session_secret(spark, f"{root}/personal_data") if secret is None else secret,
         shareable=Snapshots(spark, f"{root}/shareable"),
         restricted=Table(spark, f"{root}/personal_data"),
+        column=column,
+        token_column=f"{column.removesuffix('_id')}_token",
+    )
+
+
+def flexible_source_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land and clean large exports as their senders wrote them, in any known encoding and with any further columns.
+
+    Returns the silver lines with their file and position, and the names and texts of their further columns.
+    """
+    root = output_dir or scratch.new_folder(spark, "flexible-load")
+    bronze, silver, file_log = (Snapshots(spark, f"{root}/{name}") for name in ("bronze", "silver", "file_log"))
+    with scratch.scope():
+        delivery = open_blocks(InputTables(spark, data_dir).blocks, HEADER, extra_columns=True)
+        landed = landing.land(delivery, bronze, file_log)
+    lines = cleaning.clean_snapshots(landing.with_line_ids(landed.rows), silver).lines
+    further = (F.col(EXTRA)[part].alias(f"extra_{part}s") for part in ("name", "value"))
+    return lines.select(*landing.source_position(), "load_date", *FIELDS, *further)
+
+
+def declared_model_deployment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tables: Declarations = PROMOTIONS_MODEL
+) -> DataFrame:
+    """Set up every table of a declared model, load its star, and show what is stored.
+
+    Returns a row per stored column with its type and its counts of rows and nulls. Tables beyond the star stay empty.
+    """
+    target = warehouse.Warehouse(spark, output_dir or scratch.new_folder(spark, "deployment"), tables)
+    target.create_tables()
+    target.refresh(InputTables(spark, data_dir).silver)
+    return target.inventory()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Win back the sales whose hand-typed dates strict cleaning cannot read, without counting one twice.
+
+    Returns each line that was quarantined for its date, with its time and whether it was restored to silver.
+    """
+    root = output_dir or scratch.new_folder(spark, "replay")
+    lines = InputTables(spark, data_dir).keyed
+    job = QuarantineReplay(*(Snapshots(spark, f"{root}/{name}") for name in ("silver", "quarantine", "replayed")))
+    concurrently(
+        spark, lambda: cleaning.clean_snapshots(lines, job.silver), lambda: log_dropped_lines(lines, job.quarantine)
     )
+    job.run(lines)
+    return job.outcomes()

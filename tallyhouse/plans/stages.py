@@ -19,9 +19,11 @@ from tallyhouse.errors import ConfigError, MissingDataError
 from tallyhouse.model import HEADER, Star
 from tallyhouse.plans import cleaning, landing
 from tallyhouse.plans.backfill import Backfill
+from tallyhouse.plans.replay import QuarantineReplay
 from tallyhouse.plans.warehouse import Refresh, Warehouse
 from tallyhouse.quality.losses import log_dropped_lines
 from tallyhouse.sources import scratch
+from tallyhouse.sources.csv_blocks import open_blocks
 from tallyhouse.sources.csv_files import Delivery, open_files
 from tallyhouse.sources.csv_folder import open_folder
 from tallyhouse.sources.snapshots import Snapshots
@@ -59,9 +61,8 @@ def land(spark: SparkSession, config: Config, load_date: date | None = None) ->
 @_stage("clean")
 def clean(spark: SparkSession, config: Config, load_dates: Collection[date] | None = None) -> cleaning.Cleaned:
     """Clean the bronze snapshots of ``load_dates``, or all, into silver."""
-    bronze = Snapshots(spark, config.paths.bronze)
-    chosen = bronze.load_dates() if load_dates is None else load_dates
-    lines = landing.with_line_ids(bronze.read(chosen))
+    chosen = Snapshots(spark, config.paths.bronze).load_dates() if load_dates is None else load_dates
+    lines = _bronze_lines(spark, config, chosen)
     return cleaning.clean_snapshots(lines, Snapshots(spark, config.paths.silver), chosen, config.cleaning)
 
 
@@ -69,19 +70,28 @@ def clean(spark: SparkSession, config: Config, load_dates: Collection[date] | No
 def backfill(spark: SparkSession, config: Config) -> list[date]:
     """Like :func:`clean`, but only for the dates that no earlier backfill has finished. Returns those."""
     job = Backfill(Snapshots(spark, config.paths.silver), f"{config.paths.logs}/backfill", config.cleaning)
-    return job.run(landing.with_line_ids(Snapshots(spark, config.paths.bronze).read()))
+    return job.run(_bronze_lines(spark, config))
 
 
 @_stage("log-dropped")
 def log_dropped(spark: SparkSession, config: Config, load_dates: Collection[date] | None = None) -> DataFrame:
     """Store, with the logs, the raw lines that cleaning drops from the snapshots of ``load_dates``, or from all."""
-    lines = landing.with_line_ids(Snapshots(spark, config.paths.bronze).read(load_dates))
+    lines = _bronze_lines(spark, config, load_dates)
     return log_dropped_lines(lines, Snapshots(spark, f"{config.paths.logs}/dropped_lines"), config.cleaning)
 
 
+@_stage("replay")
+def replay(spark: SparkSession, config: Config) -> DataFrame:
+    """Restore to silver those lines of :func:`log_dropped` that are sound once their date is read leniently."""
+    logs = (Snapshots(spark, f"{config.paths.logs}/{name}") for name in ("dropped_lines", "replayed_lines"))
+    job = QuarantineReplay(Snapshots(spark, config.paths.silver), *logs)
+    job.run(_bronze_lines(spark, config))
+    return job.outcomes()
+
+
 @_stage("create-tables")
 def create_tables(spark: SparkSession, config: Config) -> bool:
-    """Create the declared tables unless the warehouse exists."""
+    """Create the declared tables that do not exist yet."""
     return open_warehouse(spark, config).create_tables()
 
 
@@ -114,11 +124,22 @@ def open_warehouse(spark: SparkSession, config: Config) -> Warehouse:
     return Warehouse(spark, config.paths.warehouse, config.tables, config.calendar)
 
 
+def _bronze_lines(spark: SparkSession, config: Config, load_dates: Collection[date] | None = None) -> DataFrame:
+    landed = Snapshots(spark, config.paths.bronze).read(load_dates, config.source.extra_columns == "keep")
+    return landing.with_line_ids(landed, file_ids_per_load=config.source.format == "csv")
+
+
 def _open_source(spark: SparkSession, config: Config, load_date: date | None) -> Delivery:
-    if config.source.format == "file_table":
-        files = read_table(spark, config.paths.source, SCHEMAS["invoice_files"])
-        chosen = files.where(F.col("load_date") == load_date) if load_date else files
-        return open_files(chosen, HEADER, config.source.encoding)
+    source, extra_columns = config.source, config.source.extra_columns == "keep"
+
+    def table(name: str) -> DataFrame:
+        rows = read_table(spark, config.paths.source, SCHEMAS[name])
+        return rows.where(F.col("load_date") == load_date) if load_date else rows
+
+    if source.format == "file_table":
+        return open_files(table("invoice_files"), HEADER, source.encoding, extra_columns)
+    if source.format == "block_table":
+        return open_blocks(table("file_blocks"), HEADER, extra_columns)
     if load_date is None:
         raise ConfigError("landing CSV files needs a load date")
-    return open_folder(spark, config.paths.source, load_date, HEADER, config.source.encoding)
+    return open_folder(spark, config.paths.source, load_date, HEADER, source.encoding, extra_columns=extra_columns)

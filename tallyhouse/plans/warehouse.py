@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.config import (
+    DAY_PARTS,
     DEFAULT_TABLES,
     DIM_CUSTOMER,
     DIM_DATE,
@@ -30,12 +31,20 @@ from tallyhouse.model import CUSTOMER, DEFAULT_DAY, FACT_KEYS, PRODUCT, Dimensio
 from tallyhouse.operators.calendar import days_between
 from tallyhouse.operators.checks import require_unique
 from tallyhouse.operators.dimensions import Dimension
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.facts import attach_keys
 from tallyhouse.session import concurrently
 from tallyhouse.sources import scratch
-from tallyhouse.sources.declarations import has_misfits, require_fit, with_working_names, write_declared
+from tallyhouse.sources.declarations import (
+    declared_schema,
+    describe,
+    has_misfits,
+    require_fit,
+    with_working_names,
+    write_declared,
+)
 from tallyhouse.sources.parquet import Written, no_rows
-from tallyhouse.sources.published import Draft, TableGroup
+from tallyhouse.sources.published import Draft, Table, TableGroup
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +71,10 @@ def date_dimension(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDAR) -
 
 
 class Warehouse:
-    """The four tables of the star under one root, stored under their declared names and types."""
+    """The declared tables under one root, stored under their declared names and types.
+
+    A load replaces the four tables of the star together. Any ``others`` are only created, for other jobs to fill.
+    """
 
     def __init__(
         self,
@@ -75,20 +87,35 @@ class Warehouse:
         self.tables = TableGroup(spark, root)
         self.schemas = star_schemas(tables)
         self.calendar = calendar
+        self._declared = tables
+        self.others = {name: Table(spark, f"{root}/others/{name}") for name in tables if name not in self.schemas}
 
     def create_tables(self) -> bool:
-        """Publish the declared tables without rows, unless the warehouse exists. Returns whether it did."""
-        if self.tables.exists():
-            return False
-        with self.tables.replacing() as draft:
-            writes = (partial(draft.write, name, no_rows(self.spark, schema)) for name, schema in self.schemas.items())
-            concurrently(self.spark, *writes)
-        log.info("created %s in %s", ", ".join(self.schemas), self.tables.root)
-        return True
+        """Publish, without rows, the declared tables that do not exist yet. Returns whether there were any."""
+
+        def empty(name: str) -> DataFrame:
+            return no_rows(self.spark, declared_schema(name, self._declared[name]))
+
+        created = [name for name, table in self.others.items() if not table.exists()]
+        concurrently(self.spark, *(partial(self.others[name].replace, empty(name)) for name in created))
+        if not self.tables.exists():
+            with self.tables.replacing() as draft:
+                concurrently(self.spark, *(partial(draft.write, name, empty(name)) for name in self.schemas))
+            created += self.schemas
+        if created:
+            log.info("created %s in %s", ", ".join(created), self.tables.root)
+        return bool(created)
+
+    def inventory(self) -> DataFrame:
+        """Every column of every stored table, with its type and its counts of rows and nulls."""
+        stored = dict(zip(self.schemas, self.tables.read_together(*self.schemas), strict=True))
+        stored |= {name: table.read() for name, table in self.others.items()}
+        return union_all(describe(name, table) for name, table in stored.items())
 
     def read(self) -> Star:
         """The published star."""
-        return Star(*map(with_working_names, self.tables.read_together(DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT)))
+        dates, *rest = map(with_working_names, self.tables.read_together(DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, FACT))
+        return Star(_with_day(dates), *rest)
 
     @scratch.scope()
     def refresh(self, lines: DataFrame) -> Refresh:
@@ -151,8 +178,17 @@ def publish_dimension(
         return _draft_dimension(draft, name, dimension.build(lines), star_schemas(tables)).rows
 
 
+def _with_day(dates: DataFrame) -> DataFrame:
+    """A calendar may be declared with only the parts of its days."""
+    if "invoice_date" in dates.columns:
+        return dates
+    return dates.withColumn("invoice_date", F.make_date(*DAY_PARTS))
+
+
 def _draft_dimension(draft: Draft, name: str, members: DataFrame, schemas: Mapping[str, StructType]) -> Written:
     written = write_declared(draft, name, members, schemas[name])
+    if name == DIM_DATE:
+        written = replace(written, rows=_with_day(written.rows))
     require_unique(written.rows, name, *KEY_COLUMNS[name])
     return written
 

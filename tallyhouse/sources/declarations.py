@@ -7,7 +7,7 @@ Jobs work with snake_case columns; a declaration may spell them as reporting too
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +28,43 @@ TYPES = {
     "date": T.DateType(),
     "timestamp[s]": T.TimestampNTZType(),
 }
+# After a type, this says that the column is meant to stay null.
+UNFED = " unfed"
 
 
 def declared_schema(table: str, columns: Mapping[str, str]) -> T.StructType:
-    """The schema for a mapping of column names to type names."""
+    """The schema for a mapping of column names to type names, each of which may be followed by ' unfed'."""
     if not columns:
         raise ConfigError(f"{table} declares no columns")
-    for name, type_name in columns.items():
-        if type_name not in TYPES:
-            raise ConfigError(f"{table}.{name} has the unknown type {type_name!r}; use one of {', '.join(TYPES)}")
-    return T.StructType([T.StructField(name, TYPES[type_name]) for name, type_name in columns.items()])
+    schema = T.StructType()
+    for name, declared in columns.items():
+        if (type_name := declared.removesuffix(UNFED)) not in TYPES:
+            raise ConfigError(f"{table}.{name} has the unknown type {declared!r}; use one of {', '.join(TYPES)}")
+        schema.add(name, TYPES[type_name])
+    return schema
+
+
+def require_fed(table: str, columns: Mapping[str, str], sources: Collection[str]) -> None:
+    """Raise if a declared column is not among the working names ``sources``, unless it is marked as unfed."""
+    if unfed := [name for name, kind in columns.items() if working_name(name) not in sources and UNFED not in kind]:
+        raise ConfigError(f"nothing feeds {', '.join(unfed)} in {table}; to keep it null, add '{UNFED}' to its type")
+
+
+def describe(name: str, stored: DataFrame) -> DataFrame:
+    """A row per column of a stored table: its place, its type as it would be declared, and its rows and nulls."""
+    type_names = {kind: type_name for type_name, kind in TYPES.items()}
+    columns = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(type_names.get(field.dataType, field.dataType.simpleString())).alias("stored_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(stored[position - 1].isNull()).alias("null_count"),
+        )
+        for position, field in enumerate(stored.schema, 1)
+    )
+    return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def working_name(declared: str) -> str:

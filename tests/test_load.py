@@ -32,8 +32,8 @@ C1005,A1,FRAME,-2,12/3/2009 10:00,2.50,C3,UK
 LITERAL = '[cleaning]\nmissing_invoice = "keep"\n[calendar]\nmatch = "timestamp"'
 
 
-def configure(folder, extra="", csv=INVOICES):
-    (folder / "source").write_bytes(csv.encode("latin1"))
+def configure(folder, extra="", csv=INVOICES, encoding="latin1"):
+    (folder / "source").write_bytes(csv.encode(encoding))
     paths = "".join(f'{name} = "{folder / name}"\n' for name in ("source", "bronze", "silver", "warehouse", "logs"))
     (folder / "warehouse.toml").write_text(f"[paths]\n{paths}{extra}")
     return str(folder / "warehouse.toml")
@@ -89,6 +89,29 @@ def test_a_later_load_adds_to_the_warehouse_or_stands_alone(spark, tmp_path):
     assert stages.run(spark, load_config(lenient), FEB, landed_only=True).facts.count() == 1
 
 
+def test_members_of_an_earlier_load_stay_as_first_seen(spark, tmp_path):
+    january = f"{HEADER_LINE}\n1,A,OLD A,1,12/1/2009,1,C1,UK\n2,B,OLD B,1,12/1/2009,2,C2,France"
+    february = f"{HEADER_LINE}\n3,B,NEW B,1,1/5/2010,9,C2,Spain\n4,C,NEW C,1,1/5/2010,3,C3,Italy"
+    stages.run(spark, load_config(configure(tmp_path, csv=january)), JAN)
+    for _ in range(2):
+        star = stages.run(spark, load_config(configure(tmp_path, csv=february)), FEB)
+        assert_same_rows(star.customers, [(1, "C1", None, "UK"), (2, "C2", None, "France"), (3, "C3", None, "Italy")])
+        assert_same_rows(star.products, [(1, "A", "OLD A", 1.0), (2, "B", "OLD B", 2.0), (3, "C", "NEW C", 3.0)])
+    assert spark.read.parquet(f"{tmp_path}/silver").select("line_id").distinct().count() == 4
+
+
+def test_another_encoding_a_ninth_column_and_a_fifth_table(spark, tmp_path):
+    settings = '[source]\nencoding = "Windows-1252"\nextra_columns = "keep"\n[tables.Dim_Shop]\nShopKey = "int16"'
+    csv = f"{HEADER_LINE},Channel\n1,A,€5 MUG,1,12/1/2009,5,C1,UK,web\n1,A,€5 MUG,1,1 Dec 2009,5,C1,UK,shop"
+    config = configure(tmp_path, settings, csv, "cp1252")
+    assert rows_of(stages.run(spark, load_config(config), JAN).products) == [(1, "A", "€5 MUG", 5.0)]
+    shops = stages.open_warehouse(spark, load_config(config)).others["Dim_Shop"].read()
+    assert shops.dtypes == [("ShopKey", "smallint")] and shops.isEmpty()
+
+    assert main(["log-dropped", "--config", config]) == main(["replay", "--config", config]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/silver").select("extra.value"), [(["web"],), (["shop"],)])
+
+
 def test_the_backfill_stage_keeps_its_progress_with_the_logs(spark, tmp_path):
     config = load_config(configure(tmp_path))
     stages.land(spark, config, JAN)
@@ -159,7 +182,9 @@ def test_the_example_configuration_shows_the_defaults():
         ("[tables.Dim_Date]", "declares no columns"),
         ('[tables.Dim_Date]\nDateKey = "int32"', "must declare invoice_date"),
         ('[tables.Dim_Date]\nDateKey = "int64"\nInvoiceDate = "date"', "same type"),
-        ('[tables.Dim_Shop]\nShopKey = "int32"', "exactly the tables"),
+        ('[tables.Dim_Shop]\nShopKey = "uuid"', "unknown type"),
+        ('[tables."../Shop"]\nShopKey = "int32"', "plain word"),
+        ('[tables.Dim_Product]\nProductKey = "int32"\nProductID = "string"\nUnitPrice = "float64"', "feeds UnitPrice"),
         ('[source]\nencoding = "ebcdic"', "source.encoding"),
         ("[calendar]\nlast_day = 1990-01-01", "calendar"),
         ("[cleaning]\ntrim = true", "trim"),
