@@ -19,6 +19,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import text_of
 from tallyhouse.llm.tasks import chunked_udf
 from tallyhouse.llm.words import Words, chain_hashes, hash_strings
+from tallyhouse.sources import scratch
 
 _CLASSES = (0, 1)
 _FEATURE = np.dtype([("bucket", "<u4"), ("weight", "<f4")])
@@ -86,6 +87,7 @@ def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
+    max_sample_bytes: int = 128 << 20,
     dimensions: int = 8,
     epochs: int = 3,
     min_steps: int = 3000,
@@ -99,17 +101,12 @@ def fit_classifier(
     Without any example, the classifier scores every text 0.5.
 
     Args:
-        max_examples: the bound on the sample, which is chosen by a hash of the id. Only the sample's features
-            are collected, at most 8 bytes per example and bucket and typically 15 kB per example.
+        max_examples: the bound on the sample, which is drawn in the order of a hash of the id.
+        max_sample_bytes: the sample also ends before its features, which are all that is collected, exceed this.
+            A web page has about 15 kB of them, and no text more than 8 bytes per bucket.
         min_steps: a small sample gets more than ``epochs`` passes, until about this many steps are taken.
     """
-    usable = labels.where(F.col("label").isin(*_CLASSES)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    distinct = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    sample = distinct.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(sample), "doc_id")
-    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    features = chunked_udf(subwords.averages, "binary", F.col("text")).alias("features")
-    examples = texts.select("doc_id", "label", features).toArrow().sort_by("doc_id")
+    examples = _sample(docs, labels, subwords, max_examples, max_sample_bytes, seed)
 
     random = np.random.default_rng(seed)
     output = random.normal(0, dimensions**-0.5, (len(_CLASSES), dimensions)).astype(np.float32)
@@ -145,6 +142,22 @@ def probability(model: Classifier, text: Column | str = "text") -> Column:
     return chunked_udf(kernel, "double", text_of(text))
 
 
+@scratch.scope()
+def _sample(docs: DataFrame, labels: DataFrame, subwords: Subwords, size: int, max_bytes: int, seed: int) -> pa.Table:
+    """The ``label`` and the ``features`` of the examples, in an order that no partitioning affects."""
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id"]
+    usable = labels.where(F.col("label").isin(*_CLASSES)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    drawn = usable.groupBy("doc_id").agg(F.min("label").cast("int").alias("label")).orderBy(*order).limit(size)
+    texts = docs.select("doc_id", text_of().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    features = chunked_udf(subwords.averages, "binary", F.col("text")).alias("features")
+    examples = scratch.stage(texts.select("doc_id", "label", features), "examples")
+
+    sizes = examples.select(*order, F.length("features")).toDF("draw", "doc_id", "bytes").toPandas()
+    surplus = sizes.doc_id[sizes.sort_values(["draw", "doc_id"]).bytes.cumsum().sort_index() > max_bytes]
+    return examples.where(~F.col("doc_id").isin(surplus.tolist())).toArrow().sort_by("doc_id")
+
+
 def _descend(model: Classifier, average: np.ndarray, label: int, rate: float) -> None:
     """One step on the cross-entropy of one example.
 

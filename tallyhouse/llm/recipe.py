@@ -78,7 +78,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
-def tokenizer_file(name: str, tokenizer_dir: str | None) -> Path:
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A vocabulary in ``tokenizer_dir`` or else ``$TOKENIZER_DIR``. Only the submitting machine needs the file."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:

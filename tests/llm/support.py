@@ -51,8 +51,8 @@ def odd_texts() -> list[str | None]:
         "One",
         "Two words",
         "I'm sure they'll say it's 42nd...  'Quoted' ''s\r\n\n  indented \n",
-        "no\xa0break em\x85next\x1cfile \x00 nul",
-        "ÉCOLE École 世界 \U0001f375‍\U0001f525 é İ <|endoftext|>",
+        "no\xa0break\u2003em\x85next\x1cfile \x00 nul",
+        "ÉCOLE École 世界 \U0001f375\u200d\U0001f525 e\u0301 İ <|endoftext|>",
         "la " * 70,
         "x" * 3000,
         prose(1),

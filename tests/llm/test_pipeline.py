@@ -1,5 +1,8 @@
 """The five stages in a row. The junk and the copies are made up for the tests."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 
 import corpus_pipeline
@@ -53,3 +56,13 @@ def test_stages_pass_odd_rows_and_clashing_columns_on(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_packing_list(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).isEmpty()
+
+
+def test_the_examples_in_the_guide_run(spark, tmp_path):
+    write_corpus(tmp_path, [(id_, prose(id_)) for id_ in range(20)])
+    guide = (Path(corpus_pipeline.__file__).parent / "docs" / "corpus.md").read_text("utf-8")
+    names = {}
+    exec("\n".join(re.findall(r"```python\n(.*?)```", guide, re.S)).replace('"data', f'"{tmp_path}'), names)
+    places = {(row.doc_id, row.sequence_id) for row in names["packing_list"].collect()}
+    assert len(places) == 20
+    assert {(id_, row.sequence_id) for row in names["sequences"].collect() for id_ in row.doc_ids} == places

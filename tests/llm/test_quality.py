@@ -9,7 +9,15 @@ import pytest
 from tallyhouse.llm import classifier, queries
 from tallyhouse.llm.line_rules import Rules, apply_rules
 from tallyhouse.session import small_table
-from tests.llm.support import assert_carried, documents, odd_texts, prose, read_documents, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    assert_carried,
+    documents,
+    odd_texts,
+    prose,
+    read_documents,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import plan_of, read_records, rows_of
 
 
@@ -53,6 +61,17 @@ def test_a_score_is_the_softmax_of_the_mean_vector(spark):
     assert_carried(result, "score")
 
 
+def test_the_sample_is_bounded_in_rows_and_in_bytes(spark):
+    docs = documents(spark, [(id_, f"only{id_:02}") for id_ in range(20)])
+    labels = small_table(spark, [(id_, id_ % 2) for id_ in range(20)], "doc_id bigint, label int")
+    # With n-grams longer than any word, a text has two features of 8 bytes: its word and the shared end.
+    options = {"subwords": classifier.Subwords(shortest=9, longest=9), "min_steps": 0}
+    by_rows = classifier.fit_classifier(docs, labels, max_examples=5, **options)
+    by_bytes = classifier.fit_classifier(docs, labels, max_sample_bytes=5 * 16, **options)
+    assert by_rows.embeddings.any(axis=1).sum() == 5 + 1
+    assert np.array_equal(by_rows.embeddings, by_bytes.embeddings)
+
+
 def test_the_rules_keep_good_documents_and_reject_junk(spark, corpus_dir, quality):
     verdicts = queries.line_rule_verdicts(spark, corpus_dir)
     assert "Exchange" not in plan_of(verdicts)
@@ -72,7 +91,8 @@ def test_failing_lines_go_first_and_then_the_loss_decides(spark):
     ]
     page = "\n".join([*frame[:3], repeated, "", article, repeated, *frame[3:]])
     texts = [article, page, "\n".join([*frame, "Only one sentence."])]
-    columns = ["kept", "base_failed", "n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines", "cleaned_text"]
+    counts = ["n_navigation_lines", "n_boilerplate_lines", "n_punctuation_lines"]
+    columns = ["kept", "base_failed", *counts, "cleaned_text"]
     assert rows_of(apply_rules(documents(spark, enumerate(texts))).select(*columns)) == [
         (True, False, 0, 0, 0, article),
         (True, False, 2, 2, 2, f"{repeated}\n\n{article}"),

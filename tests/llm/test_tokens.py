@@ -19,7 +19,15 @@ from tallyhouse.llm import bpe, queries, recipe
 from tallyhouse.llm.pretokenize import split_texts
 from tallyhouse.llm.wordpiece import PieceAutomaton, count_tokens
 from tallyhouse.llm.words import Words
-from tests.llm.support import assert_carried, documents, odd_texts, prose, read_documents, with_clashing_columns, words_of
+from tests.llm.support import (
+    assert_carried,
+    documents,
+    odd_texts,
+    prose,
+    read_documents,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_same_rows, plan_of, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,7 +56,7 @@ def greedy_count(word, beginnings, continuations):
 
 def varied_texts():
     random = Random(3)
-    scripts = "".join(chr(random.choice([random.randrange(0xD800), random.randrange(0xE000, 0x20000)])) for _ in range(9000))
+    scripts = "".join(map(chr, random.sample([*range(0xD800), *range(0xE000, 0x20000)], 9000)))
     long_slices = ["".join(random.choices(letters, k=700)) for letters in ("ab", "etaoin", "=-", " ", "01", "世界")]
     return [*(text or "" for text in odd_texts()), scripts, *long_slices]
 
@@ -114,7 +122,7 @@ def test_odd_rows_make_the_round_trip_with_their_offsets(spark, codec):
 def test_invalid_bytes_are_read_as_the_replacement_character(spark, codec):
     # The broken text is made up for the test.
     docs = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
-    assert rows_of(bpe.decode(bpe.encode(docs, codec), codec).select("decoded")) == [("a�b".encode(),)]
+    assert rows_of(bpe.decode(bpe.encode(docs, codec), codec).select("decoded")) == [("a\ufffdb".encode(),)]
 
 
 @settings(max_examples=400, deadline=None, database=None)
