@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +61,20 @@ def product_reach(lines: DataFrame) -> DataFrame:
 
 
 def line_value_quantiles(facts: DataFrame, dates: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per month, its number of facts and estimated percentiles of their value."""
-    quantiles = F.percentile_approx(line_total(), [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
-    months = with_sale_day(facts, dates).groupBy(*year_and_month("sale_day"))
-    return months.agg(
-        F.count("*").alias("line_count"),
-        *(quantiles[index].alias(f"p{percentile}") for index, percentile in enumerate(percentiles)),
+    """Per month, its number of facts and estimated percentiles of their value.
+
+    Each lane reduces its values to evenly spaced quantiles, which then stand for equal shares of its facts.
+    """
+    grid = F.lit((np.arange(_QUANTILE_ACCURACY) + 0.5) / _QUANTILE_ACCURACY)
+    lanes = with_sale_day(facts, dates).groupBy(*year_and_month("sale_day"), F.spark_partition_id() % _MERGE_LANES)
+    points = lanes.agg(
+        F.count("*").alias("weight"), F.percentile_approx(line_total(), grid, _QUANTILE_ACCURACY).alias("values")
+    ).select("year", "month", "weight", F.explode("values").alias("value"))
+    month, weight = Window.partitionBy("year", "month"), F.sum("weight")
+    ranked = points.withColumn("percent", 100 * weight.over(month.orderBy("value")) / weight.over(month))
+    return ranked.groupBy("year", "month").agg(
+        F.call_function("div", weight, F.lit(_QUANTILE_ACCURACY)).alias("line_count"),
+        *(F.min(F.when(F.col("percent") >= wanted, F.col("value"))).alias(f"p{wanted}") for wanted in percentiles),
     )
 
 
