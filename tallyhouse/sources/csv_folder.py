@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator
 from datetime import date
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,15 +24,15 @@ PIECE_BYTES = 4 << 20
 
 def open_folder(
     spark: SparkSession,
-    path: str,
-    load_date: date,
+    path: str | list[str],
+    load_date: date | None,
     names: Collection[str],
     encoding: str = DEFAULT_ENCODING,
     piece_bytes: int = PIECE_BYTES,
     extra_columns: bool = False,
 ) -> Delivery:
-    """The file, folder or glob ``path`` as the delivery of ``load_date``. ``file_id`` numbers the files by path."""
-    with required_source(path):
+    """The files, folders or globs ``path`` as the delivery of ``load_date``. ``file_id`` numbers files by path."""
+    with required_source(str(path)):
         lines = spark.read.text(path, lineSep="\n")
     charset = encodings.standard_name(encoding)
     chunks = pinned(_read_chunks(lines, piece_bytes))
@@ -41,7 +41,7 @@ def open_folder(
         pieces = whole_lines(chunks.withColumn("encoding", F.lit(charset)), read_by_line=True)
     else:
         pieces = chunks.select("file", "piece", encodings.decode_text(F.col("content"), F.lit(charset)).alias("text"))
-    files = _listed_files(lines).withColumns({"file_name": F.col("file"), "load_date": F.lit(load_date)})
+    files = _listed_files(lines).withColumns({"file_name": F.col("file"), "load_date": F.lit(load_date).cast("date")})
     return open_pieces(number_rows(files, "file_id", ["file"]), pieces, names, extra_columns)
 
 
@@ -59,26 +59,32 @@ def _listed_files(lines: DataFrame) -> DataFrame:
 
 
 def _read_chunks(lines: DataFrame, piece_bytes: int) -> DataFrame:
-    """Join each split's lines, each with a break, into chunks of ``content``. An aggregation would shuffle them."""
+    """Join each split's lines, each with a break, into chunks of ``content``. An aggregation would shuffle them.
+
+    The functions are nested so that they travel with the tasks, and executors do not need this package.
+    """
+
+    def by_split(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.Array]]:
+        files, starts, texts = batch.columns
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for first, stop in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield (files[first].as_py(), starts[first].as_py()), texts[first:stop]
+
+    def by_run(parts: Iterator[pa.Array]) -> Iterator[tuple[int, bytes]]:
+        """A line's run follows from where it ends in the split, not from the batch that it came in."""
+        size = 0
+        for texts in parts:
+            ends = size + np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+            runs, firsts = np.unique((ends - 1) // piece_bytes, return_index=True)
+            for run, stretch in zip(runs, np.split(texts.to_numpy(zero_copy_only=False), firsts[1:]), strict=True):
+                yield run, b"\n".join(stretch) + b"\n"
+            size = ends[-1]
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def numbered() -> Iterator[tuple[tuple, bytes]]:
-            split, size = None, 0
-            for batch in batches:
-                files, starts, texts = batch.columns
-                changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-                for first, stop in pairwise([0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]):
-                    if split != (split := (files[first].as_py(), starts[first].as_py())):
-                        size = 0
-                    ends = size + np.cumsum(pc.binary_length(texts[first:stop]).to_numpy() + 1, dtype=np.int64)
-                    runs, size = (ends - 1) // piece_bytes, int(ends[-1])
-                    for run, at, count in zip(*np.unique(runs, return_index=True, return_counts=True), strict=True):
-                        stretch = texts.slice(first + at, count).to_numpy(zero_copy_only=False)
-                        yield (*split, int(run)), b"\n".join(stretch) + b"\n"
-
-        for (file, start, run), stretches in groupby(numbered(), key=itemgetter(0)):
-            content = b"".join(stretch for _, stretch in stretches)
-            yield pa.record_batch({"file": [file], "start": [start], "run": [run], "content": [content]})
+        for (file, start), parts in groupby(chain.from_iterable(map(by_split, batches)), itemgetter(0)):
+            for run, stretches in groupby(by_run(texts for _, texts in parts), itemgetter(0)):
+                content = b"".join(stretch for _, stretch in stretches)
+                yield pa.record_batch({"file": [file], "start": [start], "run": [run], "content": [content]})
 
     start = F.col("_metadata.file_block_start").alias("start")
     placed = lines.select(F.col("_metadata.file_path").alias("file"), start, F.col("value").cast("binary"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallyhouse.functions.encodings import standard_name
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources import filesystem, scratch
 from tallyhouse.sources.parquet import cluster_by, no_rows, write_partitions
@@ -39,14 +38,10 @@ def read_stream(
         return spark.readStream.load(path, file_format, schema, **options)
 
 
-def watch_csv_folder(spark: SparkSession, path: str, encoding: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that are dropped into a folder, as a stream of deliveries. Each must fit in a task's memory."""
+def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each file that is dropped into a folder, as a stream. No content is read."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return read_stream(spark, path, schema, files_per_batch, "binaryFile").select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.lit(standard_name(encoding)).alias("file_encoding"),
-        F.col("content").alias("file_bytes"),
-    )
+    return read_stream(spark, path, schema, files_per_batch, "binaryFile").select("path")
 
 
 class StreamJob(ABC):

@@ -8,6 +8,7 @@ the memory: each batch is collapsed by aggregation, then compared with the diges
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallyhouse.plans.landing import text_lines
 from tallyhouse.session import cached
 from tallyhouse.sources import scratch
 from tallyhouse.sources.csv_files import DEFAULT_ENCODING, is_sound, open_files
+from tallyhouse.sources.csv_folder import open_folder
 from tallyhouse.sources.snapshots import load_dates_of
 from tallyhouse.streaming.base import BatchTable, StreamJob
 
@@ -30,6 +32,7 @@ _LANDED_SCHEMA = "file_name string, record_no bigint, " + ", ".join(f"{name} str
 _DELIVERIES_SCHEMA = (
     "digest binary, file_name string, file_encoding string, status string, data_records bigint, file_bytes binary"
 )
+_FILES_SCHEMA = "file_name string, status string, data_records bigint"
 _SILVER_SCHEMA = (
     "load_date date, invoice string, stock_code string, description string, quantity double, "
     "invoice_date timestamp_ntz, price double, customer_id string, country string, digest binary"
@@ -71,6 +74,30 @@ class FileLanding(StreamJob):
         return self.deliveries.read().where(~is_sound()).drop("digest", "data_records")
 
 
+class FolderLanding(StreamJob):
+    """Lands each file of :func:`~tallyhouse.streaming.base.watch_folder` once, a large one by many tasks.
+
+    Unsound files stay where they are, and ``deliveries`` says what is wrong with them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, encoding: str = DEFAULT_ENCODING) -> None:
+        super().__init__(spark, root)
+        self.encoding = standard_name(encoding)
+        self.landed = BatchTable(spark, f"{root}/landed", _LANDED_SCHEMA)
+        self.deliveries = BatchTable(spark, f"{root}/deliveries", _FILES_SCHEMA)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The stream's limit on a batch's files bounds this list. No character of a name may count as a glob.
+        if paths := [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", file.path) for file in batch.collect()]:
+            delivery = open_folder(self.spark, paths, None, HEADER, self.encoding)
+            self.deliveries.append(delivery.manifest, batch_id)
+            landed = self.landed.append(text_lines(delivery.records), batch_id)
+            log.info("batch %d landed %d records from %d files", batch_id, landed["row_count"], len(paths))
+
+    def read(self) -> DataFrame:
+        return self.landed.read()
+
+
 class SilverCleaning(StreamJob):
     """Appends clean lines by load date. Copies share a load date, so a batch reads back only its own dates."""
 

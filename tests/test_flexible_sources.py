@@ -21,7 +21,7 @@ from tests.support import HEADER_LINE, JAN, assert_same_rows, read_records, rows
 from tests.test_landing import quote_riddled_file
 
 # In utf-16, these characters hold the byte of a line break, alone or across their boundaries.
-TREACHEROUS = "ਅĀਊĊ\U0001f30a"
+TREACHEROUS = "\u0a05\u0100\u0a0a\u010a\U0001f30a"
 
 
 def as_blocks(files, random):
@@ -50,8 +50,8 @@ def test_blocks_read_the_same_wherever_they_end(spark, as_on_a_cluster, monkeypa
     riddled = quote_riddled_file(random).decode().replace("a\r", TREACHEROUS + "\r")
     wide = f'Note,{HEADER_LINE},"A ""B"""\r\n"€,\n",1,A\r\n\r\nNA,2,,,,,,,,é'
     files = [
-        ("UTF8", ("﻿\n" + riddled).encode()),
-        *(("utf-16", f"﻿{text}".encode(order)) for order in ("utf-16le", "utf-16be") for text in (riddled, wide)),
+        ("UTF8", ("\ufeff\n" + riddled).encode()),
+        *(("utf-16", f"\ufeff{text}".encode(order)) for order in ("utf-16le", "utf-16be") for text in (riddled, wide)),
         *((name, wide.encode(name)) for name in ("Windows-1252", "ISO-8859-15")),
         ("cp1252", wide.encode("cp1252") + b"\x81"),
         *(("utf-16", wide.encode("utf-16") + end) for end in (b"x", b"\x00\xd8")),
@@ -84,13 +84,14 @@ def test_copies_must_agree_in_further_columns_and_absent_equals_null(spark, tmp_
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_every_character_of_an_encoding_is_read(spark, encoding):
     text = bytes(range(128, 256)).decode(encoding, "ignore") or TREACHEROUS
-    files = small_table(spark, [(1, JAN, "f", None, f"{HEADER_LINE}\n{text}".encode(encoding))], SCHEMAS["invoice_files"])
+    content = f"{HEADER_LINE}\n{text}".encode(encoding)
+    files = small_table(spark, [(1, JAN, "f", None, content)], SCHEMAS["invoice_files"])
     assert rows_of(text_lines(open_files(files, HEADER, encoding.upper()).records).select("invoice")) == [(text,)]
 
 
 def test_utf16_files_on_disk_and_a_record_too_long_to_hold(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_pieces, "MAX_RECORD_BYTES", 400)
-    text = f'﻿{HEADER_LINE}\n"{TREACHEROUS}\n2"\n{TREACHEROUS}'
+    text = f'\ufeff{HEADER_LINE}\n"{TREACHEROUS}\n2"\n{TREACHEROUS}'
     endings = {"a": "", "b": "\n", "c": '\n"' + "line\n" * 100 + '"'}
     for order in ("utf-16be", "utf-16le"):
         for name, ending in endings.items():

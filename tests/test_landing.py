@@ -142,7 +142,8 @@ def test_a_delivery_without_records_leaves_bronze_and_its_log_in_agreement(spark
 
 def test_the_text_of_a_large_file_on_disk_is_neither_shuffled_nor_staged(spark, as_on_a_cluster, tmp_path):
     random = Random(0)
-    records = [f'{number},A,"{random.randbytes(200).hex()}{"\n" * (number % 9 == 0)}"' for number in range(10_000)]
+    descriptions = (random.randbytes(200).hex() + "\n" * (number % 9 == 0) for number in range(10_000))
+    records = [f'{number},A,"{description}"' for number, description in enumerate(descriptions)]
     size = (tmp_path / "large.csv").write_text("\n".join([HEADER_LINE, *records]))
     bronze, file_log = Snapshots(spark, f"{tmp_path}/bronze"), Snapshots(spark, f"{tmp_path}/log")
     shuffled, staged = shuffled_bytes(spark), staged_bytes(spark)

@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -9,8 +10,8 @@ from tallyhouse.session import small_table
 from tallyhouse.sources.tables import SCHEMAS, InputTables
 from tallyhouse.specs import spec_sql
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.base import read_stream, watch_csv_folder
-from tallyhouse.streaming.ingest import FileLanding
+from tallyhouse.streaming.base import read_stream, watch_folder
+from tallyhouse.streaming.ingest import FileLanding, FolderLanding
 from tallyhouse.streaming.star import DimensionUpsert, FactLoad
 from tallyhouse.streaming.totals import BestSellers, DailyRevenue
 from tests import brute_force
@@ -79,11 +80,12 @@ def test_each_delivery_lands_once_and_unsound_ones_are_quarantined(spark, odd_di
 
 def test_csv_files_land_as_they_are_dropped_into_a_folder(spark, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
-    job = FileLanding(spark, f"{tmp_path}/output")
-    for name in ("a.csv", "b.csv"):
+    job, names = FolderLanding(spark, f"{tmp_path}/output", "utf-8"), ("a.csv", "b at 100% [v2].csv")
+    for name in names:
         (inbox / name).write_bytes(f"{HEADER_LINE}\n1,A,CAFÉ".encode())
-        landed = job.catch_up(watch_csv_folder(spark, str(inbox), "utf-8"))
-    assert_same_rows(landed.select("file_name", "description"), [("a.csv", "CAFÉ"), ("b.csv", "CAFÉ")])
+        landed = job.catch_up(watch_folder(spark, str(inbox)))
+    found = [(unquote(Path(line.file_name).name), line.description) for line in landed.collect()]
+    assert_same_rows(found, [(name, "CAFÉ") for name in names])
 
 
 def test_lines_with_unknown_members_are_set_aside_with_the_missing_keys(spark, odd_dir, tmp_path):
