@@ -26,6 +26,7 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 # Working arrays take some tens of times the bytes of a chunk. A text is never cut to fit one.
 _CHUNK_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,7 +38,7 @@ def chunked_udf(kernel: Callable[..., pa.Array], returns: str, *columns: Column)
             for chunk in in_chunks(batch if isinstance(batch, tuple) else (batch,)):
                 yield kernel(*chunk)
 
-    _ship_library(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     # Unless it is marked so, the optimizer copies the function into filters on its result and runs it twice.
     return F.arrow_udf(run, returns).asNondeterministic()(*columns)
 
@@ -52,7 +53,7 @@ def map_partitions(
         for columns in kernel(batches):
             yield from pa.table(dict(columns)).select(arrow_schema.names).cast(arrow_schema).to_batches()
 
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -82,6 +83,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few chunks at a time: each batch is copied off the heap."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, int(3.9 * _CHUNK_BYTES))
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let executors import this library, unless it was submitted as an archive, which they have already."""
