@@ -144,7 +144,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots
 
     led = _with_leaders(postings, "node").where(F.col("node") != F.col("leader"))
     links = scratch.stage(_verified(led.withColumnRenamed("leader", "neighbour"), sets, threshold), "links")
-    apart = _pairs_across_components(scratch.stage(_with_components(postings, links), "postings"))
+    apart = _pairs_across_components(scratch.stage(_with_components(postings, links), "postings"), threshold - _SLACK)
     classed = _with_components(sets.drop("signatures"), links.union(_verified(apart, sets, threshold)))
 
     classed = scratch.stage(classed, "classes")
@@ -167,9 +167,10 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     length = F.size("all")
     rarest = F.slice("all", 1, (length - F.ceil(threshold * length) + 1).cast("int"))
     partition = F.floor(F.log(length) / -math.log(threshold)).alias("partition")
-    entries = ordered.select("node", partition, F.inline(rarest)).where(F.col("count") > 1)
-    buckets = F.array(*(F.xxhash64("signature", F.col("partition") + step) for step in (0, 1)))
-    return entries.select("node", F.explode(buckets).alias("bucket"))
+    entries = ordered.select("node", length.alias("length"), partition, F.posexplode(rarest).alias("rarer", "entry"))
+    buckets = F.array(*(F.xxhash64("entry.signature", F.col("partition") + step) for step in (0, 1)))
+    remaining = (F.col("length") - F.col("rarer")).alias("remaining")
+    return entries.where("entry.count > 1").select("node", "length", remaining, F.explode(buckets).alias("bucket"))
 
 
 def _with_leaders(postings: DataFrame, column: str) -> DataFrame:
@@ -186,14 +187,20 @@ def _with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _pairs_across_components(postings: DataFrame) -> DataFrame:
-    """The pairs that share a bucket but not yet a component. A large bucket is dealt over tasks in blocks."""
+def _pairs_across_components(postings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket but not yet a component. A large bucket is dealt over tasks in blocks.
+
+    From their rarest common signature on, both sets must have enough ``remaining`` to reach the threshold. That
+    prunes sets of unlike length, and those that share only a common phrase.
+    """
     mixed, blocks = _with_leaders(postings, "component"), F.ceil(F.col("size") / _BLOCK_SIZE)
     outsiders = mixed.where(F.col("component") != F.col("leader"))
-    probing = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    stored = mixed.select("bucket", F.pmod(F.xxhash64("node"), blocks), "node", "component")
-    met = probing.join(stored.toDF("bucket", "block", "neighbour", "lower_component"), ["bucket", "block"])
-    return met.where(F.col("lower_component") < F.col("component"))
+    probing = outsiders.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("one")
+    stored = mixed.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).alias("other")
+    needed = threshold / (1 + threshold) * (F.col("one.length") + F.col("other.length"))
+    met = probing.join(stored, ["bucket", "block"]).where("other.component < one.component")
+    promising = met.where(F.least("one.remaining", "other.remaining") >= needed)
+    return promising.select("one.node", F.col("other.node").alias("neighbour"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
