@@ -7,9 +7,12 @@ a lost executor never costs more than the stage at hand.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import recipe
+from tallyhouse.session import start_session
 from tallyhouse.sources import scratch
 
 STAGES = [
@@ -34,3 +37,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="the folder for each stage's result")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.data_dir, arguments.output_dir)
