@@ -1,4 +1,8 @@
-"""Numbering, running aggregates and rankings that never gather a whole table or group in one task."""
+"""Numbering, running aggregates and rankings that never gather a large table or group in one task.
+
+Rows are cut into slices of their order, and each slice learns what came before it. Only an input that is small
+enough to broadcast is spared those steps and takes a plain window, with the same result.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import join_null_safe
+from tallyhouse.operators.lookup import fits_broadcast, join_null_safe
 from tallyhouse.sources import scratch
 
 Order = Sequence[Column | str]
@@ -18,6 +22,10 @@ def number_rows(rows: DataFrame, name: str, order_by: Order, within: Sequence[st
 
     ``order_by`` must be unique in a group. The numbers do not depend on how the input is partitioned.
     """
+    if fits_broadcast(rows):
+        grouped, groups = _grouped(rows, within)
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
+        return grouped.select(*rows.columns, (number.cast("bigint") + after).alias(name))
     in_order = rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by)
     sliced, groups = _stage_slices(in_order.withColumn(name, F.monotonically_increasing_id()), within)
     parts = sliced.groupBy("_slice", *groups).agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
@@ -56,6 +64,11 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Aggregate inside each slice of the order, then add what the group carries over from earlier slices."""
+    if fits_broadcast(rows):
+        grouped, groups = _grouped(rows, within)
+        so_far = Window.partitionBy(*groups).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+        totals = (aggregate(value).over(so_far).alias(name) for name, value in values.items())
+        return grouped.select(*rows.columns, *totals)
     sliced, groups = _stage_slices(rows.repartitionByRange(*within, *order_by), within)
     part = ["_slice", *groups]
     so_far = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
