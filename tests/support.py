@@ -85,10 +85,10 @@ def read_records(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
+def run_sql(data_dir: str | Path, sql: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     """The result of ``sql`` in DuckDB, over the input tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return connection.sql(sql).to_arrow_table()
 
