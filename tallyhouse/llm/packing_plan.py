@@ -42,7 +42,8 @@ def plan_sequences(histogram: np.ndarray) -> Counter[Configuration]:
         plans.append(_best_fit(fixed, remaining))
         if not rounded:
             break
-    return min(plans, key=Counter.total)
+    # Where the start was as good as optimal, rounding can cost a sequence or two.
+    return min([*plans, _best_fit(Counter(), histogram)], key=Counter.total)
 
 
 def solve_relaxation(histogram: np.ndarray) -> dict[Configuration, float]:
