@@ -24,11 +24,15 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.bpe import ID, BytePairCodec
 from tallyhouse.llm.documents import text_of, with_fields
 from tallyhouse.llm.tasks import chunked_udf
+from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources import scratch
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
+_TURN_ORDER = ("is_unnumbered", "turn", "role", "text")
+
 
 def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) once for each participant; roles name them.
@@ -47,11 +51,9 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataF
     if turns_per_example < 1:
         raise ConfigError("an example needs room for at least one turn")
     role = F.coalesce(F.nullif(text_of("role"), F.lit("")), F.lit(UNKNOWN))
-    plain = turns.select("conv_id", "turn", role.alias("role"), text_of().alias("text"))
-    numbered = number_rows(plain, "place", [F.asc_nulls_last("turn"), "role", "text"], ["conv_id"], after=-1)
-    parts = numbered.groupBy("conv_id", F.floor(F.col("place") / turns_per_example).alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
-    )
+    plain = turns.select("conv_id", F.isnull("turn"), "turn", role, text_of()).toDF("conv_id", *_TURN_ORDER)
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+    parts = _with_parts(plain, turns_per_example).groupBy("conv_id", "part").agg(in_order)
     sides = parts.withColumn("speaker", F.explode_outer(F.array_except("turns.role", F.lit([SYSTEM]))))
     examples = sides.select("conv_id", "part", "speaker", F.transform("turns", _message).alias("messages"))
     return examples.withColumns({"text": F.array_join(F.transform("messages", _render), ""), "loss_spans": _spans()})
@@ -86,6 +88,19 @@ def tokenize_examples(examples: DataFrame, codec: BytePairCodec, start_id: int,
     return with_fields(examples, chunked_udf(kernel, returns, F.col("text"), F.col("messages")))
 
 
+def _with_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of a conversation that has several need to be numbered for that."""
+    long = scratch.stage_measured(turns.groupBy("conv_id").count().where(F.col("count") > size), "long-conversations")
+    whole = F.lit(0).cast("bigint")
+    if not long.row_count:
+        return turns.withColumn("part", whole)
+    marked = look_up(turns, Lookup(long.rows, ["conv_id"], match_nulls=True, row_count="count"))
+    is_long = F.col("count").isNotNull()
+    numbered = number_rows(marked.where(is_long), "part", _TURN_ORDER, ["conv_id"], after=-1)
+    cut = numbered.withColumn("part", F.floor(F.col("part") / size))
+    return marked.where(~is_long).withColumn("part", whole).unionByName(cut)
+
+
 def _message(turn: Column) -> Column:
     """A turn as the row's speaker sees it. A name loses what could end its header or pass for a marker."""
     own = turn.role.eqNullSafe(F.col("speaker"))

@@ -69,6 +69,7 @@ def test_nulls_ties_and_repeated_turns(spark):
 
 def test_a_long_conversation_goes_on_in_parts_and_loses_no_turn(spark, as_on_a_cluster):
     rows = [(1, 7 * turn, f"p{turn % 3}", str(turn)) for turn in range(100)]
+    rows += [(conv_id, turn, "ana", str(turn)) for conv_id, count in ((2, 8), (None, 9)) for turn in range(count)]
     examples = rotate_perspectives(turns(spark, rows[::-1]), turns_per_example=8).collect()
-    found = [(row.part, row.speaker, text) for row in examples for text in trained_texts(row)]
-    assert_same_rows(found, [(turn // 8, f"p{turn % 3}", str(turn)) for turn in range(100)])
+    found = [(row.conv_id, row.part, row.speaker, text) for row in examples for text in trained_texts(row)]
+    assert_same_rows(found, [(conv_id, int(text) // 8, role, text) for conv_id, _, role, text in rows])
