@@ -47,7 +47,9 @@ def ends_inside_quotes(text: Column) -> Column:
 
 def count_fields(record: Column) -> Column:
     """The number of fields in a record, empty ones included."""
-    return F.array_size(split_fields(record))
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    quote_aware = F.regexp_count(F.concat(F.lit(","), record), F.lit(rf"\G,{_FIELD}"))
+    return F.when(record.contains('"'), quote_aware).otherwise(commas + 1)
 
 
 def is_null_token(text: Column) -> Column:

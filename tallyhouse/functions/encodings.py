@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from collections.abc import Collection
 from itertools import chain
 
 from pyspark.sql import Column
@@ -23,7 +24,6 @@ ENCODINGS = {
 }
 
 _STANDARD_NAMES = {alias: name for name, aliases in ENCODINGS.items() for alias in (name, *aliases)}
-_CODE_PAGES = [name for name in ENCODINGS if name != "latin1" and not name.startswith("utf")]
 _MARKS = {"utf-8": codecs.BOM_UTF8, "utf-16le": codecs.BOM_UTF16_LE, "utf-16be": codecs.BOM_UTF16_BE}
 # Well-formed utf-16, byte by byte: plain units, and a high surrogate only right before a low one.
 _UTF16 = {
@@ -59,15 +59,20 @@ def without_byte_order_mark(content: Column, charset: Column) -> Column:
     return F.coalesce(*marked, content)
 
 
-def decode_text(content: Column, charset: Column) -> Column:
-    """The text of ``content``. Null if its bytes are invalid or the charset is not known."""
+def decode_text(content: Column, charset: Column, possible: Collection[str] = tuple(ENCODINGS)) -> Column:
+    """The text of ``content``. Null if its bytes are invalid or its encoding is not among those ``possible``."""
+    charsets = chain.from_iterable(_UTF16 if name == "utf-16" else [name] for name in dict.fromkeys(possible))
+    return F.coalesce(*(F.when(charset == name, decode_as(content, name)) for name in charsets))
+
+
+def decode_as(content: Column, charset: str) -> Column:
+    """The text of ``content`` in one charset, or null if its bytes are invalid there."""
+    if charset == "utf-8":
+        return F.try_validate_utf8(content.cast("string"))
     by_byte = F.decode(content, "ISO-8859-1")
-    text = F.when(charset == "latin1", by_byte).when(charset == "utf-8", F.try_validate_utf8(content.cast("string")))
-    for name, well_formed in _UTF16.items():
-        text = text.when((charset == name) & by_byte.rlike(well_formed), F.decode(content, name.upper()))
-    for name in _CODE_PAGES:
-        text = text.when(charset == name, _from_code_page(by_byte, name))
-    return text
+    if charset in _UTF16:
+        return F.when(by_byte.rlike(_UTF16[charset]), F.decode(content, charset.upper()))
+    return by_byte if charset == "latin1" else _from_code_page(by_byte, charset)
 
 
 def open_line(content: Column, charset: Column, start: Column, after_line_feed: bool = False) -> Column:

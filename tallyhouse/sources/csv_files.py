@@ -54,10 +54,11 @@ def open_files(
     content, declared, charset, records = map(F.col, ("file_bytes", "file_encoding", "charset", "records"))
     default = encodings.standard_name(default_encoding)
     encoding = F.when(declared.isNull(), default).when(declared.isin(*ROW_ENCODINGS, default), declared)
+    text = encodings.decode_text(F.col("unmarked"), charset, [*ROW_ENCODINGS, default])
     described = (
         files.withColumn("charset", encodings.with_byte_order(encoding, content.substr(1, 1)))
         .withColumn("unmarked", encodings.without_byte_order_mark(content, charset))
-        .withColumn("records", csv_text.split_records(encodings.decode_text(F.col("unmarked"), charset)))
+        .withColumn("records", csv_text.split_records(text))
         .withColumn("counts", F.transform(records, csv_text.count_fields))
         .withColumns(
             {

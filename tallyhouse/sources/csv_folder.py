@@ -40,7 +40,7 @@ def open_folder(
         # There the byte of a line break may be either half of any character.
         pieces = whole_lines(chunks.withColumn("encoding", F.lit(charset)), read_by_line=True)
     else:
-        pieces = chunks.select("file", "piece", encodings.decode_text(F.col("content"), F.lit(charset)).alias("text"))
+        pieces = chunks.select("file", "piece", encodings.decode_as(F.col("content"), charset).alias("text"))
     files = _listed_files(lines).withColumns({"file_name": F.col("file"), "load_date": F.lit(load_date).cast("date")})
     return open_pieces(number_rows(files, "file_id", ["file"]), pieces, names, extra_columns)
 
