@@ -2,19 +2,45 @@
 
 See Rabiner, "A Tutorial on Hidden Markov Models" (1989). The forward variables are scaled to add up to 1 at
 every step, so a sequence of any length neither underflows nor is approximated.
+
+A long sequence is worked on in segments, which also run side by side. Each is first summed up in a transfer
+matrix, and the chain of those gives every segment the exact variables at its two borders (Hassan et al.,
+"Temporal Parallelization of Inference in Hidden Markov Models", 2021). So the segments' length affects no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from tallyhouse.llm import ragged
 
+SEGMENT = 256
+
 # A fresh model mostly stays in its state, which leads the states to stand for languages, topics and styles.
 _FIRST_STAY = 0.99
+_SYMBOLS_AT_ONCE = 1 << 18
+# So many steps cannot underflow unless a probability is under 1e-30, which no count of tokens leads to.
+_STEPS_PER_SCALING = 8
+
+
+class _Segments(NamedTuple):
+    """Stretches of sequences, longest first, so that those which go on after a step are always the first rows.
+
+    Attributes:
+        predicted: the probabilities of a segment's first state, given the symbols before it.
+        ahead: the scaled probability of the symbols after it, given the next state.
+    """
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    predicted: np.ndarray
+    ahead: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,49 +72,99 @@ class HiddenMarkovModel:
         """Counts have a column per state: a row of first states, one per previous state, and one per symbol."""
         return 1 + len(self.transitions) + len(self.emissions), len(self.initial)
 
-    def log10_likelihoods(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, offsets: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
         scales = np.empty(len(symbols))
-        for places, _, scale in self._forward(offsets, symbols):
-            scales[places] = scale
+        for segments in self._segments(offsets, symbols, segment):
+            for places, _, scale in self._forward(segments, symbols):
+                scales[places] = scale
         return ragged.totals(np.log10(scales), offsets)
 
-    def expected_counts(self, offsets: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The expectation step of Baum-Welch. Counts of separate sequences add up."""
+    def expected_counts(self, offsets: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
+        """The expectation step of Baum-Welch over whole sequences. Counts of separate sequences add up."""
+        groups = self._segments(offsets, symbols, segment)
+        return sum((self._counts_in(segments, symbols) for segments in groups), np.zeros(self.counts_shape))
+
+    def _counts_in(self, segments: _Segments, symbols: np.ndarray) -> np.ndarray:
         counts = np.zeros(self.counts_shape)
         (initial,), transitions, emissions = np.split(counts, [1, 1 + len(self.initial)])
-        steps = list(self._forward(offsets, symbols))
-        if not steps:
-            return counts
-        ahead = np.empty((0, len(initial)))
+        steps = list(self._forward(segments, symbols))
+        ends = segments.is_last[:, None]
+        ahead, going_on = segments.ahead * ~ends, 0
         for places, alpha, scale in reversed(steps):
-            beta = np.ones_like(alpha)
-            beta[: len(ahead)] = ahead @ self.transitions.T
-            transitions += alpha[: len(ahead)].T @ ahead
-            ahead = self.emissions.take(symbols[places], axis=0) * beta / scale[:, None]
+            width = len(places)
+            beta = ahead[:width] @ self.transitions.T
+            beta[going_on:] += ends[going_on:width]
+            transitions += alpha.T @ ahead[:width]
             alpha *= beta
+            beta *= self.emissions.take(symbols[places], axis=0)
+            np.divide(beta, scale[:, None], out=ahead[:width])
+            going_on = width
         places, posteriors, _ = zip(*steps, strict=True)
-        initial += posteriors[0].sum(axis=0)
+        initial += posteriors[0][segments.is_first].sum(axis=0)
         transitions *= self.transitions
         emitted = symbols[np.concatenate(places)].astype(np.intp)
         for state, weights in enumerate(np.concatenate([posterior.T for posterior in posteriors], axis=1)):
             emissions[:, state] = np.bincount(emitted, weights, len(emissions))
         return counts
 
-    def _forward(self, offsets: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step: the places of its symbols, the scaled forward variables, and each symbol's probability.
-
-        Sequences are taken longest first, so those that go on are always the first rows.
-        """
-        lengths = np.diff(offsets)
-        starts = offsets[np.argsort(-lengths, kind="stable")]
-        widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        predicted, ones = self.initial[None], np.ones(len(self.initial))
+    def _forward(self, segments: _Segments, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per step: the places of its symbols, the scaled forward variables, and each symbol's probability."""
+        widths = len(segments.lengths) - np.cumsum(np.bincount(segments.lengths))[:-1]
+        predicted, ones = segments.predicted, np.ones(len(self.initial))
         for step, width in enumerate(widths.tolist()):
-            places = starts[:width] + step
+            places = segments.starts[:width] + step
             alpha = self.emissions.take(symbols[places], axis=0)
             alpha *= predicted[:width]
             scale = alpha @ ones
             alpha /= scale[:, None]
             predicted = alpha @ self.transitions
             yield places, alpha, scale
+
+    def _segments(self, offsets: np.ndarray, symbols: np.ndarray, size: int) -> Iterator[_Segments]:
+        """The sequences cut into segments, a bounded number of symbols at a time even if one sequence has more."""
+        counts = -(-np.diff(offsets) // size)
+        numbers, stops = ragged.ranges(0, counts), np.repeat(offsets[1:], counts)
+        starts = np.repeat(offsets[:-1], counts) + numbers * size
+        lengths = np.minimum(stops - starts, size)
+        is_first, is_last = numbers == 0, starts + lengths == stops
+
+        transfers = np.zeros((len(starts), *self.transitions.shape))
+        joined = np.flatnonzero(~(is_first & is_last))
+        for chunk in ragged.chunks(lengths[joined], _SYMBOLS_AT_ONCE):
+            chosen = joined[chunk]
+            transfers[chosen] = self._transfers(starts[chosen], lengths[chosen], symbols)
+        fields = starts, lengths, is_first, is_last, *self._borders(numbers, transfers)
+
+        order = np.argsort(-lengths, kind="stable")
+        for chunk in ragged.chunks(lengths[order], _SYMBOLS_AT_ONCE):
+            yield _Segments(*(field[order[chunk]] for field in fields))
+
+    def _transfers(self, starts: np.ndarray, lengths: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Per segment, up to a factor: the probability of its symbols and of the next state, given its first state.
+
+        A sequence's last segment is filled up with symbols that every state is sure to emit.
+        """
+        states = len(self.initial)
+        # Indexed by next state, first state and segment, so that a step is one matrix product for all segments.
+        product = np.repeat(np.eye(states)[:, :, None], len(starts), axis=2)
+        for step in range(lengths.max()):
+            emitted = self.emissions.take(symbols.take(starts + step, mode="clip"), axis=0)
+            emitted[lengths <= step] = 1
+            product *= np.ascontiguousarray(emitted.T)[:, None]
+            product = (self.transitions.T @ product.reshape(states, -1)).reshape(product.shape)
+            if step % _STEPS_PER_SCALING == 0:
+                product /= product.sum(axis=(0, 1))
+        return product.T
+
+    def _borders(self, numbers: np.ndarray, transfers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The segments' ``predicted`` and ``ahead``: both recursions, with a whole segment for a step."""
+        predicted, ahead = np.tile(self.initial, (len(numbers), 1)), np.ones((len(numbers), len(self.initial)))
+        _, *later = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers))[:-1])
+        for rows in later:
+            reached = np.einsum("ni,nij->nj", predicted[rows - 1], transfers[rows - 1])
+            predicted[rows] = reached / reached.sum(axis=1, keepdims=True)
+        for rows in reversed(later):
+            rest = np.einsum("nij,nj->ni", transfers[rows], ahead[rows])
+            ahead[rows - 1] = rest / (rest * predicted[rows]).sum(axis=1, keepdims=True)
+        return predicted, ahead

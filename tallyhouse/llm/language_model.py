@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import ConfigError
 from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import text_of, unkeyed
-from tallyhouse.llm.hmm import HiddenMarkovModel
+from tallyhouse.llm.hmm import SEGMENT, HiddenMarkovModel
 from tallyhouse.llm.tasks import Columns, chunked_udf, in_chunks, map_chunks, map_partitions
 from tallyhouse.llm.words import Words
 from tallyhouse.sources import scratch
@@ -69,16 +69,17 @@ def fit_language_model(
     states: int = 8,
     passes: int = 5,
     frequent_words: int = _MOST_FREQUENT_WORDS,
-    segment_tokens: int = 256,
+    segment_tokens: int = SEGMENT,
     seed: int = 0,
 ) -> LanguageModel:
-    """Count all tokens of ``docs`` and train on all of them by Baum-Welch. Repeated rows count each time.
+    """Count all tokens of ``docs`` and train on all of them by Baum-Welch, each text as one whole sequence.
 
-    In each pass every task sums its expected counts, and Spark adds those up by symbol.
+    In each pass every task sums its expected counts, and Spark adds those up by symbol. A null or empty text is the
+    end alone, repeated rows count each time, and other columns are ignored. From an empty table no token is known.
 
     Args:
         frequent_words: at most this many words get a symbol of their own.
-        segment_tokens: in training, a text is taken as separate sequences of this length, which bounds memory.
+        segment_tokens: the length of the stretches that a task works on side by side. It does not affect the result.
     """
     if min(states, segment_tokens) < 1 or not 0 <= frequent_words <= _MOST_FREQUENT_WORDS:
         raise ConfigError(f"states and segment_tokens must be positive, frequent_words 0 to {_MOST_FREQUENT_WORDS}")
@@ -98,6 +99,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Also adds ``n_tokens``, the ``n_known`` of them that occur in training, and for comparison the
     ``base_score`` of a unigram model with one added to each count. A null or empty text is the end alone, and a
     text of any length is one sequence. Every row is scored on its own, also where ids repeat or are null.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     vocabulary = model.vocabulary
     kernel = partial(_score_symbols, vocabulary.frequent, vocabulary.counts, model.states)
@@ -151,8 +153,8 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel, segment_tok
         sums = np.zeros(model.counts_shape)
         for batch in batches:
             for (packed,) in in_chunks(batch.columns, _TRAINING_CHUNK_BYTES):
-                for offsets, symbols in _segments(packed, segment_tokens):
-                    sums += model.expected_counts(offsets, symbols)
+                bounds, data = ragged.bytes_of(packed)
+                sums += model.expected_counts(bounds // _SYMBOL.itemsize, data.view(_SYMBOL), segment_tokens)
         filled = np.flatnonzero(sums.any(axis=1))
         yield {"entry": filled, **dict(zip(names, sums[filled].T.copy(), strict=True))}
 
@@ -163,16 +165,6 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel, segment_tok
     return counts
 
 
-def _segments(packed: pa.Array, segment_tokens: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The sequences cut into segments, a bounded number of symbols at a time even if one text has more."""
-    bounds, data = ragged.bytes_of(packed)
-    symbols, lengths = data.view(_SYMBOL), np.diff(bounds) // _SYMBOL.itemsize
-    offsets = np.flatnonzero(np.append(ragged.ranges(0, lengths) % segment_tokens == 0, True))
-    for chunk in ragged.chunks(np.diff(offsets), _TRAINING_CHUNK_BYTES // _SYMBOL.itemsize):
-        cuts = offsets[chunk.start : chunk.stop + 1]
-        yield cuts - cuts[0], symbols[cuts[0] : cuts[-1]]
-
-
 def _chunk_counts(texts: pa.Array) -> Columns:
     words = Words(pc.ascii_lower(texts))
     distinct = pa.concat_arrays([words.vocabulary, pa.array([""], pa.large_utf8())])

@@ -7,12 +7,13 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries, ragged
+from tallyhouse.llm import hmm, queries, ragged
 from tallyhouse.llm.hmm import HiddenMarkovModel
 from tallyhouse.llm.language_model import fit_language_model, score_texts
 from tests.llm.support import assert_carried, documents, lower_ascii, odd_texts, prose, with_clashing_columns, words_of
 
 END = ""
+UNCUT = 10**6
 SEQUENCES = [[0, 3, 1], [], [2], [1, 1, 0, 3, 2], [3, 3, 3]]
 
 
@@ -35,19 +36,36 @@ def model():
     return HiddenMarkovModel.from_counts(np.random.default_rng(0).random((1 + 3 + 4, 3)) * 9)
 
 
-def test_the_likelihood_is_the_sum_over_all_paths(model):
+@pytest.mark.parametrize("segment", [1, 2, 3, 256])
+def test_the_likelihood_is_the_sum_over_all_paths(model, segment):
     expected = [math.log10(sum(chance for _, chance in paths(model, sequence))) for sequence in SEQUENCES]
-    assert model.log10_likelihoods(*flat(SEQUENCES)) == pytest.approx(expected)
+    assert model.log10_likelihoods(*flat(SEQUENCES), segment) == pytest.approx(expected)
 
 
-def test_expected_counts_are_the_mean_over_all_paths(model):
+@pytest.mark.parametrize("segment", [1, 2, 3, 256])
+def test_expected_counts_are_the_mean_over_all_paths(model, segment):
     expected = np.zeros(model.counts_shape)
     for sequence in filter(None, SEQUENCES):
         total = sum(chance for _, chance in paths(model, sequence))
         for path, chance in paths(model, sequence):
             rows = [0, *(1 + state for state in path[:-1]), *(4 + symbol for symbol in sequence)]
             np.add.at(expected, (rows, path * 2), chance / total)
-    assert model.expected_counts(*flat(SEQUENCES)) == pytest.approx(expected)
+    assert model.expected_counts(*flat(SEQUENCES), segment) == pytest.approx(expected)
+
+
+def test_segments_change_nothing_in_long_sequences_of_unlikely_symbols(monkeypatch):
+    model = HiddenMarkovModel.around(np.array([10**15, 0, 0, 0]), states=4, seed=0)
+    offsets = ragged.offsets_of([3000, 0, 512, 257])
+    symbols = np.random.default_rng(0).integers(1, 4, offsets[-1])
+    likelihoods, counts = model.log10_likelihoods(offsets, symbols, 3000), model.expected_counts(offsets, symbols, 3000)
+    monkeypatch.setattr(hmm, "_SYMBOLS_AT_ONCE", 1000)
+    assert model.log10_likelihoods(offsets, symbols) == pytest.approx(likelihoods, rel=1e-12)
+    assert model.expected_counts(offsets, symbols) == pytest.approx(counts, rel=1e-9)
+
+
+def test_sequences_without_symbols_are_certain_and_count_nothing(model):
+    assert model.log10_likelihoods(*flat([[], []])).tolist() == [0, 0]
+    assert not model.expected_counts(*flat([[], []])).any()
 
 
 def test_training_and_scoring_across_partitions_equal_one_plain_loop(spark, as_on_a_cluster):
@@ -63,10 +81,10 @@ def test_training_and_scoring_across_partitions_equal_one_plain_loop(spark, as_o
     def encoded(text):
         return [symbols.get(token, 1) for token in tokens_of(text)]
 
-    segments = [each[start : start + 50] for each in map(encoded, training) for start in range(0, len(each), 50)]
-    plain = HiddenMarkovModel.around(np.bincount(flat(segments)[1]), 3, seed=0)
+    whole = flat([encoded(text) for text in training])
+    plain = HiddenMarkovModel.around(np.bincount(whole[1]), 3, seed=0)
     for _ in range(2):
-        plain = HiddenMarkovModel.from_counts(plain.expected_counts(*flat(segments)))
+        plain = HiddenMarkovModel.from_counts(plain.expected_counts(*whole, UNCUT))
     assert fitted.states.emissions == pytest.approx(plain.emissions)
 
     texts = [*odd_texts(), prose(50), prose(51, 20_000)]
@@ -77,7 +95,7 @@ def test_training_and_scoring_across_partitions_equal_one_plain_loop(spark, as_o
         tokens, outcomes = tokens_of(texts[row["doc_id"]]), counts.total() + len(counts) + 1
         rare_outcomes = sum(rare.values()) + len(rare) + 1
         choices = sum(math.log10((counts[token] + 1) / rare_outcomes) for token in tokens if token not in symbols)
-        (of_symbols,) = plain.log10_likelihoods(*flat([encoded(texts[row["doc_id"]])]))
+        (of_symbols,) = plain.log10_likelihoods(*flat([encoded(texts[row["doc_id"]])]), UNCUT)
         assert (row["n_tokens"], row["n_known"]) == (len(tokens), sum(token in counts for token in tokens))
         assert row["base_score"] == pytest.approx(sum(math.log10((counts[token] + 1) / outcomes) for token in tokens))
         assert row["score"] == pytest.approx(of_symbols + choices)
