@@ -53,6 +53,14 @@ def test_the_linear_program_finds_the_optimum_that_greedy_packing_misses():
     assert plan_sequences(histogram).total() <= 9010
 
 
+@pytest.mark.parametrize("pieces", [300, 10**9])
+def test_the_rounded_program_all_but_reaches_the_lower_bound_at_any_size(pieces):
+    lengths = np.arange(513)
+    weights = lengths**2 * np.exp(-lengths / 60)
+    histogram = np.random.default_rng(0).multinomial(pieces, weights / weights.sum())
+    assert plan_sequences(histogram).total() <= 1.001 * (histogram @ lengths) / 512 + 2
+
+
 def test_the_sample_is_packed_close_to_the_lower_bound(spark, corpus_dir, tokenizer_dir):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / recipe.BYTE_PAIR_MERGES))
     expected = []
