@@ -31,11 +31,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def keyed(docs: DataFrame) -> DataFrame:
     """Each input ``row`` as a struct, beside its :data:`KEY`.
 
-    Documents are ordered by ``doc_id`` with null last, and different texts under one id by their hash.
+    Documents are ordered by ``doc_id`` with null last, and different texts under one id by their hash. That
+    takes 64 bits, since a large part of a corpus may share an id or have none.
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_AFTER_ALL_IDS)).alias("doc"),
-        F.hash("text").alias("variant"),
+        F.xxhash64("text").alias("variant"),
         F.struct("*").alias("row"),
     )
 

@@ -38,7 +38,7 @@ _ANCHOR_WORDS = 6
 _PASSAGE_WINDOWS = 32
 _SHARD_BYTES = 1 << 20
 
-_PLACE = "doc bigint, variant int, start int"
+_PLACE = "doc bigint, variant bigint, start int"
 _CUT = "text string, n_words bigint, n_removed bigint, removed_spans array<struct<start: int, stop: int>>"
 
 

@@ -21,6 +21,8 @@ CLASHING = (
     "row doc variant place cut matches number count start length rank score Kept n_words N_TOKENS fingerprint "
     "token_ids cleaned_text label a.b"
 ).split()
+# Two texts to which Spark's 32-bit hash gives the same value.
+COLLIDING = "page 0005724", "page 0303329"
 
 
 def words_of(text: str | None) -> list[str]:

@@ -12,6 +12,7 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.fm_index import SEPARATOR, FMIndex
 from tallyhouse.llm.substrings import remove_repeats
 from tests.llm.support import (
+    COLLIDING,
     assert_carried,
     documents,
     odd_documents,
@@ -95,3 +96,9 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     expected = [(None, "d", 3), (1, "x\ta b c", 0), (2, "y z", 3), (2, "a b", 0), (None, None, 0)]
     assert_same_rows(rows_of(result.select(["doc_id", "text", "n_removed"])), expected)
     assert_carried(result, "n_words")
+
+
+def test_different_texts_without_an_id_stay_apart(spark):
+    docs = documents(spark, [(None, text) for text in COLLIDING])
+    assert len(set(rows_of(docs.selectExpr("hash(text)")))) == 1
+    assert sorted(remove_repeats(docs).toArrow()["text"].to_pylist()) == list(COLLIDING)
