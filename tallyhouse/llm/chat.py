@@ -43,6 +43,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_example: int = 512) -> DataF
     System messages stay what they are, and a dialogue of nothing else gives one example with a null speaker and
     no loss. A null or empty role is the speaker 'unknown', a null text is empty, and null ``conv_id`` is one
     conversation. Turns come in order, null last and ties by role and text; repeated ones all stay.
+    A text of any length is rendered whole, and an empty table gives no rows.
 
     Args:
         turns_per_example: a longer conversation goes on in further parts, numbered from 0, each rendered for

@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, codec: BytePairCodec, end_id: int, sequence_leng
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` among the document's ids, its ``length`` and its
     ``token_ids``; other columns are left out. A null or empty text is one piece that holds ``end_id`` alone.
-    Every row gives its own pieces, also where ids repeat or are null.
+    Every row gives its own pieces, also where ids repeat or are null, and an empty table gives none.
     """
     if sequence_length < 1:
         raise ConfigError("a sequence needs room for at least one token")
@@ -57,6 +57,7 @@ def assign_sequences(pieces: DataFrame, sequence_length: int = 2048) -> DataFram
 
     Pieces of equal ``length`` are placed in the order of ``doc_id`` and ``piece``, so a rerun gives the same
     packing; pieces equal in all three still get a place each. Further columns are carried through one shuffle.
+    An empty table gives no rows. A ``length`` that is null or does not fit raises :class:`DataQualityError`.
     """
     length = F.col("length")
     measured = pieces.select(F.struct("*").alias("row"), length.cast("bigint"))

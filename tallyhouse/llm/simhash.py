@@ -54,6 +54,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     Fingerprints link if they differ in at most ``max_distance`` bits. Texts without words all have the
     fingerprint 0 and so form one group. Every row is answered on its own, also where ids repeat or are null;
     ``component_id`` is null only if all ids of the group are. Other columns are left out.
+    A null text counts as empty, one of any length is hashed whole, and an empty table gives no rows.
     """
     hashed, members = _groups(docs, shingle_words, max_distance)
     found = look_up(hashed, Lookup(members, ["fingerprint"], "inner", row_count="copies"))
@@ -64,6 +65,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Exactly one unchanged row of each of the :func:`near_duplicate_groups`: that with the lowest ``doc_id``.
 
     A null id comes last. Among rows that share the lowest id, the choice depends on their content alone.
+    All columns stay, whatever their names, and an empty table gives no rows.
     """
     _, members = _groups(docs, shingle_words, max_distance)
     keepers = members.where("holds_keeper").select(*(f"keeper.{name}" for name in KEY))

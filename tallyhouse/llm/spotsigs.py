@@ -112,6 +112,7 @@ def compare_texts(rows: DataFrame, text: str, others: Sequence[str], spots: Spot
     """Add ``<name>_signatures`` for each named text column, and ``near_<name>`` for ``text`` against each other.
 
     Null counts as the empty text, and every row is answered on its own, without a shuffle.
+    Other columns stay unless a result has their name, and an empty table gives no rows.
     """
     fields = {name: f"{name}_signatures" for name in (text, *others)}
 
@@ -130,6 +131,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spots: Spots
 
     No link is lost. Texts without words form one class. Every row is answered on its own, also where ids repeat or
     are null; ``class_id`` is null only if all ids of the class are. Other columns are left out.
+    A null text counts as empty, one of any length is read whole, and an empty table gives no rows.
 
     Equal sets are searched once. Each set is first compared with the leaders of its buckets, which connects a
     large group of near copies in linear work. Only sets that this leaves apart are then compared pair by pair.
