@@ -76,50 +76,52 @@ class HiddenMarkovModel:
         """The probability of each sequence, summed over all paths of states."""
         scales = np.empty(len(symbols))
         for segments in self._segments(offsets, symbols, segment):
-            for places, _, scale in self._forward(segments, symbols):
+            for places, *_, scale in self._forward(segments, symbols):
                 scales[places] = scale
         return ragged.totals(np.log10(scales), offsets)
 
     def expected_counts(self, offsets: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
         """The expectation step of Baum-Welch over whole sequences. Counts of separate sequences add up."""
-        groups = self._segments(offsets, symbols, segment)
-        return sum((self._counts_in(segments, symbols) for segments in groups), np.zeros(self.counts_shape))
+        counts = np.zeros(self.counts_shape, order="F")
+        for segments in self._segments(offsets, symbols, segment):
+            self._add_counts(counts, segments, symbols)
+        return counts
 
-    def _counts_in(self, segments: _Segments, symbols: np.ndarray) -> np.ndarray:
-        counts = np.zeros(self.counts_shape)
+    def _add_counts(self, counts: np.ndarray, segments: _Segments, symbols: np.ndarray) -> None:
         (initial,), transitions, emissions = np.split(counts, [1, 1 + len(self.initial)])
         steps = list(self._forward(segments, symbols))
-        ends = segments.is_last[:, None]
-        ahead, going_on = segments.ahead * ~ends, 0
-        for places, alpha, scale in reversed(steps):
+        ahead, going_on = np.multiply(segments.ahead.T, ~segments.is_last, order="C"), 0
+        for places, emitted, alpha, scale in reversed(steps):
             width = len(places)
-            beta = ahead[:width] @ self.transitions.T
-            beta[going_on:] += ends[going_on:width]
-            transitions += alpha.T @ ahead[:width]
+            beta = self.transitions @ ahead[:, :width]
+            beta[:, going_on:] += segments.is_last[going_on:width]
+            transitions += alpha @ ahead[:, :width].T * self.transitions
             alpha *= beta
-            beta *= self.emissions.take(symbols[places], axis=0)
-            np.divide(beta, scale[:, None], out=ahead[:width])
+            beta *= emitted
+            np.multiply(beta, 1 / scale, out=ahead[:, :width])
             going_on = width
-        places, posteriors, _ = zip(*steps, strict=True)
-        initial += posteriors[0][segments.is_first].sum(axis=0)
-        transitions *= self.transitions
-        emitted = symbols[np.concatenate(places)].astype(np.intp)
-        for state, weights in enumerate(np.concatenate([posterior.T for posterior in posteriors], axis=1)):
-            emissions[:, state] = np.bincount(emitted, weights, len(emissions))
-        return counts
+        places, _, posteriors, _ = zip(*steps, strict=True)
+        initial += posteriors[0] @ segments.is_first
+        seen = symbols[np.concatenate(places)].astype(np.intp)
+        for state, weights in enumerate(zip(*posteriors, strict=True)):
+            emissions[:, state] += np.bincount(seen, np.concatenate(weights), len(emissions))
 
     def _forward(self, segments: _Segments, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step: the places of its symbols, the scaled forward variables, and each symbol's probability."""
+        """Per step: its symbols' places and emissions, the scaled forward variables, and each symbol's probability."""
         widths = len(segments.lengths) - np.cumsum(np.bincount(segments.lengths))[:-1]
-        predicted, ones = segments.predicted, np.ones(len(self.initial))
+        predicted, ones = segments.predicted.T, np.ones(len(self.initial))
         for step, width in enumerate(widths.tolist()):
             places = segments.starts[:width] + step
-            alpha = self.emissions.take(symbols[places], axis=0)
-            alpha *= predicted[:width]
-            scale = alpha @ ones
-            alpha /= scale[:, None]
-            predicted = alpha @ self.transitions
-            yield places, alpha, scale
+            emitted = self._emitted(symbols.take(places))
+            alpha = emitted * predicted[:, :width]
+            scale = ones @ alpha
+            alpha *= 1 / scale
+            predicted = self.transitions.T @ alpha
+            yield places, emitted, alpha, scale
+
+    def _emitted(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols' probabilities with a row per state, since numpy is much faster along long rows."""
+        return np.ascontiguousarray(self.emissions.take(symbols, axis=0).T)
 
     def _segments(self, offsets: np.ndarray, symbols: np.ndarray, size: int) -> Iterator[_Segments]:
         """The sequences cut into segments, a bounded number of symbols at a time even if one sequence has more."""
@@ -145,17 +147,16 @@ class HiddenMarkovModel:
 
         A sequence's last segment is filled up with symbols that every state is sure to emit.
         """
-        states = len(self.initial)
-        # Indexed by next state, first state and segment, so that a step is one matrix product for all segments.
-        product = np.repeat(np.eye(states)[:, :, None], len(starts), axis=2)
+        product = np.repeat(np.eye(len(self.initial))[:, :, None], len(starts), axis=2)
+        moves, spare = self.transitions.T.copy(), np.empty_like(product)
         for step in range(lengths.max()):
-            emitted = self.emissions.take(symbols.take(starts + step, mode="clip"), axis=0)
-            emitted[lengths <= step] = 1
-            product *= np.ascontiguousarray(emitted.T)[:, None]
-            product = (self.transitions.T @ product.reshape(states, -1)).reshape(product.shape)
+            emitted = self._emitted(symbols.take(starts + step, mode="clip"))
+            emitted[:, lengths <= step] = 1
+            product *= emitted
+            product, spare = np.matmul(moves, product, out=spare), product
             if step % _STEPS_PER_SCALING == 0:
-                product /= product.sum(axis=(0, 1))
-        return product.T
+                product *= 1 / product.sum(axis=(0, 1))
+        return product.transpose(2, 0, 1)
 
     def _borders(self, numbers: np.ndarray, transfers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The segments' ``predicted`` and ``ahead``: both recursions, with a whole segment for a step."""
