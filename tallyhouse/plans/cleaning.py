@@ -156,18 +156,28 @@ def clean_snapshots(
         # The dates lie mixed, so every step would read them all.
         chosen = write_folder(chosen, scratch.new_folder(silver.spark, "bronze-by-date"), ["load_date"]).rows
 
-    report = []
-    for step in steps:
-        dates = [load.load_date for load in step]
-        with cached(classify(chosen.where(F.col("load_date").isin(dates)), rules)) as classified:
-            report += sorted(quality_report(classified).collect())
-            writers = math.ceil(sum(load.lines for load in step) / _LINES_PER_WRITER)
-            silver.write(kept_lines(classified).coalesce(writers), dates)
+    report = [counts for step in steps for counts in _clean_step(chosen, silver, step, rules)]
     for counts in report:
         log.info("cleaned %s", ", ".join(f"{name}={value}" for name, value in counts.asDict().items()))
     return Cleaned(silver.read_as(clean_lines(bronze, rules).schema, [load.load_date for load in census]), report)
 
 
+def _clean_step(bronze: DataFrame, silver: Snapshots, loads: Sequence[Row], rules: CleaningRules) -> list[Row]:
+    """Write the silver of ``loads`` and return their report.
+
+    If each load fits one writer, the one shuffle goes by date, so that a date gets a single file. Otherwise it goes
+    by whole lines, which spreads a large load and shrinks a hot group of copies beforehand.
+    """
+    dates, sizes = [load.load_date for load in loads], [load.lines for load in loads]
+    lines, writers = bronze.where(F.col("load_date").isin(dates)), math.ceil(sum(sizes) / _LINES_PER_WRITER)
+    if max(sizes) <= _LINES_PER_WRITER:
+        lines, writers = lines.repartition("load_date"), len(dates)
+    with cached(classify(lines, rules)) as classified:
+        report = sorted(quality_report(classified).collect())
+        silver.write(kept_lines(classified).coalesce(writers), dates)
+    return report
+
+
 def _steps(loads: Sequence[Row]) -> list[list[Row]]:
     """Consecutive loads that have at most ``LINES_PER_STEP`` lines together, or one that has more."""
     steps, room = [], 0

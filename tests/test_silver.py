@@ -121,7 +121,26 @@ def test_large_loads_are_cleaned_one_by_one_with_one_shuffle_each(spark, as_on_a
         return cached(rows)
 
     monkeypatch.setattr(cleaning, "LINES_PER_STEP", 40)
+    monkeypatch.setattr(cleaning, "_LINES_PER_WRITER", 10)
     monkeypatch.setattr(cleaning, "cached", watched)
     mixed = scratch.stage(lines.repartitionByRange(8, "line_id"), "mixed")
     assert_same_rows(clean_snapshots(mixed, Snapshots(spark, str(tmp_path))).lines, clean_lines(lines))
     assert held == [([day], 1) for day in days]
+
+
+def test_small_loads_share_one_shuffle_and_get_one_file_each(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    days = [JAN.replace(day=day) for day in range(1, 5)]
+    lines = bronze(spark, *({"load_date": day, "invoice": str(number // 2)} for day in days for number in range(32)))
+    shuffles = []
+
+    def watched(rows):
+        shuffles.append(plan_of(rows).count("Exchange"))
+        return cached(rows)
+
+    monkeypatch.setattr(cleaning, "_LINES_PER_WRITER", 32)
+    monkeypatch.setattr(cleaning, "cached", watched)
+    cleaned = clean_snapshots(lines, Snapshots(spark, str(tmp_path)))
+    assert_same_rows(cleaned.lines, clean_lines(lines))
+    assert [(row.load_date, row.duplicates_removed) for row in cleaned.report] == [(day, 16) for day in days]
+    assert shuffles == [1]
+    assert len(cleaned.lines.inputFiles()) == len(days)
