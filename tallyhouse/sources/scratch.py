@@ -34,9 +34,14 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def application_root(spark: SparkSession) -> str:
+    """This application's part of the shared folder, which others may be using at the same time."""
+    return f"{shared_root(spark)}/tallyhouse/{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    folder = f"{shared_root(spark)}/tallyhouse/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = f"{application_root(spark)}/{label}-{uuid.uuid4().hex}"
     if (cleanups := _current_scope.get()) is not None:
         system, located = filesystem.locate(spark, folder)
         cleanups.callback(system.delete, located, True)

@@ -135,7 +135,8 @@ def shuffled_bytes(spark: SparkSession) -> int:
 
 def staged_bytes(spark: SparkSession) -> int:
     """The size of all scratch tables."""
-    return sum(path.stat().st_size for path in file_states(Path(scratch.shared_root(spark).removeprefix("file:"))))
+    folder = Path(scratch.application_root(spark).removeprefix("file:"))
+    return sum(path.stat().st_size for path in file_states(folder))
 
 
 def plan_of(rows: DataFrame) -> str:
