@@ -101,7 +101,7 @@ def _ship_library(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    path = f"{scratch.shared_root(spark)}/tallyhouse/{context.applicationId}/library-{uuid.uuid4().hex}.zip"
+    path = f"{scratch.application_root(spark)}/library-{uuid.uuid4().hex}.zip"
     filesystem.create_private(spark, path, content.getvalue())
     system, located = filesystem.locate(spark, path)
     context.addPyFile(system.makeQualified(located).toString())
