@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import text_of
-from tallyhouse.llm.tasks import chunked_udf
+from tallyhouse.llm.tasks import chunked_udf, in_chunks
 from tallyhouse.llm.words import Words, chain_hashes, hash_strings
 from tallyhouse.sources import scratch
 
@@ -26,6 +26,8 @@ _FEATURE = np.dtype([("bucket", "<u4"), ("weight", "<f4")])
 # Two tokens that no text can hold, as they have white space. An average cannot show that a text stutters, so a
 # word that repeats the one before it is read as the first. The second ends every text, and is all of an empty one.
 _DITTO, _END = "\t", "\n"
+# Words are scored this many bytes at a time, so that the hashes of their n-grams stay in the processor's cache.
+_WORD_BYTES = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,18 @@ class Subwords:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The offsets and codes of each text's tokens, and the offsets and buckets of each code's features."""
-        words = Words(texts)
-        distinct = pa.concat_arrays([words.vocabulary, pa.array([_DITTO, _END], pa.large_utf8())])
-        codes = np.where(ragged.changes(words.codes, words.owners), words.codes, len(distinct) - 2)
-        codes = np.insert(codes, words.offsets[1:], len(distinct) - 1)
-        return ragged.offsets_of(words.counts + 1), codes, *self._features(distinct)
+        offsets, codes, distinct = _tokens(texts)
+        return offsets, codes, *self._features(distinct)
+
+    def means(self, values: np.ndarray, distinct: pa.Array) -> np.ndarray:
+        """For each word, the mean of ``values`` over the buckets of its features, which are never lined up."""
+        offsets, hashes, fits = self._grams(distinct)
+        per_place = np.zeros(offsets[-1])
+        for of_size, fit in zip(hashes, fits, strict=True):
+            per_place += values.take(self._buckets(of_size)) * fit
+        sums = ragged.totals(per_place, offsets) + values.take(self._buckets(hash_strings(distinct)))
+        sizes = range(self.longest - len(hashes) + 1, self.longest + 1)
+        return sums / (1 + sum(np.maximum(np.diff(offsets) - size + 1, 0) for size in sizes))
 
     def averages(self, texts: pa.Array) -> pa.Array:
         """For each text, its buckets with the weight that each has in the text's mean, packed as a binary."""
@@ -58,6 +67,13 @@ class Subwords:
 
     def _features(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A word's features are the word itself and the n-grams of the word between two spaces."""
+        offsets, hashes, fits = self._grams(distinct)
+        gram_offsets = ragged.offsets_of(np.sum(fits, axis=0))[offsets]
+        features = np.insert(np.column_stack(hashes)[np.column_stack(fits)], gram_offsets[:-1], hash_strings(distinct))
+        return gram_offsets + np.arange(len(offsets)), self._buckets(features)
+
+    def _grams(self, distinct: pa.Array) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """The offsets of the words' places, and per length the n-gram's hash at each and whether it fits the word."""
         bounds, data = ragged.bytes_of(distinct)
         points = ragged.code_points(np.insert(data, np.repeat(bounds, 2)[1:-1], 32)).astype(np.uint64)
         offsets = np.append(np.flatnonzero(points == 32)[::2], len(points))
@@ -69,9 +85,11 @@ class Subwords:
             if size >= self.shortest:
                 hashes.append(running)
                 fits.append(room >= size)
-        gram_offsets = ragged.offsets_of(np.sum(fits, axis=0))[offsets]
-        features = np.insert(np.column_stack(hashes)[np.column_stack(fits)], gram_offsets[:-1], hash_strings(distinct))
-        return gram_offsets + np.arange(len(offsets)), (features % np.uint64(self.buckets)).astype(np.intp)
+        return offsets, hashes, fits
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        """The remainders by way of a division, which numpy does many times faster."""
+        return (hashes - hashes // np.uint64(self.buckets) * np.uint64(self.buckets)).view(np.int64)
 
 
 @dataclass(frozen=True, eq=False)
@@ -135,14 +153,22 @@ def probability(model: Classifier, text: Column | str = "text") -> Column:
     margins, subwords = model.embeddings @ (model.output[1] - model.output[0]), model.subwords
 
     def kernel(texts: pa.Array) -> pa.Array:
-        offsets, codes, feature_offsets, buckets = subwords.of(texts)
-        per_word = ragged.totals(margins[buckets], feature_offsets) / np.diff(feature_offsets)
+        offsets, codes, distinct = _tokens(texts)
+        per_word = np.concatenate([subwords.means(margins, *chunk) for chunk in in_chunks([distinct], _WORD_BYTES)])
         per_text = ragged.totals(per_word[codes], offsets) / np.diff(offsets)
         return pa.array(np.exp(-np.logaddexp(0, -per_text)))
 
     return chunked_udf(kernel, "double", text_of(text))
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The offsets and codes of each text's tokens, and the token that each code stands for."""
+    words = Words(texts)
+    distinct = pa.concat_arrays([words.vocabulary, pa.array([_DITTO, _END], pa.large_utf8())])
+    codes = np.where(ragged.changes(words.codes, words.owners), words.codes, len(distinct) - 2)
+    return ragged.offsets_of(words.counts + 1), np.insert(codes, words.offsets[1:], len(distinct) - 1), distinct
+
+
 @scratch.scope()
 def _sample(docs: DataFrame, labels: DataFrame, subwords: Subwords, size: int, max_bytes: int, seed: int) -> pa.Table:
     """The ``label`` and the ``features`` of the examples, in an order that no partitioning affects."""

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import text_of, with_fields
 from tallyhouse.llm.tasks import chunked_udf
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.words import Words, chain_hashes
 
 # Notices that sites put on every page.
 BOILERPLATE = (
@@ -126,7 +126,7 @@ def _report(rules: Rules, texts: pa.Array) -> pa.Array:
         return ragged.totals(per_line, per_text)
 
     n_words = total(words.counts)
-    n_repeat_words = _count_repeat_words(words.offsets[per_text], words.codes, rules.repeat_window)
+    n_repeat_words = _count_repeat_words(words, words.offsets[per_text], rules.repeat_window)
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     lost_share = total(characters * failing) / np.maximum(total(characters), 1)
     surviving = ragged.lists(ragged.offsets_of(total(~failing)), lines.filter(~failing))
@@ -159,15 +159,33 @@ def _holds(lines: pa.Array, phrases: tuple[str, ...], pattern: str = "%s") -> np
     return np.asarray(pc.match_substring_regex(lines, pattern % "|".join(map(re.escape, phrases)), ignore_case=True))
 
 
-def _count_repeat_words(offsets: np.ndarray, codes: np.ndarray, window: int) -> np.ndarray:
+def _count_repeat_words(words: Words, offsets: np.ndarray, window: int) -> np.ndarray:
     """Per text, the words in windows that it holds more than once.
 
-    Windows are told apart one word at a time, and one that is left without an equal drops out.
+    Windows that share a hash are told apart one word at a time, and one that is left without an equal drops out.
     """
-    per_text = np.maximum(np.diff(offsets) - window + 1, 0)
-    starts, classes = ragged.ranges(offsets[:-1], per_text), np.repeat(np.arange(len(per_text)), per_text)
+    starts, classes = _windows_sharing_a_hash(words, offsets, window)
+    compared = ragged.covered(starts, starts + window, len(words))
+    codes = np.zeros(len(words), np.int32)
+    codes[compared] = words.strings.filter(compared).dictionary_encode().indices.to_numpy()
     for shift in range(window):
         classes = pd.factorize(classes * len(codes) + codes[starts + shift])[0]
         shared = np.bincount(classes)[classes] > 1
         starts, classes = starts.compress(shared), classes.compress(shared)
     return ragged.totals(ragged.covered(starts, starts + window, len(codes)), offsets)
+
+
+def _windows_sharing_a_hash(words: Words, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the text of every window that its text may hold twice."""
+    owners, of_words = ragged.owners(offsets), words.hashes()
+    count = max(len(words) - max(window, 1) + 1, 0)
+    hashes = owners[:count].view(np.uint64)
+    for shift in range(window):
+        hashes = chain_hashes(hashes, of_words[shift : shift + count])
+    # With its place in the low bits of each hash, a plain sort does the work of a much slower argsort.
+    bits = count.bit_length()
+    ordered = np.sort(hashes.view(np.int64) >> bits << bits | np.arange(count))
+    begins = np.append(ragged.changes(ordered >> bits), True)
+    starts = ordered[~(begins[:-1] & begins[1:])] & ((1 << bits) - 1)
+    starts = starts[starts + window <= offsets[owners[starts] + 1]]
+    return starts, owners[starts]

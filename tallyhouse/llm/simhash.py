@@ -67,9 +67,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     A null id comes last. Among rows that share the lowest id, the choice depends on their content alone.
     All columns stay, whatever their names, and an empty table gives no rows.
     """
-    _, members = _groups(docs, shingle_words, max_distance)
+    hashed, members = _groups(docs, shingle_words, max_distance)
     keepers = members.where("holds_keeper").select(*(f"keeper.{name}" for name in KEY))
-    return unkeyed(one_per_key(keyed(docs)).join(keepers, KEY, "left_semi"))
+    keys = hashed.groupBy(*KEY).count()
+    # Texts are shuffled only if rows repeat, or if the keys of the dropped ones are too many to broadcast.
+    dropped = scratch.stage(keys.select(*KEY).join(keepers, KEY, "left_anti"), "dropped")
+    rows = keyed(docs) if keys.where(F.col("count") > 1).isEmpty() else one_per_key(keyed(docs))
+    return unkeyed(rows.join(dropped, KEY, "left_anti"))
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, block_size: int = _BLOCK_SIZE) -> DataFrame:
@@ -122,8 +126,12 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     shingles = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
     firsts = ragged.ranges(words.offsets[:-1], shingles)
     owners = words.owners[firsts]
-    phrases = words.phrases(firsts, np.minimum(firsts + shingle_words, words.offsets[owners + 1]))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_HASH_SEED)), "<u8", len(firsts))
+    stops = np.minimum(firsts + shingle_words, words.offsets[owners + 1])
+    hashes = np.empty(len(firsts), "<u8")
+    for shift in range(min(shingle_words, len(firsts))):
+        apart = slice(shift, None, shingle_words)
+        phrases = words.disjoint_phrases(firsts[apart], stops[apart])
+        hashes[apart] = np.fromiter(map(xxhash.xxh64_intdigest, phrases, repeat(_HASH_SEED)), "<u8", len(phrases))
 
     votes = [
         np.bincount(owners * 256 + octet, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTES

@@ -29,7 +29,7 @@ from tallyhouse.llm import ragged
 from tallyhouse.llm.documents import KEY, keyed, one_per_key, text_of, unkeyed
 from tallyhouse.llm.fm_index import SEPARATOR, FMIndex
 from tallyhouse.llm.tasks import Columns, chunked_udf, map_chunks, map_partitions, releasing_shuffles
-from tallyhouse.llm.words import Words, chain_hashes, hash_strings
+from tallyhouse.llm.words import Words, chain_hashes
 from tallyhouse.operators.lookup import Lookup, look_up
 from tallyhouse.sources import scratch
 
@@ -119,7 +119,7 @@ def _earlier_matches(passages: DataFrame, window: int, group_limit: int) -> Data
 
 def _phrases(words: Words, window: int) -> tuple[np.ndarray, int]:
     """The hash of the short phrase that starts at each word, and how many such phrases a window holds."""
-    hashes, size = hash_strings(words.vocabulary)[words.codes], min(_ANCHOR_WORDS, window)
+    hashes, size = words.hashes(), min(_ANCHOR_WORDS, window)
     return reduce(chain_hashes, (np.roll(hashes, -shift) for shift in range(size))).view(np.int64), window - size + 1
 
 

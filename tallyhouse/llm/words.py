@@ -7,6 +7,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tallyhouse.llm import ragged
@@ -59,6 +60,18 @@ class Words:
         """Each word's place in :attr:`vocabulary`."""
         return self._encoded.indices.to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """A quick 64-bit hash of each word, the same on every machine. Equal hashes do not prove words equal."""
+        bounds, letters = ragged.bytes_of(self.strings)
+        padded, lengths = np.pad(letters, 8), np.diff(bounds).view(np.uint64)
+        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        foreign = 64 - 8 * np.minimum(lengths, 8)
+        hashes = chain_hashes((eights[bounds[1:]] >> foreign) + lengths, eights[bounds[:-1] + 8] << foreign)
+        # The first and the last eight bytes are all of most words.
+        longer = np.flatnonzero(lengths > 16)
+        hashes[longer] = hash_strings(self.strings.take(longer))
+        return hashes
+
     def windows(self, size: int) -> np.ndarray:
         """The first word of every run of ``size`` words that lies within one text."""
         return ragged.ranges(self.offsets[:-1], np.maximum(self.counts - size + 1, 0))
@@ -70,6 +83,12 @@ class Words:
         places = zip((bounds[firsts] + firsts).tolist(), (bounds[stops] + stops - 1).tolist(), strict=True)
         return (spaced[start:stop] for start, stop in places)
 
+    def disjoint_phrases(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The same as :meth:`phrases`, but faster, for phrases that are in order and do not overlap."""
+        borders = np.append(np.column_stack((firsts, stops)), len(self))
+        with_gaps = pc.binary_join(ragged.lists(borders, self.strings), pa.scalar(" ", self.strings.type))
+        return with_gaps.view(pa.large_binary()).to_numpy(zero_copy_only=False)[::2]
+
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
         return self.strings.dictionary_encode()

@@ -23,7 +23,7 @@ from tests.llm.support import (
     words_of,
     write_corpus,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, shuffled_bytes
 
 
 def plain_simhash(text):
@@ -88,6 +88,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_carried(kept)
 
 
+def test_near_copies_are_dropped_without_shuffling_the_texts(spark, tmp_path):
+    rows = [(id_, prose(id_, 20_000)) for id_ in range(20)]
+    docs = spark.read.parquet(f"{write_corpus(tmp_path, [*rows, (99, rows[0][1])])}/documents.parquet")
+    before = shuffled_bytes(spark)
+    assert_same_rows(simhash.drop_near_duplicates(docs).select("doc_id", "text"), rows)
+    assert shuffled_bytes(spark) - before < sum(len(text) for _, text in rows) / 10
+
+
 def test_signatures_ignore_what_surrounds_the_prose():
     article = "At a rally, the Mayor was cheered by an enormous crowd."
     framed = f"Home | News | Sport\n{article.upper()}\nShare Print Login"

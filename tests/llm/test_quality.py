@@ -1,13 +1,16 @@
 """The quality classifier and the line rules. The junk and the web page are made up for the tests."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import classifier, queries
+from tallyhouse.llm import classifier, line_rules, queries
 from tallyhouse.llm.line_rules import Rules, apply_rules
+from tallyhouse.llm.words import Words
 from tallyhouse.session import small_table
 from tests.llm.support import (
     assert_carried,
@@ -102,6 +105,29 @@ def test_failing_lines_go_first_and_then_the_loss_decides(spark):
     assert rows_of(strict.select("kept", "n_boilerplate_lines")) == [(False, 1)]
 
 
+def test_only_windows_that_may_repeat_are_compared_word_by_word(monkeypatch):
+    compared, factorize = [], pd.factorize
+    monkeypatch.setattr(pd, "factorize", lambda values: compared.append(len(values)) or factorize(values))
+    text = " ".join(f"word{number}" for number in [*range(5000), *range(100, 110)])
+    assert line_rules._report(Rules(), pa.array([text, text])).field("n_repeat_words").to_pylist() == [20, 20]
+    assert max(compared) == 12
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_repeat_words_are_exact_whatever_the_hashes(monkeypatch, colliding):
+    if colliding:
+        monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words), np.uint64))
+    random, expected = np.random.default_rng(0), []
+    texts = [random.choice(["a", "séparément", "x" * 20], size).tolist() for size in (0, 7, 8, 90, 300, 3)]
+    for words in texts:
+        windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
+        counts = Counter(windows)
+        repeated = [start for start, window in enumerate(windows) if counts[window] > 1]
+        expected.append(len({start + shift for start in repeated for shift in range(8)}))
+    report = line_rules._report(Rules(), pa.array(map(" ".join, texts)))
+    assert any(expected) and report.field("n_repeat_words").to_pylist() == expected
+
+
 def test_the_rules_answer_odd_rows(spark):
     rows = [(None, None), (1, ""), (1, ""), (2, prose(2, 2000) * 200), (3, prose(3, 30_000))]
     result = apply_rules(with_clashing_columns(documents(spark, rows))).toArrow()
