@@ -1,9 +1,9 @@
 """The forward and backward recursions of a hidden Markov model, for many sequences side by side.
 
-See Rabiner, "A Tutorial on Hidden Markov Models" (1989). The forward variables are scaled to add up to 1 at
-every step, so a sequence of any length neither underflows nor is approximated.
+See Rabiner, "A Tutorial on Hidden Markov Models" (1989). The forward variables are scaled to add up to 1 every
+few steps, so a sequence of any length neither underflows nor is approximated.
 
-A long sequence is worked on in segments, which also run side by side. Each is first summed up in a transfer
+A sequence too long to have many beside it is worked on in segments instead. Each is first summed up in a transfer
 matrix, and the chain of those gives every segment the exact variables at its two borders (Hassan et al.,
 "Temporal Parallelization of Inference in Hidden Markov Models", 2021). So the segments' length affects no result.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,19 +23,24 @@ SEGMENT = 256
 
 # A fresh model mostly stays in its state, which leads the states to stand for languages, topics and styles.
 _FIRST_STAY = 0.99
-_SYMBOLS_AT_ONCE = 1 << 18
+_SYMBOLS_AT_ONCE = 3 << 17
+# With fewer sequences side by side, the fixed cost of each step outweighs that of transfer matrices.
+_LEAST_WIDTH = 64
 # So many steps cannot underflow unless a probability is under 1e-30, which no count of tokens leads to.
 _STEPS_PER_SCALING = 8
+_ROWS_IN_CACHE = 1 << 11
 
 
 class _Segments(NamedTuple):
     """Stretches of sequences, longest first, so that those which go on after a step are always the first rows.
 
     Attributes:
+        owners: the number of a segment's sequence.
         predicted: the probabilities of a segment's first state, given the symbols before it.
         ahead: the scaled probability of the symbols after it, given the next state.
     """
 
+    owners: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     is_first: np.ndarray
@@ -43,6 +49,24 @@ class _Segments(NamedTuple):
     ahead: np.ndarray
 
 
+class _Trellis(NamedTuple):
+    """The forward recursion over some segments, with a row per symbol: all first ones, then all second ones, ...
+
+    Attributes:
+        steps: the offsets of each step's rows.
+        finals: each segment's last row.
+        emitted: the symbol's probability in each state, scaled as the step's ``alpha`` is.
+        log10_scales: per segment, what the scaling took out of its probability.
+    """
+
+    steps: list[int]
+    finals: np.ndarray
+    symbols: np.ndarray
+    emitted: np.ndarray
+    alpha: np.ndarray
+    log10_scales: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class HiddenMarkovModel:
     """Probabilities of the first state, of ``transitions[from, to]`` and of ``emissions[symbol, state]``."""
@@ -74,61 +98,82 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, offsets: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
         """The probability of each sequence, summed over all paths of states."""
-        scales = np.empty(len(symbols))
+        sums = np.zeros(len(offsets) - 1)
         for segments in self._segments(offsets, symbols, segment):
-            for places, *_, scale in self._forward(segments, symbols):
-                scales[places] = scale
-        return ragged.totals(np.log10(scales), offsets)
+            trellis = self._forward(segments, symbols)
+            unscaled = np.log10(trellis.alpha[trellis.finals].sum(axis=1))
+            np.add.at(sums, segments.owners, trellis.log10_scales + unscaled)
+        return sums
 
     def expected_counts(self, offsets: np.ndarray, symbols: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
         """The expectation step of Baum-Welch over whole sequences. Counts of separate sequences add up."""
-        counts = np.zeros(self.counts_shape, order="F")
+        counts = np.zeros(self.counts_shape)
         for segments in self._segments(offsets, symbols, segment):
             self._add_counts(counts, segments, symbols)
         return counts
 
     def _add_counts(self, counts: np.ndarray, segments: _Segments, symbols: np.ndarray) -> None:
         (initial,), transitions, emissions = np.split(counts, [1, 1 + len(self.initial)])
-        steps = list(self._forward(segments, symbols))
-        ahead, going_on = np.multiply(segments.ahead.T, ~segments.is_last, order="C"), 0
-        for places, emitted, alpha, scale in reversed(steps):
-            width = len(places)
-            beta = self.transitions @ ahead[:, :width]
-            beta[:, going_on:] += segments.is_last[going_on:width]
-            transitions += alpha @ ahead[:, :width].T * self.transitions
-            alpha *= beta
-            beta *= emitted
-            np.multiply(beta, 1 / scale, out=ahead[:, :width])
-            going_on = width
-        places, _, posteriors, _ = zip(*steps, strict=True)
-        initial += posteriors[0] @ segments.is_first
-        seen = symbols[np.concatenate(places)].astype(np.intp)
-        for state, weights in enumerate(zip(*posteriors, strict=True)):
-            emissions[:, state] += np.bincount(seen, np.concatenate(weights), len(emissions))
-
-    def _forward(self, segments: _Segments, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Per step: its symbols' places and emissions, the scaled forward variables, and each symbol's probability."""
-        widths = len(segments.lengths) - np.cumsum(np.bincount(segments.lengths))[:-1]
-        predicted, ones = segments.predicted.T, np.ones(len(self.initial))
-        for step, width in enumerate(widths.tolist()):
-            places = segments.starts[:width] + step
-            emitted = self._emitted(symbols.take(places))
-            alpha = emitted * predicted[:, :width]
-            scale = ones @ alpha
-            alpha *= 1 / scale
-            predicted = self.transitions.T @ alpha
-            yield places, emitted, alpha, scale
+        steps, finals, seen, ahead, posteriors, _ = self._forward(segments, symbols)
+        back = self.transitions.T.copy()
+
+        # A segment's row of `beta` is left alone until the recursion reaches its last step.
+        beta = np.where(segments.is_last[:, None], 1, segments.ahead @ back)
+        norms = (posteriors[finals] * beta).sum(axis=1, keepdims=True)
+        beta /= norms
+        moves = posteriors[finals].T @ (segments.ahead * ~segments.is_last[:, None] / norms)
+        following = ahead[:0]
+        for stop, start in pairwise(reversed(steps)):
+            alpha, going_on = posteriors[start:stop], len(following)
+            moves += alpha[:going_on].T.dot(following)
+            following.dot(back, out=beta[:going_on])
+            following, current = ahead[start:stop], beta[: stop - start]
+            following *= current
+            alpha *= current
+
+        initial += segments.is_first @ posteriors[: steps[1]]
+        transitions += moves * self.transitions
+        states = len(initial)
+        columns = np.tile(np.arange(states), _ROWS_IN_CACHE)
+        for start in range(0, len(seen), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            cells = np.repeat(seen[rows] * states, states)
+            np.add.at(emissions.reshape(-1), cells + columns[: len(cells)], posteriors[rows].reshape(-1))
+
+    def _forward(self, segments: _Segments, symbols: np.ndarray) -> _Trellis:
+        count = len(segments.lengths)
+        widths = count - np.cumsum(np.bincount(segments.lengths))[:-1]
+        steps = ragged.offsets_of(widths)
+        seen = symbols.take(segments.starts.take(ragged.ranges(0, widths)) + ragged.owners(steps)).astype(np.intp)
+        emitted = self.emissions.take(seen, axis=0)
+        # Not `empty_like`: the dtype of an unpickled model would send `np.add.at` down its slow path.
+        alphas, log10_scales = np.empty(emitted.shape), np.zeros(count)
+        predicted, ones = segments.predicted, np.ones(len(self.initial))
+        for step, (start, stop) in enumerate(pairwise(steps.tolist())):
+            alpha = np.multiply(emitted[start:stop], predicted[: stop - start], out=alphas[start:stop])
+            if step % _STEPS_PER_SCALING == 0:
+                scales = alpha.dot(ones)
+                log10_scales[: len(scales)] += np.log10(scales)
+                factors = (1 / scales).repeat(len(ones)).reshape(alpha.shape)
+                alpha *= factors
+                emitted[start:stop] *= factors
+            predicted = alpha.dot(self.transitions)
+        finals = steps[segments.lengths - 1] + np.arange(count)
+        return _Trellis(steps.tolist(), finals, seen, emitted, alphas, log10_scales)
 
     def _emitted(self, symbols: np.ndarray) -> np.ndarray:
         """The symbols' probabilities with a row per state, since numpy is much faster along long rows."""
         return np.ascontiguousarray(self.emissions.take(symbols, axis=0).T)
 
     def _segments(self, offsets: np.ndarray, symbols: np.ndarray, size: int) -> Iterator[_Segments]:
-        """The sequences cut into segments, a bounded number of symbols at a time even if one sequence has more."""
-        counts = -(-np.diff(offsets) // size)
-        numbers, stops = ragged.ranges(0, counts), np.repeat(offsets[1:], counts)
-        starts = np.repeat(offsets[:-1], counts) + numbers * size
-        lengths = np.minimum(stops - starts, size)
+        """The sequences, long ones cut into segments, a bounded number of symbols at a time even if one has more."""
+        totals = np.diff(offsets)
+        longest_whole = max(size, min(len(symbols), _SYMBOLS_AT_ONCE) // _LEAST_WIDTH)
+        sizes = np.where(totals > longest_whole, size, longest_whole)
+        counts = -(-totals // sizes)
+        numbers, owners = ragged.ranges(0, counts), ragged.owners(ragged.offsets_of(counts))
+        starts, stops = offsets[owners] + numbers * size, offsets[owners + 1]
+        lengths = np.minimum(stops - starts, sizes[owners])
         is_first, is_last = numbers == 0, starts + lengths == stops
 
         transfers = np.zeros((len(starts), *self.transitions.shape))
@@ -136,7 +181,7 @@ class HiddenMarkovModel:
         for chunk in ragged.chunks(lengths[joined], _SYMBOLS_AT_ONCE):
             chosen = joined[chunk]
             transfers[chosen] = self._transfers(starts[chosen], lengths[chosen], symbols)
-        fields = starts, lengths, is_first, is_last, *self._borders(numbers, transfers)
+        fields = owners, starts, lengths, is_first, is_last, *self._borders(numbers, transfers)
 
         order = np.argsort(-lengths, kind="stable")
         for chunk in ragged.chunks(lengths[order], _SYMBOLS_AT_ONCE):

@@ -25,13 +25,17 @@ from tallyhouse.llm.documents import text_of, unkeyed
 from tallyhouse.llm.hmm import SEGMENT, HiddenMarkovModel
 from tallyhouse.llm.tasks import Columns, chunked_udf, in_chunks, map_chunks, map_partitions
 from tallyhouse.llm.words import Words
+from tallyhouse.operators.lookup import fits_broadcast
+from tallyhouse.session import shuffle_width
 from tallyhouse.sources import scratch
 
 _SYMBOL = np.dtype("<u2")
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _MOST_FREQUENT_WORDS = np.iinfo(_SYMBOL).max + 1 - _FIRST_WORD
-_TRAINING_CHUNK_BYTES = 1 << 19
-_SCORED = "n_tokens bigint, n_known bigint, log_counts double, log_symbols double, rare array<string>"
+_TRAINING_CHUNK_BYTES = 3 << 18
+# A hash table cannot spill, so a join with more words than this per partition is left to sort them.
+_HASHED_WORDS_PER_PARTITION = 2_000_000
+_SCORED = "n_tokens bigint, n_known bigint, log_counts double, log_symbols double, n_rare bigint, rare array<string>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,7 +83,7 @@ def fit_language_model(
 
     Args:
         frequent_words: at most this many words get a symbol of their own.
-        segment_tokens: the length of the stretches that a task works on side by side. It does not affect the result.
+        segment_tokens: the length of the stretches that a very long text is worked in. It does not affect the result.
     """
     if min(states, segment_tokens) < 1 or not 0 <= frequent_words <= _MOST_FREQUENT_WORDS:
         raise ConfigError(f"states and segment_tokens must be positive, frequent_words 0 to {_MOST_FREQUENT_WORDS}")
@@ -87,7 +91,9 @@ def fit_language_model(
     packed = chunked_udf(partial(_packed_symbols, vocabulary.frequent), "binary", text_of())
     model = HiddenMarkovModel.around(vocabulary.counts, states, seed)
     with scratch.scope():
-        sequences = scratch.stage(docs.select(packed.alias("symbols")), "symbols")
+        # Texts of like length run side by side to their ends, with no need for segments.
+        by_length = docs.select(packed.alias("symbols")).sortWithinPartitions(F.length("symbols"))
+        sequences = scratch.stage(by_length, "symbols")
         for _ in range(passes):
             model = HiddenMarkovModel.from_counts(_expected_counts(sequences, model, segment_tokens))
     return LanguageModel(vocabulary, model)
@@ -107,11 +113,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     number = F.monotonically_increasing_id().alias("number")
     partly = scratch.stage(partly.select(number, F.col("row").dropFields("text").alias("row"), "scored.*"), "scores")
 
-    known_rare = partly.select("number", F.explode("rare").alias("word")).join(vocabulary.rare, "word")
+    hashable = vocabulary.size <= _HASHED_WORDS_PER_PARTITION * shuffle_width(docs.sparkSession)
+    rare = vocabulary.rare.hint("shuffle_hash") if hashable and not fits_broadcast(vocabulary.rare) else vocabulary.rare
+    known_rare = partly.select("number", F.explode("rare").alias("word")).join(rare, "word")
     rare_sums = known_rare.groupBy("number").agg(
         F.count("*").alias("known_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare_counts")
     )
-    joined = partly.withColumn("rare", F.size("rare")).join(rare_sums, "number", "left")
+    joined = partly.join(rare_sums, "number", "left")
     log_rare_counts = F.coalesce("log_rare_counts", F.lit(0.0))
     all_outcomes = int(vocabulary.counts.sum()) + vocabulary.size + 1
     return unkeyed(
@@ -119,7 +127,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         n_tokens=F.col("n_tokens"),
         n_known=F.col("n_known") + F.coalesce("known_rare", F.lit(0)),
         base_score=F.col("log_counts") + log_rare_counts - F.col("n_tokens") * math.log10(all_outcomes),
-        score=F.col("log_symbols") + log_rare_counts - F.col("rare") * math.log10(vocabulary.rare_outcomes),
+        score=F.col("log_symbols") + log_rare_counts - F.col("n_rare") * math.log10(vocabulary.rare_outcomes),
     )
 
 
@@ -172,8 +180,8 @@ def _chunk_counts(texts: pa.Array) -> Columns:
 
 
 def _word_symbols(words: Words, frequent: pa.Array) -> np.ndarray:
-    places = pc.index_in(words.vocabulary, frequent).fill_null(_RARE - _FIRST_WORD).to_numpy()
-    return (places + _FIRST_WORD).astype(_SYMBOL)[words.codes]
+    places = pc.index_in(words.strings, frequent).fill_null(_RARE - _FIRST_WORD).to_numpy()
+    return (places + _FIRST_WORD).astype(_SYMBOL)
 
 
 def _with_ends(words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,10 +200,12 @@ def _score_symbols(frequent: pa.Array, counts: np.ndarray, model: HiddenMarkovMo
     offsets, symbols = _with_ends(words, of_words)
     own_counts = np.where(np.arange(len(counts)) == _RARE, 0, counts)
     rare = of_words == _RARE
+    rare_offsets = ragged.offsets_of(rare)[words.offsets]
     return ragged.records(
         n_tokens=np.diff(offsets),
         n_known=ragged.totals((own_counts > 0)[symbols], offsets),
         log_counts=ragged.totals(np.log10(own_counts + 1)[symbols], offsets),
         log_symbols=model.log10_likelihoods(offsets, symbols),
-        rare=ragged.lists(ragged.offsets_of(rare)[words.offsets], words.strings.filter(rare)),
+        n_rare=np.diff(rare_offsets),
+        rare=ragged.lists(rare_offsets, words.strings.filter(rare)),
     )

@@ -63,6 +63,16 @@ def test_segments_change_nothing_in_long_sequences_of_unlikely_symbols(monkeypat
     assert model.expected_counts(offsets, symbols) == pytest.approx(counts, rel=1e-9)
 
 
+def test_many_sequences_of_like_length_need_no_transfer_matrices(model, monkeypatch):
+    random = np.random.default_rng(0)
+    sequences = [random.integers(0, 4, size).tolist() for size in range(300, 400)]
+    likelihoods = np.concatenate([model.log10_likelihoods(*flat([each]), 20) for each in sequences])
+    counts = sum(model.expected_counts(*flat([each]), 20) for each in sequences)
+    monkeypatch.setattr(HiddenMarkovModel, "_transfers", lambda *_: pytest.fail("a sequence was cut into segments"))
+    assert model.log10_likelihoods(*flat(sequences)) == pytest.approx(likelihoods, rel=1e-12)
+    assert model.expected_counts(*flat(sequences)) == pytest.approx(counts, rel=1e-9)
+
+
 def test_sequences_without_symbols_are_certain_and_count_nothing(model):
     assert model.log10_likelihoods(*flat([[], []])).tolist() == [0, 0]
     assert not model.expected_counts(*flat([[], []])).any()
