@@ -5,13 +5,17 @@ item. A wide basket is not listed. To reach a support of ``t``, a pair must also
 widest baskets of either item, so those are held back and only probed for pairs found elsewhere. This is
 the prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data
 Cleaning" (2006). Whatever is left of wide baskets is cut into blocks that spread over the cluster.
+
+Pairs far outnumber the rows that they come from, so the number of tasks that count them follows the pairs.
+Those of ordinary baskets are counted by their first item, and most are found too rare on the spot.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import Lookup, look_up
@@ -22,6 +26,7 @@ from tallyhouse.sources import scratch
 from tallyhouse.sources.parquet import observe
 
 BLOCK_SIZE = 256
+_PAIRS_PER_TASK = 1_000_000
 _PAIR = ("item_a", "item_b")
 
 
@@ -35,6 +40,7 @@ class Baskets:
         count: the number of baskets.
         wide: each ``basket`` of over ``block_size`` items with its ``size``, or None if there is none.
         block_size: how many items of a basket one row may hold.
+        ordinary_pairs: how many pairs the baskets that are not wide hold in all.
     """
 
     members: DataFrame
@@ -42,27 +48,31 @@ class Baskets:
     count: int
     wide: DataFrame | None
     block_size: int
+    ordinary_pairs: int
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, block_size: int = BLOCK_SIZE) -> Baskets:
         """Group the items of ``rows`` by ``basket``. Repeats count once, and nulls not at all."""
         named = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
         members = scratch.stage(named.dropna().distinct(), "basket-members")
-        sizes, all_baskets = observe(members.groupBy("basket").agg(F.count("*").alias("size")), {})
+        size = F.col("size")
+        pairs = F.sum(F.when(size <= block_size, size * (size - 1) / 2))
+        sizes, all_baskets = observe(members.groupBy("basket").agg(F.count("*").alias("size")), {"pairs": pairs})
         wide, supports = concurrently(
             rows.sparkSession,
-            lambda: scratch.stage_measured(sizes.where(F.col("size") > block_size), "wide-baskets"),
+            lambda: scratch.stage_measured(sizes.where(size > block_size), "wide-baskets"),
             lambda: scratch.stage(members.groupBy("item").agg(F.count("*").alias("baskets")), "item-supports"),
         )
-        return cls(members, supports, all_baskets.get["row_count"], wide.rows if wide.row_count else None, block_size)
+        count, ordinary_pairs = all_baskets.get["row_count"], int(all_baskets.get["pairs"] or 0)
+        return cls(members, supports, count, wide.rows if wide.row_count else None, block_size, ordinary_pairs)
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Every pair ``item_a < item_b`` that shares at least ``min_baskets`` baskets, with that number of ``baskets``."""
     frequent_items = baskets.supports.where(F.col("baskets") >= min_baskets)
-    members = look_up(baskets.members, Lookup(frequent_items, ["item"], "inner", row_count="baskets")).drop("baskets")
+    members = look_up(baskets.members, Lookup(frequent_items, ["item"], "inner", row_count="baskets"))
     if baskets.wide is None:
-        counted = _count(_pairs_within(_blocks(members)))
+        counted = _sum(_count_ordinary(members, baskets, F.lit(min_baskets)))
     else:
         counted = _count_with_wide_baskets(members, baskets, min_baskets)
     return counted.where(F.col("baskets") >= min_baskets)
@@ -77,14 +87,36 @@ def with_supports(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     )
 
 
+def _count_ordinary(members: DataFrame, baskets: Baskets, needed: Column) -> DataFrame:
+    """Counts that add up to the ``baskets`` of each pair that has as many as its first item ``needed``.
+
+    A popular item's baskets are dealt over shards. None of those sees a whole count, so they pass all theirs on.
+    """
+    shards = F.ceil(F.col("baskets") * baskets.block_size / _PAIRS_PER_TASK)
+    shard = F.pmod(F.xxhash64("basket"), shards).alias("shard")
+    entry = F.struct("item", shard, F.when(shards > 1, 1).otherwise(needed).alias("needed"))
+    listed = members.groupBy("basket").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    firsts = listed.select(F.col("entries.item").alias("items"), F.posexplode("entries").alias("index", "first"))
+    tails = firsts.select("first.*", _later_items().alias("tail")).withColumnRenamed("item", "item_a")
+
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    dealt = tails.repartition(max(cores, math.ceil(baskets.ordinary_pairs / _PAIRS_PER_TASK)), "item_a", "shard")
+    pairs = dealt.withColumn("item_b", F.explode("tail"))
+    counted = pairs.groupBy(*_PAIR, "shard", "needed").agg(F.count("*").alias("baskets"))
+    return counted.where(F.col("baskets") >= F.col("needed")).select(*_PAIR, "baskets")
+
+
 def _count_with_wide_baskets(members: DataFrame, baskets: Baskets, min_baskets: int) -> DataFrame:
     sized = look_up(members, Lookup(baskets.wide, ["basket"], row_count="size"))
     wide = scratch.stage(sized.where(F.col("size").isNotNull()), "wide-members")
     held_back = scratch.stage(top_rows(wide, min_baskets - 1, [F.desc("size"), "basket"], ["item"]), "held-back")
 
-    ordinary_pairs = _pairs_within(_blocks(sized.where(F.col("size").isNull())))
+    in_wide = wide.groupBy("item", F.col("baskets").alias("support")).agg(F.count("*").alias("in_wide"))
+    in_wide = Lookup(scratch.stage(in_wide, "wide-supports"), ["item"], row_count="support")
+    needed = min_baskets - F.coalesce("in_wide", F.lit(0))
+    ordinary = _count_ordinary(look_up(sized.where(F.col("size").isNull()), in_wide), baskets, needed)
     wide_pairs = _pairs_by_block(wide.join(held_back, ["basket", "item"], "left_anti"), baskets.block_size)
-    listed = scratch.stage(_count(ordinary_pairs.union(wide_pairs)), "listed-pairs")
+    listed = scratch.stage(_sum(ordinary.union(wide_pairs.withColumn("baskets", F.lit(1)))), "listed-pairs")
     return _add_held_back(listed, held_back, wide, min_baskets)
 
 
@@ -123,8 +155,7 @@ def _add_held_back(listed: DataFrame, held_back: DataFrame, wide: DataFrame, min
         for held, other in ((held_a, "item_b"), (only_b, "item_a"))
     )
     hits = look_up(probes, Lookup(wide.select("basket", "item"), ["basket", "item"], "inner"))
-    parts = in_reach.select(*_PAIR, "baskets").union(hits.select(*_PAIR, F.lit(1)))
-    return parts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
+    return _sum(in_reach.select(*_PAIR, "baskets").union(hits.select(*_PAIR, F.lit(1))))
 
 
 def _blocks(members: DataFrame, *block: str) -> DataFrame:
@@ -133,8 +164,12 @@ def _blocks(members: DataFrame, *block: str) -> DataFrame:
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
     firsts = blocks.select("items", F.posexplode("items").alias("index", "item_a"))
-    return firsts.select("item_a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b"))
+    return firsts.select("item_a", F.explode(_later_items()).alias("item_b"))
+
+
+def _later_items() -> Column:
+    return F.slice("items", F.col("index") + 2, F.size("items"))
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+def _sum(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))

@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.baskets import queries
-from tallyhouse.operators import graphs
+from tallyhouse.operators import cooccurrence, graphs
 from tallyhouse.operators.cooccurrence import Baskets, frequent_pairs
 from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.session import small_table
 from tests import brute_force
-from tests.support import assert_same_rows, read_records, rows_of
+from tests.support import assert_same_rows, read_records, rows_of, shuffled_bytes
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -40,6 +40,23 @@ def test_pairs_are_exact_when_many_baskets_are_wide(spark, as_on_a_cluster, min_
     assert_same_rows(frequent_pairs(staged(spark, baskets, block_size=4), min_baskets), expected)
 
 
+@pytest.mark.parametrize("block_size", [5, 40])
+def test_pairs_are_exact_when_popular_items_are_dealt_over_shards(spark, monkeypatch, block_size):
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 15 * block_size)
+    random = Random(block_size)
+    baskets = [{15, *random.sample(range(30), size)} for size in [4] * 70 + [20, 20]]
+    expected = [(*pair, count) for pair, count in brute_force.frequent_pairs(baskets, 4).items()]
+    assert_same_rows(frequent_pairs(staged(spark, baskets, block_size), 4), expected)
+
+
+def test_rare_pairs_are_dropped_before_they_are_shuffled(spark):
+    random = Random(0)
+    baskets = staged(spark, [random.sample(range(2000), 150) for _ in range(100)], block_size=256)
+    before = shuffled_bytes(spark)
+    assert rows_of(frequent_pairs(baskets, 5))
+    assert shuffled_bytes(spark) - before < 4 * 100 * math.comb(150, 2)
+
+
 def test_a_basket_of_every_item_is_never_paired_out(spark):
     """Listing the giant basket's pairs would take five billion rows."""
     items = spark.range(100_000)
