Read silver once for both dimensions and their hot keys

Symptom: warehouse_literal_mode read 17.6 million rows to load 2.5 million bronze lines.
Evidence: The refresh scanned all of silver for customers, for products, for hot products and for the fact. Both dimensions sorted every line, and range sampling merged their 1.8 million partial rows twice.
Fix: One grouping-sets aggregation tallies customers and products into a small scratch table. The dimensions and the hot keys of their lookups now come from that table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1649 -> 1134 s, shuffle 5.04 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 7.72 -> 5.67 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 5804 -> 4551 s, shuffle 32.13 -> 28.55 GB, spill 0.00 -> 0.00 GB, read 46.77 -> 34.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 608 -> 709 MB; with hot keys, at 1 GB of input CPU 1438 -> 1174 s, shuffle 5.04 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 7.54 -> 5.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 438 -> 405 MB.

@@ -6,6 +6,7 @@ Natural keys compare exactly, and null is a member like any other.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +51,10 @@ class Dimension:
         """One row per natural key: a member stored more than once resolves to its lowest key."""
         return members.groupBy(self.natural_key).agg(F.min(self.key).alias(self.key))
 
-    def key_lookup(self, members: DataFrame) -> Lookup:
+    def key_lookup(self, members: DataFrame, tally: DataFrame | None = None) -> Lookup:
         """The lookup that gives a line its surrogate key. ``members`` must not repeat a natural key."""
         keys = members.select(F.col(self.natural_key).alias(self.source_column), self.key)
-        return Lookup(keys, [self.source_column], match_nulls=True)
+        return Lookup(keys, [self.source_column], match_nulls=True, tally=tally)
 
     def key_after(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         """Give ``arrivals`` consecutive keys above the highest stored one, in order of position."""
@@ -109,6 +110,30 @@ class Dimension:
         return kept.unionByName(inserted, allowMissingColumns=True)
 
 
+def tally_members(lines: DataFrame, *dimensions: Dimension) -> dict[Dimension, DataFrame]:
+    """Condense ``lines`` in one pass for dimensions that share their position and no other column.
+
+    A dimension's tally has a row per member and spelling of its text attributes, with the ``count`` of such lines
+    and the position and other attributes of the first. It builds the same dimension as the lines themselves.
+    """
+    (position,) = {dimension.position for dimension in dimensions}
+    # Spark sorts every line to pick the first of some texts, whereas it groups by them without sorting.
+    texts = {name for name, kind in lines.dtypes if kind == "string"}
+    spellings = [[each.source_column, *(name for name in each.attributes if name in texts)] for each in dimensions]
+    others = [name for each in dimensions for name in each.attributes if name not in texts]
+    tallies = lines.groupingSets(spellings, *chain(*spellings)).agg(
+        F.count("*").alias("count"),
+        F.min(position).alias(position),
+        *(F.min_by(name, position).alias(name) for name in others),
+        *((F.grouping(each.source_column) == 0).alias(f"is_{each.name}") for each in dimensions),
+    )
+    staged = scratch.stage(tallies, "member-tallies")
+    return {
+        each: staged.where(F.col(f"is_{each.name}")).select(each.source_column, *each.attributes, position, "count")
+        for each in dimensions
+    }
+
+
 def highest_key(members: DataFrame, key: str) -> int:
     """The highest surrogate key given so far, 0 if there is none."""
     return members.agg(F.max(key)).first()[0] or 0

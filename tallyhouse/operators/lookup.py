@@ -27,6 +27,7 @@ class Lookup:
         how: 'left' keeps rows without a member, 'inner' drops them.
         match_nulls: whether a null key finds the member whose key is null.
         row_count: a column of ``members`` that tells how many rows have its key. It saves scanning for hot keys.
+        tally: a table of keys whose ``count`` adds up to the same, for ``members`` that have no such column.
     """
 
     members: DataFrame
@@ -34,6 +35,7 @@ class Lookup:
     how: Literal["left", "inner"] = "left"
     match_nulls: bool = False
     row_count: str | None = None
+    tally: DataFrame | None = None
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -80,6 +82,8 @@ def _hot_keys(rows: DataFrame, lookup: Lookup) -> dict[int, int]:
     key_hash = _key_hash(rows, lookup).alias("hash")
     if lookup.row_count:
         counts = lookup.members.select(key_hash, F.col(lookup.row_count).alias("count"))
+    elif lookup.tally is not None:
+        counts = lookup.tally.groupBy(key_hash).agg(F.sum("count").alias("count"))
     else:
         counts = rows.sample(_PROBED_SHARE, seed=0).groupBy(key_hash).count()
     piece_size = counts.agg(F.sum("count")).scalar() * _PIECE_SHARE / shuffle_width(rows.sparkSession)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,19 +33,26 @@ class LoadedFacts:
     refused: dict[date, list[str]]
 
 
-def attach_keys(lines: DataFrame, dimensions: Dimensions, date_match: str = "day") -> DataFrame:
+def attach_keys(
+    lines: DataFrame,
+    dimensions: Dimensions,
+    date_match: str = "day",
+    tallies: Mapping[Dimension, DataFrame] | None = None,
+) -> DataFrame:
     """Add the three surrogate keys and ``line_total`` to every line. No dimension may repeat a natural key.
 
     A day that the calendar lacks takes the default member; an unknown customer or product gets a null key.
+    With the ``tallies`` of these lines' members, the lines need not be scanned for hot keys.
     """
+    tallies = tallies or {}
     day = F.when(is_midnight(F.col("invoice_date")), sale_day()) if date_match == "timestamp" else sale_day()
     days = dimensions.dates.select(sale_day().alias("sale_day"), "date_key")
     default_key = days.where(F.col("sale_day") == DEFAULT_DAY).agg(F.min("date_key")).scalar()
     keyed = look_up(
         lines.withColumn("sale_day", day),
         Lookup(days, ["sale_day"]),
-        CUSTOMER.key_lookup(dimensions.customers),
-        PRODUCT.key_lookup(dimensions.products),
+        CUSTOMER.key_lookup(dimensions.customers, tallies.get(CUSTOMER)),
+        PRODUCT.key_lookup(dimensions.products, tallies.get(PRODUCT)),
     )
     completed = {"date_key": F.coalesce("date_key", default_key), "line_total": line_total()}
     return keyed.drop("sale_day").withColumns(completed)

@@ -30,7 +30,7 @@ from tallyhouse.functions.money import line_total
 from tallyhouse.model import CUSTOMER, DEFAULT_DAY, FACT_KEYS, PRODUCT, Dimensions, Star
 from tallyhouse.operators.calendar import days_between
 from tallyhouse.operators.checks import require_unique
-from tallyhouse.operators.dimensions import Dimension
+from tallyhouse.operators.dimensions import Dimension, tally_members
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.facts import attach_keys
 from tallyhouse.session import concurrently
@@ -125,14 +125,16 @@ class Warehouse:
         changes. If a check fails, :class:`DataQualityError` says why and the previous star stays.
         """
         require_fit(lines.withColumn("line_total", line_total()), FACT, self.schemas[FACT])
+        tallies = tally_members(lines, CUSTOMER, PRODUCT)
         with self.tables.replacing() as draft:
             dates, customers, products = concurrently(
                 self.spark,
                 lambda: _draft_dimension(draft, DIM_DATE, date_dimension(self.spark, self.calendar), self.schemas),
-                lambda: _draft_dimension(draft, DIM_CUSTOMER, CUSTOMER.build(lines), self.schemas),
-                lambda: _draft_dimension(draft, DIM_PRODUCT, PRODUCT.build(lines), self.schemas),
+                lambda: _draft_dimension(draft, DIM_CUSTOMER, CUSTOMER.build(tallies[CUSTOMER]), self.schemas),
+                lambda: _draft_dimension(draft, DIM_PRODUCT, PRODUCT.build(tallies[PRODUCT]), self.schemas),
             )
-            keyed = attach_keys(lines, Dimensions(dates.rows, customers.rows, products.rows), self.calendar.match)
+            drafted = Dimensions(dates.rows, customers.rows, products.rows)
+            keyed = attach_keys(lines, drafted, self.calendar.match, tallies)
             facts = _draft_fact(draft, keyed, self.schemas)
 
         written = {DIM_DATE: dates, DIM_CUSTOMER: customers, DIM_PRODUCT: products, FACT: facts}

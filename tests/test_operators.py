@@ -52,6 +52,16 @@ def test_a_shuffled_lookup_spreads_the_hot_key(spark, skewed, records, how, row_
     assert largest_task(joined) < sizes[None]
 
 
+def test_a_tally_reveals_a_hot_key_whose_count_is_split_over_many_rows(spark, skewed, records):
+    sizes = Counter(key for _, key, _ in records)
+    members = small_table(spark, list(sizes.items()), "key string, rows bigint")
+    tally = skewed.groupBy("key", "value").count()
+    joined = look_up(skewed, Lookup(members, ["key"], match_nulls=True, tally=tally))
+
+    assert_same_rows(joined, [(*row, sizes[row[1]]) for row in records])
+    assert largest_task(joined) < sizes[None]
+
+
 def test_a_hot_key_finds_its_member_across_integer_widths(spark, as_on_a_cluster):
     rows = spark.range(10_000, numPartitions=8).withColumn("key", (F.col("id") % 2).cast("int"))
     assert look_up(rows, Lookup(small_table(spark, [(0,), (1,)], "key bigint"), ["key"], "inner")).count() == 10_000

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT_TABLES, DIM_CUSTOMER, FACT, Calendar
 from tallyhouse.errors import DataQualityError, MissingDataError
-from tallyhouse.model import DEFAULT_DAY, Dimensions
+from tallyhouse.model import CUSTOMER, DEFAULT_DAY, PRODUCT, Dimensions
 from tallyhouse.plans import warehouse
 from tallyhouse.plans.export import export_flat
 from tallyhouse.plans.facts import attach_keys, load_facts
 from tallyhouse.plans.warehouse import Warehouse, date_dimension
 from tallyhouse.quality.values import fit_whole_quantities
 from tallyhouse.session import small_table
+from tallyhouse.sources import scratch
 from tallyhouse.sources.published import Table, TableGroup
 from tallyhouse.sources.snapshots import Snapshots
 from tallyhouse.sources.tables import SCHEMAS, InputTables
-from tests.support import FEB, JAN, MAR, assert_same_rows, rows_of, silver
+from tests.support import AS_ON_A_CLUSTER, FEB, JAN, MAR, assert_same_rows, rows_of, rows_read, settings, silver
 
 WHOLE_QUANTITIES = {**DEFAULT_TABLES, FACT: {**DEFAULT_TABLES[FACT], "Quantity": "int32"}}
 SALE = {"invoice_date": datetime(2025, 7, 28), "customer_id": "C001", "stock_code": "P100", "quantity": 5.0}
@@ -106,6 +107,39 @@ def test_keys_never_wrap_around(spark, tmp_path):
     assert not target.tables.exists()
 
 
+@pytest.mark.parametrize(("planning", "passes"), [({}, 2), (AS_ON_A_CLUSTER, 3)])
+def test_a_refresh_reads_the_lines_once_for_all_members_and_once_for_the_fact(spark, tmp_path, planning, passes):
+    """Where not even the calendar is broadcast, one more pass looks for hot days."""
+    sales = [{"customer_id": f"C{number % 7}", "stock_code": f"P{number % 11}"} for number in range(5000)]
+    lines = scratch.stage(silver(spark, *sales), "silver")
+    target = Warehouse(spark, str(tmp_path), calendar=Calendar(JAN, FEB))
+    with settings(spark, planning):
+        assert rows_read(spark, lambda: target.refresh(lines)) // len(sales) == passes
+
+
+# Made up for the test: null and empty keys and texts, a repeated line, and members that change and change back.
+ODD_SALES = [
+    {"line_id": 9, "description": "CUP", "price": 9.0, "country": "FR"},
+    {"line_id": 2, "description": None, "price": 3.0, "country": None},
+    {"line_id": 2, "description": None, "price": 3.0, "country": None},
+    {"line_id": 12, "description": None, "price": 1.0, "country": None},
+    {"line_id": 5, "stock_code": None, "description": None, "price": None, "customer_id": ""},
+    {"line_id": 6, "stock_code": None, "customer_id": None, "country": None},
+    {"line_id": 7, "stock_code": "", "description": "", "customer_id": None},
+    {"line_id": None, "stock_code": "C1", "customer_id": "A"},
+]
+
+
+@pytest.mark.parametrize("sales", [ODD_SALES, ODD_SALES[:4], []])
+def test_a_refresh_takes_each_member_from_its_first_line(spark, tmp_path, sales):
+    lines = silver(spark, *sales)
+    refresh = Warehouse(spark, str(tmp_path)).refresh(lines)
+    assert refresh.row_counts[FACT] == len(sales)
+    for dimension, members in (CUSTOMER, refresh.star.customers), (PRODUCT, refresh.star.products):
+        columns = [dimension.key, dimension.natural_key, *dimension.attributes]
+        assert_same_rows(members.select(columns), dimension.build(lines).select(columns))
+
+
 def test_a_line_finds_its_three_keys(spark, stored):
     dimensions = dataclasses.replace(stored, products=stored.products.limit(1))
     fact = attach_keys(silver(spark, SALE), dimensions)
