@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import CleaningRules
 from tallyhouse.functions.money import revenue
-from tallyhouse.plans.cleaning import DEFAULT_RULES, clean_snapshots
+from tallyhouse.plans.cleaning import DEFAULT_RULES, CountedDates, clean_snapshots, count_loads
 from tallyhouse.session import small_table
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.published import Table
@@ -42,9 +42,11 @@ class Backfill:
         """
         run_number = self._register_run()
         done = self.completed().collect()
-        backlog = sorted(set(load_dates_of(bronze)) - {row.load_date for row in done})
+        census = self._count_backlog(bronze, [row.load_date for row in done])
+        backlog = load_dates_of(census.coalesce(1))
         for start in range(0, len(backlog), dates_per_step):
-            cleaned = clean_snapshots(bronze, self.silver, backlog[start : start + dates_per_step], self.rules)
+            step = CountedDates(backlog[start : start + dates_per_step], census)
+            cleaned = clean_snapshots(bronze, self.silver, step, self.rules)
             done += [(counts.load_date, run_number, counts.input_rows) for counts in cleaned.report]
             self._record.replace(small_table(self.spark, done, _COMPLETED_SCHEMA).coalesce(1))
         log.info("backfill run %d cleaned %d load dates", run_number, len(backlog))
@@ -62,6 +64,13 @@ class Backfill:
         stored = self.silver.read().groupBy("load_date").agg(*contents)
         return self.completed().join(stored, "load_date", "left").fillna(0, ["clean_rows", "revenue"])
 
+    def _count_backlog(self, bronze: DataFrame, done: list[date]) -> DataFrame:
+        """Count the loads that are not ``done``, once for all steps. Folders of finished dates are not opened."""
+        load_date = F.col("load_date")
+        # Lines without a load date must fail the run rather than be passed over.
+        census = count_loads(bronze.where(load_date.isNull() | ~load_date.isin(done)))
+        return small_table(self.spark, census.collect(), census.schema.toDDL())
+
     def _register_run(self) -> int:
         """Leave a marker for this run, so that it counts even if it stops before finishing any date."""
         number = max(map(int, filesystem.suffixes(self.spark, self._runs_dir, "run_")), default=0) + 1

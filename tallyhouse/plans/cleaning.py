@@ -54,6 +54,14 @@ class Cleaned:
     report: list[Row]
 
 
+class CountedDates(list[date]):
+    """Load dates that bring along their rows of :func:`count_loads`, so that cleaning need not count them again."""
+
+    def __init__(self, load_dates: Sequence[date], census: DataFrame) -> None:
+        super().__init__(load_dates)
+        self.census = census.where(F.col("load_date").isin(*load_dates))
+
+
 def copy_key(lines: DataFrame) -> list[str]:
     """The columns in which copies agree: the load date, the eight fields and any further ones."""
     return [*COPY_KEY, *extra_of(lines)]
@@ -131,6 +139,13 @@ def quality_report(classified: DataFrame) -> DataFrame:
     return per_invoice.groupBy("load_date").agg(*(total.alias(name) for name, total in totals.items()))
 
 
+def count_loads(bronze: DataFrame) -> DataFrame:
+    """Per load date, its ``lines``, the ``tasks`` that read them, and ``all_tasks`` up to the last of those."""
+    per_task = bronze.groupBy("load_date", F.spark_partition_id().alias("task")).count()
+    census = per_task.groupBy("load_date").agg(F.sum("count"), F.count("*"), F.max("task") + 1)
+    return census.toDF("load_date", "lines", "tasks", "all_tasks")
+
+
 @scratch.scope()
 def clean_snapshots(
     bronze: DataFrame,
@@ -144,9 +159,8 @@ def clean_snapshots(
     alone and small ones together, so lines are shuffled once and only one step's lines are ever cached.
     """
     chosen = bronze if load_dates is None else bronze.where(F.col("load_date").isin(*load_dates))
-    per_task = chosen.groupBy("load_date", F.spark_partition_id().alias("task")).count()
-    census = per_task.groupBy("load_date").agg(F.sum("count"), F.count("*"), F.max("task") + 1)
-    census = sorted(census.toDF("load_date", "lines", "tasks", "all_tasks").collect())
+    census = load_dates.census if isinstance(load_dates, CountedDates) else count_loads(chosen)
+    census = sorted(census.collect())
     if absent := sorted(set(load_dates or ()) - {load.load_date for load in census}):
         raise MissingDataError(f"bronze has no lines for {', '.join(map(str, absent))}")
 

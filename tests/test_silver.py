@@ -13,7 +13,20 @@ from tallyhouse.sources import scratch
 from tallyhouse.sources.published import Table
 from tallyhouse.sources.snapshots import Snapshots, load_dates_of
 from tallyhouse.sources.tables import InputTables
-from tests.support import FEB, JAN, assert_same_rows, bronze, file_states, plan_of, rows_of, silver, write_tables
+from tests.support import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    assert_same_rows,
+    bronze,
+    file_states,
+    plan_of,
+    rows_of,
+    rows_read,
+    silver,
+    write_tables,
+)
 
 # Made up for the tests.
 SECRET, OTHER_SECRET = b"made-up secret", b"another made-up secret"
@@ -68,6 +81,27 @@ def test_a_backfill_resumes_where_it_stopped(spark, odd_dir, tmp_path, monkeypat
     assert everything == file_states(tmp_path / "silver")
 
 
+def test_a_backfill_counts_its_backlog_once_and_leaves_finished_loads_unread(spark, tmp_path):
+    landed, size = Snapshots(spark, f"{tmp_path}/bronze"), 500
+    job = Backfill(Snapshots(spark, f"{tmp_path}/silver"), f"{tmp_path}/progress")
+    for days in ([JAN, MAR], [FEB], []):
+        landed.write(bronze(spark, *({"load_date": day, "invoice": str(n)} for day in days for n in range(size))))
+        assert rows_read(spark, lambda: job.run(landed.read(), dates_per_step=1)) // size == 2 * len(days)
+    assert_same_rows(job.completed(), [(JAN, 1, size), (FEB, 2, size), (MAR, 1, size)])
+
+
+def test_a_backfill_records_loads_with_odd_lines(spark, tmp_path):
+    # Made up for the test: a repeated line, a line of nulls, and a load of which nothing survives.
+    nameless = dict.fromkeys(["stock_code", "description", "customer_id", "country"])
+    lines = bronze(spark, {}, {"line_id": 1}, nameless, {"load_date": APR, "invoice": None})
+    job = Backfill(Snapshots(spark, f"{tmp_path}/silver"), f"{tmp_path}/progress")
+    assert job.run(bronze(spark)) == []
+    assert job.run(lines) == [JAN, APR]
+    assert_same_rows(job.summary(), [(JAN, 2, 3, 2, 4.0), (APR, 2, 1, 0, 0.0)])
+    with pytest.raises(MissingDataError):
+        job.run(lines.union(bronze(spark, {"load_date": None})))
+
+
 def test_shared_lines_and_the_restricted_table_restore_the_input(spark, odd_dir, tmp_path):
     shared = personal_data_split(spark, odd_dir, str(tmp_path))
     links = Table(spark, f"{tmp_path}/personal_data").read()
