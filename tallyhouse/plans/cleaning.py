@@ -18,6 +18,7 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ COPY_KEY = ("load_date", *FIELDS)
 DEFAULT_RULES = CleaningRules()
 LINES_PER_STEP = 2_000_000
 _LINES_PER_WRITER = 100_000
+_INVOICE_BUCKETS = 256
 _MAX_SCANS = 3
 
 
@@ -100,12 +102,13 @@ def outcome(rules: CleaningRules = DEFAULT_RULES) -> Column:
     )
 
 
-def classify(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def classify(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES, within: Sequence[str] = ()) -> DataFrame:
     """The first line of every group of copies, typed, with the group's ``copies`` and the line's ``outcome``.
 
-    This is cleaning's only shuffle of whole lines. Silver and all rule counts derive from it.
+    This is cleaning's only shuffle of whole lines. Silver and all rule counts derive from it. Lines that are
+    already partitioned by the columns ``within``, in which copies must agree, stay where they are.
     """
-    firsts = collapse_copies(with_times(bronze, rules), copy_key(bronze), "line_id")
+    firsts = collapse_copies(with_times(bronze, rules), [*within, *copy_key(bronze)], "line_id")
     return with_numbers(firsts).withColumn("outcome", outcome(rules))
 
 
@@ -119,8 +122,11 @@ def clean_lines(bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return kept_lines(classify(bronze, rules))
 
 
-def quality_report(classified: DataFrame) -> DataFrame:
-    """Per load date, how many lines each rule flags or drops. Repeated invoice numbers are only counted."""
+def quality_report(classified: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per load date, how many lines each rule flags or drops. Repeated invoice numbers are only counted.
+
+    Rows that are partitioned by the columns ``within``, which must split no invoice of a load, are counted in place.
+    """
     copies, verdict = F.col("copies"), F.col("outcome")
     compared = verdict.isin("invalid_measure", "kept")
     counts = {
@@ -133,17 +139,28 @@ def quality_report(classified: DataFrame) -> DataFrame:
         "invalid_measures": F.count_if(verdict == "invalid_measure"),
         "clean_rows": F.count_if(verdict == "kept"),
     }
-    per_invoice = classified.groupBy("load_date", "invoice").agg(*(count.alias(name) for name, count in counts.items()))
+    invoices = classified.groupBy(*within, "load_date", "invoice")
+    per_invoice = invoices.agg(*(count.alias(name) for name, count in counts.items()))
     totals = {name: F.sum(name) for name in counts}
     totals["repeated_invoice_rows"] = sum_where(F.col("repeated_invoice_rows") > 1, F.col("repeated_invoice_rows"))
     return per_invoice.groupBy("load_date").agg(*(total.alias(name) for name, total in totals.items()))
 
 
 def count_loads(bronze: DataFrame) -> DataFrame:
-    """Per load date, its ``lines``, the ``tasks`` that read them, and ``all_tasks`` up to the last of those."""
-    per_task = bronze.groupBy("load_date", F.spark_partition_id().alias("task")).count()
-    census = per_task.groupBy("load_date").agg(F.sum("count"), F.count("*"), F.max("task") + 1)
-    return census.toDF("load_date", "lines", "tasks", "all_tasks")
+    """Per load date, its ``lines``, the ``tasks`` that read them, and ``all_tasks`` up to the last of those.
+
+    ``largest_invoice`` is an estimate: the lines by which the fullest hash bucket of invoices exceeds the average.
+    """
+    bucket = F.pmod(F.hash("invoice"), _INVOICE_BUCKETS)
+    placed = bronze.select("load_date", F.spark_partition_id().alias("task"), bucket.alias("bucket"))
+    counts = placed.groupingSets([["load_date", "task"], ["load_date", "bucket"]], *placed.columns).count()
+    in_bucket = F.when(F.col("bucket").isNotNull(), F.col("count"))
+    return counts.groupBy("load_date").agg(
+        F.sum(in_bucket).alias("lines"),
+        F.count("task").alias("tasks"),
+        (F.max("task") + 1).alias("all_tasks"),
+        (F.max(in_bucket) - F.sum(in_bucket) / _INVOICE_BUCKETS).alias("largest_invoice"),
+    )
 
 
 @scratch.scope()
@@ -179,19 +196,36 @@ def clean_snapshots(
 def _clean_step(bronze: DataFrame, silver: Snapshots, loads: Sequence[Row], rules: CleaningRules) -> list[Row]:
     """Write the silver of ``loads`` and return their report.
 
-    If each load fits one writer, the one shuffle goes by date, so that a date gets a single file. Otherwise it goes
-    by whole lines, which spreads a large load and shrinks a hot group of copies beforehand.
+    If each load fits one writer, the one shuffle goes by date, so that a date gets a single file. Larger loads are
+    dealt to their writers by invoice. Either way, copies, the report and the files all share that shuffle. Where one
+    invoice would swamp its writer, it goes by whole lines, which spreads them and shrinks a hot group of copies first.
     """
     dates, sizes = [load.load_date for load in loads], [load.lines for load in loads]
     lines, writers = bronze.where(F.col("load_date").isin(dates)), math.ceil(sum(sizes) / _LINES_PER_WRITER)
+    within = []
     if max(sizes) <= _LINES_PER_WRITER:
         lines, writers = lines.repartition("load_date"), len(dates)
-    with cached(classify(lines, rules)) as classified:
-        report = sorted(quality_report(classified).collect())
+    elif max(load.largest_invoice for load in loads) <= _LINES_PER_WRITER / 2:
+        lines, writers = _deal_invoices(lines, dates, sizes)
+        within = ["_writer"]
+    with cached(classify(lines, rules, within)) as classified:
+        report = sorted(quality_report(classified, within).collect())
         silver.write(kept_lines(classified).coalesce(writers), dates)
     return report
 
 
+def _deal_invoices(lines: DataFrame, dates: list[date], sizes: list[int]) -> tuple[DataFrame, int]:
+    """``lines`` partitioned by their ``_writer``, which gets whole invoices of one date, and the number of writers."""
+    writers = [math.ceil(size / _LINES_PER_WRITER) for size in sizes]
+    *firsts, total = accumulate(writers, initial=0)
+
+    def of_date(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(dates), F.lit(values))[F.col("load_date")]
+
+    writer = of_date(firsts) + F.pmod(F.hash("invoice"), of_date(writers))
+    return lines.withColumn("_writer", writer).repartitionById(total, "_writer"), total
+
+
 def _steps(loads: Sequence[Row]) -> list[list[Row]]:
     """Consecutive loads that have at most ``LINES_PER_STEP`` lines together, or one that has more."""
     steps, room = [], 0

@@ -1,11 +1,13 @@
 """The jobs that write silver: cleaning, backfills, the quality log and the split of personal data."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.config import CleaningRules
 from tallyhouse.errors import ConfigError, MissingDataError
 from tallyhouse.plans import backfill, cleaning, privacy
 from tallyhouse.plans.backfill import Backfill
-from tallyhouse.plans.cleaning import clean_lines, clean_snapshots
+from tallyhouse.plans.cleaning import classify, clean_lines, clean_snapshots, quality_report
 from tallyhouse.plans.queries import personal_data_split
 from tallyhouse.quality.losses import log_dropped_lines
 from tallyhouse.session import cached
@@ -178,3 +180,51 @@ def test_small_loads_share_one_shuffle_and_get_one_file_each(spark, as_on_a_clus
     assert [(row.load_date, row.duplicates_removed) for row in cleaned.report] == [(day, 16) for day in days]
     assert shuffles == [1]
     assert len(cleaned.lines.inputFiles()) == len(days)
+
+
+def test_large_loads_share_one_shuffle_with_their_report_and_their_files(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    sizes = {JAN: 300, FEB: 150, MAR: 30}
+    lines = bronze(spark, *({"load_date": day, "invoice": str(n // 2)} for day in sizes for n in range(sizes[day])))
+    reports = []
+
+    def watched(*arguments):
+        reports.append(quality_report(*arguments))
+        return reports[-1]
+
+    monkeypatch.setattr(cleaning, "_LINES_PER_WRITER", 100)
+    monkeypatch.setattr(cleaning, "quality_report", watched)
+    assert_same_rows(clean_snapshots(lines, Snapshots(spark, str(tmp_path))).lines, clean_lines(lines))
+    assert [len(list(tmp_path.glob(f"load_date={day}/*.parquet"))) for day in sizes] == [3, 2, 1]
+    (report,) = reports
+    as_run = plan_of(report).partition("\n+- == Initial Plan ==")[0]
+    shuffles = [node for node in as_run.splitlines() if "Exchange" in node]
+    assert shuffles and not any("invoice" in node for node in shuffles)
+
+
+@pytest.mark.parametrize("missing_invoice", ["drop", "keep"])
+def test_odd_lines_of_a_large_load_are_cleaned_and_counted_as_ever(spark, tmp_path, monkeypatch, missing_invoice):
+    # Made up for the test: null and empty fields, a repeated id, unreadable values and two spellings of one time.
+    odd = [
+        *({"invoice": invoice, "price": price} for invoice in (None, "", " ") for price in ("4.0", "4.00", "4.0")),
+        *({name: None} for name in ("stock_code", "description", "quantity", "invoice_date", "customer_id") * 2),
+        *({"invoice_date": text, "line_id": 0} for text in ("2009-12-01 09:30", "12/1/2009 9:30", "soon")),
+    ]
+    load = [*odd, *({"invoice": str(number)} for number in range(100, 200))]
+    lines = bronze(spark, *load, *({**line, "load_date": FEB, "price": "0"} for line in load))
+    rules, target = CleaningRules(missing_invoice), Snapshots(spark, str(tmp_path))
+
+    monkeypatch.setattr(cleaning, "_LINES_PER_WRITER", 40)
+    cleaned = clean_snapshots(lines, target, rules=rules)
+    assert_same_rows(cleaned.lines, clean_lines(lines, rules))
+    assert_same_rows(cleaned.report, quality_report(classify(lines, rules)))
+    assert target.load_dates() == [JAN, FEB]
+
+
+def test_a_hot_invoice_is_spread_over_the_writers(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    hot = [{"invoice": "hot", "stock_code": str(number)} for number in range(200)]
+    lines = bronze(spark, *hot, *({"invoice": str(number)} for number in range(400)))
+    monkeypatch.setattr(cleaning, "_LINES_PER_WRITER", 75)
+    cleaned = clean_snapshots(lines, Snapshots(spark, str(tmp_path)))
+    assert_same_rows(cleaned.lines, clean_lines(lines))
+    assert cleaned.report[0].repeated_invoice_rows == len(hot)
+    assert max(size for _, size in cleaned.lines.groupBy(F.input_file_name()).count().collect()) < len(hot)
